@@ -36,6 +36,9 @@ def utc_date(seconds: Column) -> Column:
 
 
 def wall_clock_seconds(timestamp: Column) -> Column:
-    """Epoch seconds of a timestamp without time zone, read as UTC."""
-    micros = F.timestamp_diff("MICROSECOND", F.expr(_WALL_CLOCK_EPOCH), timestamp)
-    return F.floor(micros.cast("decimal(19, 0)") / 1_000_000).cast("long")
+    """Epoch seconds of a timestamp without time zone, read as UTC.
+
+    It is put together from its fields, because `timestamp_diff` would apply daylight saving.
+    """
+    midnight = F.unix_date(timestamp.cast("date")).cast("long") * DAY
+    return midnight + F.hour(timestamp) * 3600 + F.minute(timestamp) * 60 + F.second(timestamp)

@@ -72,7 +72,7 @@ class FittedStage:
 
 @dataclass(frozen=True)
 class EffectModel:
-    """The mean `mu` and the stages fitted on top of it. `baseline` holds the errors of `mu` alone."""
+    """The mean `mu` and the stages fitted on top of it. `baseline` has the errors of `mu` alone."""
 
     mu: float | None
     n_train: int
@@ -105,7 +105,10 @@ class EffectModel:
         With an unseen value both predictions are null, unless it is to count as average.
         """
         keys = [stage.key for stage in self.stages]
-        tables = {s.key: s.effects.toDF(s.key, f"{s.key}_effect", f"{s.key}_n") for s in self.stages}
+        tables = {
+            key: stage.effects.toDF(key, f"{key}_effect", f"{key}_n")
+            for key, stage in zip(keys, self.stages)
+        }
         terms = [effect_of(key) for key in keys]
         if unseen_as_average:
             terms = [F.coalesce(term, F.lit(0.0)) for term in terms]

@@ -132,12 +132,10 @@ def predict_side_by_side(models: Mapping[str, EffectModel], rows: DataFrame) ->
 def error_by_support(
     models: Mapping[str, EffectModel], rows: DataFrame, keys: Sequence[str]
 ) -> DataFrame:
-    """The errors of models of one training set by how many rows back a key value, in powers of 2."""
-    bands = [
-        F.struct(F.lit(key).alias("stage"), power_of_two_floor(support_of(key)).alias("min_support"))
-        for key in keys
-    ]
-    banded = predict_side_by_side(models, rows).select("rating", *models, F.inline(F.array(*bands)))
+    """The errors of models of one training set by a key value's support, in powers of two."""
+    bands = [power_of_two_floor(support_of(key)).alias(key) for key in keys]
+    scored = predict_side_by_side(models, rows).select("rating", *models, *bands)
+    banded = scored.unpivot(["rating", *models], list(keys), "stage", "min_support")
     errors = [rmse(F.col("rating"), F.col(name)).alias(f"rmse_{name}") for name in models]
     return banded.groupBy("stage", "min_support").agg(F.count("*").alias("n"), *errors)
 
@@ -181,7 +179,7 @@ def bootstrap_interval(
     )
     errors = drawn.groupBy(resample).agg(
         F.sum("times").alias("n"),
-        F.sqrt(F.try_divide(F.sum(F.col("times") * F.col("squared")), F.sum("times"))).alias("rmse"),
+        F.expr("sqrt(try_divide(sum(times * squared), sum(times)))").alias("rmse"),
     )
     resampled = F.when(resample > 0, F.col("rmse"))
     return errors.agg(

@@ -40,8 +40,7 @@ def fit_jointly(
     """
     rating = F.col("rating")
     mu, n, variance = train.agg(F.avg(rating), F.count("*"), F.var_pop(rating)).first()
-    gradients = _per_key_value(train, keys, rating - double(mu)).groupBy("stage", "value")
-    start = gradients.agg(F.count("*").alias("n"), F.sum("amount").alias("gradient"))
+    start = _sum_per_key_value(train, keys, rating - double(mu), "gradient")
     stored = materialize_parts(start, "stage", keys)
     state = {
         key: part.withColumns({"effect": F.lit(0.0), "direction": F.expr("gradient / n")})
@@ -56,7 +55,8 @@ def fit_jointly(
         state, gain = _take_step(stored)
         squared_errors.append(max(squared_errors[-1] - gain, 0.0))
     stages = tuple(
-        FittedStage.untuned(key, state[key].select(F.col("value").alias(key), "effect", "n")) for key in keys
+        FittedStage.untuned(key, part.select(F.col("value").alias(key), "effect", "n"))
+        for key, part in state.items()
     )
     return JointFit(EffectModel(mu, n, stages=stages), [math.sqrt(e / n) for e in squared_errors])
 
@@ -71,10 +71,9 @@ def split_off_group(model: EffectModel, key: str, groups: DataFrame, group: str)
     members = materialize(own.join(groups.select(key, group), key, "left"))
     mean = F.sum(F.col("effect") * F.col("n")) / F.sum("n")
     shared = materialize(members.groupBy(group).agg(mean.alias("effect"), F.sum("n").alias("n")))
-    deviations = lookup(members, shared.select(group, F.col("effect").alias("shared")), group).select(
-        key, (F.col("effect") - F.col("shared")).alias("effect"), "n"
-    )
-    stages = [FittedStage.untuned(key, deviations) if stage.key == key else stage for stage in model.stages]
+    paired = lookup(members, shared.selectExpr(group, "effect AS shared"), group)
+    deviations = FittedStage.untuned(key, paired.selectExpr(key, "effect - shared AS effect", "n"))
+    stages = [deviations if stage.key == key else stage for stage in model.stages]
     return replace(model, stages=(*stages, FittedStage.untuned(group, shared)))
 
 
@@ -86,10 +85,18 @@ def _has_settled(squared_errors: list[float], tolerance: float) -> bool:
     return len(recent) > _PATIENCE and recent[0] - latest <= tolerance * latest
 
 
-def _per_key_value(rows: DataFrame, keys: Sequence[str], amount: Column) -> DataFrame:
-    """Each row's amount once for each of its key values, as (stage, value, amount)."""
-    values = [F.struct(F.lit(k).alias("stage"), F.col(k).cast("long").alias("value")) for k in keys]
-    return rows.select(*keys, amount.alias("amount")).select(F.inline(F.array(*values)), "amount")
+def _sum_per_key_value(
+    rows: DataFrame, keys: Sequence[str], amount: Column, name: str
+) -> DataFrame:
+    """For all keys in one pass: each `stage` and `value` with its `n` rows and their amount."""
+    values = F.posexplode(F.array(*keys)).alias("index", "value")
+    sums = (
+        rows.withColumn("amount", amount)
+        .select(values, "amount")
+        .groupBy("index", "value")
+        .agg(F.count("*").alias("n"), F.sum("amount").alias(name))
+    )
+    return sums.select(F.get(F.lit(list(keys)), "index").alias("stage"), "value", "n", name)
 
 
 def _with_curvature(train: DataFrame, state: dict[str, DataFrame]) -> DataFrame:
@@ -99,9 +106,10 @@ def _with_curvature(train: DataFrame, state: dict[str, DataFrame]) -> DataFrame:
         for key, part in state.items()
     }
     change = add_up(F.col(f"{key}_step") for key in state)
-    amounts = _per_key_value(lookup_all(train, steps), list(state), change)
-    curvature = amounts.groupBy("stage", "value").agg(F.sum("amount").alias("curvature"))
-    return curvature.join(append(state.values()), ["stage", "value"])
+    curvature = _sum_per_key_value(lookup_all(train, steps), list(state), change, "curvature")
+    before = append(state.values()).alias("before")
+    same = F.expr("before.stage = after.stage AND before.value <=> after.value")
+    return before.join(curvature.alias("after"), same).select("before.*", "curvature")
 
 
 def _take_step(stored: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], float]:

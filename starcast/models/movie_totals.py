@@ -52,8 +52,9 @@ def refresh_movie_model(events: DataFrame, folder: str) -> None:
     """
     spark = events.sparkSession
     fresh = rated(events).select("event_id", "movie_id", "rating").dropDuplicates(["event_id"])
-    if counted := _event_records(spark, folder):
-        fresh = fresh.join(spark.read.schema("event_id BIGINT").parquet(*counted), "event_id", "anti")
+    if records := _event_records(spark, folder):
+        counted = spark.read.schema("event_id BIGINT").parquet(*records)
+        fresh = fresh.join(counted, "event_id", "anti")
     stored = _current_totals(spark, folder)
     with new_version(spark, folder, _REFRESH) as path:
         added = movie_totals(write_table(fresh, f"{path}/events")).withColumn("n_new", F.col("n"))

@@ -23,7 +23,7 @@ def top_unrated_movies(
     ranking = _rank_movies(effects["movie_id"], effects["genres"], catalogue)
     users = effects["user_id"]
 
-    tables = {"movie_id": ranking.select("movie_id", "rank"), "user_id": users.select("user_id", "n")}
+    tables = {"movie_id": ranking.drop("appeal"), "user_id": users.drop("effect")}
     ranked = lookup_all(train.select("user_id", "movie_id"), tables)
     in_the_way = ranked.where(F.col("rank") <= F.col("n") + n).select("user_id", "rank").distinct()
     taken = materialize(in_the_way)

@@ -26,8 +26,10 @@ def write_parts(
 def read_parts(spark: SparkSession, path: str) -> tuple[dict, dict[str, DataFrame]]:
     """The figures and tables that `write_parts` wrote."""
     figures = json.loads(read_small_file(spark, f"{path}/{_MANIFEST}"))
-    schemas = figures.pop("tables")
-    tables = {name: spark.read.schema(ddl).parquet(f"{path}/{name}") for name, ddl in schemas.items()}
+    tables = {
+        name: spark.read.schema(schema).parquet(f"{path}/{name}")
+        for name, schema in figures.pop("tables").items()
+    }
     return figures, tables
 
 

@@ -10,12 +10,10 @@ from pyspark.sql import functions as F
 from starcast.defaults import KEYS, PENALTY_GRIDS
 from starcast.models.effects import EffectModel, first_lowest
 from starcast.models.fitting import Stage, fit_chains, fixed_chain, tuned_chain
-from starcast.models.store import load_model, save_model
 from starcast.operators.coverage import keep_covered
 from starcast.operators.prepare import rated, with_catalogue, with_week
 from starcast.sources.scratch import materialize
 from starcast.sources.tables import small_table
-from starcast.sources.versions import publish_once
 
 
 class TuningSet(NamedTuple):
@@ -27,7 +25,9 @@ class TuningSet(NamedTuple):
 
     def keyed_test(self) -> DataFrame:
         """The test rows with all their keys."""
-        return self.test if self.genres is None else with_catalogue(self.test, self.genres, reuse=True)
+        if self.genres is None:
+            return self.test
+        return with_catalogue(self.test, self.genres, reuse=True)
 
     def fit(self, chain: Sequence[Stage] = tuned_chain(), **options) -> EffectModel:
         """Tune and fit one chain, by default that of the final model."""
@@ -49,20 +49,6 @@ def tuning_set(ratings: DataFrame, test_ratings: DataFrame, movies: DataFrame) -
     return TuningSet(train, covered, movies.select("movie_id", "genres"))
 
 
-def train_and_store(data: TuningSet, output: str, source: str) -> EffectModel:
-    """Tune the final model, publish it in `output`/model and return it as loaded from there.
-
-    Each finished stage is kept in `output`/stages under `source`, a token that identifies the input
-    and the settings. A restart with the same token takes up the work at the first missing stage.
-    """
-    spark = data.train.sparkSession
-    model = data.fit(
-        store=lambda name, build: publish_once(spark, f"{output}/stages/{name}", source, build)
-    )
-    save_model(spark, model, f"{output}/model")
-    return load_model(spark, f"{output}/model")
-
-
 def penalty_curves(spark: SparkSession, model: EffectModel) -> DataFrame:
     """The test error of every penalty that the model's stages tried, and which they chose."""
     return small_table(

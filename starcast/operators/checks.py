@@ -13,8 +13,8 @@ def require_same_rows(expected: DataFrame, actual: DataFrame, what: str) -> None
     """
 
     def signed(rows: DataFrame, sign: int) -> DataFrame:
-        checksum = F.shiftright(F.xxhash64(*expected.columns), 16) * sign
-        return rows.select(F.lit(sign).alias("n"), checksum.cast("decimal(18, 0)").alias("checksum"))
+        checksum = (F.shiftright(F.xxhash64(*expected.columns), 16) * sign).cast("decimal(18, 0)")
+        return rows.select(F.lit(sign).alias("n"), checksum.alias("checksum"))
 
     both = signed(actual, 1).union(signed(expected, -1))
     surplus, drift = both.agg(F.sum("n"), F.sum("checksum")).first()

@@ -16,7 +16,7 @@ from starcast.sources.scratch import materialize_all
 
 def is_new(key: str) -> Column:
     """On flagged rows: whether training lacks the row's value of this key."""
-    return F.col(f"{key}_is_new")
+    return F.col(_name(key))
 
 
 def is_covered(keys: Sequence[str]) -> Column:
@@ -30,8 +30,16 @@ def flag_new(rows: DataFrame, known: Mapping[str, DataFrame]) -> DataFrame:
     The few values that training lacks are found first, by aggregation. They, and not the far
     larger sets of known values, are then joined to the rows.
     """
-    new = materialize_all({key: _new_values(rows, train, key) for key, train in known.items()})
-    return lookup_all(rows, new).fillna(False, [f"{key}_is_new" for key in known])
+    sightings = {
+        key: rows.selectExpr(key, "true AS drawn").union(train.selectExpr(key, "false"))
+        for key, train in known.items()
+    }
+    return _flag(rows, sightings)
+
+
+def flag_drawn(sample: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows marked as `drawn`, flagged as by `flag_new` with the other rows as training."""
+    return _flag(sample.where("drawn"), dict.fromkeys(keys, sample))
 
 
 def keep_covered(rows: DataFrame, known: Mapping[str, DataFrame]) -> DataFrame:
@@ -46,8 +54,8 @@ def list_values(known: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 
 def flag_unlisted(rows: DataFrame, listed: Mapping[str, DataFrame]) -> DataFrame:
     """Add the flags behind `is_new`, given the result of `list_values`."""
-    marks = {key: values.withColumn(f"{key}_is_new", F.lit(False)) for key, values in listed.items()}
-    return lookup_all(rows, marks).fillna(True, [f"{key}_is_new" for key in listed])
+    marks = {key: values.withColumn(_name(key), F.lit(False)) for key, values in listed.items()}
+    return lookup_all(rows, marks).fillna(True, list(map(_name, listed)))
 
 
 def funnel(flagged: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -64,7 +72,14 @@ def funnel(flagged: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _new_values(rows: DataFrame, train: DataFrame, key: str) -> DataFrame:
-    flag = f"{key}_is_new"
-    sightings = rows.select(key, F.lit(True).alias(flag)).union(train.select(key, F.lit(False)))
-    return sightings.groupBy(key).agg(F.bool_and(flag).alias(flag)).where(F.col(flag))
+def _flag(rows: DataFrame, sightings: Mapping[str, DataFrame]) -> DataFrame:
+    """A key value is new if all its sightings are `drawn`."""
+    new = {
+        key: seen.groupBy(key).agg(F.expr(f"every(drawn) AS {_name(key)}")).where(_name(key))
+        for key, seen in sightings.items()
+    }
+    return lookup_all(rows, materialize_all(new)).fillna(False, list(map(_name, new)))
+
+
+def _name(key: str) -> str:
+    return f"{key}_is_new"

@@ -15,9 +15,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, NumericType, StructType
+from pyspark.sql.types import IntegralType, StructType
 
-from starcast.operators.sizing import fits_broadcast
+from starcast.operators.sizing import fits_broadcast, numeric_columns
 from starcast.session import shuffle_partitions
 from starcast.sources.scratch import materialize
 from starcast.sources.tables import small_table
@@ -93,8 +93,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, key: str, hot: DataFrame) ->
     partition number takes part in order to separate even rows that are exact copies.
     """
     pieces = F.coalesce(F.col("_pieces"), F.lit(1))
-    numbers = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
-    one_piece = F.pmod(F.xxhash64(F.spark_partition_id(), *numbers), pieces)
+    one_piece = F.pmod(F.xxhash64(F.spark_partition_id(), *numeric_columns(rows)), pieces)
     every_piece = F.explode(F.sequence(F.lit(0), pieces - 1))
     left = _join(rows, F.broadcast(hot), key).select(*rows.columns, one_piece.alias("_salt"))
     right = _join(table, F.broadcast(hot), key).select(*table.columns, every_piece.alias("_piece"))
@@ -112,7 +111,7 @@ def _join(
     if isinstance(left.schema[key].dataType, IntegralType):
         same_key = F.expr(
             f"coalesce(`{key}`, 0) = coalesce(_key, 0)"
-            f" AND (`{key}` = _key OR (`{key}` IS NULL AND _key IS NULL))"
+            f" AND coalesce(`{key}` = _key, `{key}` IS NULL AND _key IS NULL)"
         )
     else:
         same_key = F.expr(f"`{key}` <=> _key")

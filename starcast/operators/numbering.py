@@ -76,7 +76,9 @@ def first_rows(rows: DataFrame, order: Sequence[Column | str], n: int) -> DataFr
     return rows.orderBy(*order).limit(n).select(position.alias("position"), *rows.columns)
 
 
-def first_per_group(rows: DataFrame, group: str, order: Sequence[Column | str], n: int) -> DataFrame:
+def first_per_group(
+    rows: DataFrame, group: str, order: Sequence[Column | str], n: int
+) -> DataFrame:
     """The first `n` rows of each group, with their 1-based `position`.
 
     Spark applies the limit before the shuffle too, so a large group never reaches a task whole.

@@ -21,7 +21,7 @@ def with_week(rows: DataFrame, time: str = "rated_at") -> DataFrame:
 
 
 def with_catalogue(rows: DataFrame, catalogue: DataFrame, *, reuse: bool = False) -> DataFrame:
-    """Add the catalogue's columns, null for unlisted movies. Entries without an id match nothing."""
+    """Add the catalogue's columns, null for unlisted movies. Entries with no id match nothing."""
     return lookup(rows, catalogue.where(F.col("movie_id").isNotNull()), "movie_id", reuse=reuse)
 
 

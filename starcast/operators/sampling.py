@@ -88,7 +88,7 @@ def draw(
     """
     if not 0 < fraction <= 1:
         raise ValueError(f"The fraction to draw must be above 0 and at most 1, not {fraction}")
-    ends = _last_spans(rows.select(F.col(stratum).alias("stratum"), F.col(lot).alias("lot")), fraction)
+    ends = _last_spans(rows.select(stratum, lot).toDF("stratum", "lot"), fraction)
     last_lot = _per_stratum(stratum, {number: span.high for number, span in ends.items()})
     flagged = rows.withColumn("drawn", F.col(lot) <= last_lot)
     places = {number: span.wanted for number, span in ends.items() if span.wanted < span.n}
@@ -105,9 +105,11 @@ def _last_spans(lots: DataFrame, fraction: float) -> dict[int, _Span]:
         for stratum, spans in _histogram(lots, _LOT_BITS - _BITS_PER_PASS).items()
     }
     while unsettled := {stratum: span for stratum, span in ends.items() if not span.settled}:
-        low = _per_stratum("stratum", {stratum: span.low for stratum, span in unsettled.items()})
-        high = _per_stratum("stratum", {stratum: span.high for stratum, span in unsettled.items()})
-        lots = lots.where(F.col("lot").between(low, high))
+        within = [
+            f"lot >= {span.low} AND lot <= {span.high} AND stratum = {stratum}"
+            for stratum, span in unsettled.items()
+        ]
+        lots = lots.where(" OR ".join(within))
         if sum(span.n for span in unsettled.values()) > _WORTH_STORING:
             lots = materialize(lots)
         open_bits = max((span.low ^ span.high).bit_length() for span in unsettled.values())
@@ -149,7 +151,5 @@ def _break_ties(
 
 
 def _per_stratum(stratum: str, values: dict[int, int]) -> Column:
-    value = F.lit(None).cast("long")
-    for number, own in values.items():
-        value = F.when(F.col(stratum) == number, own).otherwise(value)
-    return value
+    cases = " ".join(f"WHEN {number} THEN {value}" for number, value in values.items())
+    return F.expr(f"CASE {stratum} {cases} END" if cases else "NULL").cast("long")

@@ -1,25 +1,38 @@
 """Decisions that depend on how large a stored table is."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import NumericType
 
 # Below this many stored bytes per core, a scan has too few splits to occupy the cluster.
-_BYTES_PER_CORE = 8 << 20
-
-
-def stored_bytes(table: DataFrame) -> int:
-    """The optimiser's size of the table, which it derives from the files behind it."""
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+_BYTES_PER_CORE = 2 << 20
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table is within the session's spark.sql.autoBroadcastJoinThreshold."""
+    """Whether the table is within the session's spark.sql.autoBroadcastJoinThreshold.
+
+    The size is the optimiser's, which it derives from the files behind the table.
+    """
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return stored_bytes(table) <= limit
+    return _bytes(_plan(table)) <= limit
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small table out to all cores ahead of costly per-row work. A large one is unchanged."""
+    """Deal rows from small files out to all cores, ahead of costly work. Others are unchanged."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if stored_bytes(rows) >= cores * _BYTES_PER_CORE:
+    scans = _plan(rows).collectLeaves()
+    if sum(_bytes(scans.apply(i)) for i in range(scans.size())) >= cores * _BYTES_PER_CORE:
         return rows
-    return rows.repartition(cores, *rows.columns)
+    return rows.repartition(cores, *numeric_columns(rows))
+
+
+def numeric_columns(rows: DataFrame) -> list[str]:
+    """The columns that are cheap to hash."""
+    return [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
+
+
+def _plan(rows: DataFrame):
+    return rows._jdf.queryExecution().optimizedPlan()
+
+
+def _bytes(plan) -> int:
+    return int(plan.stats().sizeInBytes())

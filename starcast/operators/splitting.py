@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from starcast.defaults import HOLDOUT_FRACTION, KEYS, SEED
 from starcast.operators.binning import bin_of, quartile_breaks
 from starcast.operators.checks import require_same_rows
-from starcast.operators.coverage import flag_new, is_covered
+from starcast.operators.coverage import flag_drawn, is_covered
 from starcast.operators.prepare import append_labelled
 from starcast.operators.sampling import digest_lot, draw
 from starcast.operators.sizing import spread
 from starcast.sources.scratch import materialize
+from starcast.sources.tables import RATING_COLUMNS
+from starcast.sources.versions import new_version, publish, write_table
 
 
 class Holdout(NamedTuple):
@@ -41,31 +43,15 @@ class Split(NamedTuple):
     validation: DataFrame
     returned: dict[str, DataFrame]
 
-    def labelled(self) -> DataFrame:
-        """All rows, each with its `set_name`."""
-        sets = {"train": self.train, "test": self.test, "validation": self.validation}
-        return append_labelled(sets, "set_name")
-
-    def sizes(self) -> DataFrame:
-        """Per set, its `n` rows and the `n_returned` more that were drawn for it."""
-        members = self.labelled().select("set_name", F.lit(True).alias("kept"))
-        returned = append_labelled(self.returned, "set_name").select("set_name", F.lit(False))
-        return (
-            members.union(returned)
-            .groupBy("set_name")
-            .agg(F.count_if("kept").alias("n"), F.count_if(~F.col("kept")).alias("n_returned"))
-        )
-
 
 def hold_out_covered(sample: DataFrame, keys: Sequence[str] = KEYS) -> Holdout:
     """Decide the fate of rows flagged as `drawn`. Coverage is tested once, before any returns."""
-    undrawn, drawn = sample.where(~F.col("drawn")), sample.where(F.col("drawn"))
-    flagged = flag_new(drawn, dict.fromkeys(keys, undrawn))
+    flagged = flag_drawn(sample, keys)
     judged = materialize(flagged.select(*sample.columns, is_covered(keys).alias("_covered")))
     return Holdout(
-        undrawn=undrawn,
-        returned=judged.where(~F.col("_covered")).drop("_covered"),
-        held_out=judged.where(F.col("_covered")).drop("_covered"),
+        undrawn=sample.where("NOT drawn"),
+        returned=judged.where("NOT _covered").drop("_covered"),
+        held_out=judged.where("_covered").drop("_covered"),
     )
 
 
@@ -75,25 +61,25 @@ class RatingSplitter:
     Lots are MD5 digests of a rating's values, so any other system can reproduce the split.
     """
 
-    def __init__(self, pool: DataFrame, fraction: float = HOLDOUT_FRACTION, seed: int = SEED) -> None:
+    def __init__(
+        self, pool: DataFrame, fraction: float = HOLDOUT_FRACTION, seed: int = SEED
+    ) -> None:
         self._columns = pool.columns
         self._seed = seed
         lots = {f"_{salt}_lot": digest_lot(self._digest(salt)) for salt in ("validation", "test")}
-        self._pool = materialize(spread(pool).withColumns(lots))
-        self._validation = self._hold_out(self._pool, "validation", fraction)
+        entered = materialize(spread(pool).withColumns(lots))
+        self._validation = self._hold_out(entered, "validation", fraction)
 
     def split(self, test_fraction: float = HOLDOUT_FRACTION) -> Split:
-        """Draw a test set, and check that the three sets add up to the pool."""
+        """Draw a test set; what is left then is the training set."""
         first = self._validation
         second = self._hold_out(first.rest, "test", test_fraction)
-        split = Split(
+        return Split(
             train=second.rest.select(self._columns),
             test=second.held_out.select(self._columns),
             validation=first.held_out.select(self._columns),
             returned={"test": second.returned, "validation": first.returned},
         )
-        require_same_rows(self._pool.select(self._columns), split.labelled(), "The three sets")
-        return split
 
     def _hold_out(self, rows: DataFrame, salt: str, fraction: float) -> Holdout:
         stratum = bin_of(F.col("rating"), quartile_breaks(rows, "rating"))
@@ -116,3 +102,23 @@ class RatingSplitter:
 def split_ratings(pool: DataFrame, fraction: float = HOLDOUT_FRACTION, seed: int = SEED) -> Split:
     """Hold out the fraction for validation, and the same fraction of the remainder for testing."""
     return RatingSplitter(pool, fraction, seed).split(fraction)
+
+
+def store_split(split: Split, pool: DataFrame, output: str) -> DataFrame:
+    """Publish the sets as partitions of `output`/sets, provided that they add up to the pool.
+
+    `output`/sizes reports each set's `n` rows and the `n_returned` more that were drawn for it.
+    """
+    sets = {"train": split.train, "test": split.test, "validation": split.validation}
+    with new_version(pool.sparkSession, f"{output}/sets") as path:
+        stored = write_table(append_labelled(sets, "set_name"), path, partition_by=["set_name"])
+        require_same_rows(pool.select(*RATING_COLUMNS), stored, "The three sets")
+    returned = append_labelled(split.returned, "set_name").selectExpr("set_name", "false")
+    sizes = (
+        stored.selectExpr("set_name", "true AS kept")
+        .union(returned)
+        .groupBy("set_name")
+        .agg(F.count_if("kept").alias("n"), F.count_if(~F.col("kept")).alias("n_returned"))
+    )
+    publish(sizes, f"{output}/sizes")
+    return stored

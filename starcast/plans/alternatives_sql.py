@@ -2,7 +2,8 @@
 
 SIMILAR_MOVIES = """
 WITH scores AS (
-    SELECT user_id, movie_id, avg(rating) AS score FROM ratings WHERE rating IS NOT NULL GROUP BY ALL),
+    SELECT user_id, movie_id, avg(rating) AS score
+    FROM ratings WHERE rating IS NOT NULL GROUP BY ALL),
 deviations AS (SELECT *, score - avg(score) OVER (PARTITION BY movie_id) AS deviation FROM scores),
 varied AS MATERIALIZED (
     SELECT *, sum(deviation * deviation) OVER (PARTITION BY movie_id) AS squares FROM deviations

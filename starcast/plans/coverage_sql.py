@@ -9,12 +9,14 @@ COVERED_ROWS = f"WITH {GIVEN_SETS} FROM test"
 
 UNCOVERED_ROWS = f"""
 WITH {GIVEN_SETS}
-SELECT row_no, {_RATING}, NOT {occurs("movie_id")} AS new_movie, NOT {occurs("user_id")} AS new_user,
+SELECT row_no, {_RATING},
+    NOT {occurs("movie_id")} AS new_movie, NOT {occurs("user_id")} AS new_user,
     NOT {occurs("week")} AS new_week, NOT {occurs("genres")} AS new_genres
 FROM all_test r WHERE row_no NOT IN (SELECT row_no FROM test)"""
 
 POOLED_RATINGS = f"""
-SELECT {_RATING}, 'train' AS origin FROM ratings UNION ALL SELECT {_RATING}, 'test' FROM test_ratings"""
+SELECT {_RATING}, 'train' AS origin FROM ratings
+UNION ALL SELECT {_RATING}, 'test' FROM test_ratings"""
 
 ENLARGED_TRAINING = f"""
 WITH {GIVEN_SETS}

@@ -82,7 +82,7 @@ def effect_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_and_worst_movies(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """List the best and worst movies with and without shrinkage, to show how few ratings mislead."""
+    """List the best and worst movies with and without shrinkage: few ratings can mislead."""
     data, penalties = RatingData(spark, data_dir), (0.0, PENALTY)
     models = fit_chains(data.rated(), [fixed_chain(["movie_id"], p) for p in penalties])
     strength = F.round("effect", 9)

@@ -48,7 +48,8 @@ WITH effects AS (SELECT round(effect, 9) AS x FROM ({MOVIE_EFFECTS})),
 extent AS (
     SELECT min(x) AS low, max(x) AS high, nullif(high - low, 0) / ceil(log2(count(*)) + 1) AS raw,
         pow(10, floor(log10(raw))) AS unit, round(raw / unit, 6) AS c,
-        unit * CASE WHEN c <= 1.4 THEN 1 WHEN c <= 2.8 THEN 2 WHEN c <= 7 THEN 5 ELSE 10 END AS width,
+        unit * CASE WHEN c <= 1.4 THEN 1 WHEN c <= 2.8 THEN 2 WHEN c <= 7 THEN 5 ELSE 10 END
+            AS width,
         floor(round(low / width, 12))::INT AS lowest, ceil(round(high / width, 12))::INT AS highest
     FROM effects HAVING count(*) > 0),
 bins AS (

@@ -25,7 +25,7 @@ def mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metric_row(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Make the leaderboard row of the plain movie effect alone, without fitting the other models."""
+    """Make the leaderboard row of the plain movie effect, without fitting the other models."""
     model = RatingData(spark, data_dir).tuning_set().fit(fixed_chain(["movie_id"]))
     entry = (evaluation.MODEL_LABELS[1], model.errors.holdout_rmse)
     return small_table(spark, [entry], "model STRING, rmse DOUBLE")
@@ -90,7 +90,9 @@ def refit_on_train_and_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.agg(summaries.alias("summaries")).select(F.inline("summaries"))
 
 
-def yearly_backtest(spark: SparkSession, data_dir: str, years: range = range(2017, 2024)) -> DataFrame:
+def yearly_backtest(
+    spark: SparkSession, data_dir: str, years: range = range(2017, 2024)
+) -> DataFrame:
     """Predict each year from the years before it, which a random split cannot put to the test."""
     return backtest(RatingData(spark, data_dir).rated(), years, ("movie_id", "user_id"))
 
@@ -112,7 +114,7 @@ def error_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show whether rare movies and users are harder to predict, and what shrinkage does for them."""
+    """Show whether rare movies and users are harder to predict, and if shrinkage helps them."""
     data = RatingData(spark, data_dir)
     plain, tuned = data.tuning_set().fit_chains([fixed_chain(), tuned_chain()])
     models = {"tuned": tuned, "plain": plain}

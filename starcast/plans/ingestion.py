@@ -37,7 +37,7 @@ def rejected_rating_lines(
 
 
 def replace_delimiter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the rating lines into tab-separated ones, for tools that need a one-character separator."""
+    """Make the rating lines tab-separated, for tools that need a one-character separator."""
     tabbed = fields.replace_separator(F.col("line"), "\t")
     return read_table(spark, data_dir, "rating_lines").withColumn("line", tabbed)
 

@@ -4,15 +4,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starcast.defaults import PENALTY, PENALTY_GRIDS
+from starcast.defaults import PENALTY
 from starcast.models.effects import EffectModel
 from starcast.models.fitting import Chain, fit, fixed_chain
-from starcast.models.tuning import TuningSet, train_and_store, tuning_set
+from starcast.models.tuning import TuningSet, tuning_set
 from starcast.operators.prepare import rated, with_catalogue, with_week
 from starcast.sources.files import fingerprint
 from starcast.sources.tables import read_table, table_path
 from starcast.sources.text import write_lines
 from starcast.sources.versions import new_version, path_if_current
+from starcast.workflows import train
 
 
 @dataclass(frozen=True)
@@ -22,13 +23,17 @@ class RatingData:
     spark: SparkSession
     folder: str
 
+    def path(self, name: str) -> str:
+        """Where a table lies."""
+        return table_path(self.folder, name)
+
     def table(self, name: str) -> DataFrame:
         """A table as it is stored."""
         return read_table(self.spark, self.folder, name)
 
     def text_export(self, name: str, output: str) -> str:
         """Where a table of lines lies as text files below `output`; written only if outdated."""
-        folder, source = f"{output}/{name}", self._fingerprint(name)
+        folder, source = f"{output}/{name}", fingerprint(self.spark, [self.path(name)])
         if path := path_if_current(self.spark, folder, source):
             return path
         with new_version(self.spark, folder, source) as path:
@@ -62,13 +67,13 @@ class RatingData:
 
     def known_values(self) -> dict[str, DataFrame]:
         """Per key, rows that hold its training values. Genres are looked up per movie, not row."""
-        train = self.rated()
-        movies = train.select("movie_id").distinct().join(self.genres(), "movie_id", "left")
-        return {"movie_id": train, "user_id": train, "week": train, "genres": movies}
+        rows = self.rated()
+        movies = rows.select("movie_id").distinct().join(self.genres(), "movie_id", "left")
+        return {"movie_id": rows, "user_id": rows, "week": rows, "genres": movies}
 
     def fit(self, chain: Chain) -> EffectModel:
         """Fit stages with given penalties on `ratings`, beginning with the movie."""
-        return fit(self.rated(), chain, attributes=self.genres() if _uses_genres(chain) else None)
+        return fit(self.rated(), chain, attributes=self.genres())
 
     def simple_model(self) -> EffectModel:
         """Movie and user effects with the standard penalty, the yardstick for other models."""
@@ -80,16 +85,8 @@ class RatingData:
 
     def stored_model(self, output: str) -> EffectModel:
         """The tuned model, trained into `output` and loaded back from there."""
-        source = self._fingerprint("ratings", "test_ratings", "movies", settings=PENALTY_GRIDS)
-        return train_and_store(self.tuning_set(), output, source)
+        return train(self.spark, *map(self.path, ("ratings", "test_ratings", "movies")), output)
 
     def scored_validation(self) -> DataFrame:
         """The covered validation rows, scored by the tuned model."""
         return self.tuning_set().fit().predict_covered(self.holdout("validation"))
-
-    def _fingerprint(self, *names: str, settings: object = None) -> str:
-        return fingerprint(self.spark, [table_path(self.folder, name) for name in names], settings)
-
-
-def _uses_genres(chain: Chain) -> bool:
-    return any(stage.key == "genres" for stage in chain)

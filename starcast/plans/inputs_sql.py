@@ -58,7 +58,9 @@ def scored(rows: str, model: str, keys: Sequence[str] = tuple(GRIDS), unseen: st
     raw = f"(SELECT mu FROM {model}_mean)" + "".join(
         f" + coalesce(e_{k}.effect, {unseen})" for k in keys
     )
-    joins = " ".join(f"LEFT JOIN {model}_{k} e_{k} ON e_{k}.{k} IS NOT DISTINCT FROM r.{k}" for k in keys)
+    joins = " ".join(
+        f"LEFT JOIN {model}_{k} e_{k} ON e_{k}.{k} IS NOT DISTINCT FROM r.{k}" for k in keys
+    )
     return f"""(SELECT *, {clamped("raw")} AS prediction
         FROM (SELECT r.*{columns}, {raw} AS raw FROM {rows} r {joins}))"""
 
@@ -79,7 +81,8 @@ def chain(
             ON f.{key} IS NOT DISTINCT FROM r.{key} WHERE f.penalty = g.penalty)"""
         parts.append(f"""
 {stage}_grid AS (
-    SELECT unnest({list(grid)})::DOUBLE AS penalty, unnest(range(1, {len(grid) + 1}))::INT AS position),
+    SELECT unnest({list(grid)})::DOUBLE AS penalty,
+        unnest(range(1, {len(grid) + 1}))::INT AS position),
 {stage}_fits AS MATERIALIZED (
     SELECT {key}, sum({target} - raw) / (count(*) + penalty) AS effect, count(*) AS n, penalty
     FROM (SELECT *, unnest({list(grid)})::DOUBLE AS penalty FROM {scored(train, model, earlier)})
@@ -143,14 +146,17 @@ SIMPLE = f"{GIVEN_SETS}, {chain('simple', {key: [3] for key in SIMPLE_KEYS}, tes
 
 EVENTS = "events_once AS (SELECT DISTINCT * FROM rating_feed WHERE rating IS NOT NULL)"
 
+_STAGE_ERRORS = " UNION ALL ".join(
+    f"SELECT {position}, (SELECT rmse FROM plain_{key}_best), (SELECT rmse FROM tuned_{key}_best)"
+    for position, key in enumerate(GRIDS, 2)
+)
+
 # Needs the tables `train` and `test`.
 LEADERBOARD = f"""{chain("plain", NO_PENALTIES)}, {chain("tuned", GRIDS)},
 labels(position, model) AS (VALUES
     (2, 'lm movie effect'), (3, 'lm movie + user effect'), (4, 'lm movie + user + time effect'),
     (5, 'lm movie + user + time + genre effect')),
-stage_errors(position, plain, tuned) AS ({" UNION ALL ".join(
-    f"SELECT {i}, (SELECT rmse FROM plain_{key}_best), (SELECT rmse FROM tuned_{key}_best)"
-    for i, key in enumerate(GRIDS, 2))}),
+stage_errors(position, plain, tuned) AS ({_STAGE_ERRORS}),
 board AS (
     SELECT 1 AS position, 'guessing' AS model, {error("raw")} AS rmse
     FROM {scored("test", "plain", [])}

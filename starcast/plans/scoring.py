@@ -8,7 +8,7 @@ from starcast.models.effects import effect_of
 from starcast.models.recommend import top_unrated_movies
 from starcast.plans.inputs import RatingData
 from starcast.sources.scratch import output_folder
-from starcast.workflows import answer_requests
+from starcast.workflows import run_prediction
 
 _EFFECT_NAMES = {
     "movie_id": "movie_effect",
@@ -21,7 +21,9 @@ _EFFECT_NAMES = {
 def predict_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the tuned model, and answer every request from it into `output`/predictions."""
     data, output = RatingData(spark, data_dir), output_folder(spark, output)
-    return answer_requests(data.stored_model(output), data.requests(), f"{output}/predictions")
+    data.stored_model(output)
+    requests, movies = data.path("score_requests"), data.path("movies")
+    return run_prediction(spark, f"{output}/model", requests, movies, output)
 
 
 def cold_start_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 from starcast.plans.inputs_sql import GRIDS, SIMPLE, SIMPLE_KEYS, TUNED, clamped, scored, snapped
 
 REQUEST_PREDICTIONS = f"""
-WITH {TUNED} SELECT request_id, raw AS raw_prediction, prediction FROM {scored("requests", "tuned")}"""
+WITH {TUNED}
+SELECT request_id, raw AS raw_prediction, prediction FROM {scored("requests", "tuned")}"""
 
 COLD_START_PREDICTIONS = f"""
 WITH {TUNED}
@@ -19,7 +20,8 @@ FROM {scored("all_validation", "tuned")}"""
 
 CLAMPED_PREDICTIONS = f"""
 WITH {SIMPLE}
-SELECT request_id, raw AS raw_prediction, prediction FROM {scored("requests", "simple", SIMPLE_KEYS)}"""
+SELECT request_id, raw AS raw_prediction, prediction
+FROM {scored("requests", "simple", SIMPLE_KEYS)}"""
 
 PRESENT_PREDICTIONS = f"""
 SELECT request_id, prediction IS NOT NULL AS present FROM ({CLAMPED_PREDICTIONS})"""

@@ -8,7 +8,7 @@ from starcast.functions.numeric import is_finite
 from starcast.operators.binning import bin_of, bin_table, quartile_breaks, sketched_quartile_breaks
 from starcast.operators.prepare import rated, with_catalogue, with_week
 from starcast.operators.sampling import draw, hashed_lot, quota_column, stratified_sample
-from starcast.operators.splitting import hold_out_covered, split_ratings
+from starcast.operators.splitting import hold_out_covered, split_ratings, store_split
 from starcast.plans.inputs import RatingData
 from starcast.sources.scratch import output_folder
 from starcast.sources.tables import RATING_COLUMNS, read_table
@@ -45,10 +45,9 @@ def three_way_split(spark: SparkSession, data_dir: str, output: str | None = Non
     Each set is a partition of `output`/sets, and `output`/sizes reports the sizes and how many
     drawn rows had to return.
     """
-    output = output_folder(spark, output)
-    split = split_ratings(with_week(rated(RatingData(spark, data_dir).enriched())))
-    publish(split.sizes(), f"{output}/sizes")
-    return publish(split.labelled(), f"{output}/sets", partition_by=["set_name"])
+    data = RatingData(spark, data_dir)
+    split = split_ratings(with_week(rated(data.enriched())))
+    return store_split(split, data.rated(), output_folder(spark, output))
 
 
 def select_by_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

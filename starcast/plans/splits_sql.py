@@ -5,7 +5,8 @@ from starcast.plans.inputs_sql import breaks, draw
 
 RATING_STRATA = f"""
 WITH cut AS (SELECT {breaks("ratings")} AS b),
-numbered AS (SELECT b, unnest(range(1, greatest(len(b), 2)))::INT AS stratum FROM cut WHERE len(b) > 0),
+numbered AS (
+    SELECT b, unnest(range(1, greatest(len(b), 2)))::INT AS stratum FROM cut WHERE len(b) > 0),
 strata AS (
     SELECT stratum, b[stratum] AS lower_break, coalesce(b[stratum + 1], b[1]) AS upper_break
     FROM numbered),

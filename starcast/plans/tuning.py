@@ -62,8 +62,8 @@ def lambda_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each stage's winning penalty, its gain over none, and whether the grid ran out."""
-    rows = []
-    for position, stage in zip(TUNED_POSITIONS, RatingData(spark, data_dir).tuning_set().fit().stages):
+    model, rows = RatingData(spark, data_dir).tuning_set().fit(), []
+    for position, stage in zip(TUNED_POSITIONS, model.stages):
         errors = {trial.penalty: trial.holdout_rmse for trial in stage.trials}
         chosen, last = stage.best.penalty, stage.trials[-1].penalty
         rows.append((position, stage.key, chosen, errors[chosen], errors[0], chosen == last))

@@ -32,7 +32,8 @@ FROM reduced_{list(grids)[-1]}_best)"""
 def _in_order(keys: tuple[str, ...]) -> str:
     rows = "centred"
     for key in keys:
-        rows = f"(SELECT * REPLACE (r - avg(r) FILTER (fits) OVER (PARTITION BY {key}) AS r) FROM {rows})"
+        effect = f"avg(r) FILTER (fits) OVER (PARTITION BY {key})"
+        rows = f"(SELECT * REPLACE (r - {effect} AS r) FROM {rows})"
     return f"""
 SELECT '{",".join(keys)}' AS key_order, sqrt(avg(r * r) FILTER (fits)) AS train_rmse,
     sqrt(avg(r * r) FILTER (NOT fits)) AS test_rmse
@@ -92,7 +93,8 @@ WITH folded AS (
         unnest({GRIDS["movie_id"]})::DOUBLE AS penalty
     FROM ratings WHERE rating IS NOT NULL),
 others AS (
-    SELECT movie_id, rating, penalty, held AS fold, avg(rating) OVER (PARTITION BY held, penalty) AS mu
+    SELECT movie_id, rating, penalty, held AS fold,
+        avg(rating) OVER (PARTITION BY held, penalty) AS mu
     FROM (SELECT *, unnest(range(5)) AS held FROM folded) f WHERE held <> f.fold),
 means AS (SELECT fold, any_value(mu) AS mu FROM others GROUP BY fold),
 effects AS (

@@ -12,7 +12,9 @@ QUALIFY row_number() OVER (PARTITION BY user_id, movie_id
 
 REFRESHED_MOVIE_EFFECTS = f"""
 WITH {EVENTS},
-observations AS (SELECT *, avg(rating) OVER () AS mu FROM (FROM ratings UNION ALL BY NAME FROM events_once))
+observations AS (
+    SELECT *, avg(rating) OVER () AS mu
+    FROM (FROM ratings UNION ALL BY NAME FROM events_once) WHERE rating IS NOT NULL)
 SELECT movie_id, count(*) AS n, count(event_id) AS n_new,
     {snapped("sum(rating - mu) / (count(*) + 3)")} AS effect, mu
 FROM observations GROUP BY movie_id, mu"""

@@ -1,6 +1,6 @@
 """Creating a Spark session, and sharing one between concurrent jobs."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -11,13 +11,20 @@ T = TypeVar("T")
 R = TypeVar("R")
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Without `master`, the one given to spark-submit applies.
-
-    The library works in any session: no result depends on its time zone or partition counts.
-    """
-    builder = SparkSession.builder.appName("starcast").config(map=settings or {})
-    return (builder.master(master) if master else builder).getOrCreate()
+def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session sized for one machine. Results are the same in any other session."""
+    tuned = {
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.autoBroadcastJoinThreshold": "64m",
+        # Iterative jobs repeat the same stages, whose compiled code should stay cached.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        # Recording the call site of every column expression doubles the time to build a plan.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    }
+    builder = SparkSession.builder.appName("starcast").master(f"local[{cores}]")
+    return builder.config(map={**tuned, **(settings or {})}).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -28,13 +28,20 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan a table. Those of the rating service have a declared schema; others bring their own."""
+def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Scan Parquet with the declared schema of the named table, or its own if there is none."""
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(table_path(data_dir, name))
+    return reader.parquet(path)
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Scan one table of a data folder."""
+    return read_as(spark, table_path(data_dir, name), name)
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
+def small_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
+) -> DataFrame:
     """A table of a few computed rows.
 
     It goes through Arrow, so the rows become part of the plan and no Python worker is started.

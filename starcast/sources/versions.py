@@ -1,7 +1,7 @@
 """Publishing results so that a rerun replaces them and a stopped run leaves no trace for readers.
 
 Every write goes to a new numbered sub-folder, `v000001`, `v000002` and so on, and counts once that
-holds a `_SUCCESS` marker. Readers take the newest version that counts. Nothing is overwritten or
+holds a `_PUBLISHED` marker. Readers take the newest version that counts. Nothing is overwritten or
 removed, so a failed run cannot damage the last good result.
 """
 
@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starcast.sources.files import matching_paths, write_small_file
 
-_MARKER = "_SUCCESS"
+# Spark's own _SUCCESS would appear too early: before the checks, and before a version's other parts.
+_MARKER = "_PUBLISHED"
 
 
 class Version(NamedTuple):
@@ -46,12 +47,11 @@ def path_if_current(spark: SparkSession, folder: str, tag: str) -> str | None:
 
 @contextmanager
 def new_version(spark: SparkSession, folder: str, tag: str = "") -> Iterator[str]:
-    """Give the path of a new version, whose sub-folders become current together at the end."""
+    """Give the path of a new version, which becomes current if the block ends without error."""
     taken = [_parse(path).number for path in matching_paths(spark, f"{folder}/v[0-9]*")]
     path = f"{folder}/v{max(taken, default=0) + 1:06d}" + (f"-{tag}" if tag else "")
     yield path
-    if not matching_paths(spark, f"{path}/{_MARKER}"):
-        write_small_file(spark, f"{path}/{_MARKER}", "")
+    write_small_file(spark, f"{path}/{_MARKER}", "")
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -68,7 +68,8 @@ def weekly_error_view(folder: str, model: EffectModel) -> FeedView:
         return error_by(model.predict(with_week(events), unseen_as_average=True), "week")
 
     schema = "week BIGINT, n BIGINT, mean_rating DOUBLE, mean_prediction DOUBLE, rmse DOUBLE"
-    return FeedView(RunningTable(folder, schema, lambda parts: pool_errors(parts, "week")), summarise)
+    table = RunningTable(folder, schema, lambda parts: pool_errors(parts, "week"))
+    return FeedView(table, summarise)
 
 
 def coverage_view(folder: str, known: Mapping[str, DataFrame], genres: DataFrame) -> FeedView:

@@ -44,7 +44,7 @@ class Inbox:
     def for_each_batch(
         self, stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str
     ) -> StreamingQuery:
-        """Hand each batch of a stateful stream to `handle`, which must tolerate a repeated batch."""
+        """Hand each batch of a stateful stream to `handle`, which must tolerate repeats."""
 
         def run(batch: DataFrame, batch_id: int) -> None:
             # Counting commits the state of every partition, even if the handler skips the batch.
@@ -73,7 +73,7 @@ class Inbox:
 def replay(rows: DataFrame, folder: str, file_format: str = "parquet", batches: int = 3) -> Inbox:
     """Lay a stored table out as files, to be streamed in about so many batches.
 
-    A complete earlier layout in the folder is kept, because a resumed stream knows its files by name.
+    A complete earlier layout is kept, because a resumed stream knows its files by name.
     """
     spark = rows.sparkSession
     if not complete_versions(spark, folder):

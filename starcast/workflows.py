@@ -4,7 +4,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from starcast.defaults import HOLDOUT_FRACTION, KEYS, SEED
+from starcast.defaults import HOLDOUT_FRACTION, KEYS, PENALTY_GRIDS, SEED
+from starcast.errors import DataCheckError
 from starcast.models.effects import EffectModel
 from starcast.models.evaluation import (
     Validation,
@@ -14,15 +15,16 @@ from starcast.models.evaluation import (
     validate,
 )
 from starcast.models.fitting import fixed_chain, tuned_chain
-from starcast.models.store import save_model
-from starcast.models.tuning import TuningSet, penalty_curves
+from starcast.models.store import load_model, save_model
+from starcast.models.tuning import TuningSet, penalty_curves, tuning_set
 from starcast.operators.checks import require_same_rows
-from starcast.operators.prepare import rated, with_week
+from starcast.operators.prepare import rated, with_catalogue, with_week
 from starcast.operators.splitting import RatingSplitter, split_ratings
 from starcast.session import map_concurrently
+from starcast.sources.files import fingerprint
 from starcast.sources.snapshot import ingest, load_snapshot
-from starcast.sources.tables import small_table
-from starcast.sources.versions import new_version, publish, write_table
+from starcast.sources.tables import read_as, small_table
+from starcast.sources.versions import new_version, publish, publish_once, write_table
 
 
 class Comparison(NamedTuple):
@@ -48,6 +50,9 @@ def analyse(
     split = split_ratings(_modelling_rows(snapshot), fraction, seed)
     comparison = compare_models(TuningSet(split.train, split.test))
     validation = validate(comparison.model, split.validation, allow_uncovered=False)
+    n_split = comparison.model.n_train + comparison.model.n_holdout + validation.n
+    if n_split != (n_rated := rated(snapshot).count()):
+        raise DataCheckError(f"The three sets hold {n_split} of the snapshot's {n_rated} ratings")
     return comparison, validation
 
 
@@ -128,11 +133,43 @@ def compare_test_fractions(
     )
 
 
-def answer_requests(model: EffectModel, requests: DataFrame, folder: str) -> DataFrame:
-    """Publish a prediction per keyed request, null if uncovered, once none is lost or doubled."""
-    answers = model.predict(requests).select("request_id", "raw_prediction", "prediction")
-    with new_version(requests.sparkSession, folder) as path:
-        stored = write_table(answers, path)
+def train(
+    spark: SparkSession, ratings_path: str, test_path: str, movies_path: str, output: str
+) -> EffectModel:
+    """Tune the final model on Parquet tables, publish it in `output`/model and load it back.
+
+    Each finished stage is kept in `output`/stages. As long as the tables and the grids stay the
+    same, a restart takes up the work at the first missing stage.
+    """
+    source = fingerprint(spark, [ratings_path, test_path, movies_path], PENALTY_GRIDS)
+    ratings, test = (read_as(spark, path, "ratings") for path in (ratings_path, test_path))
+    model = tuning_set(ratings, test, read_as(spark, movies_path, "movies")).fit(
+        store=lambda name, build: publish_once(spark, f"{output}/stages/{name}", source, build)
+    )
+    save_model(spark, model, f"{output}/model")
+    return load_model(spark, f"{output}/model")
+
+
+def run_training(
+    spark: SparkSession, ratings_path: str, test_path: str, movies_path: str, output: str
+) -> DataFrame:
+    """Tune and store the final model, resuming a stopped run, and list what was stored."""
+    return train(spark, ratings_path, test_path, movies_path, output).as_table(spark)
+
+
+def run_prediction(
+    spark: SparkSession, model_folder: str, requests_path: str, movies_path: str, output: str
+) -> DataFrame:
+    """Answer every request from a stored model; the answer to an uncovered one is null.
+
+    The answers become current in `output`/predictions only if no request was lost or doubled.
+    """
+    requests = read_as(spark, requests_path, "score_requests")
+    genres = read_as(spark, movies_path, "movies").drop("title")
+    keyed = with_catalogue(with_week(requests, "asked_for"), genres, reuse=True)
+    scored = load_model(spark, model_folder).predict(keyed)
+    with new_version(spark, f"{output}/predictions") as path:
+        stored = write_table(scored.select("request_id", "raw_prediction", "prediction"), path)
         require_same_rows(requests.select("request_id"), stored, "The predictions")
     return stored
 

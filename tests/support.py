@@ -1,12 +1,15 @@
-"""Helpers for comparing Spark's results with DuckDB's."""
+"""Helpers for finding data and comparing results."""
 
 import os
+from collections import Counter
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 
 def data_folder(scale: str) -> str:
@@ -14,6 +17,22 @@ def data_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], scale))
 
 
+def read_rated(data_dir: str, name: str = "ratings") -> pd.DataFrame:
+    """A table's rated rows, for checking results by brute force."""
+    return pd.read_parquet(Path(data_dir, f"{name}.parquet")).dropna(subset="rating")
+
+
+def bag(rows: DataFrame) -> Counter:
+    """How often each row occurs."""
+    return Counter(map(tuple, rows.collect()))
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan as it was finally run."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB, with each table of the folder as a view."""
     with duckdb.connect() as connection:
