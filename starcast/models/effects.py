@@ -97,12 +97,15 @@ class EffectModel:
         )
         return append([mean, *(stage.as_rows(tolerance) for stage in self.stages)])
 
-    def predict(self, rows: DataFrame, *, unseen_as_average: bool = False) -> DataFrame:
+    def predict(
+        self, rows: DataFrame, *, unseen_as_average: bool = False, reuse: bool = False
+    ) -> DataFrame:
         """Score rows that hold the model's keys.
 
         Adds the columns behind `effect_of` and `support_of`, `n_unseen` for the key values that
         training lacks, `raw_prediction`, and `prediction`, which is cut to the model's bounds.
         With an unseen value both predictions are null, unless it is to count as average.
+        `reuse` is that of `lookup_all`.
         """
         keys = [stage.key for stage in self.stages]
         tables = {
@@ -114,7 +117,7 @@ class EffectModel:
             terms = [F.coalesce(term, F.lit(0.0)) for term in terms]
         unseen = [support_of(key).isNull().cast("int") for key in keys]
         return (
-            lookup_all(rows, tables)
+            lookup_all(rows, tables, reuse=reuse)
             .withColumns(
                 {
                     "n_unseen": add_up([F.lit(0), *unseen]),
@@ -124,6 +127,6 @@ class EffectModel:
             .withColumn("prediction", clamp(F.col("raw_prediction"), *self.bounds))
         )
 
-    def predict_covered(self, rows: DataFrame) -> DataFrame:
+    def predict_covered(self, rows: DataFrame, *, reuse: bool = False) -> DataFrame:
         """Score the rows whose key values all occur in training, and leave out the others."""
-        return self.predict(rows).where(F.col("n_unseen") == 0)
+        return self.predict(rows, reuse=reuse).where(F.col("n_unseen") == 0)

@@ -122,9 +122,10 @@ def predict_side_by_side(models: Mapping[str, EffectModel], rows: DataFrame) ->
 
     The other columns of `EffectModel.predict` are those of the last model.
     """
-    kept = rows.columns
+    kept, last = rows.columns, list(models)[-1]
     for name, model in models.items():
-        rows = model.predict_covered(rows.select(kept)).withColumnRenamed("prediction", name)
+        scored = model.predict_covered(rows.select(kept), reuse=name != last)
+        rows = scored.withColumnRenamed("prediction", name)
         kept.append(name)
     return rows
 

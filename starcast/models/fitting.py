@@ -22,6 +22,7 @@ from starcast.errors import DataCheckError
 from starcast.functions.numeric import double, shrunk_mean
 from starcast.models.effects import EffectModel, FittedStage, Trial, first_lowest
 from starcast.operators.lookup import lookup_all
+from starcast.operators.sizing import spread
 from starcast.session import map_concurrently
 from starcast.sources.scratch import materialize, release
 
@@ -90,7 +91,8 @@ def fit_chains(
     rows = _with_role(train, keys, target, held_out=False)
     if holdout is not None:
         rows = rows.union(_with_role(holdout, keys, target, held_out=True))
-    return _Fitter(rows, _fit_mean(rows, bounds), chains, attributes, store).run()
+    fitter = _Fitter(rows, chains, attributes, store, measure=holdout is not None)
+    return fitter.run(_fit_mean(rows, bounds))
 
 
 def _keys_of(chains: Iterable[Chain]) -> list[str]:
@@ -135,27 +137,31 @@ class _Fitter:
     def __init__(
         self,
         rows: DataFrame,
-        mean: EffectModel,
         chains: list[Chain],
         attributes: DataFrame | None,
         store: StageStore,
+        measure: bool,
     ) -> None:
         self.chains = chains
         self.attributes = attributes
         self.store = store
+        self.measure = measure
         steps = dict.fromkeys(chain[:end] for chain in chains for end in range(len(chain) + 1))
         self.ids = {step: number for number, step in enumerate(steps)}
-        self.models = {(): mean}
+        self.models: dict[Chain, EffectModel] = {}
         self.sums: dict[tuple[int, str], DataFrame] = {}
-        self.rows = rows.withColumn("_residual_0", F.col("_target") - double(mean.mu))
+        self.rows = rows
         self.rows_depth = 0
 
-    def run(self) -> list[EffectModel]:
-        """Fit every step, shortest first."""
+    def run(self, mean: EffectModel) -> list[EffectModel]:
+        """Fit every step on top of the mean, shortest first."""
+        self.models[()] = mean
+        self.rows = self.rows.withColumn("_residual_0", F.col("_target") - double(mean.mu))
         for depth in range(1, max(map(len, self.chains)) + 1):
             by_key = self._steps_by_key(depth)
             if len(by_key) > 1:
-                self._residuals(depth - 1)
+                # Several aggregations are about to read the same rows, each from its own thread.
+                self.rows = materialize(spread(self._residuals(depth - 1)))
             map_concurrently(self.rows.sparkSession, self._fit_steps, by_key.values())
         release(self.rows)
         return [self.models[chain] for chain in self.chains]
@@ -202,7 +208,7 @@ class _Fitter:
         self, sums: DataFrame, steps: list[Chain], parents: list[int]
     ) -> dict[float, Row]:
         """Per candidate penalty, how the squared errors on top of each parent would change."""
-        if not self.models[()].n_holdout:
+        if not self.measure:
             return {}
         changes = [F.bool_or(F.col("n") == 0).alias("uncovered")]
         for i in parents:

@@ -17,6 +17,7 @@ from starcast.functions.numeric import add_up, double
 from starcast.models.effects import EffectModel, FittedStage
 from starcast.operators.lookup import lookup, lookup_all
 from starcast.operators.prepare import append
+from starcast.operators.sizing import spread
 from starcast.sources.scratch import materialize, materialize_parts, release
 
 # The search ends when this many steps together have gained less than the tolerance.
@@ -38,7 +39,7 @@ def fit_jointly(
     `tolerance` is relative to the squared error. Scaling each unknown by its number of rows (the
     Jacobi preconditioner) makes rare and hot values converge alike, usually within a dozen steps.
     """
-    rating = F.col("rating")
+    train, rating = spread(train.select(*keys, "rating"), reuse=True), F.col("rating")
     mu, n, variance = train.agg(F.avg(rating), F.count("*"), F.var_pop(rating)).first()
     start = _sum_per_key_value(train, keys, rating - double(mu), "gradient")
     stored = materialize_parts(start, "stage", keys)
@@ -54,6 +55,7 @@ def fit_jointly(
         release(*outdated.values())
         state, gain = _take_step(stored)
         squared_errors.append(max(squared_errors[-1] - gain, 0.0))
+    release(train)
     stages = tuple(
         FittedStage.untuned(key, part.select(F.col("value").alias(key), "effect", "n"))
         for key, part in state.items()

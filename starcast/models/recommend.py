@@ -20,8 +20,10 @@ def top_unrated_movies(
     as they have rated among those. That bound is exact and keeps the work linear in the ratings.
     """
     effects = {stage.key: stage.effects for stage in model.stages}
-    ranking = _rank_movies(effects["movie_id"], effects["genres"], catalogue)
     users = effects["user_id"]
+    deepest = n + (users.agg(F.max("n")).first()[0] or 0)
+    all_ranks = _rank_movies(effects["movie_id"], effects["genres"], catalogue)
+    ranking = materialize(all_ranks.where(F.col("rank") <= deepest))
 
     tables = {"movie_id": ranking.drop("appeal"), "user_id": users.drop("effect")}
     ranked = lookup_all(train.select("user_id", "movie_id"), tables)

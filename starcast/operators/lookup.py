@@ -97,6 +97,9 @@ def _salted_join(rows: DataFrame, table: DataFrame, key: str, hot: DataFrame) ->
     every_piece = F.explode(F.sequence(F.lit(0), pieces - 1))
     left = _join(rows, F.broadcast(hot), key).select(*rows.columns, one_piece.alias("_salt"))
     right = _join(table, F.broadcast(hot), key).select(*table.columns, every_piece.alias("_piece"))
+    if fits_broadcast(table, pieces=shuffle_partitions(rows.sparkSession)):
+        # A task's share of the table fits in memory, which spares sorting the rows.
+        right = right.hint("shuffle_hash")
     return _join(left, right, key, also=F.col("_salt") == F.col("_piece")).drop("_salt", "_piece")
 
 

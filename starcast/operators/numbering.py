@@ -34,7 +34,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
         "_part INT, _shift BIGINT",
     )
     position = (F.col("_serial") + F.col("_shift")).alias(name)
-    return materialize(ranged.join(F.broadcast(shifts), "_part").select(*rows.columns, position))
+    return ranged.join(F.broadcast(shifts), "_part").select(*rows.columns, position)
 
 
 def factorize(rows: DataFrame, codes: Mapping[str, str]) -> DataFrame:
@@ -44,7 +44,7 @@ def factorize(rows: DataFrame, codes: Mapping[str, str]) -> DataFrame:
     """
 
     def levels(key: str) -> DataFrame:
-        return number_rows(rows.select(key).dropna().distinct(), [key], codes[key])
+        return materialize(number_rows(rows.select(key).dropna().distinct(), [key], codes[key]))
 
     return lookup_all(rows, dict(zip(codes, map_concurrently(rows.sparkSession, levels, codes))))
 

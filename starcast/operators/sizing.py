@@ -3,26 +3,33 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
 
+from starcast.sources.scratch import materialize
+
 # Below this many stored bytes per core, a scan has too few splits to occupy the cluster.
 _BYTES_PER_CORE = 2 << 20
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table is within the session's spark.sql.autoBroadcastJoinThreshold.
+def fits_broadcast(table: DataFrame, pieces: int = 1) -> bool:
+    """Whether the table, or each of its equal pieces, is within the broadcast threshold.
 
-    The size is the optimiser's, which it derives from the files behind the table.
+    That is the session's spark.sql.autoBroadcastJoinThreshold. The size is the optimiser's, which
+    it derives from the files behind the table.
     """
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _bytes(_plan(table)) <= limit
+    return _bytes(_plan(table)) <= limit * pieces
+
 
+def spread(rows: DataFrame, *, reuse: bool = False) -> DataFrame:
+    """Deal rows from small files out to all cores, ahead of costly work. Others are unchanged.
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows from small files out to all cores, ahead of costly work. Others are unchanged."""
+    Pass `reuse` if the result will be read more than once, so that it is dealt out only once.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     scans = _plan(rows).collectLeaves()
     if sum(_bytes(scans.apply(i)) for i in range(scans.size())) >= cores * _BYTES_PER_CORE:
         return rows
-    return rows.repartition(cores, *numeric_columns(rows))
+    dealt = rows.repartition(cores, *numeric_columns(rows))
+    return materialize(dealt) if reuse else dealt
 
 
 def numeric_columns(rows: DataFrame) -> list[str]:

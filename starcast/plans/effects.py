@@ -77,8 +77,8 @@ def residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def effect_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the movies by their plain effect, in bins of a tidy width."""
-    effects = movie_effect(spark, data_dir).select(F.round("effect", 9).alias("effect"))
-    return histogram(effects, "effect")
+    (movies,) = RatingData(spark, data_dir).fit(fixed_chain(["movie_id"])).stages
+    return histogram(movies.effects.select(F.round("effect", 9).alias("effect")), "effect")
 
 
 def best_and_worst_movies(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
@@ -112,7 +112,7 @@ def order_line_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfit_effects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Refine the four shrunk effects in five passes; `output`/history has the error after each."""
-    model, history = backfit(RatingData(spark, data_dir).keyed())
+    model, history = backfit(RatingData(spark, data_dir).keyed(reuse=True))
     publish(history, f"{output_folder(spark, output)}/history")
     return append(stage.as_rows() for stage in model.stages).drop("penalty")
 

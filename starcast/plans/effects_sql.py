@@ -44,7 +44,8 @@ SELECT user_id, movie_id, rating, rated_at, {snapped("raw")} AS fitted,
 FROM {scored("train", "plain")}"""
 
 EFFECT_HISTOGRAM = f"""
-WITH effects AS (SELECT round(effect, 9) AS x FROM ({MOVIE_EFFECTS})),
+WITH {_PLAIN},
+effects AS (SELECT round(effect, 9) AS x FROM plain_movie_id),
 extent AS (
     SELECT min(x) AS low, max(x) AS high, nullif(high - low, 0) / ceil(log2(count(*)) + 1) AS raw,
         pow(10, floor(log10(raw))) AS unit, round(raw / unit, 6) AS c,

@@ -37,6 +37,8 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, store them, and return a scan of what was stored."""
+    if rows in _folders:
+        return rows
     spark = rows.sparkSession
     folder = _new_folder(spark)
     rows.write.mode("append").parquet(folder.path)

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from starcast.errors import DataCheckError
 from starcast.operators.prepare import with_catalogue
 from starcast.sources.files import fingerprint
+from starcast.sources.scratch import materialize
 from starcast.sources.text import parse_movies, parse_ratings, read_lines, rejected_ratings
-from starcast.sources.versions import publish, publish_once, read_published
+from starcast.sources.versions import path_if_current, publish, read_published
 
 SNAPSHOT_TYPES = [
     ("user_id", "bigint"),
@@ -21,17 +22,24 @@ SNAPSHOT_TYPES = [
 def ingest(spark: SparkSession, ratings_path: str, movies_path: str, output: str) -> DataFrame:
     """Turn the two text exports into `output`/snapshot, and return it as read back.
 
-    Malformed rating lines go to `output`/quarantine. A complete snapshot of the very same files is
-    reused without parsing them again; an incomplete or outdated one is replaced.
+    It replaces any earlier snapshot. Malformed rating lines go to `output`/quarantine.
     """
-
-    def parse_and_join() -> DataFrame:
-        lines = read_lines(spark, ratings_path)
-        publish(rejected_ratings(lines), f"{output}/quarantine")
-        return with_catalogue(parse_ratings(lines), parse_movies(read_lines(spark, movies_path)))
-
     source = fingerprint(spark, [ratings_path, movies_path])
-    return _checked(publish_once(spark, f"{output}/snapshot", source, parse_and_join))
+    lines = read_lines(spark, ratings_path)
+    publish(rejected_ratings(lines), f"{output}/quarantine")
+    catalogue = materialize(parse_movies(read_lines(spark, movies_path)))
+    joined = with_catalogue(parse_ratings(lines), catalogue)
+    return publish(joined, f"{output}/snapshot", tag=source)
+
+
+def resume_or_ingest(
+    spark: SparkSession, ratings_path: str, movies_path: str, output: str
+) -> DataFrame:
+    """Like `ingest`, but a complete snapshot of the very same files is reused without parsing."""
+    folder = f"{output}/snapshot"
+    if path_if_current(spark, folder, fingerprint(spark, [ratings_path, movies_path])):
+        return load_snapshot(spark, folder)
+    return ingest(spark, ratings_path, movies_path, output)
 
 
 def save_snapshot(rows: DataFrame, folder: str) -> DataFrame:

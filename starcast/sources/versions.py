@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starcast.sources.files import matching_paths, write_small_file
 
-# Spark's own _SUCCESS would appear too early: before the checks, and before a version's other parts.
+# Spark's own _SUCCESS would appear too early: before the checks and a version's other parts.
 _MARKER = "_PUBLISHED"
 
 

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starcast.defaults import KEYS
 from starcast.functions.calendar import utc_date
+from starcast.functions.kernels import drop_repeats
 from starcast.models.effects import EffectModel
 from starcast.models.evaluation import error_by, pool_errors
 from starcast.models.movie_totals import TOTALS_SCHEMA, add_totals, movie_totals
@@ -37,7 +38,9 @@ class FeedView:
 
     def start(self, spark: SparkSession, inbox: Inbox) -> StreamingQuery:
         """Follow the feed from where this view last stopped."""
-        events = rated(inbox.read(spark, SCHEMAS["rating_feed"])).dropDuplicates(["event_id"])
+        deliveries = rated(inbox.read(spark, SCHEMAS["rating_feed"]))
+        # A stream's dropDuplicates shuffles every row, so a flood of copies is thinned out first.
+        events = deliveries.mapInArrow(drop_repeats, deliveries.schema).dropDuplicates(["event_id"])
         return inbox.for_each_batch(
             events,
             lambda batch, batch_id: self.table.upsert(self.summarise(batch), batch_id),

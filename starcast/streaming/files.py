@@ -1,7 +1,8 @@
 """Streams over folders of arriving files, and replaying a stored table as such a folder."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,14 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from starcast.sources.files import count_matches
 from starcast.sources.versions import complete_versions, current_path, new_version
 
-# State lives in RocksDB, off the heap, and a batch uploads only what it changed. A session that
-# sets one of these itself keeps its own value.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -54,16 +49,8 @@ class Inbox:
             finally:
                 batch.unpersist()
 
-        # A query copies the session's settings as it starts, so they can be put back right after.
-        conf = stream.sparkSession.conf
-        unset = [name for name in _STATE_SETTINGS if conf.get(name, None) is None]
-        try:
-            for name in unset:
-                conf.set(name, _STATE_SETTINGS[name])
+        with _state_defaults(stream.sparkSession):
             return self._writer(stream, checkpoint).foreachBatch(run).start()
-        finally:
-            for name in unset:
-                conf.unset(name)
 
     def _writer(self, stream: DataFrame, checkpoint: str) -> DataStreamWriter:
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
@@ -92,3 +79,24 @@ def await_all(*queries: StreamingQuery) -> None:
     finally:
         for query in queries:
             query.stop()
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session leaves open, while a starting query copies them.
+
+    State then lives off the heap in one store per core, and a batch uploads only what it changed.
+    """
+    defaults = {
+        f"{_STATE_STORE}.providerClass": _ROCKSDB,
+        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+    }
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, defaults[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

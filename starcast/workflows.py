@@ -22,7 +22,7 @@ from starcast.operators.prepare import rated, with_catalogue, with_week
 from starcast.operators.splitting import RatingSplitter, split_ratings
 from starcast.session import map_concurrently
 from starcast.sources.files import fingerprint
-from starcast.sources.snapshot import ingest, load_snapshot
+from starcast.sources.snapshot import load_snapshot, resume_or_ingest
 from starcast.sources.tables import read_as, small_table
 from starcast.sources.versions import new_version, publish, publish_once, write_table
 
@@ -69,7 +69,8 @@ def run_analysis(
     Writes `snapshot`, `quarantine`, `model` and `results` below `output`. A restart reuses the
     snapshot if it is complete and the exports have not changed.
     """
-    comparison, final = analyse(ingest(spark, ratings_path, movies_path, output), fraction, seed)
+    snapshot = resume_or_ingest(spark, ratings_path, movies_path, output)
+    comparison, final = analyse(snapshot, fraction, seed)
     save_model(spark, comparison.model, f"{output}/model")
     n_test = comparison.model.n_holdout
     rows = [(i, label, "test", e, n_test, 0) for i, label, e in comparison.leaderboard.collect()]

@@ -75,7 +75,7 @@ def ingest(spark, tmp_path):
     (tmp_path / "ratings.dat").write_text("1::10::5::0\r\nbroken\r\n2::99::0.5::-1\r\n")
     (tmp_path / "movies.dat").write_text("10::Alpha (1995)::Comedy\n")
     paths = [str(tmp_path / name) for name in ("ratings.dat", "movies.dat", "out")]
-    return lambda: snapshot.ingest(spark, *paths)
+    return lambda run=snapshot.resume_or_ingest: run(spark, *paths)
 
 
 def test_ingest_joins_and_quarantines(spark, tmp_path, ingest):
@@ -85,6 +85,14 @@ def test_ingest_joins_and_quarantines(spark, tmp_path, ingest):
     assert set(bag(quarantine)) == {("broken", 1, "field_count")}
 
 
+def test_ingesting_again_replaces_the_snapshot(spark, tmp_path, ingest):
+    first = ingest(snapshot.ingest)
+    ingest(snapshot.ingest)
+    current = snapshot.load_snapshot(spark, f"{tmp_path}/out/snapshot")
+    assert folder_of(current) != folder_of(first)
+    assert bag(current) == bag(first)
+
+
 def test_a_complete_snapshot_is_reused_without_parsing(ingest, monkeypatch):
     first = ingest()
     monkeypatch.setattr(snapshot, "read_lines", Mock(side_effect=AssertionError))
