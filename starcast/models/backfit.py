@@ -12,7 +12,7 @@ from starcast.models.effects import EffectModel, FittedStage, effect_of
 from starcast.operators.lookup import lookup, lookup_all
 from starcast.operators.prepare import append
 from starcast.operators.sizing import fits_broadcast, spread
-from starcast.sources.scratch import materialize, release
+from starcast.sources.scratch import Generations, materialize
 
 
 class Backfit(NamedTuple):
@@ -34,7 +34,7 @@ def backfit(
     mu, n_train = rows.agg(F.avg("rating"), F.count("*")).first()
     fitted: dict[str, DataFrame] = {}
     looked_up: dict[str, DataFrame] = {}
-    history = []
+    history, generations = [], Generations()
     for number in range(1, passes + 1):
         for key in keys:
             looked_up.pop(key, None)
@@ -47,10 +47,9 @@ def backfit(
             if fits_broadcast(effects):
                 looked_up[key] = effects
             else:
-                outdated, rows = rows, materialize(lookup(rows.drop(f"{key}_effect"), effects, key))
-                release(outdated)
+                with generations.next():
+                    rows = materialize(lookup(rows.drop(f"{key}_effect"), effects, key))
         history.append(_training_error(fitted[keys[-1]], number))
-    release(rows)
     stages = (FittedStage.untuned(key, fitted[key].drop("squared_error"), penalty) for key in keys)
     return Backfit(EffectModel(mu, n_train, stages=tuple(stages)), append(history))
 

@@ -149,7 +149,7 @@ def star_crosstab(scored: DataFrame) -> DataFrame:
 
 
 def error_quantiles(
-    scored: DataFrame, quantiles: Sequence[float] = (0.5, 0.9, 0.99), accuracy: int = 10_000
+    scored: DataFrame, quantiles: Sequence[float] = (0.5, 0.9, 0.99), accuracy: int = 2_500
 ) -> DataFrame:
     """Per actual rating, sketched quantiles of the absolute error, within 1/accuracy in rank."""
     error = F.abs(F.col("rating") - F.col("prediction"))

@@ -9,9 +9,9 @@ the error of every candidate penalty, and a longer grid never means another pass
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import replace
+from functools import cache, partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
@@ -22,21 +22,19 @@ from starcast.errors import DataCheckError
 from starcast.functions.numeric import double, shrunk_mean
 from starcast.models.effects import EffectModel, FittedStage, Trial, first_lowest
 from starcast.operators.lookup import lookup_all
-from starcast.operators.sizing import spread
-from starcast.session import map_concurrently
-from starcast.sources.scratch import materialize, release
+from starcast.sources.scratch import materialize
 
 
 class Stage(NamedTuple):
     """A key and the penalties to choose from for its effects."""
 
     key: str
-    grid: tuple[float, ...] = (0.0,)
+    grid: Sequence[float] = (0.0,)
 
 
-Chain = tuple[Stage, ...]
+Chain = Sequence[Stage]
 
-# Stores a stage's per-key sums under a name and returns them; it may skip building what it has.
+# Stores the per-value sums of the named key and returns them; it need not build what it has.
 StageStore = Callable[[str, Callable[[], DataFrame]], DataFrame]
 
 
@@ -60,43 +58,59 @@ def chosen_chain(model: EffectModel) -> Chain:
     return tuple(Stage(stage.key, (stage.best.penalty,)) for stage in model.stages)
 
 
-def fit(train: DataFrame, chain: Sequence[Stage], **options) -> EffectModel:
+def fit(train: DataFrame, chain: Chain, **options) -> EffectModel:
     """Fit one chain of stages. The options are those of `fit_chains`."""
     return fit_chains(train, [chain], **options)[0]
 
 
 def fit_chains(
     train: DataFrame,
-    chains: Iterable[Sequence[Stage]],
+    chains: Iterable[Chain],
     *,
     holdout: DataFrame | None = None,
     target: str = "rating",
     bounds: tuple[float, float] = STAR_BOUNDS,
     attributes: DataFrame | None = None,
-    store: StageStore = lambda name, build: materialize(build()),
+    store: StageStore = lambda key, build: materialize(build()),
 ) -> list[EffectModel]:
-    """Fit several chains in the same passes over the data, and return one model per chain.
+    """Fit chains that differ only in their grids, in the same passes; return a model for each.
 
     Each stage takes the first penalty of its grid with the lowest error on `holdout`, earlier
     stages frozen, and is kept even if it does not help. Every key value of the holdout must occur
     in `train`. Rows without a target are ignored.
 
-    `attributes` has one row per value of the first key and supplies later keys, such as the genres
-    of each movie. They then reach the rows along with the first effects, which saves a join.
+    `attributes` has one row per value of the first key and supplies the keys that `train` lacks,
+    such as each movie's genres. They reach the rows along with the first effects, saving a join.
     """
-    chains = [tuple(chain) for chain in chains]
-    if holdout is None and any(len(stage.grid) > 1 for chain in chains for stage in chain):
-        raise ValueError("Choosing between penalties takes a holdout")
-    keys = [key for key in _keys_of(chains) if key in train.columns]
-    rows = _with_role(train, keys, target, held_out=False)
+    chains = list(chains)
+    keys = _common_keys(chains, tunable=holdout is not None)
+    own_keys = [key for key in keys if attributes is None or key in train.columns]
+    supplied = [key for key in keys if key not in own_keys]
+    rows = _with_role(train, own_keys, target, held_out=False)
     if holdout is not None:
-        rows = rows.union(_with_role(holdout, keys, target, held_out=True))
-    fitter = _Fitter(rows, chains, attributes, store, measure=holdout is not None)
-    return fitter.run(_fit_mean(rows, bounds))
-
-
-def _keys_of(chains: Iterable[Chain]) -> list[str]:
-    return list(dict.fromkeys(stage.key for chain in chains for stage in chain))
+        rows = rows.union(_with_role(holdout, own_keys, target, held_out=True))
+    models = [_fit_mean(rows, bounds)] * len(chains)
+
+    # The rows, with one residual column per chain, are built only when a stage is not yet stored.
+    residuals = partial(_subtract_mean, rows, models)
+    for stages in zip(*chains):
+        key = stages[0].key
+        carried = attributes.select(key, *supplied) if supplied else None
+        sums = store(key, partial(_sum_by_key, residuals, key, len(chains), carried))
+        changes = {} if holdout is None else _error_changes(sums, stages)
+        models = [_add_stage(model, i, stages[i], sums, changes) for i, model in enumerate(models)]
+        residuals = cache(partial(_subtract_stage, residuals, models, sums, supplied))
+        supplied = []
+    return models
+
+
+def _common_keys(chains: list[Chain], tunable: bool) -> list[str]:
+    keys = [stage.key for stage in chains[0]]
+    if any([stage.key for stage in chain] != keys for chain in chains):
+        raise ValueError("Chains that are fitted together need the same keys in the same order")
+    if not tunable and any(len(stage.grid) > 1 for chain in chains for stage in chain):
+        raise ValueError("Choosing between penalties takes a holdout")
+    return keys
 
 
 def _with_role(rows: DataFrame, keys: list[str], target: str, held_out: bool) -> DataFrame:
@@ -117,141 +131,82 @@ def _fit_mean(rows: DataFrame, bounds: tuple[float, float]) -> EffectModel:
     return EffectModel(mu, n_train, n_holdout, baseline, bounds=bounds)
 
 
-def _root(mean_square: float | None) -> float | None:
-    """A perfect fit can come out a hair below zero."""
-    return None if mean_square is None else math.sqrt(max(mean_square, 0.0))
+def _subtract_mean(rows: DataFrame, models: list[EffectModel]) -> DataFrame:
+    centred = F.col("_target") - double(models[0].mu)
+    return rows.withColumns({f"_residual_{i}": centred for i in range(len(models))}).drop("_target")
+
+
+def _sum_by_key(
+    residuals: Callable[[], DataFrame], key: str, n_chains: int, attributes: DataFrame | None
+) -> DataFrame:
+    """Per key value, its training and holdout rows, and each chain's residual sums on both."""
+    totals = ["count_if(NOT _held_out) AS n", "count_if(_held_out) AS n_holdout"]
+    for i in range(n_chains):
+        totals.append(f"sum(if(_held_out, 0D, _residual_{i})) AS train_{i}")
+        totals.append(f"sum(if(_held_out, _residual_{i}, 0D)) AS holdout_{i}")
+    sums = residuals().groupBy(key).agg(*map(F.expr, totals))
+    return sums if attributes is None else sums.join(attributes, key, "left")
+
+
+def _error_changes(sums: DataFrame, stages: Sequence[Stage]) -> dict[float, Row]:
+    """Per candidate penalty, how each chain's squared errors would change."""
+    changes = ["any(n = 0) AS uncovered"]
+    for i in range(len(stages)):
+        effect = f"try_divide(train_{i}, n + penalty)"
+        for total, n in ((f"train_{i}", "n"), (f"holdout_{i}", "n_holdout")):
+            changes.append(f"sum({effect} * ({n} * {effect} - 2 * {total})) AS {total}")
+    penalties = sorted({float(penalty) for stage in stages for penalty in stage.grid})
+    candidates = sums.withColumn("penalty", F.explode(F.lit(penalties)))
+    found = candidates.groupBy("penalty").agg(*map(F.expr, changes)).collect()
+    if any(row.uncovered for row in found):
+        raise DataCheckError(f"The holdout has a {stages[0].key} that training lacks")
+    return {row.penalty: row for row in found}
+
+
+def _add_stage(
+    model: EffectModel, i: int, stage: Stage, sums: DataFrame, changes: dict[float, Row]
+) -> EffectModel:
+    """The model of chain `i`, extended by the stage at its best penalty."""
+
+    def trial(penalty: float) -> Trial:
+        if penalty not in changes:
+            return Trial(penalty)
+        return Trial(
+            penalty,
+            _shifted(model.errors.train_rmse, changes[penalty][f"train_{i}"], model.n_train),
+            _shifted(model.errors.holdout_rmse, changes[penalty][f"holdout_{i}"], model.n_holdout),
+        )
 
+    trials = tuple(trial(float(penalty)) for penalty in stage.grid)
+    best = trials[first_lowest([candidate.holdout_rmse for candidate in trials])]
+    effects = sums.select(stage.key, _effect(i, best.penalty).alias("effect"), "n")
+    return replace(model, stages=(*model.stages, FittedStage(stage.key, effects, trials, best)))
 
-def _shifted(rmse: float | None, change: float | None, n: int) -> float | None:
-    """The error of `n` rows after their summed squared error changed."""
-    return None if rmse is None or change is None else _root(rmse**2 + change / n)
 
+def _subtract_stage(
+    residuals: Callable[[], DataFrame],
+    models: list[EffectModel],
+    sums: DataFrame,
+    supplied: list[str],
+) -> DataFrame:
+    """Take each chain's newest effects off its residuals. The stage's key is then dropped."""
+    rows, key = residuals(), models[0].stages[-1].key
+    effects = [_effect(i, m.errors.penalty).alias(f"_effect_{i}") for i, m in enumerate(models)]
+    reduced = [F.expr(f"_residual_{i} - _effect_{i} AS _residual_{i}") for i in range(len(models))]
+    kept = [name for name in rows.columns if name != key and not name.startswith("_residual_")]
+    table = sums.select(key, *effects, *supplied)
+    return lookup_all(rows, {key: table}, select=[*kept, *supplied, *reduced], reuse=True)
 
-class _Fitter:
-    """Advances all chains one stage at a time.
 
-    A step is the start of a chain up to some stage; chains that start alike share their steps.
-    The rows carry one residual column for each step that a further stage builds on.
-    """
+def _effect(i: int, penalty: float) -> Column:
+    return shrunk_mean(F.col(f"train_{i}"), F.col("n"), penalty)
 
-    def __init__(
-        self,
-        rows: DataFrame,
-        chains: list[Chain],
-        attributes: DataFrame | None,
-        store: StageStore,
-        measure: bool,
-    ) -> None:
-        self.chains = chains
-        self.attributes = attributes
-        self.store = store
-        self.measure = measure
-        steps = dict.fromkeys(chain[:end] for chain in chains for end in range(len(chain) + 1))
-        self.ids = {step: number for number, step in enumerate(steps)}
-        self.models: dict[Chain, EffectModel] = {}
-        self.sums: dict[tuple[int, str], DataFrame] = {}
-        self.rows = rows
-        self.rows_depth = 0
-
-    def run(self, mean: EffectModel) -> list[EffectModel]:
-        """Fit every step on top of the mean, shortest first."""
-        self.models[()] = mean
-        self.rows = self.rows.withColumn("_residual_0", F.col("_target") - double(mean.mu))
-        for depth in range(1, max(map(len, self.chains)) + 1):
-            by_key = self._steps_by_key(depth)
-            if len(by_key) > 1:
-                # Several aggregations are about to read the same rows, each from its own thread.
-                self.rows = materialize(spread(self._residuals(depth - 1)))
-            map_concurrently(self.rows.sparkSession, self._fit_steps, by_key.values())
-        release(self.rows)
-        return [self.models[chain] for chain in self.chains]
-
-    def _steps_by_key(self, depth: int) -> dict[str, list[Chain]]:
-        by_key = defaultdict(list)
-        for step in self.ids:
-            if len(step) == depth:
-                by_key[step[-1].key].append(step)
-        return by_key
-
-    def _fit_steps(self, steps: list[Chain]) -> None:
-        """Fit equally long steps that end in the same key, from one table of sums."""
-        depth, key = len(steps[0]), steps[0][-1].key
-        parents = sorted({self.ids[step[:-1]] for step in steps})
-        sums = self.store(f"{depth}_{key}", lambda: self._sum_by_key(depth, key, parents))
-        self.sums[depth, key] = sums
-        changes = self._error_changes(sums, steps, parents)
-        for step in steps:
-            before, parent = self.models[step[:-1]], self.ids[step[:-1]]
-            trials = tuple(self._trial(before, parent, p, changes.get(p)) for p in step[-1].grid)
-            best = trials[first_lowest([trial.holdout_rmse for trial in trials])]
-            effects = sums.select(key, self._effect(parent, best.penalty).alias("effect"), "n")
-            stage = FittedStage(key, effects, trials, best)
-            self.models[step] = replace(before, stages=(*before.stages, stage))
-
-    def _sum_by_key(self, depth: int, key: str, parents: list[int]) -> DataFrame:
-        totals = ["count_if(NOT _held_out) AS n", "count_if(_held_out) AS n_holdout"]
-        for i in parents:
-            totals.append(f"sum(if(_held_out, 0D, _residual_{i})) AS train_{i}")
-            totals.append(f"sum(if(_held_out, _residual_{i}, 0D)) AS holdout_{i}")
-        sums = self._residuals(depth - 1).groupBy(key).agg(*map(F.expr, totals))
-        supplied = self._supplied_keys(depth)
-        return sums.join(self.attributes.select(key, *supplied), key, "left") if supplied else sums
-
-    def _supplied_keys(self, depth: int) -> list[str]:
-        """The later keys that travel with the effects of this depth."""
-        if depth > 1 or self.attributes is None:
-            return []
-        later = _keys_of(chain[1:] for chain in self.chains)
-        return [key for key in later if key in self.attributes.columns]
-
-    def _error_changes(
-        self, sums: DataFrame, steps: list[Chain], parents: list[int]
-    ) -> dict[float, Row]:
-        """Per candidate penalty, how the squared errors on top of each parent would change."""
-        if not self.measure:
-            return {}
-        changes = [F.bool_or(F.col("n") == 0).alias("uncovered")]
-        for i in parents:
-            effect = f"try_divide(train_{i}, n + penalty)"
-            for total, n in ((f"train_{i}", "n"), (f"holdout_{i}", "n_holdout")):
-                changes.append(F.expr(f"sum({effect} * ({n} * {effect} - 2 * {total})) AS {total}"))
-        penalties = sorted({float(penalty) for step in steps for penalty in step[-1].grid})
-        candidates = sums.withColumn("penalty", F.explode(F.lit(penalties)))
-        found = candidates.groupBy("penalty").agg(*changes).collect()
-        if any(row.uncovered for row in found):
-            raise DataCheckError(f"The holdout has a {steps[0][-1].key} that training lacks")
-        return {row.penalty: row for row in found}
-
-    def _residuals(self, depth: int) -> DataFrame:
-        """The rows after `depth` stages. They are only advanced when a stage has to be computed."""
-        while self.rows_depth < depth:
-            self.rows = self._subtract_effects(self.rows_depth + 1)
-            self.rows_depth += 1
-        return self.rows
-
-    def _subtract_effects(self, depth: int) -> DataFrame:
-        tables, residuals = {}, []
-        for key, steps in self._steps_by_key(depth).items():
-            effects = []
-            for step in steps:
-                own, parent = self.ids[step], self.ids[step[:-1]]
-                effect = self._effect(parent, self.models[step].errors.penalty)
-                effects.append(effect.alias(f"_effect_{own}"))
-                residuals.append(F.expr(f"_residual_{parent} - _effect_{own} AS _residual_{own}"))
-            tables[key] = self.sums[depth, key].select(key, *effects, *self._supplied_keys(depth))
-        later = _keys_of(chain[depth:] for chain in self.chains)
-        return lookup_all(self.rows, tables, select=[*later, "_held_out", *residuals], reuse=True)
-
-    @staticmethod
-    def _effect(parent: int, penalty: float) -> Column:
-        return shrunk_mean(F.col(f"train_{parent}"), F.col("n"), penalty)
-
-    @staticmethod
-    def _trial(before: EffectModel, parent: int, penalty: float, change: Row | None) -> Trial:
-        if change is None:
-            return Trial(float(penalty))
-        return Trial(
-            float(penalty),
-            _shifted(before.errors.train_rmse, change[f"train_{parent}"], before.n_train),
-            _shifted(before.errors.holdout_rmse, change[f"holdout_{parent}"], before.n_holdout),
-        )
+
+def _shifted(rmse: float | None, change: float, n: int) -> float | None:
+    """The error of `n` rows after their summed squared error changed."""
+    return None if rmse is None else _root(rmse**2 + change / n)
+
+
+def _root(mean_square: float | None) -> float | None:
+    """A perfect fit can come out a hair below zero."""
+    return None if mean_square is None else math.sqrt(max(mean_square, 0.0))

@@ -10,19 +10,23 @@ from collections.abc import Sequence
 from dataclasses import replace
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.functions.numeric import add_up, double
+from starcast.functions.numeric import double
 from starcast.models.effects import EffectModel, FittedStage
+from starcast.operators.grouping import sum_per_key
 from starcast.operators.lookup import lookup, lookup_all
 from starcast.operators.prepare import append
 from starcast.operators.sizing import spread
-from starcast.sources.scratch import materialize, materialize_parts, release
+from starcast.sources.scratch import Generations, materialize
 
 # The search ends when this many steps together have gained less than the tolerance.
 _PATIENCE = 3
 
+# A squared error this small is a perfect fit.
+_NEGLIGIBLE = 1e-8
+
 
 class JointFit(NamedTuple):
     """The model, whose `mu` is the intercept, and its training error before and after each step."""
@@ -34,32 +38,28 @@ class JointFit(NamedTuple):
 def fit_jointly(
     train: DataFrame, keys: Sequence[str], tolerance: float = 1e-4, max_steps: int = 1000
 ) -> JointFit:
-    """Minimise the squared error of an intercept plus one effect per value of whole-number keys.
+    """Minimise the squared error of an intercept plus one effect per key value.
 
     `tolerance` is relative to the squared error. Scaling each unknown by its number of rows (the
     Jacobi preconditioner) makes rare and hot values converge alike, usually within a dozen steps.
     """
-    train, rating = spread(train.select(*keys, "rating"), reuse=True), F.col("rating")
+    rating = F.col("rating")
     mu, n, variance = train.agg(F.avg(rating), F.count("*"), F.var_pop(rating)).first()
-    start = _sum_per_key_value(train, keys, rating - double(mu), "gradient")
-    stored = materialize_parts(start, "stage", keys)
-    state = {
-        key: part.withColumns({"effect": F.lit(0.0), "direction": F.expr("gradient / n")})
-        for key, part in stored.items()
-    }
+    rows = spread(train.select(*keys, (rating - double(mu)).alias("centred")), reuse=True)
     squared_errors = [n * variance] if n else []
+    generations = Generations()
+    with generations.next():
+        state = {
+            key: sums.selectExpr(key, "0D AS effect", "n", "centred / n AS direction")
+            for key, sums in sum_per_key(rows, keys).items()
+        }
     while squared_errors and not _has_settled(squared_errors, tolerance):
         if len(squared_errors) > max_steps:
             raise RuntimeError(f"Least squares has not converged in {max_steps} steps")
-        outdated, stored = stored, materialize_parts(_with_curvature(train, state), "stage", keys)
-        release(*outdated.values())
-        state, gain = _take_step(stored)
+        with generations.next():
+            state, gain = _take_step(_measure(rows, state))
         squared_errors.append(max(squared_errors[-1] - gain, 0.0))
-    release(train)
-    stages = tuple(
-        FittedStage.untuned(key, part.select(F.col("value").alias(key), "effect", "n"))
-        for key, part in state.items()
-    )
+    stages = tuple(FittedStage.untuned(key, part.drop("direction")) for key, part in state.items())
     return JointFit(EffectModel(mu, n, stages=stages), [math.sqrt(e / n) for e in squared_errors])
 
 
@@ -80,59 +80,48 @@ def split_off_group(model: EffectModel, key: str, groups: DataFrame, group: str)
 
 
 def _has_settled(squared_errors: list[float], tolerance: float) -> bool:
-    latest = squared_errors[-1]
-    if latest < 1e-8:
-        return True
-    recent = squared_errors[-1 - _PATIENCE :]
-    return len(recent) > _PATIENCE and recent[0] - latest <= tolerance * latest
-
-
-def _sum_per_key_value(
-    rows: DataFrame, keys: Sequence[str], amount: Column, name: str
-) -> DataFrame:
-    """For all keys in one pass: each `stage` and `value` with its `n` rows and their amount."""
-    values = F.posexplode(F.array(*keys)).alias("index", "value")
-    sums = (
-        rows.withColumn("amount", amount)
-        .select(values, "amount")
-        .groupBy("index", "value")
-        .agg(F.count("*").alias("n"), F.sum("amount").alias(name))
-    )
-    return sums.select(F.get(F.lit(list(keys)), "index").alias("stage"), "value", "n", name)
-
-
-def _with_curvature(train: DataFrame, state: dict[str, DataFrame]) -> DataFrame:
-    """The state with `curvature`, the normal matrix times the search direction."""
-    steps = {
-        key: part.select(F.col("value").alias(key), F.col("direction").alias(f"{key}_step"))
+    latest, recent = squared_errors[-1], squared_errors[-1 - _PATIENCE :]
+    stalled = len(recent) > _PATIENCE and recent[0] - latest <= tolerance * latest
+    return stalled or latest < _NEGLIGIBLE
+
+
+def _measure(rows: DataFrame, state: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Add each unknown's `gradient` and `curvature`, the normal matrix times the direction.
+
+    Its own effect and direction are the same on all its rows, so they come back as means.
+    """
+    tables = {
+        key: part.selectExpr(key, f"effect AS {key}_effect", f"direction AS {key}_direction")
         for key, part in state.items()
     }
-    change = add_up(F.col(f"{key}_step") for key in state)
-    curvature = _sum_per_key_value(lookup_all(train, steps), list(state), change, "curvature")
-    before = append(state.values()).alias("before")
-    same = F.expr("before.stage = after.stage AND before.value <=> after.value")
-    return before.join(curvature.alias("after"), same).select("before.*", "curvature")
+    gradient = " - ".join(["centred", *(f"{key}_effect" for key in state)])
+    curvature = " + ".join(f"{key}_direction" for key in state)
+    return {
+        key: sums.selectExpr(
+            key,
+            f"{key}_effect / n AS effect",
+            "n",
+            f"{key}_direction / n AS direction",
+            f"{gradient} AS gradient",
+            f"{curvature} AS curvature",
+        )
+        for key, sums in sum_per_key(lookup_all(rows, tables), list(state)).items()
+    }
 
 
-def _take_step(stored: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], float]:
+def _take_step(measured: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], float]:
     """Move to the best point along the direction. Returns the next state and the error gained."""
-    size, bend, mixed, square = (
-        append(stored.values())
-        .selectExpr(
-            "sum(gradient * gradient / n)",
-            "sum(direction * curvature)",
-            "sum(gradient * curvature / n)",
-            "sum(curvature * curvature / n)",
-        )
-        .first()
-    )
-    length = size / bend if bend > 0 else 0.0
-    momentum = max(size - 2 * length * mixed + length**2 * square, 0.0) / size if size else 0.0
-    gradient = F.col("gradient") - length * F.col("curvature")
-    update = {
-        "effect": F.col("effect") + length * F.col("direction"),
-        "gradient": gradient,
-        "direction": gradient / F.col("n") + momentum * F.col("direction"),
-    }
-    moved = {key: part.withColumns(update).drop("curvature") for key, part in stored.items()}
+    unknowns = append(part.drop(key) for key, part in measured.items())
+    size, bend, mixed, square = unknowns.selectExpr(
+        "sum(gradient * gradient / n)",
+        "sum(direction * curvature)",
+        "sum(gradient * curvature / n)",
+        "sum(curvature * curvature / n)",
+    ).first()
+    length = size / bend if size > _NEGLIGIBLE**2 and bend > 0 else 0.0
+    next_size = max(size - 2 * length * mixed + length**2 * square, 0.0)
+    momentum = next_size / size if length else 0.0
+    effect = f"effect + {length}D * direction AS effect"
+    direction = f"(gradient - {length}D * curvature) / n + {momentum}D * direction AS direction"
+    moved = {key: part.selectExpr(key, effect, "n", direction) for key, part in measured.items()}
     return moved, length * size

@@ -1,7 +1,6 @@
 """Tuning the rating model on a test set, and studies of what the tuning achieves."""
 
-from collections.abc import Iterable, Sequence
-from itertools import permutations
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starcast.defaults import KEYS, PENALTY_GRIDS
 from starcast.models.effects import EffectModel, first_lowest
-from starcast.models.fitting import Stage, fit_chains, fixed_chain, tuned_chain
+from starcast.models.fitting import Chain, Stage, fit_chains, tuned_chain
 from starcast.operators.coverage import keep_covered
 from starcast.operators.prepare import rated, with_catalogue, with_week
 from starcast.sources.scratch import materialize
@@ -29,11 +28,11 @@ class TuningSet(NamedTuple):
             return self.test
         return with_catalogue(self.test, self.genres, reuse=True)
 
-    def fit(self, chain: Sequence[Stage] = tuned_chain(), **options) -> EffectModel:
+    def fit(self, chain: Chain = tuned_chain(), **options) -> EffectModel:
         """Tune and fit one chain, by default that of the final model."""
         return self.fit_chains([chain], **options)[0]
 
-    def fit_chains(self, chains: Iterable[Sequence[Stage]], **options) -> list[EffectModel]:
+    def fit_chains(self, chains: Iterable[Chain], **options) -> list[EffectModel]:
         """Tune and fit several chains in the same passes."""
         return fit_chains(self.train, chains, holdout=self.test, attributes=self.genres, **options)
 
@@ -117,17 +116,3 @@ def ablation(data: TuningSet) -> DataFrame:
         [(omitted, m.errors.holdout_rmse, m.n_holdout) for omitted, m in zip(omissions, models)],
         "omitted STRING, rmse DOUBLE, n_test BIGINT",
     )
-
-
-def order_comparison(train: DataFrame, test: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
-    """The errors of plain effects fitted in every order of the keys, which both tables hold."""
-    orders = list(permutations(keys))
-    models = fit_chains(train, map(fixed_chain, orders), holdout=test)
-    return small_table(
-        train.sparkSession,
-        [
-            (",".join(order), model.errors.train_rmse, model.errors.holdout_rmse)
-            for order, model in zip(orders, models)
-        ],
-        "key_order STRING, train_rmse DOUBLE, test_rmse DOUBLE",
-    )

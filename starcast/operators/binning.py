@@ -27,7 +27,7 @@ def quartile_breaks(rows: DataFrame, column: str) -> list[float]:
     return sorted(set(quantiles or ()))
 
 
-def sketched_quartile_breaks(rows: DataFrame, column: str, accuracy: int = 10_000) -> list[float]:
+def sketched_quartile_breaks(rows: DataFrame, column: str, accuracy: int = 2_500) -> list[float]:
     """Breaks for a continuous column: exact ends, and quartiles within 1/accuracy of their rank."""
     low, quartiles, high = rows.agg(
         F.min(column), F.percentile_approx(column, _QUARTILES, accuracy), F.max(column)

@@ -15,9 +15,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import IntegralType
 
-from starcast.operators.sizing import fits_broadcast, numeric_columns
+from starcast.operators.sizing import fits_broadcast, integer_columns
 from starcast.session import shuffle_partitions
 from starcast.sources.scratch import materialize
 from starcast.sources.tables import small_table
@@ -69,17 +69,11 @@ def hot_keys(rows: DataFrame, key: str) -> DataFrame:
     Each holds more than one piece's share of the rows, so their number is bounded by the number of
     shuffle partitions and not by the data.
     """
-    spark = rows.sparkSession
-    pieces = _PIECES_PER_TASK * shuffle_partitions(spark)
-    probe = rows.select(key).sample(_PROBE_FRACTION, seed=0)
-    counts = probe.rollup(key).agg(F.count("*").alias("_n"), F.grouping(key).alias("_is_total"))
-    largest = counts.orderBy(F.desc("_is_total"), F.desc("_n")).limit(pieces + 1).collect()
-    shares = [(row[key], row["_n"] / largest[0]["_n"]) for row in largest[1:]]
-    return small_table(
-        spark,
-        [(value, math.ceil(share * pieces)) for value, share in shares if share * pieces > 1],
-        StructType().add(key, rows.schema[key].dataType).add("_pieces", "long"),
-    )
+    all_pieces = _PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    counts = rows.select(key).sample(_PROBE_FRACTION, seed=0).groupBy(key).count()
+    share = F.col("count") / counts.agg(F.sum("count")).scalar()
+    hot = counts.select(key, F.ceil(share * all_pieces).alias("_pieces")).where("_pieces > 1")
+    return small_table(rows.sparkSession, hot.collect(), hot.schema)
 
 
 def _keys_in_use(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
@@ -93,7 +87,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, key: str, hot: DataFrame) ->
     partition number takes part in order to separate even rows that are exact copies.
     """
     pieces = F.coalesce(F.col("_pieces"), F.lit(1))
-    one_piece = F.pmod(F.xxhash64(F.spark_partition_id(), *numeric_columns(rows)), pieces)
+    one_piece = F.pmod(F.xxhash64(F.spark_partition_id(), *integer_columns(rows)), pieces)
     every_piece = F.explode(F.sequence(F.lit(0), pieces - 1))
     left = _join(rows, F.broadcast(hot), key).select(*rows.columns, one_piece.alias("_salt"))
     right = _join(table, F.broadcast(hot), key).select(*table.columns, every_piece.alias("_piece"))

@@ -9,6 +9,7 @@ from starcast.operators.prepare import append, append_labelled
 
 # 2^15 registers give distinct counts a standard error of about 0.6%.
 _SKETCH_BITS = 15
+_MERGE_GROUPS = 1024
 
 
 def shapes(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -48,15 +49,18 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 def estimate_levels(rows: DataFrame, keys: Mapping[str, Sequence[str]]) -> DataFrame:
     """Per named group of columns, a sketched count of its distinct values, null being one of them.
 
-    It takes one scan, and only the sketches are shuffled.
+    It takes one scan, and only sketches are shuffled. They are merged in two steps, so that no
+    task receives one from every input partition.
     """
-    estimates = [
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*columns), _SKETCH_BITS)).alias(name)
+    sketches = [
+        F.hll_sketch_agg(F.xxhash64(*columns), _SKETCH_BITS).alias(name)
         for name, columns in keys.items()
     ]
-    wide = rows.agg(F.count("*").alias("n_rows"), *estimates)
-    levels = wide.unpivot("n_rows", list(keys), "key_name", "n_levels")
-    return levels.select("key_name", "n_rows", "n_levels")
+    partial = rows.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("_group")
+    estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in keys]
+    wide = partial.agg(F.count("*").alias("n"), *sketches).agg(F.sum("n").alias("n"), *estimates)
+    levels = wide.unpivot("n", list(keys), "key_name", "n_levels")
+    return levels.selectExpr("key_name", "coalesce(n, 0) AS n_rows", "n_levels")
 
 
 def compare_distributions(sets: Mapping[str, DataFrame], column: str) -> DataFrame:

@@ -7,7 +7,7 @@ Instead, histograms of the lots close in on the last lot drawn, and the draw bec
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from decimal import Decimal
 from typing import NamedTuple
 
@@ -63,16 +63,21 @@ def quota_column(n: Column, fraction: float) -> Column:
 
 
 def stratified_sample(
-    rows: DataFrame, target: str = "rating", fraction: float = HOLDOUT_FRACTION, seed: int = SEED
+    rows: DataFrame,
+    target: str = "rating",
+    fraction: float = HOLDOUT_FRACTION,
+    seed: int = SEED,
+    find_breaks: Callable[[DataFrame, str], list[float]] = quartile_breaks,
 ) -> DataFrame:
     """Add `stratum`, the target's quartile bin, and `drawn`, true for each stratum's quota.
 
     The draw depends on the seed and the rows' values, not on their order or partitioning. Copies
-    of a row get lots of their own, so even a much repeated row is drawn in proportion.
+    of a row get lots of their own, so even a much repeated row is drawn in proportion. For a
+    continuous target, pass `sketched_quartile_breaks` as `find_breaks`.
     """
     if rows.where(F.col(target).isNull()).take(1):
         raise ValueError(f"Rows without {target} belong to no stratum; leave them out first")
-    stratum = bin_of(F.col(target), quartile_breaks(rows, target)).alias("stratum")
+    stratum = bin_of(F.col(target), find_breaks(rows, target)).alias("stratum")
     lot = hashed_lot(seed, *rows.columns, "_copy").alias("_lot")
     entered = materialize(number_copies(rows, "_copy").select(*rows.columns, stratum, lot))
     return draw(entered, "stratum", "_lot", fraction).drop("_lot")

@@ -1,13 +1,16 @@
 """Decisions that depend on how large a stored table is."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import IntegralType
 
 from starcast.sources.scratch import materialize
 
 # Below this many stored bytes per core, a scan has too few splits to occupy the cluster.
 _BYTES_PER_CORE = 2 << 20
 
+# Fewer stored bytes than this are not worth a task of their own.
+_LEAST_PER_TASK = 512 << 10
+
 
 def fits_broadcast(table: DataFrame, pieces: int = 1) -> bool:
     """Whether the table, or each of its equal pieces, is within the broadcast threshold.
@@ -20,21 +23,23 @@ def fits_broadcast(table: DataFrame, pieces: int = 1) -> bool:
 
 
 def spread(rows: DataFrame, *, reuse: bool = False) -> DataFrame:
-    """Deal rows from small files out to all cores, ahead of costly work. Others are unchanged.
+    """Deal rows from small files out to idle cores, ahead of costly work. Others are unchanged.
 
     Pass `reuse` if the result will be read more than once, so that it is dealt out only once.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     scans = _plan(rows).collectLeaves()
-    if sum(_bytes(scans.apply(i)) for i in range(scans.size())) >= cores * _BYTES_PER_CORE:
+    size = sum(_bytes(scans.apply(i)) for i in range(scans.size()))
+    tasks = min(size // _LEAST_PER_TASK, cores)
+    if tasks < 2 or size >= cores * _BYTES_PER_CORE:
         return rows
-    dealt = rows.repartition(cores, *numeric_columns(rows))
+    dealt = rows.repartition(tasks, *integer_columns(rows))
     return materialize(dealt) if reuse else dealt
 
 
-def numeric_columns(rows: DataFrame) -> list[str]:
-    """The columns that are cheap to hash."""
-    return [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
+def integer_columns(rows: DataFrame) -> list[str]:
+    """The columns to scatter rows by: cheap to hash, and unlike doubles the same on every retry."""
+    return [field.name for field in rows.schema if isinstance(field.dataType, IntegralType)]
 
 
 def _plan(rows: DataFrame):

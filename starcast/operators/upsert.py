@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starcast.operators.prepare import rated
 from starcast.operators.sizing import fits_broadcast
-from starcast.sources.scratch import materialize
+from starcast.sources.scratch import materialize, temporary_scratch
 from starcast.sources.versions import publish, read_published
 
 _PAIR = ["user_id", "movie_id"]
@@ -29,6 +29,7 @@ def store_current_ratings(history: DataFrame, folder: str) -> DataFrame:
     return publish(latest_per_pair(without_events), folder)
 
 
+@temporary_scratch()
 def merge_events(events: DataFrame, folder: str) -> DataFrame:
     """Upsert rated events into the folder's current ratings. Doing so twice changes nothing.
 

@@ -10,7 +10,7 @@ from starcast.operators.prepare import rated, with_catalogue, with_week
 from starcast.operators.sampling import draw, hashed_lot, quota_column, stratified_sample
 from starcast.operators.splitting import hold_out_covered, split_ratings, store_split
 from starcast.plans.inputs import RatingData
-from starcast.sources.scratch import output_folder
+from starcast.sources.scratch import output_folder, temporary_scratch
 from starcast.sources.tables import RATING_COLUMNS, read_table
 from starcast.sources.versions import publish
 
@@ -46,8 +46,9 @@ def three_way_split(spark: SparkSession, data_dir: str, output: str | None = Non
     drawn rows had to return.
     """
     data = RatingData(spark, data_dir)
-    split = split_ratings(with_week(rated(data.enriched())))
-    return store_split(split, data.rated(), output_folder(spark, output))
+    with temporary_scratch():
+        split = split_ratings(with_week(rated(data.enriched())))
+        return store_split(split, data.rated(), output_folder(spark, output))
 
 
 def select_by_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -8,13 +8,8 @@ from starcast.functions.numeric import double
 from starcast.models.evaluation import TUNED_POSITIONS
 from starcast.models.fitting import keys_through, tuned_chain
 from starcast.models.folds import cross_validate
-from starcast.models.tuning import (
-    ablation,
-    joint_grid,
-    order_comparison,
-    penalty_curves,
-    shrinkage_by_penalty,
-)
+from starcast.models.orders import compare_orders
+from starcast.models.tuning import ablation, joint_grid, penalty_curves, shrinkage_by_penalty
 from starcast.operators.prepare import append
 from starcast.plans.inputs import RatingData
 from starcast.sources.scratch import output_folder
@@ -95,7 +90,7 @@ def effect_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 def effect_order_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the errors of plain effects fitted in each of the 24 possible orders."""
     data = RatingData(spark, data_dir)
-    return order_comparison(data.keyed(reuse=True), data.tuning_set().keyed_test())
+    return compare_orders(data.keyed(reuse=True), data.tuning_set().keyed_test())
 
 
 def _tuned_effects(spark: SparkSession, data_dir: str, key: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -35,11 +36,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def map_concurrently(spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Apply `action` to a few independent items at once, so their Spark jobs share the cluster.
 
-    Each thread inherits the caller's job group and tags, so cancelling those reaches its jobs too.
+    Each thread inherits the caller's context and job group, so a cancellation reaches it too.
     """
     items = list(items)
     if len(items) < 2:
         return [action(item) for item in items]
     with ThreadPoolExecutor(len(items)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [future.result() for future in running]

@@ -1,21 +1,23 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
 A written table cuts lineage, outlives any executor and tells the optimiser its true size, on which
-every decision to broadcast rests. Scratch tables are removed when the application ends.
+every decision to broadcast rests. Scratch tables are removed when the application ends, or earlier
+by `temporary_scratch` and `Generations`.
 """
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Mapping
-from weakref import WeakKeyDictionary
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starcast.session import map_concurrently
 from starcast.sources.files import OwnFolder, matching_paths
 
-_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+# For each enclosing block that will clean up after itself, the folders made in it so far.
+_open_blocks: ContextVar[tuple[list[OwnFolder], ...]] = ContextVar("open_blocks", default=())
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -37,14 +39,9 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, store them, and return a scan of what was stored."""
-    if rows in _folders:
-        return rows
-    spark = rows.sparkSession
-    folder = _new_folder(spark)
-    rows.write.mode("append").parquet(folder.path)
-    stored = spark.read.schema(rows.schema).parquet(folder.path)
-    _folders[stored] = folder
-    return stored
+    folder = _new_folder(rows.sparkSession)
+    rows.write.mode("append").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def materialize_all(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -54,28 +51,50 @@ def materialize_all(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def materialize_parts(rows: DataFrame, label: str, names: Iterable[str]) -> dict[str, DataFrame]:
-    """Store rows in one job, and return a separately sized scan for each name in a label column.
-
-    The scans share one folder: releasing any of them releases all.
-    """
+    """Store rows in one job, and return a separately sized scan for each name in a label column."""
     spark = rows.sparkSession
     folder = _new_folder(spark)
-    rows.write.mode("append").parquet(folder.path, partitionBy=label)
+    rows.write.mode("append").parquet(folder, partitionBy=label)
     reader = spark.read.schema(rows.drop(label).schema)
-    parts = {}
-    for name in names:
-        part = reader.parquet(*matching_paths(spark, f"{folder.path}/{label}={name}"))
-        parts[name] = part.withColumn(label, F.lit(name))
-        _folders[parts[name]] = folder
-    return parts
+    return {n: reader.parquet(*matching_paths(spark, f"{folder}/{label}={n}")) for n in names}
+
+
+@contextmanager
+def temporary_scratch() -> Iterator[None]:
+    """Remove the scratch tables made in a block, or a decorated function, as soon as it ends.
+
+    What it leaves behind must therefore be published or collected, not a scan of such a table.
+    """
+    made: list[OwnFolder] = []
+    with _recording(made, then_remove=made):
+        yield
+
+
+class Generations:
+    """Keeps only the newest scratch tables of an iteration whose steps replace one another."""
+
+    def __init__(self) -> None:
+        self._newest: list[OwnFolder] = []
+
+    def next(self) -> AbstractContextManager:
+        """A block for one step. When it ends, the tables made in the step before are removed."""
+        outdated, self._newest = self._newest, []
+        return _recording(self._newest, then_remove=outdated)
 
 
-def release(*tables: DataFrame) -> None:
-    """Free the space of tables that `materialize` returned. Any other table is left alone."""
-    for table in tables:
-        if table in _folders:
-            _folders.pop(table).remove()
+@contextmanager
+def _recording(made: list[OwnFolder], then_remove: list[OwnFolder]) -> Iterator[None]:
+    token = _open_blocks.set((*_open_blocks.get(), made))
+    try:
+        yield
+    finally:
+        _open_blocks.reset(token)
+        for folder in then_remove:
+            folder.remove()
 
 
-def _new_folder(spark: SparkSession) -> OwnFolder:
-    return OwnFolder(spark, f"{shared_root(spark)}/starcast-scratch")
+def _new_folder(spark: SparkSession) -> str:
+    folder = OwnFolder(spark, f"{shared_root(spark)}/starcast-scratch")
+    for made in _open_blocks.get():
+        made.append(folder)
+    return folder.path

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starcast.errors import DataCheckError
 from starcast.operators.prepare import with_catalogue
 from starcast.sources.files import fingerprint
-from starcast.sources.scratch import materialize
+from starcast.sources.scratch import materialize, temporary_scratch
 from starcast.sources.text import parse_movies, parse_ratings, read_lines, rejected_ratings
 from starcast.sources.versions import path_if_current, publish, read_published
 
@@ -19,6 +19,7 @@ SNAPSHOT_TYPES = [
 ]
 
 
+@temporary_scratch()
 def ingest(spark: SparkSession, ratings_path: str, movies_path: str, output: str) -> DataFrame:
     """Turn the two text exports into `output`/snapshot, and return it as read back.
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starcast.sources.files import count_matches
+from starcast.sources.scratch import temporary_scratch
 from starcast.sources.versions import complete_versions, current_path, new_version
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -41,6 +42,7 @@ class Inbox:
     ) -> StreamingQuery:
         """Hand each batch of a stateful stream to `handle`, which must tolerate repeats."""
 
+        @temporary_scratch()
         def run(batch: DataFrame, batch_id: int) -> None:
             # Counting commits the state of every partition, even if the handler skips the batch.
             batch.persist().count()

@@ -22,6 +22,7 @@ from starcast.operators.prepare import rated, with_catalogue, with_week
 from starcast.operators.splitting import RatingSplitter, split_ratings
 from starcast.session import map_concurrently
 from starcast.sources.files import fingerprint
+from starcast.sources.scratch import temporary_scratch
 from starcast.sources.snapshot import load_snapshot, resume_or_ingest
 from starcast.sources.tables import read_as, small_table
 from starcast.sources.versions import new_version, publish, publish_once, write_table
@@ -56,6 +57,7 @@ def analyse(
     return comparison, validation
 
 
+@temporary_scratch()
 def run_analysis(
     spark: SparkSession,
     ratings_path: str,
@@ -79,6 +81,7 @@ def run_analysis(
     return publish(small_table(spark, rows, schema).coalesce(1), f"{output}/results")
 
 
+@temporary_scratch()
 def run_report(
     spark: SparkSession,
     snapshot_folder: str,
@@ -114,6 +117,7 @@ def run_report(
     return stored[-1]
 
 
+@temporary_scratch()
 def compare_test_fractions(
     snapshot: DataFrame, fractions: tuple[float, ...] = (0.1, 0.5), seed: int = SEED
 ) -> DataFrame:
@@ -134,6 +138,7 @@ def compare_test_fractions(
     )
 
 
+@temporary_scratch()
 def train(
     spark: SparkSession, ratings_path: str, test_path: str, movies_path: str, output: str
 ) -> EffectModel:
@@ -145,7 +150,7 @@ def train(
     source = fingerprint(spark, [ratings_path, test_path, movies_path], PENALTY_GRIDS)
     ratings, test = (read_as(spark, path, "ratings") for path in (ratings_path, test_path))
     model = tuning_set(ratings, test, read_as(spark, movies_path, "movies")).fit(
-        store=lambda name, build: publish_once(spark, f"{output}/stages/{name}", source, build)
+        store=lambda key, build: publish_once(spark, f"{output}/stages/{key}", source, build)
     )
     save_model(spark, model, f"{output}/model")
     return load_model(spark, f"{output}/model")
@@ -158,6 +163,7 @@ def run_training(
     return train(spark, ratings_path, test_path, movies_path, output).as_table(spark)
 
 
+@temporary_scratch()
 def run_prediction(
     spark: SparkSession, model_folder: str, requests_path: str, movies_path: str, output: str
 ) -> DataFrame:

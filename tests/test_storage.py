@@ -43,12 +43,21 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert folder_of(stored).is_relative_to(spark.conf.get("spark.checkpoint.dir"))
 
 
-def test_release_removes_scratch_tables_only(spark, tmp_path):
-    own = scratch.materialize(spark.range(3))
-    other = versions.publish(spark.range(3), str(tmp_path))
-    scratch.release(own, other)
-    assert not folder_of(own).exists()
-    assert folder_of(other).exists()
+def test_a_block_removes_its_own_scratch_tables_and_nothing_else(spark, tmp_path):
+    earlier = scratch.materialize(spark.range(3))
+    with scratch.temporary_scratch():
+        from_threads = scratch.materialize_all({"a": earlier, "b": earlier})
+        published = versions.publish(from_threads["a"], str(tmp_path))
+    assert not any(folder_of(table).exists() for table in from_threads.values())
+    assert earlier.count() == published.count() == 3
+
+
+def test_an_iteration_keeps_only_its_newest_tables(spark):
+    generations, tables = scratch.Generations(), [spark.range(3)]
+    for _ in range(3):
+        with generations.next():
+            tables.append(scratch.materialize(tables[-1]))
+    assert [folder_of(table).exists() for table in tables[1:]] == [False, False, True]
 
 
 def test_a_cluster_must_name_its_shared_folder():
