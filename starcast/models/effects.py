@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -127,6 +128,10 @@ class EffectModel:
             .withColumn("prediction", clamp(F.col("raw_prediction"), *self.bounds))
         )
 
+    def running_predictions(self) -> list[Column]:
+        """On scored rows: the unclamped prediction of the mean alone, and after each stage."""
+        return list(accumulate((effect_of(s.key) for s in self.stages), initial=double(self.mu)))
+
     def predict_covered(self, rows: DataFrame, *, reuse: bool = False) -> DataFrame:
         """Score the rows whose key values all occur in training, and leave out the others."""
         return self.predict(rows, reuse=reuse).where(F.col("n_unseen") == 0)

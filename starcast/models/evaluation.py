@@ -53,6 +53,16 @@ def leaderboard(
     return small_table(spark, rows, "position INT, model STRING, rmse DOUBLE")
 
 
+def predictions_by_model(plain: EffectModel, tuned: EffectModel, rows: DataFrame) -> DataFrame:
+    """Each covered row once per leaderboard `position`, with that `model` and its `prediction`."""
+    kept, unshrunk = rows.columns, F.array(*plain.running_predictions()).alias("plain")
+    both = tuned.predict(plain.predict_covered(rows, reuse=True).select(*kept, unshrunk))
+    predictions = F.concat("plain", F.array(*tuned.running_predictions()[1:], "prediction"))
+    listed = both.select(*kept, F.posexplode(predictions).alias("index", "prediction"))
+    position, label = F.col("index") + 1, F.get(F.lit(list(MODEL_LABELS)), "index")
+    return listed.select(*kept, position.alias("position"), label.alias("model"), "prediction")
+
+
 def tuned_entries(board: DataFrame) -> DataFrame:
     """The leaderboard's rows for the four regularised models."""
     return board.where(F.col("position").isin(*TUNED_POSITIONS))

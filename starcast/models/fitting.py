@@ -34,8 +34,13 @@ class Stage(NamedTuple):
 
 Chain = Sequence[Stage]
 
-# Stores the per-value sums of the named key and returns them; it need not build what it has.
-StageStore = Callable[[str, Callable[[], DataFrame]], DataFrame]
+# Stores the table that a named step builds and returns it; it need not build what it already has.
+StepStore = Callable[[str, Callable[[], DataFrame]], DataFrame]
+
+
+def store_in_scratch(name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The `StepStore` of a fit that is not meant to be resumed."""
+    return materialize(build())
 
 
 def keys_through(last: str) -> tuple[str, ...]:
@@ -71,7 +76,7 @@ def fit_chains(
     target: str = "rating",
     bounds: tuple[float, float] = STAR_BOUNDS,
     attributes: DataFrame | None = None,
-    store: StageStore = lambda key, build: materialize(build()),
+    store: StepStore = store_in_scratch,
 ) -> list[EffectModel]:
     """Fit chains that differ only in their grids, in the same passes; return a model for each.
 

@@ -8,10 +8,16 @@ from pyspark.sql import functions as F
 
 from starcast.defaults import KEYS, PENALTY_GRIDS
 from starcast.models.effects import EffectModel, first_lowest
-from starcast.models.fitting import Chain, Stage, fit_chains, tuned_chain
+from starcast.models.fitting import (
+    Chain,
+    Stage,
+    StepStore,
+    fit_chains,
+    store_in_scratch,
+    tuned_chain,
+)
 from starcast.operators.coverage import keep_covered
 from starcast.operators.prepare import rated, with_catalogue, with_week
-from starcast.sources.scratch import materialize
 from starcast.sources.tables import small_table
 
 
@@ -37,14 +43,19 @@ class TuningSet(NamedTuple):
         return fit_chains(self.train, chains, holdout=self.test, attributes=self.genres, **options)
 
 
-def tuning_set(ratings: DataFrame, test_ratings: DataFrame, movies: DataFrame) -> TuningSet:
+def tuning_set(
+    ratings: DataFrame,
+    test_ratings: DataFrame,
+    movies: DataFrame,
+    store: StepStore = store_in_scratch,
+) -> TuningSet:
     """Prepare separately delivered tables for tuning; `movies` must list each id at most once.
 
     A movie then has one genres value, so a row whose movie is known needs no test of its genres.
     """
     own_keys = [key for key in KEYS if key != "genres"]
     train, test = (with_week(rated(t)).select(*own_keys, "rating") for t in (ratings, test_ratings))
-    covered = materialize(keep_covered(test, dict.fromkeys(own_keys, train)))
+    covered = store("covered_test", lambda: keep_covered(test, dict.fromkeys(own_keys, train)))
     return TuningSet(train, covered, movies.select("movie_id", "genres"))
 
 

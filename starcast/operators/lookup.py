@@ -10,7 +10,6 @@ size of each table decides how it is joined:
 Null is an ordinary key value here: it matches null.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame

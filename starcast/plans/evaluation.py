@@ -49,6 +49,14 @@ def leaderboard_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.tuned_entries(model_leaderboard(spark, data_dir))
 
 
+def leaderboard_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each covered test rating the predictions of all ten models, to plot them against it."""
+    data = RatingData(spark, data_dir)
+    plain, tuned = data.tuning_set().fit_chains([fixed_chain(), tuned_chain()])
+    scored = evaluation.predictions_by_model(plain, tuned, data.holdout("test"))
+    return scored.select("row_no", "position", "model", "rating", "prediction")
+
+
 def clamped_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far the tuned model's test predictions leave 1..5 and what cutting them gains."""
     data = RatingData(spark, data_dir).tuning_set()

@@ -46,6 +46,20 @@ MOVIE_MODEL_ENTRY = f"SELECT model, rmse FROM ({MODEL_LEADERBOARD}) WHERE positi
 
 REGULARISED_ENTRIES = f"{MODEL_LEADERBOARD} WHERE position BETWEEN 6 AND 9"
 
+_STAGE_PREDICTIONS = "".join(
+    f" UNION ALL SELECT row_no, {first + n}, rating, raw"
+    f" FROM {scored('test', model, list(GRIDS)[:n])}"
+    for model, first in (("plain", 1), ("tuned", 5))
+    for n in (1, 2, 3, 4)
+)
+
+PREDICTIONS_BY_MODEL = f"""
+WITH {GIVEN_SETS}, {LEADERBOARD},
+predictions AS (
+    SELECT row_no, 10 AS position, rating, prediction FROM {scored("test", "tuned")}
+    UNION ALL SELECT row_no, 1, rating, raw FROM {scored("test", "plain", [])}{_STAGE_PREDICTIONS})
+SELECT row_no, position, model, rating, prediction FROM predictions JOIN board USING (position)"""
+
 SIMPLE_MODEL_ERROR = f"""
 WITH {SIMPLE}
 SELECT {error("prediction")} AS rmse, count(*) AS n

@@ -1,5 +1,6 @@
 """The analysis from end to end, and the other entry points that work from paths."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -148,10 +149,12 @@ def train(
     same, a restart takes up the work at the first missing stage.
     """
     source = fingerprint(spark, [ratings_path, test_path, movies_path], PENALTY_GRIDS)
+
+    def store(name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        return publish_once(spark, f"{output}/stages/{name}", source, build)
+
     ratings, test = (read_as(spark, path, "ratings") for path in (ratings_path, test_path))
-    model = tuning_set(ratings, test, read_as(spark, movies_path, "movies")).fit(
-        store=lambda key, build: publish_once(spark, f"{output}/stages/{key}", source, build)
-    )
+    model = tuning_set(ratings, test, read_as(spark, movies_path, "movies"), store).fit(store=store)
     save_model(spark, model, f"{output}/model")
     return load_model(spark, f"{output}/model")
 

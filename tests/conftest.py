@@ -1,7 +1,10 @@
 """One Spark session for all tests, and the data folders that they share."""
 
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from typing import NamedTuple
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
@@ -10,6 +13,13 @@ from tests.awkward import write_awkward_tables
 from tests.support import data_folder
 
 
+class Setup(NamedTuple):
+    """The arguments of a job."""
+
+    spark: SparkSession
+    data_dir: str
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session in a time zone with daylight saving, since no result may depend on the zone."""
@@ -45,12 +55,35 @@ def awkward_data(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture(scope="session")
-def setups(spark, shuffling, small_data, awkward_data) -> dict[str, tuple[SparkSession, str]]:
+def setups(spark, shuffling, small_data, awkward_data) -> dict[str, Setup]:
     """The awkward rows go through the plans for large data, the generated ones through the rest."""
-    return {"generated": (spark, small_data), "awkward": (shuffling, awkward_data)}
+    return {"generated": Setup(spark, small_data), "awkward": Setup(shuffling, awkward_data)}
 
 
 @pytest.fixture(params=["generated", "awkward"])
-def setup(request, setups) -> tuple[SparkSession, str]:
+def setup(request, setups) -> Setup:
     """Runs a test with each pair of a session and a data folder."""
     return setups[request.param]
+
+
+@pytest.fixture(scope="module")
+def running_jobs(request, setups) -> Iterator[dict[tuple, Future]]:
+    """Starts a module's jobs a few at a time: on small data one job cannot fill the cores."""
+
+    def run(job, setup):
+        return job(*setup).toArrow()
+
+    cases = dict.fromkeys(
+        (test.callspec.params["job"], setups[test.callspec.params["setup"]])
+        for test in request.session.items
+        if test.module is request.module and "result" in test.fixturenames
+    )
+    with ThreadPoolExecutor(6) as pool:
+        yield {case: pool.submit(run, *case) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(job, setup, running_jobs) -> pa.Table:
+    """What the test's `job` returns in its `setup`."""
+    return running_jobs[job, setup].result()

@@ -26,7 +26,7 @@ def test_a_stopped_training_resumes_at_the_missing_stage(spark, small_data, tmp_
     def stop_once_at_the_week(spark, folder, tag, build):
         def watched():
             built.append(Path(folder).name)
-            if built == ["movie_id", "user_id", "week"]:
+            if built == ["covered_test", "movie_id", "user_id", "week"]:
                 raise InterruptedError
             return build()
 
@@ -38,7 +38,7 @@ def test_a_stopped_training_resumes_at_the_missing_stage(spark, small_data, tmp_
     assert not versions.complete_versions(spark, f"{tmp_path}/model")
 
     resumed = tuning.train_model(spark, small_data, str(tmp_path))
-    assert built[3:] == ["week", "genres"]
+    assert built[4:] == ["week", "genres"]
     assert_same_table(resumed.toArrow(), run_sql(TUNED_MODEL, small_data))
 
 
