@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.sources.scratch import materialize_parts
+from starcast.operators.sizing import fits_broadcast
+from starcast.sources.scratch import materialize, materialize_all
 
 
 def sum_per_key(rows: DataFrame, keys: Sequence[str]) -> dict[str, DataFrame]:
@@ -14,6 +15,7 @@ def sum_per_key(rows: DataFrame, keys: Sequence[str]) -> dict[str, DataFrame]:
     grouped_by = " ".join(f"WHEN grouping({key}) = 0 THEN '{key}'" for key in keys)
     totals = [f"CASE {grouped_by} END AS grouped_by", "count(*) AS n"]
     totals += [f"sum({name}) AS {name}" for name in amounts]
-    sums = rows.groupingSets([[key] for key in keys], *keys).agg(*map(F.expr, totals))
-    parts = materialize_parts(sums, "grouped_by", keys)
-    return {key: part.select(key, "n", *amounts) for key, part in parts.items()}
+    sums = materialize(rows.groupingSets([[key] for key in keys], *keys).agg(*map(F.expr, totals)))
+    parts = {key: sums.where(f"grouped_by = '{key}'").select(key, "n", *amounts) for key in keys}
+    # Only when they are stored apart can the small parts of a large table be broadcast.
+    return parts if fits_broadcast(sums) else materialize_all(parts)

@@ -7,14 +7,14 @@ by `temporary_scratch` and `Generations`.
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.session import map_concurrently
-from starcast.sources.files import OwnFolder, matching_paths
+from starcast.sources.files import OwnFolder
 
 # For each enclosing block that will clean up after itself, the folders made in it so far.
 _open_blocks: ContextVar[tuple[list[OwnFolder], ...]] = ContextVar("open_blocks", default=())
@@ -50,15 +50,6 @@ def materialize_all(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     return dict(zip(tables, map_concurrently(spark, materialize, tables.values())))
 
 
-def materialize_parts(rows: DataFrame, label: str, names: Iterable[str]) -> dict[str, DataFrame]:
-    """Store rows in one job, and return a separately sized scan for each name in a label column."""
-    spark = rows.sparkSession
-    folder = _new_folder(spark)
-    rows.write.mode("append").parquet(folder, partitionBy=label)
-    reader = spark.read.schema(rows.drop(label).schema)
-    return {n: reader.parquet(*matching_paths(spark, f"{folder}/{label}={n}")) for n in names}
-
-
 @contextmanager
 def temporary_scratch() -> Iterator[None]:
     """Remove the scratch tables made in a block, or a decorated function, as soon as it ends.
