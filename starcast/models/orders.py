@@ -16,6 +16,7 @@ from starcast.operators.grouping import sum_per_key
 from starcast.operators.lookup import lookup_all
 from starcast.operators.prepare import append_labelled
 from starcast.operators.sizing import spread
+from starcast.sources.tables import small_table
 
 
 def compare_orders(train: DataFrame, test: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
@@ -24,12 +25,14 @@ def compare_orders(train: DataFrame, test: DataFrame, keys: Sequence[str] = KEYS
     centred = (F.col("rating") - double(mu)).alias("centred")
     train, test = spread(train.select(*keys, centred), reuse=True), test.select(*keys, centred)
 
-    scored = lookup_all(append_labelled({"train": train, "test": test}, "role"), _fit(train, keys))
+    roles = {"train_rmse": train, "test_rmse": test}
+    scored = lookup_all(append_labelled(roles, "role"), _fit(train, keys))
     errors = {",".join(o): f"sqrt(avg(pow({_residual(o)}, 2)))" for o in permutations(keys)}
     by_role = scored.groupBy("role").agg(*(F.expr(e).alias(name) for name, e in errors.items()))
-    by_order = by_role.unpivot("role", list(errors), "key_order", "rmse").groupBy("key_order")
-    side_by_side = by_order.pivot("role", ["train", "test"]).max("rmse")
-    return side_by_side.toDF("key_order", "train_rmse", "test_rmse")
+    by_order = by_role.unpivot("role", list(errors), "key_order", "rmse")
+    orders = small_table(train.sparkSession, [(name,) for name in errors], "key_order STRING")
+    listed = orders.join(by_order, "key_order", "left")
+    return listed.groupBy("key_order").pivot("role", list(roles)).max("rmse")
 
 
 def _fit(train: DataFrame, keys: Sequence[str]) -> dict[str, DataFrame]:

@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
-from typing import NamedTuple
 
 import pyarrow as pa
 import pytest
@@ -10,14 +9,7 @@ from pyspark.sql import SparkSession
 
 from starcast.session import local_session
 from tests.awkward import write_awkward_tables
-from tests.support import data_folder
-
-
-class Setup(NamedTuple):
-    """The arguments of a job."""
-
-    spark: SparkSession
-    data_dir: str
+from tests.support import Setup, data_folder
 
 
 @pytest.fixture(scope="session")

@@ -3,13 +3,21 @@
 import os
 from collections import Counter
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+
+class Setup(NamedTuple):
+    """The arguments of a job."""
+
+    spark: SparkSession
+    data_dir: str
 
 
 def data_folder(scale: str) -> str:
