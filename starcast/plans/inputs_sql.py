@@ -6,11 +6,12 @@ penalty is fitted and scored on the rows themselves.
 
 from collections.abc import Mapping, Sequence
 
+# The candidate penalties of each stage, stated apart from the jobs' own so that tests check those.
 GRIDS = {
-    "movie_id": [step / 2 for step in range(11)],
-    "user_id": list(range(8)),
+    "movie_id": [0, 0.5, 1, 1.5, 2, 2.5, 3, 3.5, 4, 4.5, 5],
+    "user_id": [0, 1, 2, 3, 4, 5, 6, 7],
     "week": [0, 3, 6, 7, 8, 9, 10, 15, 20],
-    "genres": list(range(6)),
+    "genres": [0, 1, 2, 3, 4, 5],
 }
 NO_PENALTIES = {key: [0] for key in GRIDS}
 

@@ -64,11 +64,17 @@ def latest_ratings_view(folder: str) -> FeedView:
     return FeedView(table, lambda events: latest_per_pair(events, n_events=F.count("*")))
 
 
-def weekly_error_view(folder: str, model: EffectModel) -> FeedView:
-    """A frozen model's error per week of `rated_at`. A late event corrects its own week."""
+def weekly_error_view(folder: str, model: EffectModel, genres: DataFrame | None = None) -> FeedView:
+    """A frozen model's error per week of `rated_at`. A late event corrects its own week.
+
+    Events do not carry genres, so a model with a genre effect needs each movie's `genres`.
+    """
+    if genres is None and any(stage.key == "genres" for stage in model.stages):
+        raise ValueError("A model with a genre effect needs the movies' genres")
 
     def summarise(events: DataFrame) -> DataFrame:
-        return error_by(model.predict(with_week(events), unseen_as_average=True), "week")
+        keyed = events if genres is None else with_catalogue(events, genres, reuse=True)
+        return error_by(model.predict(with_week(keyed), unseen_as_average=True), "week")
 
     schema = "week BIGINT, n BIGINT, mean_rating DOUBLE, mean_prediction DOUBLE, rmse DOUBLE"
     table = RunningTable(folder, schema, lambda parts: pool_errors(parts, "week"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from starcast.defaults import KEYS
 from starcast.operators import sampling
+from starcast.operators.binning import sketched_quartile_breaks
 from starcast.operators.splitting import hold_out_covered
 from starcast.plans import splits
 from starcast.sources.tables import read_table, small_table
@@ -50,6 +51,13 @@ def test_a_sample_depends_on_its_seed_but_not_on_the_layout(ratings):
     assert bag(sampling.stratified_sample(ratings, seed=2)) != sample
 
 
+def test_a_continuous_target_is_stratified_by_sketched_quartiles(ratings):
+    sample = sampling.stratified_sample(ratings, "id", find_breaks=sketched_quartile_breaks)
+    strata = sample.groupBy("stratum").agg(F.count("*"), F.count_if("drawn")).collect()
+    assert [n for _, n, _ in strata] == pytest.approx([1500] * 4, abs=10)
+    assert all(drawn == math.ceil(n / 10) for _, n, drawn in strata)
+
+
 def test_copies_of_one_row_are_drawn_in_proportion(spark, ratings):
     copies = spark.range(3000).selectExpr("-1L", "-1L", "3D")
     sample = sampling.stratified_sample(ratings.union(copies))

@@ -1,11 +1,14 @@
 """Streams reach the batch result despite stops, repeated batches and any order of arrival."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from starcast.models.evaluation import error_by
+from starcast.models.fitting import fixed_chain
 from starcast.models.movie_totals import TOTALS_SCHEMA, add_totals, effects_from_totals
 from starcast.plans import streams, streams_sql
 from starcast.plans.ingestion_sql import REJECTED_LINES
@@ -74,6 +77,16 @@ def test_a_feed_view_survives_a_repeated_batch(spark, data, tmp_path, name):
     assert_same_table(result.toArrow(), run_sql(statement, data.folder))
 
 
+def test_the_full_model_can_be_monitored_given_the_genres(spark, data, tmp_path):
+    model = data.fit(fixed_chain())
+    with pytest.raises(ValueError):
+        feed.weekly_error_view(str(tmp_path), model)
+    view = feed.weekly_error_view(f"{tmp_path}/view", model, data.genres())
+    await_all(view.start(spark, deliver(data, "rating_feed", tmp_path / "in", [0, 1, 2])))
+    at_once = model.predict(data.keyed("rating_feed").distinct(), unseen_as_average=True)
+    assert_same_table(view.table.read(spark).toArrow(), error_by(at_once, "week").toArrow())
+
+
 def test_a_batch_that_failed_before_its_write_is_not_lost(spark, data, tmp_path):
     view = feed.latest_ratings_view(f"{tmp_path}/view")
     inbox = deliver(data, "rating_feed", tmp_path / "in", [0, 1, 2])
@@ -90,6 +103,22 @@ def test_a_batch_that_failed_before_its_write_is_not_lost(spark, data, tmp_path)
     assert_same_table(view.table.read(spark).toArrow(), expected)
 
 
+def test_a_job_with_an_interval_keeps_taking_in_files(spark, data, tmp_path):
+    view = feed.latest_ratings_view(f"{tmp_path}/view")
+    inbox = replace(deliver(data, "rating_feed", tmp_path / "in", [0]), interval="1 second")
+    deliver(data, "rating_feed", tmp_path / "later", [1, 2])
+    query = view.start(spark, inbox)
+    try:
+        query.processAllAvailable()
+        for file in (tmp_path / "later").iterdir():
+            (tmp_path / "in" / file.name).hardlink_to(file)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    expected = run_sql(streams_sql.LATEST_FEED_RATINGS, data.folder)
+    assert_same_table(view.table.read(spark).toArrow(), expected)
+
+
 def test_ingest_appends_and_quarantines_each_line_once(spark, data, tmp_path):
     catalogue = parse_movies(data.table("movie_lines"))
     for thirds in ([1, 2], [0]):
