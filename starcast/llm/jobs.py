@@ -7,13 +7,18 @@ where the operator returns ids or lists, the job gives their checksum.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starcast.llm.decontamination import find_contamination
+from starcast.llm.jaccard import jaccard_join
 from starcast.llm.language_model import fit_context_mixing, fit_unigrams
+from starcast.llm.line_labels import fit_line_model, label_lines
 from starcast.llm.packing import cut_documents, pack_pieces
+from starcast.llm.quality import QualityModel, fit_quality
 from starcast.llm.sharding import assign_shards
 from starcast.llm.tasks import document_id, whole_text
 from starcast.llm.token_counts import count_tokens
 from starcast.llm.token_files import read_token_files, write_token_files
 from starcast.llm.tokenizer import tokenizer_file
+from starcast.llm.toxicity import ToxicityModel, fit_toxicity
 from starcast.sources.scratch import output_folder
 from starcast.sources.tables import read_table
 
@@ -23,8 +28,11 @@ END_ID = 2
 CONTEXT_LIMIT = 2048
 SEQUENCE_LENGTH = 1024
 SHARDS = 16
+SCORE_THRESHOLD = 0.7
 
 # Each model leaves out one fold of the documents: the number of folds, and which one it is.
+QUALITY_FOLD = (4, 2)
+TOXICITY_FOLD = (3, 1)
 LANGUAGE_FOLD = (7, 2)
 
 
@@ -35,6 +43,23 @@ def held_out(fold: tuple[int, int]) -> Column:
     return (checksum % folds).eqNullSafe(number).alias("held_out")
 
 
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """The quality classifier, fitted on the folder's labelled documents outside its fold."""
+    labels = read_table(spark, data_dir, "labels").where(~held_out(QUALITY_FOLD))
+    return fit_quality(read_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The toxicity classifier, fitted on the folder's labelled documents outside its fold."""
+    labels = read_table(spark, data_dir, "labels").where(~held_out(TOXICITY_FOLD))
+    return fit_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """The documents as pieces of token ids that fit into a training sequence."""
+    return cut_documents(docs, tokenizer_file(BYTE_TOKENIZER), SEQUENCE_LENGTH, end_id=END_ID)
+
+
 def token_blocks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the corpus as compressed token ids, and list each document as the files hold it."""
     folder = f"{output_folder(spark, output)}/tokens"
@@ -43,12 +68,37 @@ def token_blocks(spark: SparkSession, data_dir: str, output: str | None = None)
     return read_token_files(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
+def content_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label each document's lines as content or boilerplate, and decide whether it is kept."""
+    docs = read_table(spark, data_dir, "documents")
+    return label_lines(docs, fit_line_model(docs)).drop("line_is_content", "content")
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how much of each document repeats benchmark items, and which ones."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_contamination(docs, benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's bytes and tokens, and mark those too long for the context."""
     counts = count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file(WORD_TOKENIZER))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_LIMIT)
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document's quality with an additive model of its surface statistics."""
+    docs = read_table(spark, data_dir, "documents")
+    return _predictions(quality_model(spark, data_dir).score(docs), QUALITY_FOLD)
+
+
 def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its log10 probability by context mixing, beside that by word counts."""
     docs = read_table(spark, data_dir, "documents")
@@ -70,11 +120,21 @@ def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into training sequences, and tell where each piece lies."""
-    docs = read_table(spark, data_dir, "documents")
-    pieces = cut_documents(docs, tokenizer_file(BYTE_TOKENIZER), SEQUENCE_LENGTH, end_id=END_ID)
+    pieces = training_pieces(read_table(spark, data_dir, "documents"))
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document's toxicity by the abusive clauses in it."""
+    docs = read_table(spark, data_dir, "documents")
+    return _predictions(toxicity_model(spark, data_dir).score(docs), TOXICITY_FOLD)
+
+
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are copies or near copies of one another."""
+    return jaccard_join(read_table(spark, data_dir, "documents"))
+
+
 def ring_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal the documents into shards whose row counts are at most one apart.
 
@@ -93,3 +153,8 @@ def ring_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def _predictions(scores: DataFrame, fold: tuple[int, int]) -> DataFrame:
+    predicted = (F.col("score") >= SCORE_THRESHOLD).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out(fold), "score", predicted)
