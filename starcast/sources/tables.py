@@ -23,6 +23,11 @@ SCHEMAS = {
 }
 
 
+def quoted(column: str) -> str:
+    """A column name in the form that Spark takes literally, also if it holds a dot."""
+    return "`" + column.replace("`", "``") + "`"
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies: a Parquet file, or a folder of them."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"

@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.sources.files import matching_paths, write_small_file
+from starcast.sources.tables import quoted
 
 # Spark's own _SUCCESS would appear too early: before the checks and a version's other parts.
 _MARKER = "_PUBLISHED"
@@ -57,7 +58,8 @@ def new_version(spark: SparkSession, folder: str, tag: str = "") -> Iterator[str
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write Parquet to a path that must not exist yet, and return a scan of it."""
     rows.write.parquet(path, partitionBy=list(partition_by) or None)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(*map(quoted, rows.columns))
 
 
 def publish(
