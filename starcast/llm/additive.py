@@ -92,16 +92,33 @@ def _histograms(
 
 
 def _tree(slopes: np.ndarray, curvatures: np.ndarray, depth: int) -> np.ndarray:
-    """The Newton step of a greedy tree's leaf, for each cell of a histogram."""
-    slope, curvature = slopes.sum(), curvatures.sum() + _LEAF_PENALTY
-    best, split = 0.0, None
-    for axis in range(slopes.ndim if depth else 0):
-        others = tuple(set(range(slopes.ndim)) - {axis})
-        left, weight = (part.sum(axis=others).cumsum()[:-1] for part in (slopes, curvatures))
-        gains = left**2 / (weight + _LEAF_PENALTY) + (slope - left) ** 2 / (curvature - weight)
-        if gains.max(initial=0) > best:
-            best, split = gains.max(), ([gains.argmax() + 1], axis)
+    """The Newton step of a tree's leaf, for each cell of a histogram."""
+    split = _best_split(slopes, curvatures, look_ahead=depth > 1) if depth else None
     if split is None:
-        return np.full(slopes.shape, slope / curvature)
+        return np.full(slopes.shape, slopes.sum() / (curvatures.sum() + _LEAF_PENALTY))
     halves = zip(np.split(slopes, *split), np.split(curvatures, *split))
     return np.concatenate([_tree(*half, depth - 1) for half in halves], axis=split[1])
+
+
+def _best_split(slopes: np.ndarray, curvatures: np.ndarray, look_ahead: bool) -> tuple | None:
+    """The place and the axis of the best cut, if there is one.
+
+    A pure interaction gains nothing from one cut alone. So with `look_ahead`, a cut of a pair's
+    histogram is judged together with the best cut of each half along the other feature.
+    """
+    best, split = 0.0, None
+    for axis, length in enumerate(slopes.shape):
+        sums = np.stack([slopes, curvatures]).swapaxes(1, axis + 1).reshape(2, length, -1)
+        sums = (sums if look_ahead else sums.sum(axis=2, keepdims=True)).cumsum(1).cumsum(2)
+        gains = sum(
+            (_gain(half) + _gain(half[:, :, -1:] - half)).max(axis=1)
+            for half in (sums[:, :-1], sums[:, -1:] - sums[:, :-1])
+        )
+        if gains.max(initial=0) > best:
+            best, split = gains.max(), ([gains.argmax() + 1], axis)
+    return split
+
+
+def _gain(sums: np.ndarray) -> np.ndarray:
+    """What leaves with these sums of slopes and curvatures add to the log-likelihood, doubled."""
+    return sums[0] ** 2 / (sums[1] + _LEAF_PENALTY)

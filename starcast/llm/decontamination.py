@@ -133,7 +133,7 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
 
 def _rarest_shingles(windows: DataFrame, docs: DataFrame, sizes: list[int]) -> DataFrame:
     """Each window with its rarest `shingle` and its `offset`, unless no document has that one."""
-    shingles = windows.select("item_id", "words", F.posexplode("shingles").alias("offset", "shingle"))
+    shingles = windows.selectExpr("item_id", "words", "posexplode(shingles) AS (offset, shingle)")
     wanted = share(docs.sparkSession, bloom_filter(shingles, "shingle"))
 
     def count_shingles(chunk: pa.RecordBatch) -> Iterator[tuple]:

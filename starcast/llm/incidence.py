@@ -127,7 +127,8 @@ def shared_entries(stripe: Iterable[pa.RecordBatch], hot: HotColumns) -> pa.Reco
     steps = np.rint(np.log2(frequency[shared]) * _STEPS_PER_DOUBLING).astype(np.int64)
     offsets = np.searchsorted(shared, rows.offsets)
     entries = list_array(steps << _COLUMN_BITS | rows.columns[shared], offsets)
-    return pa.record_batch({"row": rows.name_array(), "entries": entries}).filter(np.diff(offsets) > 0)
+    found = pa.record_batch({"row": rows.name_array(), "entries": entries})
+    return found.filter(np.diff(offsets) > 0)
 
 
 def link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
@@ -168,7 +169,8 @@ def multiply(left: Rows, right: Rows) -> np.ndarray:
             overlaps += (one @ other.T).astype(np.int64)
         else:
             partners = right_row[b][ranges(offsets_of(heights)[across], heights[across])]
-            np.add.at(overlaps.ravel(), np.repeat(left_row[a], heights[across]) * shape[1] + partners, 1)
+            cells = np.repeat(left_row[a], heights[across]) * shape[1] + partners
+            np.add.at(overlaps.ravel(), cells, 1)
     return overlaps
 
 

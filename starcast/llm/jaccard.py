@@ -141,7 +141,8 @@ def _members(docs: DataFrame, shingle_words: int) -> DataFrame:
         probe = list_array(rows.columns[seen], np.searchsorted(seen, rows.offsets))
         yield chunk["doc_id"], chunk["text_hash"], rows.name_array(), np.diff(rows.offsets), probe
 
-    texts = docs.select(document_id(), text_hash(), F.xxhash64("doc_id").alias("salt"), whole_text())
+    salt = F.xxhash64("doc_id").alias("salt")
+    texts = docs.select(document_id(), text_hash(), salt, whole_text())
     schema = "doc_id BIGINT, text_hash BIGINT, row BINARY, size BIGINT, probe ARRAY<BIGINT>"
     return map_chunks(texts, describe_chunk, schema)
 
@@ -188,7 +189,7 @@ def _candidate_rows(rows: DataFrame, bound: Fraction) -> DataFrame:
     return (
         rows.withColumn("prefix", F.expr(f"int(size(entries) - ({least_overlap}) + 1)"))
         .where("prefix > 0")
-        .withColumn("group", F.expr(f"filter(entries, e -> e > entries[prefix - 1] - {DOUBLING})[0]"))
+        .selectExpr("*", f"filter(entries, e -> e > entries[prefix - 1] - {DOUBLING})[0] AS group")
     )
 
 

@@ -105,7 +105,8 @@ def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     training = docs.where(~held_out(LANGUAGE_FOLD))
     unigrams = fit_unigrams(training)
     base = unigrams.score(docs).alias("base")
-    mixed = fit_context_mixing(training).score(docs).withColumnRenamed("doc_id", "id").alias("mixed")
+    mixed = fit_context_mixing(training).score(docs)
+    mixed = mixed.withColumnRenamed("doc_id", "id").alias("mixed")
     return base.join(mixed, F.expr("doc_id <=> id AND base.text_hash = mixed.text_hash")).select(
         "doc_id",
         held_out(LANGUAGE_FOLD),

@@ -5,12 +5,13 @@ written with a blank after it. So one entry covers a word's inflections, in any
 """
 
 import math
+from collections import Counter
 from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from starcast.llm.arrays import owners
@@ -42,6 +43,8 @@ _LEAST_LIFT = 20
 # Its strength is its share of toxic occurrences after adding this many clean ones.
 _DOUBT = 5
 
+_NEARLY_ALL = 0.9
+
 
 class Lexicon:
     """The seed words, and learned insults with their strengths."""
@@ -108,17 +111,28 @@ def learn_lexicons(sample: DataFrame, folds: int, max_entries: int) -> list[Lexi
         words.withColumn("stem", F.explode(stems))
         .groupBy("stem")
         .agg(*sums)
-        .select("stem", F.array(*map(strength, range(folds + 1))).alias("strengths"))
+        .withColumn("toxic", sum(map(F.col, cells[1::2])))
+        .select("stem", "toxic", F.array(*map(strength, range(folds + 1))).alias("strengths"))
         .where(F.array_max("strengths") > 0)
         .orderBy(F.array_max("strengths").desc(), "stem")
         .take(max_entries)
     )
+    narrow = _narrowest(entries)
     return [
-        Lexicon({stem: strengths[number] for stem, strengths in entries if strengths[number]})
+        Lexicon({stem: strengths[number] for stem, _, strengths in narrow if strengths[number]})
         for number in range(folds + 1)
     ]
 
 
+def _narrowest(entries: list[Row]) -> list[Row]:
+    """Without the stems that owe their standing to one longer entry, as "path" to "pathetic"."""
+    owed = Counter()
+    for stem, toxic, _ in entries:
+        shorter = stem[:-1][: _STEM_LENGTHS[-1]]
+        owed[shorter] = max(owed[shorter], toxic)
+    return [entry for entry in entries if owed[entry.stem] < _NEARLY_ALL * entry.toxic]
+
+
 def _strength(clean: Column, toxic: Column, toxic_share: float, candidates: int) -> Column:
     """0 unless an entry leans to toxic texts by more than chance gives among so many candidates."""
     n = clean + toxic

@@ -28,13 +28,14 @@ from starcast.llm.tasks import arrow_schema, document_id, from_text, map_chunks
 from starcast.llm.words import Words
 from starcast.sources.scratch import temporary_scratch
 
-# What each feature of a line says for content, before any fitting.
+# What each feature of a line says for content, before any fitting. Symbols and stutters are counted
+# per word; digits, and the capitals beyond one for each word, per character.
 _PRIOR_WEIGHTS = {
     "bias": -1.5,
     "log_words": 1.1,
     "ends_sentence": 1.5,
-    "symbols": -20.0,
-    "capitals": -7.0,
+    "symbols": -16.0,
+    "capitals": -14.0,
     "digits": -3.0,
     "stutters": -9.0,
     "repeated": -8.0,
@@ -49,6 +50,9 @@ _NOTICE = (
 )
 _NOTICE_WORDS = 25
 
+# A line is plainly garbled if one of these shares is exceeded.
+_GARBLED = {"symbols": 0.3, "capitals": 0.4, "stutters": 0.5}
+
 # Length stops counting for a line beyond this many words.
 _LONG_LINE = 40
 _CHAIN_LINES = 32
@@ -134,12 +138,13 @@ def _describe(lines: Lines) -> tuple[dict[str, np.ndarray], dict[str, np.ndarray
         "bias": np.ones(len(short)),
         "log_words": np.log1p(np.minimum(words.counts, _LONG_LINE)),
         "ends_sentence": np.isin(last_bytes, list(b'.!?"')),
+        "symbols": np.minimum(ratio(characters["symbols"], words.counts), 1),
+        "capitals": ratio(np.maximum(characters["capitals"] - words.counts, 0), characters["all"]),
+        "digits": ratio(characters["digits"], characters["all"]),
         "stutters": ratio(count_stutters(words), words.counts),
         "repeated": lines.repeated,
         "notice": notice,
     }
-    for kind in ("symbols", "capitals", "digits"):
-        features[kind] = ratio(characters[kind], characters["all"])
     return features, characters
 
 
@@ -150,9 +155,9 @@ def _matrix(features: dict[str, np.ndarray]) -> np.ndarray:
 def _hints(features: dict[str, np.ndarray]) -> np.ndarray:
     """0 for plain boilerplate, 1 for plain prose, and `UNKNOWN` for the rest."""
     words, sentence = np.expm1(features["log_words"]).round(), features["ends_sentence"]
-    garbled = (features["symbols"] > 0.1) | (features["capitals"] > 0.6) | (features["stutters"] > 0.5)
+    garbled = np.any([features[name] > share for name, share in _GARBLED.items()], axis=0)
     boilerplate = garbled | features["repeated"] | features["notice"]
-    prose = (features["symbols"] < 0.02) & (words >= np.where(sentence, 3, 12))
+    prose = (features["symbols"] < 0.1) & (words >= np.where(sentence, 3, 12))
     return np.select([boilerplate, prose], [0, 1], UNKNOWN)
 
 

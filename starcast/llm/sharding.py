@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from starcast.llm.ranking import rank_by_lot
-from starcast.sources.tables import small_table
+from starcast.sources.tables import quoted, small_table
 from starcast.sources.versions import publish
 
 _LOWEST, _HIGHEST = -(1 << 63), (1 << 63) - 1
+_CELLS = "cell BIGINT, start BIGINT, end BIGINT, arc INT"
+_MOVES = "arc INT, low BIGINT, high BIGINT, shard INT, first_slot BIGINT, hops INT"
 
 
 class Node(NamedTuple):
@@ -68,12 +70,12 @@ def assign_shards(
         raise ValueError("Shards and replicas must be at least 1, and the slack at least 0")
     spark, ring = rows.sparkSession, build_ring(shards, replicas)
     kept = rows.drop("shard", "slot", "hops")
-    simple = [kept[i] for i, field in enumerate(kept.schema) if isinstance(field.dataType, AtomicType)]
+    simple = [quoted(field.name) for field in kept.schema if isinstance(field.dataType, AtomicType)]
     shift = 64 - len(ring).bit_length()
-    cells = small_table(spark, _cells(ring, shift), "cell BIGINT, start BIGINT, end BIGINT, arc INT")
+    cells = small_table(spark, _cells(ring, shift), _CELLS)
     on_ring = (
         rows.select(
-            F.struct(*(kept[i] for i in range(len(kept.columns)))).alias("row"),
+            F.struct(*map(quoted, kept.columns)).alias("row"),
             F.xxhash64(key).alias("lot"),
             F.xxhash64(key, *simple).alias("tie"),
         )
@@ -84,11 +86,8 @@ def assign_shards(
     )
     counts = dict(on_ring.groupBy("arc").count().collect())
     room = sum(counts.values()) + math.ceil(sum(counts.values()) * slack)
-    moves = small_table(
-        spark,
-        plan_moves(ring, counts, [room // shards + (s < room % shards) for s in range(shards)]),
-        "arc INT, low BIGINT, high BIGINT, shard INT, first_slot BIGINT, hops INT",
-    )
+    capacities = [room // shards + (shard < room % shards) for shard in range(shards)]
+    moves = small_table(spark, plan_moves(ring, counts, capacities), _MOVES)
     return (
         rank_by_lot(on_ring, "arc", "tie")
         .join(F.broadcast(moves), "arc")

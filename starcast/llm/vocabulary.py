@@ -40,7 +40,7 @@ def count_terms(docs: DataFrame, split: Splitter) -> DataFrame:
 
 
 def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
-    """At most `limit` rows with the highest `n`, found from a small histogram and without a sort."""
+    """At most `limit` rows with the highest `n`, found from a small histogram without a sort."""
     level = F.floor(8 * F.log2("n"))
     total = 0
     for value, rows in sorted(counts.groupBy(level).count().collect(), reverse=True):
@@ -65,7 +65,7 @@ def sum_over_terms(
     shared_head = share(docs.sparkSession, head)
 
     def split_at_head(chunk: pa.RecordBatch) -> Iterator[list]:
-        return _subtotals_and_rare_terms(chunk, split(chunk["text"]), shared_head.value)
+        return _head_and_tail_rows(chunk, split(chunk["text"]), shared_head.value)
 
     parts = map_chunks(
         docs.select(document_id(), text_hash(), whole_text()),
@@ -90,7 +90,7 @@ def sum_over_terms(
     )
 
 
-def _subtotals_and_rare_terms(chunk: pa.RecordBatch, terms: Terms, head: pa.Table) -> Iterator[list]:
+def _head_and_tail_rows(chunk: pa.RecordBatch, terms: Terms, head: pa.Table) -> Iterator[list]:
     """A row per text with its sizes and sums over the head, then a row per text and other term."""
     pairs, frequency = np.unique(owners(terms.offsets) << 32 | terms.codes, return_counts=True)
     text, code = pairs >> 32, pairs & 0xFFFFFFFF

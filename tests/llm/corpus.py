@@ -64,7 +64,8 @@ def documents(spark: SparkSession, rows: Rows) -> DataFrame:
 
 def stored_rows(data_dir: str, name: str = "documents") -> list[tuple]:
     """The id and the text of each row of a generated table."""
-    return list(pd.read_parquet(Path(data_dir, f"{name}.parquet")).iloc[:, :2].itertuples(False, None))
+    table = pd.read_parquet(Path(data_dir, f"{name}.parquet"))
+    return list(table.iloc[:, :2].itertuples(index=False, name=None))
 
 
 def words_of(text: str | None, pattern: str = r"[^ \t-\r]+", lower: bool = True) -> list[str]:

@@ -48,7 +48,8 @@ def search(rows, items, window: int = 13) -> list[tuple]:
 
 
 def found_by_spark(spark, rows, items, **options) -> Counter:
-    result = find_contamination(documents(spark, rows), small_table(spark, items, ITEM_SCHEMA), **options)
+    benchmark = small_table(spark, items, ITEM_SCHEMA)
+    result = find_contamination(documents(spark, rows), benchmark, **options)
     return Counter((*row[:3], tuple(row.item_ids), row.contaminated) for row in result.collect())
 
 

@@ -30,8 +30,8 @@ def all_pairs(rows, size: int = 5, threshold: Fraction = Fraction(3, 4)) -> Coun
                     components[member] = merged
     ids = [doc_id for doc_id, _ in rows]
     return Counter(
-        (ids[i], len(sets[i]), min({ids[j] for j in components[i]} - {None}, default=None), links[i])
-        for i in range(len(rows))
+        (ids[i], len(sets[i]), min({ids[j] for j in members} - {None}, default=None), links[i])
+        for i, members in enumerate(components)
     )
 
 
@@ -77,7 +77,8 @@ def test_odd_rows_match_brute_force(spark, rows):
 def test_no_link_is_lost_or_counted_twice(shuffling, size, threshold, block_rows):
     rows = tangled_rows()
     options = {"shingle_words": size, "threshold": float(threshold), "block_rows": block_rows}
-    assert bag(jaccard_join(documents(shuffling, rows), **options)) == all_pairs(rows, size, threshold)
+    joined = jaccard_join(documents(shuffling, rows), **options)
+    assert bag(joined) == all_pairs(rows, size, threshold)
 
 
 def test_one_row_of_each_component_stays(spark, rows):

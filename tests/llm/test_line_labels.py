@@ -31,14 +31,15 @@ def base_figures(text: str | None) -> tuple:
 @pytest.mark.parametrize("seed", range(20))
 def test_viterbi_finds_the_best_labelling(seed):
     draw = np.random.default_rng(seed)
-    model, features = ChainModel(draw.normal(size=3), draw.normal(size=(2, 2))), draw.normal(size=(9, 3))
+    model = ChainModel(draw.normal(size=3), draw.normal(size=(2, 2)))
+    features = draw.normal(size=(9, 3))
     offsets = np.array([0, 1, 1, 9])
     found = model.decode(features, offsets)
     for first, last in pairwise(offsets):
         scores = features[first:last] @ model.weights
         best = max(
             product((0, 1), repeat=last - first),
-            key=lambda path: scores @ path + sum(model.transitions[step] for step in pairwise(path)),
+            key=lambda path: scores @ path + sum(map(model.transitions.item, pairwise(path))),
         )
         assert tuple(found[first:last]) == best
 

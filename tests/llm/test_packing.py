@@ -95,7 +95,7 @@ def test_sequences_give_every_piece_back(shuffling, rows):
 
 
 def test_packing_keeps_other_columns_and_ignores_partitioning(spark):
-    pieces = spark.range(300).selectExpr("id AS lot", "id % 9 + 1 AS length", "0 AS rank", "0 AS offset")
+    pieces = spark.range(300).selectExpr("id AS lot", "id % 9 + 1 AS length", "0 rank", "0 offset")
     packed = pack_pieces(pieces, 10)
     assert packed.columns == ["lot", "length", "rank", "sequence_id", "offset"]
     assert bag(packed) == bag(pack_pieces(pieces.repartition(3), 10))

@@ -38,7 +38,8 @@ def test_a_sample_is_bounded_and_independent_of_partitioning(spark):
 
 
 def test_every_row_is_scored_by_its_text_alone(shuffling, rows):
-    marks = [(10, 0), (9, 0), (4, 0), (7, 1), (7, 1), (110, 1), (120, 1), (3, None), (None, 1), (55, 0)]
+    marks = [(10, 0), (9, 0), (4, 0), (110, 1), (120, 1)]
+    marks += [(7, 1), (7, 1), (3, None), (None, 1), (55, 0)]
     docs = documents(shuffling, rows)
     model = fit_quality(docs, small_table(shuffling, marks, "doc_id BIGINT, quality INT"))
     scored = model.score(docs).collect()

@@ -61,7 +61,7 @@ def test_a_block_is_as_wide_as_its_percentile_and_lists_the_outliers():
 )
 def test_any_document_of_a_file_is_read_back(lengths, bits, percentile):
     draw = np.random.default_rng(bits)
-    parts = [(draw.integers(2**bits, size=n) >> draw.integers(9, size=n)).astype("u4") for n in lengths]
+    parts = [np.uint32(draw.integers(2**bits, size=n) >> draw.integers(9, size=n)) for n in lengths]
     builder, file = TokenFileBuilder(percentile), io.BytesIO()
     for ids in parts:
         builder.add(np.array([(1, True, len(ids))], DOCUMENT), ids)
@@ -81,9 +81,8 @@ def test_token_files_hold_every_row_in_id_order(spark, rows, tmp_path):
     write_token_files(documents(spark, rows), str(tmp_path), tokenizer, end_id=2, ids_per_file=3000)
     stored = sorted(read_token_files(spark, str(tmp_path)).collect(), key=lambda row: row.start)
     expected = library_ids(jobs.WORD_TOKENIZER, [text for _, text in rows])
-    assert Counter((row.doc_id, *np.frombuffer(row.ids, "<u4").tolist()) for row in stored) == Counter(
-        (doc_id, *ids, 2) for (doc_id, _), ids in zip(rows, expected)
-    )
+    found = Counter((row.doc_id, *np.frombuffer(row.ids, "<u4").tolist()) for row in stored)
+    assert found == Counter((doc_id, *ids, 2) for (doc_id, _), ids in zip(rows, expected))
     order = [(row.doc_id is not None, row.doc_id or 0) for row in stored]
     assert order == sorted(order)
     assert [row.start for row in stored] == [0, *accumulate(row.n_tokens for row in stored)][:-1]
@@ -102,7 +101,7 @@ def test_counts_are_those_of_the_library_wherever_the_head_ends(shuffling, rows,
     docs, tokenizer = documents(shuffling, rows), tokenizer_file(jobs.WORD_TOKENIZER)
     expected = library_ids(jobs.WORD_TOKENIZER, [text for _, text in rows])
     assert bag(count_tokens(docs, tokenizer, head_terms=head_terms)) == Counter(
-        (doc_id, len((text or "").encode()), len(ids)) for (doc_id, text), ids in zip(rows, expected)
+        (i, len((text or "").encode()), len(ids)) for (i, text), ids in zip(rows, expected)
     )
 
 

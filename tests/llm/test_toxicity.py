@@ -1,4 +1,4 @@
-"""The grammar of abuse, and learning from labels. The abusive sentences are made up for the test."""
+"""The grammar of abuse, and learning from labels. All abusive texts are made up for the test."""
 
 import pandas as pd
 import pytest
@@ -58,8 +58,9 @@ def test_a_stem_is_learned_but_not_the_words_of_a_much_copied_text(spark):
     rows += [(n, f"{abusive(5)} quince {n}") for n in range(1000, 1200, 5)]
     labels = small_table(spark, [(n, int(n % 5 == 0)) for n, _ in rows], LABELS)
     model = fit_toxicity(documents(spark, rows), labels)
-    unseen = [(1, f"Zorblatness {prose('a', 50)} zorblatted"), (2, f"Quince {prose('a', 50)} quince")]
-    assert [row.score >= 0.7 for row in model.score(documents(spark, unseen)).collect()] == [True, False]
+    unseen = [(1, f"Zorblatness {prose('a', 50)} zorblats"), (2, f"Quince {prose('a', 50)} quince")]
+    inflected, harmless = model.score(documents(spark, unseen)).collect()
+    assert inflected.score >= 0.7 > harmless.score
 
 
 def test_clean_rows_of_every_shape_are_kept(shuffling, rows):
@@ -75,5 +76,7 @@ def test_the_job_predicts_held_out_labels(spark):
     data_dir = data_folder("sf0.1")
     labels = pd.read_parquet(f"{data_dir}/labels.parquet")
     held = jobs.toxicity_scores(spark, data_dir).where("held_out").toPandas().merge(labels)
-    assert held[held.toxic == 1].predicted.mean() > 0.95
+    # Some garbled texts have kept the toxic label but lost every abusive word.
+    assert held[(held.toxic == 1) & (held.quality == 1)].predicted.mean() > 0.98
+    assert held[held.toxic == 1].predicted.mean() > 0.9
     assert held[held.predicted == 1].toxic.mean() > 0.95
