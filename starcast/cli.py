@@ -7,7 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast import workflows
-from starcast.defaults import HOLDOUT_FRACTION, SEED
+from starcast.defaults import HOLDOUT_FRACTION, SEED, STAR_BOUNDS
+from starcast.models.fitting import Settings
 from starcast.plans import (
     alternatives,
     analysis,
@@ -46,10 +47,14 @@ _WORKFLOWS = {
     "ingest": (ingest, ("rating_files", "movie_files", "output")),
     "analyse": (
         workflows.run_analysis,
-        ("rating_files", "movie_files", "output", "fraction", "seed"),
+        ("rating_files", "movie_files", "output", "fraction", "seed", "settings"),
+    ),
+    "report": (workflows.run_report, ("snapshot", "output", "fraction", "seed", "settings")),
+    "train": (workflows.run_training, ("ratings", "test_ratings", "movies", "output", "settings")),
+    "tune": (
+        workflows.run_tuning,
+        ("ratings", "test_ratings", "validation_ratings", "movies", "output", "settings"),
     ),
-    "report": (workflows.run_report, ("snapshot", "output", "fraction", "seed")),
-    "train": (workflows.run_training, ("ratings", "test_ratings", "movies", "output")),
     "predict": (workflows.run_prediction, ("model", "requests", "movies", "output")),
 }
 _OPTIONAL = {
@@ -77,6 +82,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, job in jobs().items():
             print(f"{name:30}{_summary(job)}")
         return
+    if "grid" in args:
+        args.settings = Settings(dict(args.grid), tuple(args.bounds))
     spark = local_session(args.local) if args.local else SparkSession.builder.getOrCreate()
     if args.command == "run":
         result = _run_job(spark, jobs()[args.job], args.data, args.output)
@@ -96,6 +103,29 @@ def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
 
+def _add_settings(command: argparse.ArgumentParser) -> None:
+    def grid(text: str) -> tuple[str, list[float]]:
+        key, _, penalties = text.partition("=")
+        return key, [float(penalty) for penalty in penalties.split(",")]
+
+    command.add_argument(
+        "--grid",
+        type=grid,
+        action="append",
+        default=[],
+        metavar="KEY=P,P,...",
+        help="the penalties to try for one key, such as week=0,10,40; may be repeated",
+    )
+    command.add_argument(
+        "--bounds",
+        type=float,
+        nargs=2,
+        default=STAR_BOUNDS,
+        metavar=("LOW", "HIGH"),
+        help="the range that predictions are cut to",
+    )
+
+
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
@@ -108,8 +138,11 @@ def _parser() -> argparse.ArgumentParser:
             name, parents=[common], help=_summary(workflow), description=inspect.getdoc(workflow)
         )
         for argument in arguments:
-            options = _OPTIONAL.get(argument, {"required": True, "metavar": "PATH"})
-            command.add_argument(f"--{argument.replace('_', '-')}", **options)
+            if argument == "settings":
+                _add_settings(command)
+            else:
+                options = _OPTIONAL.get(argument, {"required": True, "metavar": "PATH"})
+                command.add_argument(f"--{argument.replace('_', '-')}", **options)
 
     commands.add_parser("jobs", help="List the ready-made jobs.")
     run = commands.add_parser("run", parents=[common], help="Run a ready-made job.")

@@ -11,7 +11,7 @@ from starcast.functions.numeric import add_up, double, shrunk_mean
 from starcast.models.effects import EffectModel, FittedStage, effect_of
 from starcast.operators.lookup import lookup, lookup_all
 from starcast.operators.prepare import append
-from starcast.operators.sizing import fits_broadcast, spread
+from starcast.operators.sizing import fits_broadcast
 from starcast.sources.scratch import Generations, materialize
 
 
@@ -30,7 +30,7 @@ def backfit(
     Effects too many to broadcast are stored on the rows when they change, so that each costs one
     shuffle per pass. The others are looked up whenever they are needed.
     """
-    rows = spread(train.select(*keys, "rating"), reuse=True)
+    rows = train.select(*keys, "rating")
     mu, n_train = rows.agg(F.avg("rating"), F.count("*")).first()
     fitted: dict[str, DataFrame] = {}
     looked_up: dict[str, DataFrame] = {}

@@ -56,6 +56,11 @@ class FittedStage:
         """A stage whose penalty was given."""
         return cls(key, effects, (Trial(penalty),), Trial(penalty))
 
+    @property
+    def at_grid_end(self) -> bool:
+        """Whether the last penalty won, so that a longer grid might do better."""
+        return self.best.penalty == self.trials[-1].penalty
+
     def tidied(self, tolerance: float = 1e-9) -> DataFrame:
         """The effects for display, with 0 for those that are mere summation noise."""
         return self.effects.withColumn("effect", snap_to_zero(F.col("effect"), tolerance))

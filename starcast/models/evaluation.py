@@ -5,7 +5,7 @@ Functions that take `scored` rows expect a `rating` and the columns of `EffectMo
 
 import math
 from collections.abc import Mapping, Sequence
-from itertools import accumulate
+from itertools import accumulate, combinations
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starcast.defaults import SEED
 from starcast.errors import DataCheckError
 from starcast.functions.metrics import highest, lowest, rmse
-from starcast.functions.numeric import is_present, nearest_half, power_of_two_floor
+from starcast.functions.numeric import is_present, nearest_half, power_of_two_floor, snap_to_zero
 from starcast.models.effects import EffectModel, support_of
 from starcast.sources.tables import small_table
 
@@ -33,6 +33,9 @@ MODEL_LABELS = (
 )
 TUNED_POSITIONS = range(6, 10)
 
+# A mean this many standard errors from zero arises by chance one time in twenty.
+_SIGNIFICANT = 1.96
+
 
 class Validation(NamedTuple):
     """The final score over `n` covered rows, and the rows that it could not take in."""
@@ -55,24 +58,50 @@ def leaderboard(
 
 def predictions_by_model(plain: EffectModel, tuned: EffectModel, rows: DataFrame) -> DataFrame:
     """Each covered row once per leaderboard `position`, with that `model` and its `prediction`."""
-    kept, unshrunk = rows.columns, F.array(*plain.running_predictions()).alias("plain")
-    both = tuned.predict(plain.predict_covered(rows, reuse=True).select(*kept, unshrunk))
-    predictions = F.concat("plain", F.array(*tuned.running_predictions()[1:], "prediction"))
-    listed = both.select(*kept, F.posexplode(predictions).alias("index", "prediction"))
+    kept, each = rows.columns, F.posexplode("predictions").alias("index", "prediction")
+    listed = _all_predictions(plain, tuned, rows).select(*kept, each)
     position, label = F.col("index") + 1, F.get(F.lit(list(MODEL_LABELS)), "index")
     return listed.select(*kept, position.alias("position"), label.alias("model"), "prediction")
 
 
+def compare_in_pairs(plain: EffectModel, tuned: EffectModel, rows: DataFrame) -> DataFrame:
+    """A paired test for every two leaderboard models, on their squared errors per covered row.
+
+    A difference is model a's squared error minus model b's, and the `winner` is 'a', 'b' or, if the
+    mean difference is within chance, 'neither'.
+    """
+    squared = F.transform("predictions", lambda prediction: (F.col("rating") - prediction) ** 2)
+    pairs = list(combinations(range(1, len(MODEL_LABELS) + 1), 2))
+    listed = small_table(rows.sparkSession, pairs, "position_a INT, position_b INT")
+    a, b = (F.element_at("squared", F.col(position)) for position in listed.columns)
+    measured = (
+        _all_predictions(plain, tuned, rows)
+        .select(squared.alias("squared"))
+        .selectExpr("squared", f"inline(array{tuple(pairs)}) AS (position_a, position_b)")
+        .groupBy(listed.columns)
+        .agg(
+            F.count("*").alias("n"),
+            F.sqrt(F.avg(a)).alias("rmse_a"),
+            F.sqrt(F.avg(b)).alias("rmse_b"),
+            snap_to_zero(F.avg(a - b)).alias("mean_diff"),
+            snap_to_zero(F.stddev_samp(a - b) / F.sqrt(F.count("*"))).alias("std_error"),
+        )
+    )
+    lead, margin = F.col("mean_diff"), _SIGNIFICANT * F.col("std_error")
+    winner = F.when(lead > margin, "b").when(lead < -margin, "a").otherwise("neither")
+    return listed.join(measured, listed.columns, "left").fillna(0, "n").withColumn("winner", winner)
+
+
 def tuned_entries(board: DataFrame) -> DataFrame:
     """The leaderboard's rows for the four regularised models."""
     return board.where(F.col("position").isin(*TUNED_POSITIONS))
 
 
 def clamping_summary(model: EffectModel, rows: DataFrame) -> DataFrame:
-    """One row: the range of the raw predictions, how many leave the bounds, and both errors."""
+    """Of the covered rows: the raw predictions' range, how many leave the bounds, both errors."""
     raw, rating = F.col("raw_prediction"), F.col("rating")
     low, high = model.bounds
-    return model.predict(rows).agg(
+    return model.predict_covered(rows).agg(
         F.count("*").alias("n"),
         lowest(raw).alias("min_prediction"),
         highest(raw).alias("max_prediction"),
@@ -201,6 +230,14 @@ def bootstrap_interval(
     )
 
 
+def _all_predictions(plain: EffectModel, tuned: EffectModel, rows: DataFrame) -> DataFrame:
+    """The covered rows with an array of the ten models' `predictions`."""
+    kept, unshrunk = rows.columns, F.array(*plain.running_predictions()).alias("plain")
+    both = tuned.predict(plain.predict_covered(rows, reuse=True).select(*kept, unshrunk))
+    predictions = F.concat("plain", F.array(*tuned.running_predictions()[1:], "prediction"))
+    return both.select(*kept, predictions.alias("predictions"))
+
+
 def _poisson_one(chance: Column, most: int = 12) -> Column:
     """Turn a uniform chance into a Poisson count with mean 1. One in 10^10 would exceed `most`."""
     limits = list(accumulate(math.exp(-1) / math.factorial(count) for count in range(most)))

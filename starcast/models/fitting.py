@@ -9,8 +9,9 @@ the error of every candidate penalty, and a longer grid never means another pass
 """
 
 import math
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import replace
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import closing
+from dataclasses import dataclass, field, replace
 from functools import cache, partial
 from typing import NamedTuple
 
@@ -22,7 +23,7 @@ from starcast.errors import DataCheckError
 from starcast.functions.numeric import double, shrunk_mean
 from starcast.models.effects import EffectModel, FittedStage, Trial, first_lowest
 from starcast.operators.lookup import lookup_all
-from starcast.sources.scratch import materialize
+from starcast.sources.scratch import Generations, materialize
 
 
 class Stage(NamedTuple):
@@ -58,6 +59,26 @@ def tuned_chain(keys: Iterable[str] = KEYS) -> Chain:
     return tuple(Stage(key, PENALTY_GRIDS[key]) for key in keys)
 
 
+@dataclass(frozen=True)
+class Settings:
+    """Grids that take the place of the standard ones of their keys, and the prediction bounds."""
+
+    grids: Mapping[str, Sequence[float]] = field(default_factory=dict)
+    bounds: tuple[float, float] = STAR_BOUNDS
+
+    def __post_init__(self) -> None:
+        for key, grid in self.grids.items():
+            if key not in KEYS or not len(grid) or not all(penalty >= 0 for penalty in grid):
+                raise ValueError(f"A grid belongs to one of {KEYS} and has penalties of 0 or more")
+        if not self.bounds[0] <= self.bounds[1]:
+            raise ValueError("The lower bound must not exceed the upper one")
+
+    def chain(self) -> Chain:
+        """The stages of the final model."""
+        grids = {**PENALTY_GRIDS, **self.grids}
+        return tuple(Stage(key, tuple(map(float, grids[key]))) for key in KEYS)
+
+
 def chosen_chain(model: EffectModel) -> Chain:
     """The stages of a fitted model, fixed at the penalties that it chose."""
     return tuple(Stage(stage.key, (stage.best.penalty,)) for stage in model.stages)
@@ -98,14 +119,15 @@ def fit_chains(
 
     # The rows, with one residual column per chain, are built only when a stage is not yet stored.
     residuals = partial(_subtract_mean, rows, models)
-    for stages in zip(*chains):
-        key = stages[0].key
-        carried = attributes.select(key, *supplied) if supplied else None
-        sums = store(key, partial(_sum_by_key, residuals, key, len(chains), carried))
-        changes = {} if holdout is None else _error_changes(sums, stages)
-        models = [_add_stage(model, i, stages[i], sums, changes) for i, model in enumerate(models)]
-        residuals = cache(partial(_subtract_stage, residuals, models, sums, supplied))
-        supplied = []
+    with closing(Generations()) as copies:
+        for stages in zip(*chains):
+            key = stages[0].key
+            carried = attributes.select(key, *supplied) if supplied else None
+            sums = store(key, partial(_sum_by_key, residuals, key, len(chains), carried))
+            changes = {} if holdout is None else _error_changes(sums, stages)
+            models = [_add_stage(m, i, stages[i], sums, changes) for i, m in enumerate(models)]
+            residuals = cache(partial(_subtract_stage, residuals, models, sums, supplied, copies))
+            supplied = []
     return models
 
 
@@ -193,14 +215,19 @@ def _subtract_stage(
     models: list[EffectModel],
     sums: DataFrame,
     supplied: list[str],
+    copies: Generations,
 ) -> DataFrame:
-    """Take each chain's newest effects off its residuals. The stage's key is then dropped."""
+    """Take each chain's newest effects off its residuals. The stage's key is then dropped.
+
+    If that takes a shuffle, the rows are stored among the `copies`, which last only for the fit.
+    """
     rows, key = residuals(), models[0].stages[-1].key
     effects = [_effect(i, m.errors.penalty).alias(f"_effect_{i}") for i, m in enumerate(models)]
     reduced = [F.expr(f"_residual_{i} - _effect_{i} AS _residual_{i}") for i in range(len(models))]
     kept = [name for name in rows.columns if name != key and not name.startswith("_residual_")]
     table = sums.select(key, *effects, *supplied)
-    return lookup_all(rows, {key: table}, select=[*kept, *supplied, *reduced], reuse=True)
+    with copies.same():
+        return lookup_all(rows, {key: table}, select=[*kept, *supplied, *reduced], reuse=True)
 
 
 def _effect(i: int, penalty: float) -> Column:

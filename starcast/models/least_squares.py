@@ -18,14 +18,10 @@ from starcast.models.effects import EffectModel, FittedStage
 from starcast.operators.grouping import sum_per_key
 from starcast.operators.lookup import lookup, lookup_all
 from starcast.operators.prepare import append
-from starcast.operators.sizing import spread
 from starcast.sources.scratch import Generations, materialize
 
-# The search ends when this many steps together have gained less than the tolerance.
-_PATIENCE = 3
-
-# A squared error this small is a perfect fit.
-_NEGLIGIBLE = 1e-8
+# A squared error this small is as good as a perfect fit.
+_NEGLIGIBLE = 1e-6
 
 
 class JointFit(NamedTuple):
@@ -36,28 +32,30 @@ class JointFit(NamedTuple):
 
 
 def fit_jointly(
-    train: DataFrame, keys: Sequence[str], tolerance: float = 1e-4, max_steps: int = 1000
+    train: DataFrame, keys: Sequence[str], tolerance: float = 1e-10, max_steps: int = 1000
 ) -> JointFit:
     """Minimise the squared error of an intercept plus one effect per key value.
 
-    `tolerance` is relative to the squared error. Scaling each unknown by its number of rows (the
-    Jacobi preconditioner) makes rare and hot values converge alike, usually within a dozen steps.
+    Scaling each unknown by its number of rows (the Jacobi preconditioner) makes rare and hot values
+    converge alike. The search ends when the squared norm of the scaled gradient is within
+    `tolerance` times the squared error; small gains prove nothing, as weakly linked groups of users
+    cause long plateaus. If `max_steps` do not get there, it raises a `RuntimeError`.
     """
     rating = F.col("rating")
     mu, n, variance = train.agg(F.avg(rating), F.count("*"), F.var_pop(rating)).first()
-    rows = spread(train.select(*keys, (rating - double(mu)).alias("centred")), reuse=True)
+    rows = train.select(*keys, (rating - double(mu)).alias("centred"))
     squared_errors = [n * variance] if n else []
-    generations = Generations()
+    generations, steepness = Generations(), math.inf
     with generations.next():
         state = {
             key: sums.selectExpr(key, "0D AS effect", "n", "centred / n AS direction")
             for key, sums in sum_per_key(rows, keys).items()
         }
-    while squared_errors and not _has_settled(squared_errors, tolerance):
+    while squared_errors and steepness > tolerance * max(squared_errors[-1], _NEGLIGIBLE):
         if len(squared_errors) > max_steps:
             raise RuntimeError(f"Least squares has not converged in {max_steps} steps")
         with generations.next():
-            state, gain = _take_step(_measure(rows, state))
+            state, gain, steepness = _take_step(_measure(rows, state))
         squared_errors.append(max(squared_errors[-1] - gain, 0.0))
     stages = tuple(FittedStage.untuned(key, part.drop("direction")) for key, part in state.items())
     return JointFit(EffectModel(mu, n, stages=stages), [math.sqrt(e / n) for e in squared_errors])
@@ -79,12 +77,6 @@ def split_off_group(model: EffectModel, key: str, groups: DataFrame, group: str)
     return replace(model, stages=(*stages, FittedStage.untuned(group, shared)))
 
 
-def _has_settled(squared_errors: list[float], tolerance: float) -> bool:
-    latest, recent = squared_errors[-1], squared_errors[-1 - _PATIENCE :]
-    stalled = len(recent) > _PATIENCE and recent[0] - latest <= tolerance * latest
-    return stalled or latest < _NEGLIGIBLE
-
-
 def _measure(rows: DataFrame, state: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Add each unknown's `gradient` and `curvature`, the normal matrix times the direction.
 
@@ -109,8 +101,11 @@ def _measure(rows: DataFrame, state: dict[str, DataFrame]) -> dict[str, DataFram
     }
 
 
-def _take_step(measured: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], float]:
-    """Move to the best point along the direction. Returns the next state and the error gained."""
+def _take_step(measured: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], float, float]:
+    """Move to the best point along the direction.
+
+    Returns the next state, the error gained, and the squared norm of the scaled gradient there.
+    """
     unknowns = append(part.drop(key) for key, part in measured.items())
     size, bend, mixed, square = unknowns.selectExpr(
         "sum(gradient * gradient / n)",
@@ -118,10 +113,10 @@ def _take_step(measured: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], fl
         "sum(gradient * curvature / n)",
         "sum(curvature * curvature / n)",
     ).first()
-    length = size / bend if size > _NEGLIGIBLE**2 and bend > 0 else 0.0
+    length = size / bend if size > _NEGLIGIBLE**3 and bend > 0 else 0.0
     next_size = max(size - 2 * length * mixed + length**2 * square, 0.0)
     momentum = next_size / size if length else 0.0
     effect = f"effect + {length}D * direction AS effect"
     direction = f"(gradient - {length}D * curvature) / n + {momentum}D * direction AS direction"
     moved = {key: part.selectExpr(key, effect, "n", direction) for key, part in measured.items()}
-    return moved, length * size
+    return moved, length * size, next_size

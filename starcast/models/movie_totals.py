@@ -37,13 +37,19 @@ def effects_from_totals(totals: DataFrame, penalty: float = PENALTY) -> DataFram
     return totals.withColumns({"mean_rating": total / n, "effect": effect, "mu": mu})
 
 
-def store_movie_model(ratings: DataFrame, folder: str) -> None:
-    """Start the folder's model afresh from a rating history."""
+def store_movie_model(ratings: DataFrame, folder: str, source: str = "") -> None:
+    """Start the folder's model afresh from a rating history, which `source` may name."""
     totals = movie_totals(ratings).withColumn("n_new", F.lit(0).cast("long"))
-    with new_version(ratings.sparkSession, folder) as path:
+    with new_version(ratings.sparkSession, folder, source) as path:
         totals.write.parquet(f"{path}/totals")
 
 
+def stems_from(spark: SparkSession, folder: str, source: str) -> bool:
+    """Whether the folder's model was last started from the history of that name."""
+    starts = [tag for _, tag, _ in complete_versions(spark, folder) if tag != _REFRESH]
+    return starts[-1:] == [source]
+
+
 def refresh_movie_model(events: DataFrame, folder: str) -> None:
     """Add the rated events that the folder's model has not counted yet; `n_new` tallies them.
 

@@ -15,7 +15,6 @@ from starcast.functions.numeric import double
 from starcast.operators.grouping import sum_per_key
 from starcast.operators.lookup import lookup_all
 from starcast.operators.prepare import append_labelled
-from starcast.operators.sizing import spread
 from starcast.sources.tables import small_table
 
 
@@ -23,7 +22,7 @@ def compare_orders(train: DataFrame, test: DataFrame, keys: Sequence[str] = KEYS
     """Per `key_order`, the unclamped errors on the training rows and on the covered test rows."""
     mu = train.agg(F.avg("rating")).first()[0]
     centred = (F.col("rating") - double(mu)).alias("centred")
-    train, test = spread(train.select(*keys, centred), reuse=True), test.select(*keys, centred)
+    train, test = train.select(*keys, centred), test.select(*keys, centred)
 
     roles = {"train_rmse": train, "test_rmse": test}
     scored = lookup_all(append_labelled(roles, "role"), _fit(train, keys))

@@ -1,6 +1,6 @@
-"""Recommendations from the additive model."""
+"""Recommendations from the additive model, and how often recommendations come true."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.numeric import clamp, double
@@ -44,6 +44,40 @@ def top_unrated_movies(
     )
 
 
+def hit_rates(recommended: DataFrame, liked: DataFrame, users: DataFrame, n: int = 10) -> DataFrame:
+    """Per `cutoff` from 1 to `n`, how many liked movies are recommended up to that position.
+
+    A liked pair counts once, whether or not it could be recommended. Of the users who like a movie,
+    those in `users` are judged, and the others are counted as cold.
+    """
+    pair = ["user_id", "movie_id"]
+    outcomes = (
+        liked.select(pair)
+        .distinct()
+        .join(recommended, pair, "left")
+        .groupBy("user_id")
+        .agg(F.count("*").alias("n_liked"), F.collect_list("position").alias("positions"))
+        .join(users.selectExpr("user_id", "true AS judged"), "user_id", "left")
+    )
+
+    def figures(cutoff: int) -> Column:
+        judged = F.col("judged")
+        hits = F.when(judged, F.size(F.filter("positions", lambda position: position <= cutoff)))
+        return F.struct(
+            F.lit(cutoff).alias("cutoff"),
+            F.count(judged).alias("n_users"),
+            F.count_if(judged.isNull()).alias("n_cold_users"),
+            F.zeroifnull(F.sum(F.when(judged, F.col("n_liked")))).alias("n_liked"),
+            F.zeroifnull(F.sum(hits)).alias("n_hits"),
+            F.count_if(hits > 0).alias("n_users_hit"),
+            F.avg((hits > 0).cast("int")).alias("hit_rate"),
+            F.avg(hits / F.col("n_liked")).alias("mean_recall"),
+        )
+
+    cutoffs = F.array(*map(figures, range(1, n + 1))).alias("cutoffs")
+    return outcomes.agg(cutoffs).select(F.inline("cutoffs"))
+
+
 def _rank_movies(movies: DataFrame, genres: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Listed movies with their `appeal`, the movie plus the genre effect, and its `rank`."""
     listed = movies.join(catalogue.select("movie_id", "genres"), "movie_id")

@@ -1,14 +1,14 @@
 """Model folders: a JSON manifest with the scalars, beside one Parquet table per key."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.models.effects import EffectModel, FittedStage, Trial
 from starcast.session import map_concurrently
 from starcast.sources.files import read_small_file, write_small_file
-from starcast.sources.versions import current_path, new_version
+from starcast.sources.versions import complete_versions, current_path, new_version
 
 _MANIFEST = "manifest.json"
 
@@ -80,3 +80,20 @@ def save_model(spark: SparkSession, model: EffectModel, folder: str) -> None:
 def load_model(spark: SparkSession, folder: str) -> EffectModel:
     """The folder's current additive model."""
     return read_effects(spark, current_path(spark, folder))
+
+
+def frozen_model(spark: SparkSession, folder: str, fit: Callable[[], EffectModel]) -> EffectModel:
+    """The folder's model. It is fitted and stored only if the folder has none yet."""
+    if not complete_versions(spark, folder):
+        save_model(spark, fit(), folder)
+    return load_model(spark, folder)
+
+
+def frozen_tables(
+    spark: SparkSession, folder: str, build: Callable[[], Mapping[str, DataFrame]]
+) -> dict[str, DataFrame]:
+    """The folder's named tables. They are built and stored only if the folder has none yet."""
+    if not complete_versions(spark, folder):
+        with new_version(spark, folder) as path:
+            write_parts(spark, path, {}, build())
+    return read_parts(spark, current_path(spark, folder))[1]

@@ -16,7 +16,7 @@ from starcast.models.fitting import (
     store_in_scratch,
     tuned_chain,
 )
-from starcast.operators.coverage import keep_covered
+from starcast.operators.coverage import Training, keep_covered
 from starcast.operators.prepare import rated, with_catalogue, with_week
 from starcast.sources.tables import small_table
 
@@ -55,7 +55,7 @@ def tuning_set(
     """
     own_keys = [key for key in KEYS if key != "genres"]
     train, test = (with_week(rated(t)).select(*own_keys, "rating") for t in (ratings, test_ratings))
-    covered = store("covered_test", lambda: keep_covered(test, dict.fromkeys(own_keys, train)))
+    covered = store("covered_test", lambda: keep_covered(test, Training(train, own_keys)))
     return TuningSet(train, covered, movies.select("movie_id", "genres"))
 
 

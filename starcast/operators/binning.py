@@ -1,9 +1,10 @@
 """Cutting a numeric column into right-closed bins, for sampling strata and for histograms."""
 
 import math
-from collections.abc import Sequence
+from bisect import bisect_right
+from collections.abc import Mapping, Sequence
 from decimal import Decimal
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,11 +21,22 @@ _TIDY_WIDTHS = (("1.4", 1), ("2.8", 2), ("7", 5), ("10", 10))
 def quartile_breaks(rows: DataFrame, column: str) -> list[float]:
     """The distinct values among the minimum, the interpolated quartiles and the maximum.
 
-    This is for a scale with few steps, such as stars: one task sees a count per distinct value.
+    This is for a scale with few steps, such as stars: a count per distinct value is collected.
     """
-    counts = rows.groupBy(column).count()
-    quantiles = counts.agg(F.percentile(column, [0.0, *_QUARTILES, 1.0], F.col("count"))).first()[0]
-    return sorted(set(quantiles or ()))
+    return counted_quartile_breaks(dict(rows.groupBy(column).count().dropna().collect()))
+
+
+def counted_quartile_breaks(counts: Mapping[float, int]) -> list[float]:
+    """The `quartile_breaks` of values that occur so often each."""
+    values = sorted(counts)
+    ends = list(accumulate(counts[value] for value in values))
+
+    def quantile(share: float) -> float:
+        rank = share * (ends[-1] - 1)
+        low, high = (values[bisect_right(ends, whole(rank))] for whole in (math.floor, math.ceil))
+        return low + (high - low) * (rank % 1)
+
+    return sorted({quantile(share) for share in (0.0, *_QUARTILES, 1.0)}) if values else []
 
 
 def sketched_quartile_breaks(rows: DataFrame, column: str, accuracy: int = 2_500) -> list[float]:

@@ -6,12 +6,31 @@ The keys are tested one by one, so a user and a movie need never have occurred t
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starcast.defaults import KEYS
+from starcast.operators.grouping import aggregate_per_key
 from starcast.operators.lookup import lookup_all
-from starcast.sources.scratch import materialize_all
+
+
+class Training(NamedTuple):
+    """The training rows and their keys.
+
+    `attributes` has one row per value of the first key and supplies the keys that the rows lack,
+    such as each movie's genres. Those are then looked up once per value and not once per row.
+    """
+
+    rows: DataFrame
+    keys: Sequence[str] = KEYS
+    attributes: DataFrame | None = None
+
+    def split_keys(self) -> tuple[list[str], list[str]]:
+        """The keys that the rows have, and those that are supplied."""
+        own = [key for key in self.keys if self.attributes is None or key in self.rows.columns]
+        return own, [key for key in self.keys if key not in own]
 
 
 def is_new(key: str) -> Column:
@@ -24,32 +43,42 @@ def is_covered(keys: Sequence[str]) -> Column:
     return ~reduce(or_, map(is_new, keys))
 
 
-def flag_new(rows: DataFrame, known: Mapping[str, DataFrame]) -> DataFrame:
-    """Add the flags behind `is_new`. `known` gives, per key, rows that hold its training values.
+def flag_new(rows: DataFrame, training: Training) -> DataFrame:
+    """Add the flags behind `is_new`, in one scan of the training rows for all keys.
 
     The few values that training lacks are found first, by aggregation. They, and not the far
     larger sets of known values, are then joined to the rows.
     """
-    sightings = {
-        key: rows.selectExpr(key, "true AS drawn").union(train.selectExpr(key, "false"))
-        for key, train in known.items()
-    }
-    return _flag(rows, sightings)
+
+    def sightings(train: DataFrame, keys: list[str]) -> DataFrame:
+        return rows.selectExpr(*keys, "true AS drawn").union(train.selectExpr(*keys, "false"))
+
+    own, supplied = training.split_keys()
+    values = _new_values(sightings(training.rows, own), own, all_of=own[0] if supplied else "")
+    if supplied:
+        known = values[own[0]].where("NOT is_new").join(training.attributes, own[0], "left")
+        values |= _new_values(sightings(known, supplied), supplied)
+    return _flag(rows, values)
 
 
 def flag_drawn(sample: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows marked as `drawn`, flagged as by `flag_new` with the other rows as training."""
-    return _flag(sample.where("drawn"), dict.fromkeys(keys, sample))
+    return _flag(sample.where("drawn"), _new_values(sample, keys))
 
 
-def keep_covered(rows: DataFrame, known: Mapping[str, DataFrame]) -> DataFrame:
+def keep_covered(rows: DataFrame, training: Training) -> DataFrame:
     """The rows without any new key value."""
-    return flag_new(rows, known).where(is_covered(list(known))).select(*rows.columns)
+    return flag_new(rows, training).where(is_covered(training.keys)).select(*rows.columns)
 
 
-def list_values(known: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+def list_values(training: Training) -> dict[str, DataFrame]:
     """Store each key's distinct training values, for testing many batches against them."""
-    return materialize_all({key: train.select(key).distinct() for key, train in known.items()})
+    own, supplied = training.split_keys()
+    values = aggregate_per_key(training.rows, own, {})
+    if supplied:
+        described = values[own[0]].join(training.attributes, own[0], "left")
+        values |= aggregate_per_key(described, supplied, {})
+    return values
 
 
 def flag_unlisted(rows: DataFrame, listed: Mapping[str, DataFrame]) -> DataFrame:
@@ -72,13 +101,17 @@ def funnel(flagged: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _flag(rows: DataFrame, sightings: Mapping[str, DataFrame]) -> DataFrame:
-    """A key value is new if all its sightings are `drawn`."""
-    new = {
-        key: seen.groupBy(key).agg(F.expr(f"every(drawn) AS {_name(key)}")).where(_name(key))
-        for key, seen in sightings.items()
-    }
-    return lookup_all(rows, materialize_all(new)).fillna(False, list(map(_name, new)))
+def _new_values(
+    sightings: DataFrame, keys: Sequence[str], all_of: str = ""
+) -> dict[str, DataFrame]:
+    """Per key, the values whose sightings are all `drawn`; of the key `all_of`, the others too."""
+    having = f"is_new OR grouped_by = '{all_of}'"
+    return aggregate_per_key(sightings, keys, {"is_new": "every(drawn)"}, having)
+
+
+def _flag(rows: DataFrame, values: Mapping[str, DataFrame]) -> DataFrame:
+    new = {key: table.where("is_new").toDF(key, _name(key)) for key, table in values.items()}
+    return lookup_all(rows, new).fillna(False, list(map(_name, new)))
 
 
 def _name(key: str) -> str:

@@ -1,21 +1,31 @@
-"""Sums by each of several keys, in one pass."""
+"""Aggregates by each of several keys, in one pass."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.operators.sizing import fits_broadcast
+from starcast.operators.sizing import is_stored_small
 from starcast.sources.scratch import materialize, materialize_all
 
 
-def sum_per_key(rows: DataFrame, keys: Sequence[str]) -> dict[str, DataFrame]:
-    """Per key, a stored table of its values with their `n` rows and the other columns' sums."""
-    amounts = [name for name in rows.columns if name not in keys]
+def aggregate_per_key(
+    rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, str], having: str = "true"
+) -> dict[str, DataFrame]:
+    """Per key, a stored table of its values with the named SQL aggregates.
+
+    `having` chooses the values to store. It may refer to `grouped_by`, the name of the key.
+    """
     grouped_by = " ".join(f"WHEN grouping({key}) = 0 THEN '{key}'" for key in keys)
-    totals = [f"CASE {grouped_by} END AS grouped_by", "count(*) AS n"]
-    totals += [f"sum({name}) AS {name}" for name in amounts]
-    sums = materialize(rows.groupingSets([[key] for key in keys], *keys).agg(*map(F.expr, totals)))
-    parts = {key: sums.where(f"grouped_by = '{key}'").select(key, "n", *amounts) for key in keys}
+    named = {"grouped_by": f"CASE {grouped_by} END", **aggregates}
+    groups = rows.groupingSets([[key] for key in keys], *keys)
+    stored = materialize(groups.agg(*(F.expr(named[n]).alias(n) for n in named)).where(having))
+    parts = {key: stored.where(f"grouped_by = '{key}'").select(key, *aggregates) for key in keys}
     # Only when they are stored apart can the small parts of a large table be broadcast.
-    return parts if fits_broadcast(sums) else materialize_all(parts)
+    return parts if is_stored_small(stored) else materialize_all(parts)
+
+
+def sum_per_key(rows: DataFrame, keys: Sequence[str]) -> dict[str, DataFrame]:
+    """Per key, a stored table of its values with their `n` rows and the other columns' sums."""
+    sums = {name: f"sum({name})" for name in rows.columns if name not in keys}
+    return aggregate_per_key(rows, keys, {"n": "count(*)", **sums})

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from starcast.operators.sizing import fits_broadcast, integer_columns
-from starcast.session import shuffle_partitions
+from starcast.operators.sizing import fits_broadcast, integer_columns, is_stored_small
+from starcast.session import map_concurrently, shuffle_partitions
 from starcast.sources.scratch import materialize
 from starcast.sources.tables import small_table
 
@@ -44,18 +44,15 @@ def lookup_all(
 
     The tables should be scans of stored data, so that their sizes are known. Pass `reuse` if the
     result will be read more than once: it is then materialised if it took a shuffle to build.
-    A stream cannot be probed for hot keys, so its skew is left to adaptive query execution.
     """
     joined, shuffled = rows, False
-    for key, table in tables.items():
-        small = fits_broadcast(table)
-        if not small and not rows.isStreaming and fits_broadcast(rows):
+    verdicts = map_concurrently(rows.sparkSession, fits_broadcast, tables.values())
+    for (key, table), small in zip(tables.items(), verdicts):
+        if not small and is_stored_small(rows):
             table = _keys_in_use(table, rows, key)
             small = fits_broadcast(table)
         if small:
             joined = _join(joined, F.broadcast(table), key)
-        elif rows.isStreaming:
-            joined = _join(joined, table, key)
         else:
             joined, shuffled = _salted_join(joined, table, key, hot_keys(rows, key)), True
     selected = joined.select(*select)
@@ -90,9 +87,10 @@ def _salted_join(rows: DataFrame, table: DataFrame, key: str, hot: DataFrame) ->
     every_piece = F.explode(F.sequence(F.lit(0), pieces - 1))
     left = _join(rows, F.broadcast(hot), key).select(*rows.columns, one_piece.alias("_salt"))
     right = _join(table, F.broadcast(hot), key).select(*table.columns, every_piece.alias("_piece"))
-    if fits_broadcast(table, pieces=shuffle_partitions(rows.sparkSession)):
-        # A task's share of the table fits in memory, which spares sorting the rows.
-        right = right.hint("shuffle_hash")
+    # If a task's share of the table fits in memory, the rows need no sorting. Without either hint,
+    # Spark might broadcast the table on the strength of its stored size.
+    in_memory = fits_broadcast(table, pieces=shuffle_partitions(rows.sparkSession))
+    right = right.hint("shuffle_hash" if in_memory else "merge")
     return _join(left, right, key, also=F.col("_salt") == F.col("_piece")).drop("_salt", "_piece")
 
 

@@ -6,6 +6,7 @@ Instead, histograms of the lots close in on the last lot drawn, and the draw bec
 """
 
 import math
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from decimal import Decimal
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.defaults import HOLDOUT_FRACTION, SEED
-from starcast.operators.binning import bin_of, quartile_breaks
+from starcast.operators.binning import bin_of, counted_quartile_breaks, quartile_breaks
 from starcast.operators.numbering import number_copies, repeat_rows
 from starcast.sources.scratch import materialize
 
@@ -23,6 +24,7 @@ _LOT_BITS = 60
 
 # Each histogram settles this many leading bits, so it has at most 4,096 buckets per stratum.
 _BITS_PER_PASS = 12
+_FIRST_IGNORED_BITS = _LOT_BITS - _BITS_PER_PASS
 
 # With more rows than this still in question, storing them is cheaper than scanning all rows again.
 _WORTH_STORING = 100_000
@@ -91,9 +93,44 @@ def draw(
     Equal lots are drawn in `tie_break` order and then in the order of all columns. The rows are
     scanned a few times, so they should be cheap to read.
     """
+    first = _histogram(rows.select(stratum, lot).toDF("stratum", "lot"), _FIRST_IGNORED_BITS)
+    return _draw(rows, stratum, lot, fraction, tie_break, first)
+
+
+def draw_by_quartile(
+    rows: DataFrame, target: str, lot: str, fraction: float, tie_break: Sequence[Column] = ()
+) -> DataFrame:
+    """`draw` from the quartile bins of a target with few steps, such as stars.
+
+    One histogram per step gives the bins as well as their first histograms, which saves a scan.
+    """
+    by_step = _histogram(rows.select(target, lot).toDF("stratum", "lot"), _FIRST_IGNORED_BITS)
+    breaks = counted_quartile_breaks({step: _size(spans) for step, spans in by_step.items()})
+    buckets, first = defaultdict(list), defaultdict(list)
+    for step, spans in by_step.items():
+        for span in spans:
+            buckets[max(bisect_left(breaks, step), 1), span.low >> _FIRST_IGNORED_BITS].append(span)
+    for (stratum, _), spans in buckets.items():
+        first[stratum].append(_Span(min(spans).low, max(span.high for span in spans), _size(spans)))
+    binned = rows.withColumn("_stratum", bin_of(F.col(target), breaks))
+    return _draw(binned, "_stratum", lot, fraction, tie_break, first).drop("_stratum")
+
+
+def _draw(
+    rows: DataFrame,
+    stratum: str,
+    lot: str,
+    fraction: float,
+    tie_break: Sequence[Column],
+    first_histogram: dict[int, list[_Span]],
+) -> DataFrame:
     if not 0 < fraction <= 1:
         raise ValueError(f"The fraction to draw must be above 0 and at most 1, not {fraction}")
-    ends = _last_spans(rows.select(stratum, lot).toDF("stratum", "lot"), fraction)
+    rough_ends = {
+        number: _span_holding(spans, quota(_size(spans), fraction))
+        for number, spans in first_histogram.items()
+    }
+    ends = _settle(rows.select(stratum, lot).toDF("stratum", "lot"), rough_ends)
     last_lot = _per_stratum(stratum, {number: span.high for number, span in ends.items()})
     flagged = rows.withColumn("drawn", F.col(lot) <= last_lot)
     places = {number: span.wanted for number, span in ends.items() if span.wanted < span.n}
@@ -103,12 +140,9 @@ def draw(
     return flagged.where(~tied).union(_break_ties(rows.where(tied), stratum, places, tie_break))
 
 
-def _last_spans(lots: DataFrame, fraction: float) -> dict[int, _Span]:
-    """Per stratum, the settled span in which its quota ends."""
-    ends = {
-        stratum: _span_holding(spans, quota(sum(span.n for span in spans), fraction))
-        for stratum, spans in _histogram(lots, _LOT_BITS - _BITS_PER_PASS).items()
-    }
+def _settle(lots: DataFrame, ends: dict[int, _Span]) -> dict[int, _Span]:
+    """Narrow down the span in which each stratum's quota ends, until it is settled."""
+    ends = dict(ends)
     while unsettled := {stratum: span for stratum, span in ends.items() if not span.settled}:
         within = [
             f"lot >= {span.low} AND lot <= {span.high} AND stratum = {stratum}"
@@ -125,12 +159,17 @@ def _last_spans(lots: DataFrame, fraction: float) -> dict[int, _Span]:
 
 def _histogram(lots: DataFrame, ignored_bits: int) -> dict[int, list[_Span]]:
     buckets = lots.groupBy("stratum", F.shiftright("lot", ignored_bits))
+    counted = buckets.agg(F.min("lot"), F.max("lot"), F.count("*")).toArrow()
     spans = defaultdict(list)
-    for stratum, _, low, high, n in buckets.agg(F.min("lot"), F.max("lot"), F.count("*")).collect():
+    for stratum, _, low, high, n in zip(*counted.to_pydict().values()):
         spans[stratum].append(_Span(low, high, n))
     return spans
 
 
+def _size(spans: list[_Span]) -> int:
+    return sum(span.n for span in spans)
+
+
 def _span_holding(spans: list[_Span], position: int) -> _Span:
     for span in sorted(spans):
         if position <= span.n:

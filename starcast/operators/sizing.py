@@ -1,40 +1,39 @@
 """Decisions that depend on how large a stored table is."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import IntegralType
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    IntegralType,
+    MapType,
+    StringType,
+    StructType,
+)
 
-from starcast.sources.scratch import materialize
+# In memory, each value takes a slot of this size, and one of varying length its content besides.
+_SLOT_BYTES = 8
 
-# Below this many stored bytes per core, a scan has too few splits to occupy the cluster.
-_BYTES_PER_CORE = 2 << 20
 
-# Fewer stored bytes than this are not worth a task of their own.
-_LEAST_PER_TASK = 512 << 10
+def is_stored_small(table: DataFrame, pieces: int = 1) -> bool:
+    """Whether the files behind the table, per equal piece, are within the broadcast threshold."""
+    stored = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(stored) <= _threshold(table) * pieces
 
 
 def fits_broadcast(table: DataFrame, pieces: int = 1) -> bool:
-    """Whether the table, or each of its equal pieces, is within the broadcast threshold.
+    """Whether the table in memory, or each of its equal pieces, is within the broadcast threshold.
 
-    That is the session's spark.sql.autoBroadcastJoinThreshold. The size is the optimiser's, which
-    it derives from the files behind the table.
+    That is the session's spark.sql.autoBroadcastJoinThreshold. Repetitive values can be hundreds of
+    times their stored size, so a table whose files are small enough is then measured.
     """
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _bytes(_plan(table)) <= limit * pieces
-
-
-def spread(rows: DataFrame, *, reuse: bool = False) -> DataFrame:
-    """Deal rows from small files out to idle cores, ahead of costly work. Others are unchanged.
-
-    Pass `reuse` if the result will be read more than once, so that it is dealt out only once.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    scans = _plan(rows).collectLeaves()
-    size = sum(_bytes(scans.apply(i)) for i in range(scans.size()))
-    tasks = min(size // _LEAST_PER_TASK, cores)
-    if tasks < 2 or size >= cores * _BYTES_PER_CORE:
-        return rows
-    dealt = rows.repartition(tasks, *integer_columns(rows))
-    return materialize(dealt) if reuse else dealt
+    if not is_stored_small(table, pieces):
+        return False
+    named = table.toDF(*(f"_{number}" for number in range(len(table.columns))))
+    row_bytes = _bytes([(F.col(field.name), field.dataType) for field in named.schema])
+    decoded = named.coalesce(pieces).agg(F.sum(row_bytes)).collect()[0][0] or 0
+    return decoded <= _threshold(table) * pieces
 
 
 def integer_columns(rows: DataFrame) -> list[str]:
@@ -42,9 +41,26 @@ def integer_columns(rows: DataFrame) -> list[str]:
     return [field.name for field in rows.schema if isinstance(field.dataType, IntegralType)]
 
 
-def _plan(rows: DataFrame):
-    return rows._jdf.queryExecution().optimizedPlan()
+def _threshold(table: DataFrame) -> int:
+    return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _bytes(values: list[tuple[Column, DataType]]) -> Column:
+    """What values of the given types take in memory together."""
+    total = F.lit(_SLOT_BYTES * len(values)).cast("long")
+    for value, kind in values:
+        if isinstance(kind, StringType | BinaryType):
+            total += F.zeroifnull(F.octet_length(value))
+        elif isinstance(kind, StructType):
+            total += _bytes([(value[field.name], field.dataType) for field in kind])
+        elif isinstance(kind, ArrayType):
+            total += _element_bytes(value, kind.elementType)
+        elif isinstance(kind, MapType):
+            total += _element_bytes(F.map_keys(value), kind.keyType)
+            total += _element_bytes(F.map_values(value), kind.valueType)
+    return total
 
 
-def _bytes(plan) -> int:
-    return int(plan.stats().sizeInBytes())
+def _element_bytes(array: Column, kind: DataType) -> Column:
+    start = F.lit(0).cast("long")
+    return F.zeroifnull(F.aggregate(array, start, lambda n, item: n + _bytes([(item, kind)])))

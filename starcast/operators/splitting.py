@@ -11,14 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.defaults import HOLDOUT_FRACTION, KEYS, SEED
-from starcast.operators.binning import bin_of, quartile_breaks
-from starcast.operators.checks import require_same_rows
+from starcast.operators.checks import count_same_rows
 from starcast.operators.coverage import flag_drawn, is_covered
-from starcast.operators.prepare import append_labelled
-from starcast.operators.sampling import digest_lot, draw
-from starcast.operators.sizing import spread
+from starcast.operators.prepare import append_labelled, with_catalogue
+from starcast.operators.sampling import digest_lot, draw_by_quartile
 from starcast.sources.scratch import materialize
-from starcast.sources.tables import RATING_COLUMNS
+from starcast.sources.tables import RATING_COLUMNS, small_table
 from starcast.sources.versions import new_version, publish, write_table
 
 
@@ -67,7 +65,7 @@ class RatingSplitter:
         self._columns = pool.columns
         self._seed = seed
         lots = {f"_{salt}_lot": digest_lot(self._digest(salt)) for salt in ("validation", "test")}
-        entered = materialize(spread(pool).withColumns(lots))
+        entered = materialize(pool.withColumns(lots))
         self._validation = self._hold_out(entered, "validation", fraction)
 
     def split(self, test_fraction: float = HOLDOUT_FRACTION) -> Split:
@@ -82,15 +80,9 @@ class RatingSplitter:
         )
 
     def _hold_out(self, rows: DataFrame, salt: str, fraction: float) -> Holdout:
-        stratum = bin_of(F.col("rating"), quartile_breaks(rows, "rating"))
-        sample = draw(
-            rows.withColumn("_stratum", stratum).drop("drawn"),
-            "_stratum",
-            f"_{salt}_lot",
-            fraction,
-            tie_break=[self._digest(salt), F.col("genres")],
-        )
-        return hold_out_covered(sample.drop("_stratum"))
+        tie_break = [self._digest(salt), F.col("genres")]
+        sample = draw_by_quartile(rows.drop("drawn"), "rating", f"_{salt}_lot", fraction, tie_break)
+        return hold_out_covered(sample)
 
     def _digest(self, salt: str) -> Column:
         """Each draw has its own salt, or the second would pick the rows the first one returned."""
@@ -104,21 +96,26 @@ def split_ratings(pool: DataFrame, fraction: float = HOLDOUT_FRACTION, seed: int
     return RatingSplitter(pool, fraction, seed).split(fraction)
 
 
-def store_split(split: Split, pool: DataFrame, output: str) -> DataFrame:
+def store_split(
+    split: Split, pool: DataFrame, output: str, titles: DataFrame | None = None
+) -> DataFrame:
     """Publish the sets as partitions of `output`/sets, provided that they add up to the pool.
 
-    `output`/sizes reports each set's `n` rows and the `n_returned` more that were drawn for it.
+    `titles` supplies each movie's title if the rows were split without it. `output`/sizes reports
+    each set's `n` rows and the `n_returned` more that were drawn for it.
     """
+    spark = pool.sparkSession
     sets = {"train": split.train, "test": split.test, "validation": split.validation}
-    with new_version(pool.sparkSession, f"{output}/sets") as path:
-        stored = write_table(append_labelled(sets, "set_name"), path, partition_by=["set_name"])
-        require_same_rows(pool.select(*RATING_COLUMNS), stored, "The three sets")
-    returned = append_labelled(split.returned, "set_name").selectExpr("set_name", "false")
-    sizes = (
-        stored.selectExpr("set_name", "true AS kept")
-        .union(returned)
-        .groupBy("set_name")
-        .agg(F.count_if("kept").alias("n"), F.count_if(~F.col("kept")).alias("n_returned"))
-    )
-    publish(sizes, f"{output}/sizes")
+    rows = append_labelled(sets, "set_name")
+    if titles is not None:
+        others = rows.drop(*RATING_COLUMNS).columns
+        rows = with_catalogue(rows, titles).select(*RATING_COLUMNS, "title", *others)
+    with new_version(spark, f"{output}/sets") as path:
+        stored = write_table(rows, path, partition_by=["set_name"])
+        ratings = pool.select(*RATING_COLUMNS)
+        kept = count_same_rows(ratings, stored, F.col("set_name"), "The three sets")
+    returned = dict(append_labelled(split.returned, "name").groupBy("name").count().collect())
+    sizes = [(name, kept.get(name, 0), returned.get(name, 0)) for name in sets]
+    report = small_table(spark, sizes, "set_name STRING, n BIGINT, n_returned BIGINT")
+    publish(report.coalesce(1), f"{output}/sizes")
     return stored

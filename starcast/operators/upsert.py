@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starcast.operators.prepare import rated
 from starcast.operators.sizing import fits_broadcast
 from starcast.sources.scratch import materialize, temporary_scratch
-from starcast.sources.versions import publish, read_published
+from starcast.sources.versions import complete_versions, publish, publish_once, read_published
 
 _PAIR = ["user_id", "movie_id"]
 
@@ -23,10 +23,21 @@ def latest_per_pair(rows: DataFrame, **tallies: Column) -> DataFrame:
     return pairs.select(*_PAIR, "winner.rating", "winner.rated_at", "winner.event_id", *tallies)
 
 
-def store_current_ratings(history: DataFrame, folder: str) -> DataFrame:
-    """Publish the latest rating of each pair in a rating history."""
-    without_events = rated(history).withColumn("event_id", F.lit(None).cast("long"))
-    return publish(latest_per_pair(without_events), folder)
+def store_current_ratings(history: DataFrame, folder: str, source: str = "history") -> DataFrame:
+    """Start the folder's table with the latest rating of each pair in a rating history.
+
+    `source` names the history. A table that stems from it already is left alone, and the history is
+    not read. A table that stems from another keeps the events merged into it, where they still win.
+    """
+    spark = history.sparkSession
+
+    def build() -> DataFrame:
+        rows = rated(history).withColumn("event_id", F.lit(None).cast("long"))
+        if complete_versions(spark, folder):
+            rows = rows.unionByName(read_published(spark, folder).where("event_id IS NOT NULL"))
+        return latest_per_pair(rows)
+
+    return publish_once(spark, folder, source, build)
 
 
 @temporary_scratch()
@@ -37,8 +48,10 @@ def merge_events(events: DataFrame, folder: str) -> DataFrame:
     """
     stored = read_published(events.sparkSession, folder)
     changes = materialize(latest_per_pair(rated(events)))
-    if not fits_broadcast(changes):
-        return publish(latest_per_pair(stored.union(changes)), folder)
-    touched = F.broadcast(changes.select(_PAIR))
-    contested = stored.join(touched, _PAIR, "semi").union(changes)
-    return publish(stored.join(touched, _PAIR, "anti").union(latest_per_pair(contested)), folder)
+    if fits_broadcast(changes.select(_PAIR)):
+        touched = F.broadcast(changes.select(_PAIR))
+        contested = stored.join(touched, _PAIR, "semi").union(changes)
+        merged = stored.join(touched, _PAIR, "anti").union(latest_per_pair(contested))
+    else:
+        merged = latest_per_pair(stored.union(changes))
+    return publish(merged, folder, tag=complete_versions(events.sparkSession, folder)[-1].tag)

@@ -9,7 +9,10 @@ from starcast.models import evaluation
 from starcast.models.effects import EffectModel
 from starcast.models.fitting import chosen_chain, fit, fixed_chain, tuned_chain
 from starcast.models.folds import backtest
+from starcast.operators.numbering import first_rows
+from starcast.operators.prepare import append
 from starcast.plans.inputs import RatingData
+from starcast.sources.scratch import materialize
 from starcast.sources.tables import small_table
 from starcast.workflows import compare_models
 
@@ -46,7 +49,12 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leaderboard_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the leaderboard's four regularised models."""
-    return evaluation.tuned_entries(model_leaderboard(spark, data_dir))
+    stages = RatingData(spark, data_dir).tuning_set().fit().stages
+    entries = [
+        (position, evaluation.MODEL_LABELS[position - 1], stage.best.holdout_rmse)
+        for position, stage in zip(evaluation.TUNED_POSITIONS, stages)
+    ]
+    return small_table(spark, entries, "position INT, model STRING, rmse DOUBLE")
 
 
 def leaderboard_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +65,36 @@ def leaderboard_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("row_no", "position", "model", "rating", "prediction")
 
 
+def paired_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every two leaderboard models whether one beats the other by more than noise."""
+    data = RatingData(spark, data_dir).tuning_set()
+    plain, tuned = data.fit_chains([fixed_chain(), tuned_chain()])
+    return evaluation.compare_in_pairs(plain, tuned, data.keyed_test())
+
+
+def preview_model(spark: SparkSession, data_dir: str, n: int = 6) -> DataFrame:
+    """Show the size and the first rows of every effect table and of the final predictions."""
+    data = RatingData(spark, data_dir)
+    plain, tuned = data.tuning_set().fit_chains([fixed_chain(), tuned_chain()])
+    scored = tuned.predict_covered(data.holdout("validation")).select("row_no", "prediction")
+    tables = [("tuned", stage.tidied()) for stage in tuned.stages]
+    tables += [("plain", stage.tidied()) for stage in plain.stages]
+    tables.append(("prediction", materialize(scored)))
+
+    def preview(section: str, table: DataFrame) -> DataFrame:
+        key, figure = table.columns[:2]
+        return first_rows(table, [F.asc_nulls_last(key)], n).select(
+            F.lit(section).alias("section"),
+            F.lit(key).alias("stage"),
+            "position",
+            F.col(key).cast("string").alias("key_value"),
+            F.col(figure).alias("figure"),
+            F.lit(table.count()).cast("long").alias("n_rows"),
+        )
+
+    return append(preview(*entry) for entry in tables)
+
+
 def clamped_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far the tuned model's test predictions leave 1..5 and what cutting them gains."""
     data = RatingData(spark, data_dir).tuning_set()

@@ -11,6 +11,7 @@ from starcast.plans.inputs_sql import (
     chain,
     error,
     scored,
+    snapped,
 )
 
 
@@ -34,6 +35,14 @@ refit_{key} AS MATERIALIZED (
     FROM {scored("pooled", "refit", list(GRIDS)[:index])} GROUP BY {key})"""
 
 
+def _preview(section: str, key: str, figure: str, table: str) -> str:
+    return f"""
+SELECT '{section}' AS section, '{key}' AS stage,
+    row_number() OVER (ORDER BY {key} NULLS LAST)::INT AS position, {key}::VARCHAR AS key_value,
+    {figure} AS figure, count(*) OVER () AS n_rows
+FROM {table} QUALIFY position <= 6"""
+
+
 MEAN_BASELINE = f"""
 WITH {GIVEN_SETS}
 SELECT (SELECT avg(rating) FROM train) AS mu, (SELECT count(*) FROM train) AS n_train,
@@ -60,6 +69,33 @@ predictions AS (
     UNION ALL SELECT row_no, 1, rating, raw FROM {scored("test", "plain", [])}{_STAGE_PREDICTIONS})
 SELECT row_no, position, model, rating, prediction FROM predictions JOIN board USING (position)"""
 
+PAIRED_DIFFERENCES = f"""
+WITH errors AS MATERIALIZED (
+    SELECT row_no, position, pow(rating - prediction, 2) AS squared FROM ({PREDICTIONS_BY_MODEL})),
+measured AS (
+    SELECT position_a::INT AS position_a, position_b::INT AS position_b, count(a.row_no) AS n,
+        sqrt(avg(a.squared)) AS rmse_a, sqrt(avg(b.squared)) AS rmse_b,
+        {snapped("avg(a.squared - b.squared)")} AS mean_diff,
+        {snapped("stddev_samp(a.squared - b.squared) / sqrt(count(*))")} AS std_error
+    FROM range(1, 11) x(position_a) JOIN range(1, 11) y(position_b) ON position_a < position_b
+    LEFT JOIN errors a ON a.position = position_a
+    LEFT JOIN errors b ON b.position = position_b AND b.row_no = a.row_no
+    GROUP BY position_a, position_b)
+SELECT *, CASE WHEN mean_diff > 1.96 * std_error THEN 'b'
+    WHEN mean_diff < -1.96 * std_error THEN 'a' ELSE 'neither' END AS winner
+FROM measured"""
+
+_EFFECT_PREVIEWS = " UNION ALL ".join(
+    _preview(model, key, snapped("effect"), f"{model}_{key}")
+    for model in ("tuned", "plain")
+    for key in GRIDS
+)
+
+MODEL_PREVIEW = f"""
+WITH {TUNED}, {chain("plain", NO_PENALTIES)}
+{_EFFECT_PREVIEWS}
+UNION ALL {_preview("prediction", "row_no", "prediction", scored("validation", "tuned"))}"""
+
 SIMPLE_MODEL_ERROR = f"""
 WITH {SIMPLE}
 SELECT {error("prediction")} AS rmse, count(*) AS n

@@ -8,6 +8,7 @@ from starcast.defaults import PENALTY
 from starcast.models.effects import EffectModel
 from starcast.models.fitting import Chain, fit, fixed_chain
 from starcast.models.tuning import TuningSet, tuning_set
+from starcast.operators.coverage import Training
 from starcast.operators.prepare import rated, with_catalogue, with_week
 from starcast.sources.files import fingerprint
 from starcast.sources.tables import read_table, table_path
@@ -65,15 +66,14 @@ class RatingData:
         asked = with_week(self.table("score_requests"), "asked_for")
         return with_catalogue(asked, self.genres(), reuse=True)
 
-    def known_values(self) -> dict[str, DataFrame]:
-        """Per key, rows that hold its training values. Genres are looked up per movie, not row."""
-        rows = self.rated()
-        movies = rows.select("movie_id").distinct().join(self.genres(), "movie_id", "left")
-        return {"movie_id": rows, "user_id": rows, "week": rows, "genres": movies}
+    def known_values(self) -> Training:
+        """What decides whether a model of all four keys covers a row."""
+        return Training(self.rated(), attributes=self.genres())
 
     def fit(self, chain: Chain) -> EffectModel:
         """Fit stages with given penalties on `ratings`, beginning with the movie."""
-        return fit(self.rated(), chain, attributes=self.genres())
+        needs_genres = any(stage.key == "genres" for stage in chain)
+        return fit(self.rated(), chain, attributes=self.genres() if needs_genres else None)
 
     def simple_model(self) -> EffectModel:
         """Movie and user effects with the standard penalty, the yardstick for other models."""

@@ -1,11 +1,12 @@
 """Jobs that put the tuned model to use."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starcast.functions import numeric
 from starcast.models.effects import effect_of
-from starcast.models.recommend import top_unrated_movies
+from starcast.models.learners import is_liked
+from starcast.models.recommend import hit_rates, top_unrated_movies
+from starcast.operators.coverage import Training, flag_new, is_covered
 from starcast.plans.inputs import RatingData
 from starcast.sources.scratch import output_folder
 from starcast.workflows import run_prediction
@@ -50,11 +51,21 @@ def clamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def is_present(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each request whether the movie-and-user model has a prediction for it."""
-    present = numeric.is_present(F.col("prediction")).alias("present")
-    return clamp(spark, data_dir).select("request_id", present)
+    data, keys = RatingData(spark, data_dir), ("movie_id", "user_id")
+    flagged = flag_new(data.table("score_requests"), Training(data.rated(), keys))
+    return flagged.select("request_id", is_covered(keys).alias("present"))
 
 
 def recommend_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend to every user the ten unrated movies that the tuned model predicts highest."""
     data = RatingData(spark, data_dir)
     return top_unrated_movies(data.tuning_set().fit(), data.rated(), data.table("movies"))
+
+
+def recommendation_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how often the movies that users like in validation are among their first ten."""
+    data = RatingData(spark, data_dir)
+    model = data.tuning_set().fit()
+    recommended = top_unrated_movies(model, data.rated(), data.table("movies"))
+    users = next(stage.effects for stage in model.stages if stage.key == "user_id")
+    return hit_rates(recommended, data.table("validation_ratings").where(is_liked()), users)

@@ -39,3 +39,18 @@ SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY rank)::INT AS p
     {clamped("(SELECT mu FROM tuned_mean) + appeal + effect")} AS prediction
 FROM offers JOIN ranking USING (rank) ANTI JOIN train USING (user_id, movie_id)
 QUALIFY position <= 10"""
+
+HIT_RATES = f"""
+WITH liked AS (SELECT DISTINCT user_id, movie_id FROM validation_ratings WHERE rating >= 4),
+outcomes AS (
+    SELECT user_id, position, unnest(range(1, 11)) AS cutoff
+    FROM liked LEFT JOIN ({TOP_UNRATED_MOVIES}) USING (user_id, movie_id)),
+judged AS (
+    SELECT cutoff, user_id, count(*) AS likes, count(*) FILTER (position <= cutoff) AS hits
+    FROM outcomes SEMI JOIN (FROM ratings WHERE rating IS NOT NULL) USING (user_id) GROUP BY ALL)
+SELECT cutoff::INT AS cutoff, count(user_id) AS n_users,
+    (SELECT count(DISTINCT user_id) FROM liked) - count(user_id) AS n_cold_users,
+    coalesce(sum(likes), 0)::BIGINT AS n_liked, coalesce(sum(hits), 0)::BIGINT AS n_hits,
+    count(*) FILTER (hits > 0) AS n_users_hit, avg((hits > 0)::INT) AS hit_rate,
+    avg(hits / likes) AS mean_recall
+FROM range(1, 11) cutoffs(cutoff) LEFT JOIN judged USING (cutoff) GROUP BY cutoff"""

@@ -8,6 +8,7 @@ from starcast.functions.numeric import is_finite
 from starcast.operators.binning import bin_of, bin_table, quartile_breaks, sketched_quartile_breaks
 from starcast.operators.prepare import rated, with_catalogue, with_week
 from starcast.operators.sampling import draw, hashed_lot, quota_column, stratified_sample
+from starcast.operators.sizing import fits_broadcast
 from starcast.operators.splitting import hold_out_covered, split_ratings, store_split
 from starcast.plans.inputs import RatingData
 from starcast.sources.scratch import output_folder, temporary_scratch
@@ -43,12 +44,14 @@ def three_way_split(spark: SparkSession, data_dir: str, output: str | None = Non
     """Split the ratings into about 81% train, 9% test and 10% validation.
 
     Each set is a partition of `output`/sets, and `output`/sizes reports the sizes and how many
-    drawn rows had to return.
+    drawn rows had to return. Titles join the rows last, unless that would take another shuffle.
     """
-    data = RatingData(spark, data_dir)
+    ratings, movies = (read_table(spark, data_dir, name) for name in ("ratings", "movies"))
+    titles = movies.drop("genres") if fits_broadcast(movies) else None
     with temporary_scratch():
-        split = split_ratings(with_week(rated(data.enriched())))
-        return store_split(split, data.rated(), output_folder(spark, output))
+        pool = with_catalogue(rated(ratings), movies if titles is None else movies.drop("title"))
+        split = split_ratings(with_week(pool))
+        return store_split(split, rated(ratings), output_folder(spark, output), titles)
 
 
 def select_by_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

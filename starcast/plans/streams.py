@@ -1,15 +1,20 @@
 """Jobs that replay a stored table through a stream and return what the stream has built.
 
-This backfills a streaming table, and a rerun with the same `output` resumes where the last one
-stopped. To follow live files, hand the functions in `starcast.streaming` an `Inbox` of your own.
+This backfills a streaming table. A rerun with the same `output` resumes where the last one stopped
+and takes in the rows that the table has gained. Models and the genres that go with them are stored
+at the first start and stay as they are, whatever becomes of the training tables. To follow live
+files, hand the functions in `starcast.streaming` an `Inbox` of your own.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.models.movie_totals import effects_from_totals
+from starcast.models.store import frozen_model, frozen_tables
+from starcast.operators.coverage import list_values
 from starcast.plans.inputs import RatingData
 from starcast.sources.scratch import materialize, output_folder
 from starcast.sources.text import parse_movies
+from starcast.sources.versions import publish_once
 from starcast.streaming import feed, serving
 from starcast.streaming.files import await_all, replay
 
@@ -21,7 +26,7 @@ def stream_ingest_snapshot(
     data, output = RatingData(spark, data_dir), output_folder(spark, output)
     inbox = replay(data.table("rating_lines").select("line"), f"{output}/replayed_lines", "text")
     catalogue = materialize(parse_movies(data.table("movie_lines")))
-    await_all(*serving.start_ingest(inbox, catalogue, output))
+    await_all(serving.start_ingest(inbox, catalogue, output))
     return serving.read_ingested(spark, output)
 
 
@@ -30,9 +35,9 @@ def stream_predict_ratings(
 ) -> DataFrame:
     """Store the tuned model, and answer a stream of requests with it."""
     data, output = RatingData(spark, data_dir), output_folder(spark, output)
-    model = data.stored_model(output)
+    model = frozen_model(spark, f"{output}/scoring_model", lambda: data.tuning_set().fit())
     inbox = replay(data.table("score_requests"), f"{output}/replayed_requests")
-    await_all(serving.start_scoring(inbox, model, data.genres(), output))
+    await_all(serving.start_scoring(inbox, model, _frozen_genres(data, output), output))
     return serving.read_predictions(spark, output)
 
 
@@ -48,8 +53,8 @@ def stream_movie_effects(
 def stream_weekly_rmse(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Watch the movie-and-user model's error per week as events arrive, late ones included."""
     data, output = RatingData(spark, data_dir), output_folder(spark, output)
-    view = feed.weekly_error_view(f"{output}/weekly_errors", data.simple_model())
-    return _follow_feed(data, view, output)
+    model = frozen_model(spark, f"{output}/monitored_model", data.simple_model)
+    return _follow_feed(data, feed.weekly_error_view(f"{output}/weekly_errors", model), output)
 
 
 def stream_coverage_monitor(
@@ -57,7 +62,8 @@ def stream_coverage_monitor(
 ) -> DataFrame:
     """Count per day the events with keys that training has never seen, as a signal to retrain."""
     data, output = RatingData(spark, data_dir), output_folder(spark, output)
-    view = feed.coverage_view(f"{output}/daily_coverage", data.known_values(), data.genres())
+    known = frozen_tables(spark, f"{output}/known_values", lambda: list_values(data.known_values()))
+    view = feed.coverage_view(f"{output}/daily_coverage", known, _frozen_genres(data, output))
     return _follow_feed(data, view, output)
 
 
@@ -69,6 +75,10 @@ def stream_latest_ratings(
     return _follow_feed(data, feed.latest_ratings_view(f"{output}/latest_ratings"), output)
 
 
+def _frozen_genres(data: RatingData, output: str) -> DataFrame:
+    return publish_once(data.spark, f"{output}/genres", "frozen", data.genres)
+
+
 def _follow_feed(data: RatingData, view: feed.FeedView, output: str) -> DataFrame:
     inbox = replay(data.table("rating_feed"), f"{output}/replayed_feed")
     await_all(view.start(data.spark, inbox))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starcast.defaults import PENALTY_GRIDS
 from starcast.functions.numeric import double
 from starcast.models.evaluation import TUNED_POSITIONS
-from starcast.models.fitting import keys_through, tuned_chain
+from starcast.models.fitting import Settings, keys_through, tuned_chain
 from starcast.models.folds import cross_validate
 from starcast.models.orders import compare_orders
 from starcast.models.tuning import ablation, joint_grid, penalty_curves, shrinkage_by_penalty
@@ -14,6 +14,17 @@ from starcast.operators.prepare import append
 from starcast.plans.inputs import RatingData
 from starcast.sources.scratch import output_folder
 from starcast.sources.tables import small_table
+from starcast.workflows import run_tuning
+
+# Longer and finer grids than the standard ones, and bounds that reach down to half a star.
+_WIDE = Settings(
+    grids={
+        "user_id": [half / 2 for half in range(31)],
+        "week": range(61),
+        "genres": [half / 2 for half in range(41)],
+    },
+    bounds=(0.5, 5.0),
+)
 
 
 def movie_effect_reg(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +55,18 @@ def train_model(spark: SparkSession, data_dir: str, output: str | None = None) -
     return RatingData(spark, data_dir).stored_model(output_folder(spark, output)).as_table(spark)
 
 
+def retune_with_settings(
+    spark: SparkSession, data_dir: str, output: str | None = None, wide: Settings = _WIDE
+) -> DataFrame:
+    """Tune and validate with the standard settings, then with wider ones, to see what changes."""
+    data, output = RatingData(spark, data_dir), output_folder(spark, output)
+    paths = list(map(data.path, ("ratings", "test_ratings", "validation_ratings", "movies")))
+    return append(
+        run_tuning(spark, *paths, output, settings).select(F.lit(name).alias("run_name"), "*")
+        for name, settings in (("default", Settings()), ("wide", wide))
+    )
+
+
 def lambda_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each stage's candidate penalties and how strongly they would shrink its effects."""
     train = RatingData(spark, data_dir).keyed(reuse=True)
@@ -60,8 +83,8 @@ def best_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
     model, rows = RatingData(spark, data_dir).tuning_set().fit(), []
     for position, stage in zip(TUNED_POSITIONS, model.stages):
         errors = {trial.penalty: trial.holdout_rmse for trial in stage.trials}
-        chosen, last = stage.best.penalty, stage.trials[-1].penalty
-        rows.append((position, stage.key, chosen, errors[chosen], errors[0], chosen == last))
+        chosen = stage.best.penalty
+        rows.append((position, stage.key, chosen, errors[chosen], errors[0], stage.at_grid_end))
     return small_table(
         spark,
         rows,

@@ -10,6 +10,7 @@ from starcast.plans.inputs_sql import (
     chain,
     error,
     listed,
+    scored,
     snapped,
 )
 
@@ -116,3 +117,26 @@ centred AS MATERIALIZED (
     SELECT *, rating - (SELECT avg(rating) FROM train) AS r
     FROM (SELECT *, true AS fits FROM train UNION ALL BY NAME SELECT *, false AS fits FROM test))
 """ + " UNION ALL".join(map(_in_order, permutations(GRIDS)))
+
+
+def _tuning_run(name: str, grids: dict, lowest: float) -> str:
+    choices = " UNION ALL ".join(
+        f"""SELECT '{key}' AS stage, penalty, position = {len(grid)} AS at_grid_end,
+        rmse AS test_rmse FROM run_{key}_best"""
+        for key, grid in grids.items()
+    )
+    return f"""(
+WITH {GIVEN_SETS}, {chain("run", grids)}
+SELECT '{name}' AS run_name, * FROM ({choices}), (
+    SELECT count(*) AS n, count(*) FILTER (raw NOT BETWEEN {lowest} AND 5) AS n_clamped,
+        {error(f"least(greatest(raw, {lowest}), 5)")} AS validation_rmse
+    FROM {scored("validation", "run")}))"""
+
+
+_WIDE_GRIDS = {
+    key: [step * i for i in range(int(last / step) + 1)]
+    for key, last, step in zip(GRIDS, (5, 15, 60, 20), (0.5, 0.5, 1, 0.5))
+}
+
+RUNS_BY_SETTINGS = f"""
+{_tuning_run("default", GRIDS, 1)} UNION ALL {_tuning_run("wide", _WIDE_GRIDS, 0.5)}"""

@@ -1,19 +1,27 @@
-"""Jobs that bring stored tables up to date with a batch of rating events."""
+"""Jobs that bring stored tables and models up to date with a batch of rating events.
+
+Run again with the same `output`, they add the new batch to the earlier ones. The history is read
+only the first time, and when its files have changed.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.models.movie_totals import load_movie_model, refresh_movie_model, store_movie_model
+from starcast.models import movie_totals, promotion
 from starcast.operators.upsert import merge_events, store_current_ratings
-from starcast.sources.scratch import output_folder
-from starcast.sources.tables import RATING_COLUMNS, read_table
+from starcast.plans.inputs import RatingData
+from starcast.sources.files import fingerprint
+from starcast.sources.scratch import output_folder, temporary_scratch
+from starcast.sources.tables import RATING_COLUMNS
+from starcast.sources.versions import complete_versions, current_path, path_if_current
+from starcast.workflows import train
 
 
 def merge_new_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each user's latest rating of each movie, then upsert the feed into that table."""
-    folder = f"{output_folder(spark, output)}/current_ratings"
-    store_current_ratings(read_table(spark, data_dir, "ratings"), folder)
-    merged = merge_events(read_table(spark, data_dir, "rating_feed"), folder)
+    data, folder = RatingData(spark, data_dir), f"{output_folder(spark, output)}/current_ratings"
+    store_current_ratings(data.table("ratings"), folder, fingerprint(spark, [data.path("ratings")]))
+    merged = merge_events(data.table("rating_feed"), folder)
     origin = F.when(F.isnull("event_id"), "stored").otherwise("feed")
     return merged.select(*RATING_COLUMNS, origin.alias("origin"))
 
@@ -21,8 +29,40 @@ def merge_new_ratings(spark: SparkSession, data_dir: str, output: str | None = N
 def refresh_movie_effects(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Store a movie model of the history, then update it from the feed alone."""
-    folder = f"{output_folder(spark, output)}/movie_model"
-    store_movie_model(read_table(spark, data_dir, "ratings"), folder)
-    refresh_movie_model(read_table(spark, data_dir, "rating_feed"), folder)
-    return load_movie_model(spark, folder).select("movie_id", "n", "n_new", "effect", "mu")
+    """Store a movie model of the history, then update it from the feed alone.
+
+    A changed history may already hold the events of earlier batches, so it starts a new model.
+    """
+    data, folder = RatingData(spark, data_dir), f"{output_folder(spark, output)}/movie_model"
+    history = fingerprint(spark, [data.path("ratings")])
+    if not movie_totals.stems_from(spark, folder, history):
+        movie_totals.store_movie_model(data.table("ratings"), folder, history)
+    movie_totals.refresh_movie_model(data.table("rating_feed"), folder)
+    model = movie_totals.load_movie_model(spark, folder)
+    return model.select("movie_id", "n", "n_new", "effect", "mu")
+
+
+@temporary_scratch()
+def retrain_and_promote(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Retrain on the history merged with the feed, and go live only with a better model.
+
+    The first incumbent is tuned on the history alone; later, it is whichever model is live.
+    `output`/live records each contest and names the live model. Unchanged tables start no new one.
+    """
+    data, output = RatingData(spark, data_dir), output_folder(spark, output)
+    record = f"{output}/live"
+
+    def trained_on(ratings_path: str, role: str) -> str:
+        folder = f"{output}/{role}"
+        train(spark, ratings_path, data.path("test_ratings"), data.path("movies"), folder)
+        return current_path(spark, f"{folder}/model")
+
+    if not complete_versions(spark, record):
+        promotion.install(spark, record, trained_on(data.path("ratings"), "incumbent"))
+    inputs = [data.path(name) for name in ("ratings", "rating_feed", "test_ratings", "movies")]
+    source = fingerprint(spark, inputs)
+    if not path_if_current(spark, record, source):
+        merge_new_ratings(spark, data_dir, output)
+        candidate = trained_on(current_path(spark, f"{output}/current_ratings"), "candidate")
+        promotion.hold_contest(record, candidate, data.holdout("test"), source)
+    return promotion.last_contest(record, data.holdout("validation"))

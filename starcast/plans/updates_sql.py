@@ -1,6 +1,16 @@
 """What the update jobs return, in DuckDB SQL that starts from scratch instead of updating."""
 
-from starcast.plans.inputs_sql import EVENTS, snapped
+from starcast.plans.inputs_sql import (
+    EVENTS,
+    GRIDS,
+    TUNED,
+    chain,
+    covered_by,
+    error,
+    keyed,
+    scored,
+    snapped,
+)
 
 MERGED_RATINGS = """
 SELECT user_id, movie_id, rating, rated_at, origin
@@ -18,3 +28,25 @@ observations AS (
 SELECT movie_id, count(*) AS n, count(event_id) AS n_new,
     {snapped("sum(rating - mu) / (count(*) + 3)")} AS effect, mu
 FROM observations GROUP BY movie_id, mu"""
+
+
+def _contestant(name: str, model: str, train: str) -> str:
+    test, final = (scored(rows, model, unseen="0") for rows in ("all_test", "all_validation"))
+    return f"""
+    SELECT '{name}' AS model, n AS n_train, mu, (SELECT count(*) FROM all_test) AS n_test,
+        (SELECT count(*) FROM all_test r WHERE NOT {covered_by(train)}) AS n_uncovered,
+        (SELECT {error("prediction")} FROM {test}) AS test_rmse,
+        (SELECT {error("prediction")} FROM {final}) AS final
+    FROM {model}_mean"""
+
+
+PROMOTION_CONTEST = f"""
+WITH {TUNED},
+merged AS MATERIALIZED ({keyed(f"({MERGED_RATINGS})")}),
+merged_test AS MATERIALIZED (FROM all_test r WHERE {covered_by("merged")}),
+{chain("retrained", GRIDS, "merged", "merged_test")},
+contest AS MATERIALIZED ({_contestant("incumbent", "tuned", "train")}
+    UNION ALL {_contestant("candidate", "retrained", "merged")})
+SELECT * EXCLUDE (final), CASE WHEN live THEN final END AS validation_rmse
+FROM (SELECT *, row_number() OVER (ORDER BY round(test_rmse, 12) NULLS LAST, model DESC) = 1 AS live
+    FROM contest)"""

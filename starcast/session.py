@@ -13,12 +13,15 @@ R = TypeVar("R")
 
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session sized for one machine. Results are the same in any other session."""
+    """A session sized for one machine. The jobs need none of its settings."""
     tuned = {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.autoBroadcastJoinThreshold": "64m",
+        # Small row groups and splits let a table of a few megabytes occupy all cores.
+        "spark.hadoop.parquet.block.size": str(2 << 20),
+        "spark.sql.files.openCostInBytes": "1m",
         # Iterative jobs repeat the same stages, whose compiled code should stay cached.
         "spark.sql.codegen.cache.maxEntries": "2000",
         # Recording the call site of every column expression doubles the time to build a plan.

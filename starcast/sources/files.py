@@ -1,7 +1,6 @@
 """The few file operations that the DataFrame API lacks, on any file system Spark can reach."""
 
 import hashlib
-import uuid
 from collections.abc import Sequence
 from contextlib import closing
 
@@ -35,27 +34,33 @@ def read_small_file(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
-def fingerprint(spark: SparkSession, paths: Sequence[str], settings: object = None) -> str:
-    """A short token that changes with the settings and with any file's name, size or time.
+def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A short token that changes with any file's name, size or time.
 
     It tells a restarted job whether stored work belongs to its inputs. No file is opened.
     """
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
     state = listing.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
-    return hashlib.sha256(repr((list(paths), *state.first(), settings)).encode()).hexdigest()[:16]
+    return hashlib.sha256(repr((list(paths), *state.first())).encode()).hexdigest()[:16]
 
 
 class OwnFolder:
-    """A folder that this object creates under a new name, and therefore may remove again."""
+    """A folder that this object creates, and therefore may remove again.
 
-    def __init__(self, spark: SparkSession, parent: str) -> None:
-        self.path = f"{parent}/{uuid.uuid4().hex}"
-        self._system, self._location = _locate(spark, self.path)
+    Unless it is `lasting`, it also goes when the application ends.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, *, lasting: bool = False) -> None:
+        self.path = path
+        self._system, self._location = _locate(spark, path)
+        if self._system.exists(self._location):
+            raise FileExistsError(path)
         self._system.mkdirs(self._location)
-        self._system.deleteOnExit(self._location)
+        if not lasting:
+            self._system.deleteOnExit(self._location)
 
     def remove(self) -> None:
-        """Remove the folder now instead of when the application ends."""
+        """Remove the folder now."""
         self._system.delete(self._location, True)
         self._system.cancelDeleteOnExit(self._location)
 

@@ -72,6 +72,15 @@ class Generations:
         outdated, self._newest = self._newest, []
         return _recording(self._newest, then_remove=outdated)
 
+    def same(self) -> AbstractContextManager:
+        """A block whose tables join those of the newest step."""
+        return _recording(self._newest, then_remove=[])
+
+    def close(self) -> None:
+        """Remove the newest tables too."""
+        while self._newest:
+            self._newest.pop().remove()
+
 
 @contextmanager
 def _recording(made: list[OwnFolder], then_remove: list[OwnFolder]) -> Iterator[None]:
@@ -85,7 +94,7 @@ def _recording(made: list[OwnFolder], then_remove: list[OwnFolder]) -> Iterator[
 
 
 def _new_folder(spark: SparkSession) -> str:
-    folder = OwnFolder(spark, f"{shared_root(spark)}/starcast-scratch")
+    folder = OwnFolder(spark, f"{shared_root(spark)}/starcast-scratch/{uuid.uuid4().hex}")
     for made in _open_blocks.get():
         made.append(folder)
     return folder.path

@@ -14,20 +14,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starcast.defaults import KEYS
 from starcast.functions.calendar import utc_date
-from starcast.functions.kernels import drop_repeats
 from starcast.models.effects import EffectModel
 from starcast.models.evaluation import error_by, pool_errors
 from starcast.models.movie_totals import TOTALS_SCHEMA, add_totals, movie_totals
-from starcast.operators.coverage import flag_unlisted, is_covered, is_new, list_values
+from starcast.operators.coverage import flag_unlisted, is_covered, is_new
 from starcast.operators.prepare import rated, with_catalogue, with_week
 from starcast.operators.upsert import latest_per_pair
 from starcast.sources.tables import RATING_SCHEMA, SCHEMAS
 from starcast.streaming.files import Inbox
 from starcast.streaming.running_table import RunningTable
 
-# Tables that grow with the feed are rewritten only once in so many batches.
-_COMPACT_EVERY = 16
-
 
 @dataclass(frozen=True)
 class FeedView:
@@ -39,10 +35,8 @@ class FeedView:
     def start(self, spark: SparkSession, inbox: Inbox) -> StreamingQuery:
         """Follow the feed from where this view last stopped."""
         deliveries = rated(inbox.read(spark, SCHEMAS["rating_feed"]))
-        # A stream's dropDuplicates shuffles every row, so a flood of copies is thinned out first.
-        events = deliveries.mapInArrow(drop_repeats, deliveries.schema).dropDuplicates(["event_id"])
         return inbox.for_each_batch(
-            events,
+            deliveries.dropDuplicates(["event_id"]),
             lambda batch, batch_id: self.table.upsert(self.summarise(batch), batch_id),
             f"{self.table.folder}/checkpoint",
         )
@@ -50,7 +44,7 @@ class FeedView:
 
 def movie_totals_view(folder: str) -> FeedView:
     """Each movie's count and total of ratings, from which `effects_from_totals` reads the model."""
-    return FeedView(RunningTable(folder, TOTALS_SCHEMA, add_totals, _COMPACT_EVERY), movie_totals)
+    return FeedView(RunningTable(folder, TOTALS_SCHEMA, add_totals), movie_totals)
 
 
 def latest_ratings_view(folder: str) -> FeedView:
@@ -59,7 +53,6 @@ def latest_ratings_view(folder: str) -> FeedView:
         folder,
         f"{RATING_SCHEMA}, event_id BIGINT, n_events BIGINT",
         lambda parts: latest_per_pair(parts, n_events=F.sum("n_events")),
-        _COMPACT_EVERY,
     )
     return FeedView(table, lambda events: latest_per_pair(events, n_events=F.count("*")))
 
@@ -81,9 +74,8 @@ def weekly_error_view(folder: str, model: EffectModel, genres: DataFrame | None
     return FeedView(table, summarise)
 
 
-def coverage_view(folder: str, known: Mapping[str, DataFrame], genres: DataFrame) -> FeedView:
-    """Per UTC day of arrival, the events with a key value that the `known` training rows lack."""
-    listed = list_values(known)
+def coverage_view(folder: str, listed: Mapping[str, DataFrame], genres: DataFrame) -> FeedView:
+    """Per UTC day of arrival, the events with a key value outside training's `list_values`."""
     tests = {
         "n": F.lit(True),
         "n_new_movie": is_new("movie_id"),

@@ -1,19 +1,26 @@
 """Streams over folders of arriving files, and replaying a stored table as such a folder."""
 
 import math
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from starcast.errors import DataCheckError
+from starcast.operators.checks import checksum
 from starcast.sources.files import count_matches
-from starcast.sources.scratch import temporary_scratch
-from starcast.sources.versions import complete_versions, current_path, new_version
+from starcast.sources.scratch import materialize, temporary_scratch
+from starcast.sources.versions import complete_versions, new_version
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Unless the session says otherwise, state lives off the heap and a batch uploads only its changes.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -22,25 +29,31 @@ class Inbox:
 
     With an `interval` such as '1 minute', the job keeps running. Without one it works through the
     files that are there and stops; starting it again continues with those that came since.
+
+    A job's state is divided into `state_partitions` stores, by default the session's number of
+    shuffle partitions. Its first start fixes that number, so choose it for the state to come.
     """
 
     path: str
     files_per_batch: int = 1000
     interval: str | None = None
+    state_partitions: int | None = None
 
     def read(self, spark: SparkSession, schema: str, file_format: str = "parquet") -> DataFrame:
-        """The files' rows as a stream."""
-        reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.format(file_format).load(self.path)
-
-    def append_to(self, stream: DataFrame, folder: str, checkpoint: str) -> StreamingQuery:
-        """Append a stream to a Parquet folder. The sink's own log makes this exactly-once."""
-        return self._writer(stream, checkpoint).format("parquet").start(folder)
+        """The files' rows as a stream, in a copy of the session that has the state settings."""
+        settings = _STATE_DEFAULTS | spark.conf.getAll
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        session = spark.newSession()
+        for name, value in settings.items() - session.conf.getAll.items():
+            session.conf.set(name, value)
+        reader = session.readStream.schema(schema).format(file_format)
+        return reader.option("maxFilesPerTrigger", self.files_per_batch).load(self.path)
 
     def for_each_batch(
         self, stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str
     ) -> StreamingQuery:
-        """Hand each batch of a stateful stream to `handle`, which must tolerate repeats."""
+        """Hand each batch of a stream to `handle`, which must tolerate repeats."""
 
         @temporary_scratch()
         def run(batch: DataFrame, batch_id: int) -> None:
@@ -51,26 +64,35 @@ class Inbox:
             finally:
                 batch.unpersist()
 
-        with _state_defaults(stream.sparkSession):
-            return self._writer(stream, checkpoint).foreachBatch(run).start()
-
-    def _writer(self, stream: DataFrame, checkpoint: str) -> DataStreamWriter:
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return stream.writeStream.option("checkpointLocation", checkpoint).trigger(**pace)
+        writer = stream.writeStream.option("checkpointLocation", checkpoint).trigger(**pace)
+        return writer.foreachBatch(run).start()
 
 
+@temporary_scratch()
 def replay(rows: DataFrame, folder: str, file_format: str = "parquet", batches: int = 3) -> Inbox:
     """Lay a stored table out as files, to be streamed in about so many batches.
 
-    A complete earlier layout is kept, because a resumed stream knows its files by name.
+    Files of earlier calls stay, because a resumed stream knows them by name, and the rows that the
+    table has gained since are laid out beside them. A stream cannot take rows back, so a table that
+    has lost or changed any is a `DataCheckError`.
     """
     spark = rows.sparkSession
-    if not complete_versions(spark, folder):
-        rows_per_file = max(math.ceil(rows.count() / batches), 1)
-        with new_version(spark, folder) as path:
+    n_rows, hashes = rows.agg(F.count("*"), checksum(rows.columns)).first()
+    content, earlier = f"{n_rows}-{int(hashes) % 2**64:x}", complete_versions(spark, folder)
+    if not earlier or earlier[-1].tag != content:
+        if earlier:
+            laid_out = spark.read.load([path for _, _, path in earlier], file_format, rows.schema)
+            rows, n_rows = materialize(rows.exceptAll(laid_out)), n_rows - laid_out.count()
+            if rows.count() != n_rows:
+                raise DataCheckError(f"Rows replayed from {folder} are gone; use a new folder")
+        rows_per_file = max(math.ceil(n_rows / batches), 1)
+        with new_version(spark, folder, content) as path:
             rows.write.option("maxRecordsPerFile", rows_per_file).format(file_format).save(path)
-    path = current_path(spark, folder)
-    return Inbox(path, max(count_matches(spark, f"{path}/part-*") // batches, 1))
+    paths = [version.path for version in complete_versions(spark, folder)]
+    names = ",".join(path.rsplit("/", 1)[1] for path in paths)
+    newest_files = count_matches(spark, f"{paths[-1]}/part-*")
+    return Inbox(f"{folder}/{{{names}}}", max(newest_files // batches, 1))
 
 
 def await_all(*queries: StreamingQuery) -> None:
@@ -81,24 +103,3 @@ def await_all(*queries: StreamingQuery) -> None:
     finally:
         for query in queries:
             query.stop()
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open, while a starting query copies them.
-
-    State then lives off the heap in one store per core, and a batch uploads only what it changed.
-    """
-    defaults = {
-        f"{_STATE_STORE}.providerClass": _ROCKSDB,
-        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-    }
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    try:
-        for name in unset:
-            spark.conf.set(name, defaults[name])
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

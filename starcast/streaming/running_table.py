@@ -1,11 +1,12 @@
-"""A stored table that a stream keeps current."""
+"""Stored tables that a stream keeps current, exactly once even if it repeats a batch."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starcast.sources.versions import Version, complete_versions, new_version
+from starcast.sources.files import OwnFolder
+from starcast.sources.versions import Version, complete_versions, new_version, publish
 
 _CHANGES, _WHOLE = "changes", "whole"
 
@@ -17,12 +18,16 @@ class RunningTable:
     A batch publishes only its own rows, so its cost does not grow with the table, and readers merge
     them in. Every `compact_every` batches, the merged whole is published instead. Versions carry
     their batch number, so a batch that is repeated after a stop is recognised and skipped.
+
+    The versions that this object wrote are removed once two newer whole ones exist. That bounds the
+    folder, and gives a reader at least `compact_every` batches to finish.
     """
 
     folder: str
     schema: str
     merge: Callable[[DataFrame], DataFrame]
-    compact_every: int = 1
+    compact_every: int = 16
+    _written: dict[str, OwnFolder] = field(default_factory=dict, init=False, repr=False)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Take in one batch, which must already be merged within itself."""
@@ -33,8 +38,13 @@ class RunningTable:
         whole = not live or len(live) >= self.compact_every
         if whole and live:
             rows = self.merge(self._scan(spark, live).unionByName(rows))
-        with new_version(spark, self.folder, f"{_WHOLE if whole else _CHANGES}-{batch_id}") as path:
-            rows.write.parquet(path)
+        tag = f"{_WHOLE if whole else _CHANGES}-{batch_id}"
+        with new_version(spark, self.folder, tag) as path:
+            self._written[tag] = OwnFolder(spark, path, lasting=True)
+            rows.write.mode("append").parquet(path)
+        if whole:
+            for outdated in self._written.keys() - {tag, *(version.tag for version in live)}:
+                self._written.pop(outdated).remove()
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table as of the last complete batch; empty before the first."""
@@ -50,3 +60,22 @@ class RunningTable:
 
     def _scan(self, spark: SparkSession, versions: list[Version]) -> DataFrame:
         return spark.read.schema(self.schema).parquet(*(version.path for version in versions))
+
+
+@dataclass(frozen=True)
+class AppendedTable:
+    """A table of all batches' rows. Each batch has a sub-folder, and looks at no other."""
+
+    folder: str
+    schema: str
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Publish one batch, unless that has been done before."""
+        folder = f"{self.folder}/batch-{batch_id:09d}"
+        if not complete_versions(rows.sparkSession, folder):
+            publish(rows, folder)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The rows of all complete batches."""
+        batches = complete_versions(spark, f"{self.folder}/batch-*")
+        return spark.read.schema(self.schema).parquet(*(batch.path for batch in batches))

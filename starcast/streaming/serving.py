@@ -1,4 +1,8 @@
-"""Stateless streams: ingesting rating files and answering requests as they arrive."""
+"""Stateless streams: ingesting rating files and answering requests as they arrive.
+
+Each batch goes through the ordinary lookups, so a table too large to broadcast is cut down to the
+batch's keys, or else joined with the batch's hot keys salted.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -8,42 +12,58 @@ from starcast.operators.prepare import with_catalogue, with_week
 from starcast.sources.tables import SCHEMAS
 from starcast.sources.text import LINE_SCHEMA, parse_ratings, rejected_ratings
 from starcast.streaming.files import Inbox
+from starcast.streaming.running_table import AppendedTable
 
-SNAPSHOT_SCHEMA = f"{SCHEMAS['ratings']}, title STRING, genres STRING, week BIGINT"
-PREDICTION_SCHEMA = "request_id BIGINT, user_id BIGINT, movie_id BIGINT, prediction DOUBLE"
+_SCHEMAS = {
+    "snapshot": f"{SCHEMAS['ratings']}, title STRING, genres STRING, week BIGINT",
+    "quarantine": f"{LINE_SCHEMA}, n_fields INT, reason STRING",
+    "predictions": "request_id BIGINT, user_id BIGINT, movie_id BIGINT, prediction DOUBLE",
+}
 
 
-def start_ingest(inbox: Inbox, catalogue: DataFrame, output: str) -> list[StreamingQuery]:
+def start_ingest(inbox: Inbox, catalogue: DataFrame, output: str) -> StreamingQuery:
     """Append arriving rating lines, with title, genres and week, to `output`/snapshot.
 
-    A second query appends the malformed lines to `output`/quarantine.
+    The malformed lines go to `output`/quarantine.
     """
-    lines = inbox.read(catalogue.sparkSession, LINE_SCHEMA, "text")
-    sinks = {
-        "snapshot": with_week(with_catalogue(parse_ratings(lines), catalogue)),
-        "quarantine": rejected_ratings(lines),
-    }
-    return [
-        inbox.append_to(rows, f"{output}/{name}", f"{output}/checkpoints/{name}")
-        for name, rows in sinks.items()
-    ]
+
+    def ingest(lines: DataFrame, batch_id: int) -> None:
+        _table(output, "quarantine").append(rejected_ratings(lines), batch_id)
+        ratings = with_week(with_catalogue(parse_ratings(lines), catalogue))
+        _table(output, "snapshot").append(ratings, batch_id)
+
+    stream = inbox.read(catalogue.sparkSession, LINE_SCHEMA, "text")
+    return inbox.for_each_batch(stream, ingest, f"{output}/checkpoints/snapshot")
 
 
 def read_ingested(spark: SparkSession, output: str) -> DataFrame:
     """The rows that `start_ingest` has committed so far."""
-    return spark.read.schema(SNAPSHOT_SCHEMA).parquet(f"{output}/snapshot")
+    return _table(output, "snapshot").read(spark)
+
+
+def read_quarantined(spark: SparkSession, output: str) -> DataFrame:
+    """The lines that `start_ingest` has set aside so far, with the reason."""
+    return _table(output, "quarantine").read(spark)
 
 
 def start_scoring(
     inbox: Inbox, model: EffectModel, genres: DataFrame, output: str
 ) -> StreamingQuery:
     """Append a prediction for each arriving request to `output`/predictions; null if uncovered."""
-    requests = with_week(inbox.read(genres.sparkSession, SCHEMAS["score_requests"]), "asked_for")
-    scored = model.predict(with_catalogue(requests, genres))
-    answers = scored.select("request_id", "user_id", "movie_id", "prediction")
-    return inbox.append_to(answers, f"{output}/predictions", f"{output}/checkpoints/predictions")
+
+    def answer(requests: DataFrame, batch_id: int) -> None:
+        keyed = with_catalogue(with_week(requests, "asked_for"), genres, reuse=True)
+        answers = model.predict(keyed).select("request_id", "user_id", "movie_id", "prediction")
+        _table(output, "predictions").append(answers, batch_id)
+
+    stream = inbox.read(genres.sparkSession, SCHEMAS["score_requests"])
+    return inbox.for_each_batch(stream, answer, f"{output}/checkpoints/predictions")
 
 
 def read_predictions(spark: SparkSession, output: str) -> DataFrame:
     """The predictions that `start_scoring` has committed so far."""
-    return spark.read.schema(PREDICTION_SCHEMA).parquet(f"{output}/predictions")
+    return _table(output, "predictions").read(spark)
+
+
+def _table(output: str, name: str) -> AppendedTable:
+    return AppendedTable(f"{output}/{name}", _SCHEMAS[name])

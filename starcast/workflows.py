@@ -1,11 +1,12 @@
 """The analysis from end to end, and the other entry points that work from paths."""
 
+import hashlib
 from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from starcast.defaults import HOLDOUT_FRACTION, KEYS, PENALTY_GRIDS, SEED
+from starcast.defaults import HOLDOUT_FRACTION, KEYS, SEED
 from starcast.errors import DataCheckError
 from starcast.models.effects import EffectModel
 from starcast.models.evaluation import (
@@ -15,15 +16,15 @@ from starcast.models.evaluation import (
     tuned_entries,
     validate,
 )
-from starcast.models.fitting import fixed_chain, tuned_chain
+from starcast.models.fitting import Settings, fixed_chain
 from starcast.models.store import load_model, save_model
 from starcast.models.tuning import TuningSet, penalty_curves, tuning_set
 from starcast.operators.checks import require_same_rows
 from starcast.operators.prepare import rated, with_catalogue, with_week
-from starcast.operators.splitting import RatingSplitter, split_ratings
+from starcast.operators.splitting import RatingSplitter, Split, split_ratings
 from starcast.session import map_concurrently
 from starcast.sources.files import fingerprint
-from starcast.sources.scratch import temporary_scratch
+from starcast.sources.scratch import materialize, temporary_scratch
 from starcast.sources.snapshot import load_snapshot, resume_or_ingest
 from starcast.sources.tables import read_as, small_table
 from starcast.sources.versions import new_version, publish, publish_once, write_table
@@ -37,20 +38,23 @@ class Comparison(NamedTuple):
     clamping: Row
 
 
-def compare_models(data: TuningSet) -> Comparison:
+def compare_models(data: TuningSet, settings: Settings = Settings()) -> Comparison:
     """Fit the plain and the tuned chain in the same passes, and rank all their stages."""
-    plain, tuned = data.fit_chains([fixed_chain(), tuned_chain()])
+    plain, tuned = data.fit_chains([fixed_chain(), settings.chain()], bounds=settings.bounds)
     clamping = clamping_summary(tuned, data.keyed_test()).first()
     board = leaderboard(data.train.sparkSession, plain, tuned, clamping.rmse_clamped)
     return Comparison(tuned, board, clamping)
 
 
 def analyse(
-    snapshot: DataFrame, fraction: float = HOLDOUT_FRACTION, seed: int = SEED
+    snapshot: DataFrame,
+    fraction: float = HOLDOUT_FRACTION,
+    seed: int = SEED,
+    settings: Settings = Settings(),
 ) -> tuple[Comparison, Validation]:
     """Split a snapshot, compare the models on its test set and score the last on validation."""
     split = split_ratings(_modelling_rows(snapshot), fraction, seed)
-    comparison = compare_models(TuningSet(split.train, split.test))
+    comparison = compare_models(_for_tuning(split), settings)
     validation = validate(comparison.model, split.validation, allow_uncovered=False)
     n_split = comparison.model.n_train + comparison.model.n_holdout + validation.n
     if n_split != (n_rated := rated(snapshot).count()):
@@ -66,6 +70,7 @@ def run_analysis(
     output: str,
     fraction: float = HOLDOUT_FRACTION,
     seed: int = SEED,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Go from the two text exports to the leaderboard, followed by the final validation error.
 
@@ -73,7 +78,7 @@ def run_analysis(
     snapshot if it is complete and the exports have not changed.
     """
     snapshot = resume_or_ingest(spark, ratings_path, movies_path, output)
-    comparison, final = analyse(snapshot, fraction, seed)
+    comparison, final = analyse(snapshot, fraction, seed, settings)
     save_model(spark, comparison.model, f"{output}/model")
     n_test = comparison.model.n_holdout
     rows = [(i, label, "test", e, n_test, 0) for i, label, e in comparison.leaderboard.collect()]
@@ -89,13 +94,14 @@ def run_report(
     output: str,
     fraction: float = HOLDOUT_FRACTION,
     seed: int = SEED,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Work out the report's figures from a stored snapshot alone, as (section, item, figure).
 
     Writes `penalty_curves`, `leaderboard`, `regularised_models` and `figures` below `output`.
     """
     snapshot = load_snapshot(spark, snapshot_folder)
-    (model, board, clamping), final = analyse(snapshot, fraction, seed)
+    (model, board, clamping), final = analyse(snapshot, fraction, seed, settings)
     sections = {
         "snapshot": {"rows": snapshot.count(), "columns": len(snapshot.columns)},
         "split": {"train": model.n_train, "test": model.n_holdout, "validation": final.n},
@@ -127,7 +133,7 @@ def compare_test_fractions(
 
     def attempt(fraction: float) -> tuple:
         split = splitter.split(fraction)
-        model = TuningSet(split.train, split.test).fit()
+        model = _for_tuning(split).fit()
         test, final = validate(model, split.test), validate(model, split.validation)
         return fraction, model.n_train, test.n, test.rmse, final.n, final.rmse
 
@@ -141,29 +147,73 @@ def compare_test_fractions(
 
 @temporary_scratch()
 def train(
-    spark: SparkSession, ratings_path: str, test_path: str, movies_path: str, output: str
+    spark: SparkSession,
+    ratings_path: str,
+    test_path: str,
+    movies_path: str,
+    output: str,
+    settings: Settings = Settings(),
 ) -> EffectModel:
     """Tune the final model on Parquet tables, publish it in `output`/model and load it back.
 
-    Each finished stage is kept in `output`/stages. As long as the tables and the grids stay the
-    same, a restart takes up the work at the first missing stage.
+    Each finished stage is kept in `output`/stages, and is reused as long as the tables, its grid
+    and the grids before it stay the same. So a restart takes up the work at the first missing one.
     """
-    source = fingerprint(spark, [ratings_path, test_path, movies_path], PENALTY_GRIDS)
+    source, chain = fingerprint(spark, [ratings_path, test_path, movies_path]), settings.chain()
 
     def store(name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        return publish_once(spark, f"{output}/stages/{name}", source, build)
+        so_far = chain[: KEYS.index(name) + 1] if name in KEYS else ()
+        tag = hashlib.sha256(repr((source, so_far)).encode()).hexdigest()[:16]
+        return publish_once(spark, f"{output}/stages/{name}", tag, build)
 
     ratings, test = (read_as(spark, path, "ratings") for path in (ratings_path, test_path))
-    model = tuning_set(ratings, test, read_as(spark, movies_path, "movies"), store).fit(store=store)
-    save_model(spark, model, f"{output}/model")
+    data = tuning_set(ratings, test, read_as(spark, movies_path, "movies"), store)
+    save_model(spark, data.fit(chain, bounds=settings.bounds, store=store), f"{output}/model")
     return load_model(spark, f"{output}/model")
 
 
 def run_training(
-    spark: SparkSession, ratings_path: str, test_path: str, movies_path: str, output: str
+    spark: SparkSession,
+    ratings_path: str,
+    test_path: str,
+    movies_path: str,
+    output: str,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Tune and store the final model, resuming a stopped run, and list what was stored."""
-    return train(spark, ratings_path, test_path, movies_path, output).as_table(spark)
+    return train(spark, ratings_path, test_path, movies_path, output, settings).as_table(spark)
+
+
+@temporary_scratch()
+def run_tuning(
+    spark: SparkSession,
+    ratings_path: str,
+    test_path: str,
+    validation_path: str,
+    movies_path: str,
+    output: str,
+    settings: Settings = Settings(),
+) -> DataFrame:
+    """Tune and store the final model, and report each stage's choice beside the final error.
+
+    The stored model scores the `n` validation ratings that it covers, of which `n_clamped` are cut
+    to its bounds. A penalty `at_grid_end` suggests a longer grid.
+    """
+    model = train(spark, ratings_path, test_path, movies_path, output, settings)
+    genres = read_as(spark, movies_path, "movies").drop("title")
+    rows = with_week(rated(read_as(spark, validation_path, "ratings")))
+    final = clamping_summary(model, with_catalogue(rows, genres, reuse=True)).first()
+    outcome = final.n, final.n_below + final.n_above, final.rmse_clamped
+    choices = [
+        (stage.key, stage.best.penalty, stage.at_grid_end, stage.best.holdout_rmse, *outcome)
+        for s in model.stages
+    ]
+    return small_table(
+        spark,
+        choices,
+        "stage STRING, penalty DOUBLE, at_grid_end BOOLEAN, test_rmse DOUBLE,"
+        " n BIGINT, n_clamped BIGINT, validation_rmse DOUBLE",
+    )
 
 
 @temporary_scratch()
@@ -184,6 +234,11 @@ def run_prediction(
     return stored
 
 
+def _for_tuning(split: Split) -> TuningSet:
+    """Every stage reads the training rows, so they are stored once and without spare columns."""
+    return TuningSet(materialize(split.train.select(*KEYS, "rating")), split.test)
+
+
 def _modelling_rows(snapshot: DataFrame) -> DataFrame:
     """Titles play no part in a model, so they are not carried through the split."""
     return with_week(rated(snapshot)).select(*KEYS, "rating", "rated_at")

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -9,7 +10,8 @@ from pyspark.sql import SparkSession
 
 from starcast.session import local_session
 from tests.awkward import write_awkward_tables
-from tests.support import Setup, data_folder
+from tests.job_tables import TABLES_OF
+from tests.support import Setup, data_folder, link_tables
 
 
 @pytest.fixture(scope="session")
@@ -31,6 +33,7 @@ def shuffling(spark: SparkSession) -> SparkSession:
     """A session in which no table is small enough to broadcast, as on very large data."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
     return session
 
 
@@ -59,11 +62,14 @@ def setup(request, setups) -> Setup:
 
 
 @pytest.fixture(scope="module")
-def running_jobs(request, setups) -> Iterator[dict[tuple, Future]]:
+def running_jobs(request, setups, tmp_path_factory) -> Iterator[dict[tuple, Future]]:
     """Starts a module's jobs a few at a time: on small data one job cannot fill the cores."""
+    root = tmp_path_factory.mktemp("jobs")
 
     def run(job, setup):
-        return job(*setup).toArrow()
+        folder = root / f"{job.__name__}-{Path(setup.data_dir).name}"
+        own_tables = link_tables(setup.data_dir, folder, TABLES_OF[job.__name__])
+        return job(setup.spark, own_tables).toArrow()
 
     cases = dict.fromkeys(
         (test.callspec.params["job"], setups[test.callspec.params["setup"]])

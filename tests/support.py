@@ -2,6 +2,7 @@
 
 import os
 from collections import Counter
+from collections.abc import Iterable
 from pathlib import Path
 from typing import NamedTuple
 
@@ -10,6 +11,8 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -22,9 +25,25 @@ class Setup(NamedTuple):
 
 def data_folder(scale: str) -> str:
     """One of the generated data sets: sf0.001, sf0.01 or sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"], scale))
 
 
+def link_tables(data_dir: str, folder: Path, names: Iterable[str]) -> str:
+    """Make `folder` a data folder with only these tables of `data_dir`."""
+    folder.mkdir(exist_ok=True)
+    for name in names:
+        (folder / f"{name}.parquet").symlink_to(Path(data_dir, f"{name}.parquet"))
+    return str(folder)
+
+
+def copy_rows(data_dir: str, folder: Path, name: str, rows: slice) -> None:
+    """Give `folder` some of the rows of a table, in place of those that it had."""
+    table = pq.read_table(Path(data_dir, f"{name}.parquet"))
+    pq.write_table(table.take(np.arange(table.num_rows)[rows]), folder / f"{name}.parquet")
+
+
 def read_rated(data_dir: str, name: str = "ratings") -> pd.DataFrame:
     """A table's rated rows, for checking results by brute force."""
     return pd.read_parquet(Path(data_dir, f"{name}.parquet")).dropna(subset="rating")

@@ -4,7 +4,17 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from starcast.plans import alternatives, analysis, effects, exploration, splits, streams, tuning
+from starcast.plans import (
+    alternatives,
+    analysis,
+    effects,
+    evaluation,
+    exploration,
+    scoring,
+    splits,
+    streams,
+    tuning,
+)
 from tests.awkward import write_awkward_tables
 from tests.stated_jobs import STATEMENTS
 from tests.support import Setup, assert_same_table, run_sql
@@ -36,7 +46,9 @@ def setups(spark, tmp_path_factory) -> dict[str, Setup]:
         tuning.cross_validated_penalty,
         alternatives.similar_movies,
         effects.effect_histogram,
+        evaluation.paired_model_comparison,
         exploration.column_profile,
+        scoring.recommendation_hit_rate,
         splits.rating_strata,
         streams.stream_movie_effects,
     ],

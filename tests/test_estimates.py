@@ -1,5 +1,7 @@
 """Sketched, resampled and iterated results stay close to the exact ones."""
 
+from itertools import pairwise
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -10,6 +12,7 @@ from starcast.models.least_squares import fit_jointly
 from starcast.plans import effects, evaluation, exploration
 from starcast.plans.evaluation_sql import SCORED_VALIDATION
 from starcast.plans.inputs_sql import TRAIN
+from starcast.sources.scratch import materialize
 from starcast.sources.tables import small_table
 from starcast.sources.versions import read_published
 from tests.support import data_folder, run_sql
@@ -87,3 +90,29 @@ def test_the_joint_fit_explains_additive_ratings_completely(spark, slope):
     rows = small_table(spark, cells, "a BIGINT, b BIGINT, rating DOUBLE")
     for row in fit_jointly(rows, ["a", "b"]).model.predict(rows).collect():
         assert row.raw_prediction == pytest.approx(row.rating, abs=1e-4)
+
+
+@pytest.fixture(scope="module")
+def chained_groups() -> pd.DataFrame:
+    """Five dense groups of users and movies, joined only by chains of six users who disagree."""
+    rng, rows = np.random.default_rng(1), []
+    for user in range(2000):
+        movies = user // 400 * 10 + rng.choice(10, 8, replace=False)
+        rows += [(user, movie, rng.choice([2.5, 3, 3.5])) for movie in movies]
+    for group in range(4):
+        chain = [10 * group, *range(100 + 5 * group, 105 + 5 * group), 10 * group + 10]
+        for user, (liked, disliked) in enumerate(pairwise(chain), 2000 + 6 * group):
+            rows += [(user, liked, 5.0), (user, disliked, 1.0)]
+    return pd.DataFrame(rows, columns=["user_id", "movie_id", "rating"])
+
+
+def test_the_joint_fit_gets_past_the_plateaus_of_weakly_linked_groups(spark, chained_groups):
+    keys, ratings = ["movie_id", "user_id"], chained_groups.rating
+    rows = materialize(spark.createDataFrame(chained_groups).coalesce(1))
+    scored = fit_jointly(rows, keys).model.predict(rows).toPandas()
+    design = pd.get_dummies(chained_groups[keys].astype(str)).to_numpy(float)
+    best = np.linalg.lstsq(design.T @ design, design.T @ ratings, rcond=1e-10)[0]
+    least = ((ratings - design @ best) ** 2).sum()
+    assert ((scored.rating - scored.raw_prediction) ** 2).sum() <= 1.0001 * least
+    with pytest.raises(RuntimeError, match="not converged"):
+        fit_jointly(rows, keys, max_steps=2)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starcast.operators.lookup import hot_keys, lookup
+from starcast.operators.sizing import is_stored_small
 from starcast.sources.scratch import materialize
 from starcast.sources.tables import small_table
 from tests.support import bag, executed_plan
@@ -63,3 +64,11 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(tight, large_table,
 
 def test_evenly_used_keys_are_not_salted(large_table):
     assert hot_keys(large_table, "key").isEmpty()
+
+
+@pytest.mark.parametrize("value", ["repeat('x', 9000)", "array(struct(repeat('x', 9000)))"])
+def test_a_table_that_is_small_only_on_disk_is_not_held_in_memory(tight, large_table, value):
+    table = materialize(tight.range(500, numPartitions=1).selectExpr("id AS key", f"{value} text"))
+    assert is_stored_small(table)
+    plan = executed_plan(lookup(large_table, table, "key"))
+    assert "SortMergeJoin" in plan and "ShuffledHashJoin" not in plan

@@ -6,11 +6,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql.classic.dataframe import DataFrame
 
-from starcast.plans import evaluation, exploration, ingestion, scoring, splits, tuning
-from starcast.plans.inputs import RatingData
-from starcast.sources.text import parse_movies
+from starcast.plans import coverage, evaluation, exploration, ingestion, scoring, splits, tuning
 from starcast.streaming.files import await_all, replay
-from starcast.streaming.serving import start_ingest
+from starcast.streaming.serving import read_ingested, start_ingest
+from tests.support import bag
 
 
 @pytest.fixture
@@ -28,6 +27,7 @@ def plans_of(shuffling, awkward_data, monkeypatch):
         monkeypatch.setattr(owner, action, recording)
 
     record(DataFrame, "collect", lambda table: table)
+    record(DataFrame, "toArrow", lambda table: table)
     record(DataFrameWriter, "parquet", lambda writer: writer._df)
 
     def run(job) -> list[str]:
@@ -67,9 +67,20 @@ def test_models_never_read_titles(plans_of):
     assert not any("title" in plan for plan in plans_of(evaluation.model_leaderboard))
 
 
-def test_a_stream_that_cannot_broadcast_runs_adaptively(shuffling, awkward_data, tmp_path):
-    data = RatingData(shuffling, awkward_data)
-    inbox = replay(data.table("rating_lines").select("line"), f"{tmp_path}/in", "text")
-    queries = start_ingest(inbox, parse_movies(data.table("movie_lines")), str(tmp_path))
-    await_all(*queries)
-    assert "AdaptiveSparkPlan" in queries[0]._jsq.explainInternal(False)
+def test_coverage_scans_the_training_rows_once_for_all_keys(plans_of):
+    history = "ReadSchema: struct<user_id:bigint,movie_id:bigint,rating:double,rated_at:bigint>"
+    scans = [line for plan in plans_of(coverage.covered_rows) for line in plan.splitlines()]
+    assert [history in line for line in scans if "/ratings.parquet" in line] == [True]
+
+
+def test_a_stream_that_cannot_broadcast_spreads_a_hot_movie(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    lines = session.range(30_000).selectExpr("id || '::' || if(id % 3 = 0, 7, id) || '::4::0' line")
+    catalogue = session.range(9).selectExpr("id AS movie_id", "'Film' AS title", "'' AS genres")
+    inbox = replay(lines, f"{tmp_path}/in", "text", batches=1)
+    await_all(start_ingest(inbox, catalogue, str(tmp_path)))
+    hot = read_ingested(session, str(tmp_path)).where("movie_id = 7")
+    per_task = bag(hot.select("_metadata.file_name"))
+    assert per_task.total() == 10_001 and max(per_task.values()) < 5_000

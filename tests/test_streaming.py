@@ -7,9 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from starcast.errors import DataCheckError
 from starcast.models.evaluation import error_by
 from starcast.models.fitting import fixed_chain
 from starcast.models.movie_totals import TOTALS_SCHEMA, add_totals, effects_from_totals
+from starcast.operators.coverage import list_values
 from starcast.plans import streams, streams_sql
 from starcast.plans.ingestion_sql import REJECTED_LINES
 from starcast.plans.inputs import RatingData
@@ -19,7 +21,9 @@ from starcast.sources.versions import complete_versions
 from starcast.streaming import feed, serving
 from starcast.streaming.files import Inbox, await_all, replay
 from starcast.streaming.running_table import RunningTable
-from tests.support import assert_same_table, bag, run_sql
+from tests.job_tables import TABLES_OF
+from tests.stated_jobs import STATEMENTS
+from tests.support import assert_same_table, bag, copy_rows, run_sql
 
 
 @pytest.fixture
@@ -59,7 +63,9 @@ VIEWS = {
         streams_sql.WEEKLY_ERRORS,
     ),
     "coverage": (
-        lambda data, folder: feed.coverage_view(folder, data.known_values(), data.genres()),
+        lambda data, folder: feed.coverage_view(
+            folder, list_values(data.known_values()), data.genres()
+        ),
         streams_sql.DAILY_COVERAGE,
     ),
 }
@@ -123,13 +129,12 @@ def test_ingest_appends_and_quarantines_each_line_once(spark, data, tmp_path):
     catalogue = parse_movies(data.table("movie_lines"))
     for thirds in ([1, 2], [0]):
         inbox = deliver(data, "rating_lines", tmp_path / "in", thirds)
-        await_all(*serving.start_ingest(inbox, catalogue, str(tmp_path)))
-        for sink in ("snapshot", "quarantine"):
-            forget_last_commit(tmp_path / "checkpoints" / sink)
+        await_all(serving.start_ingest(inbox, catalogue, str(tmp_path)))
+        forget_last_commit(tmp_path / "checkpoints/snapshot")
     snapshot = serving.read_ingested(spark, str(tmp_path))
     assert_same_table(snapshot.toArrow(), run_sql(streams_sql.STREAMED_SNAPSHOT, data.folder))
     rejected = run_sql(REJECTED_LINES, data.folder).drop_columns("line_no")
-    assert_same_table(spark.read.parquet(f"{tmp_path}/quarantine").toArrow(), rejected)
+    assert_same_table(serving.read_quarantined(spark, str(tmp_path)).toArrow(), rejected)
 
 
 def test_each_request_is_answered_once(spark, data, tmp_path):
@@ -145,8 +150,11 @@ def test_each_request_is_answered_once(spark, data, tmp_path):
 def test_a_replay_takes_several_batches_and_leaves_the_session_as_it_was(spark, data, tmp_path):
     settings = spark.conf.getAll
     view = feed.movie_totals_view(f"{tmp_path}/view")
-    query = view.start(spark, replay(data.table("rating_feed"), f"{tmp_path}/in"))
+    inbox = replace(replay(data.table("rating_feed"), f"{tmp_path}/in"), state_partitions=3)
+    query = view.start(spark, inbox)
     await_all(query)
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 3
+    assert "Arrow" not in query._jsq.explainInternal(False)
     assert len(complete_versions(spark, view.table.folder)) == 3
     assert any("rocksdb" in name for name in query.lastProgress.stateOperators[0].customMetrics)
     assert spark.conf.getAll == settings
@@ -165,3 +173,39 @@ def test_a_running_table_is_current_before_and_after_compaction(spark, tmp_path)
         assert bag(table.read(spark)) == {(7, batch + 1, 2.0 * (batch + 1)): 1}
     tags = [version.tag for version in complete_versions(spark, str(tmp_path))]
     assert tags == ["whole-0", "changes-1", "changes-2", "whole-3", "changes-4"]
+
+
+def test_a_running_table_expires_only_the_versions_that_it_wrote(spark, tmp_path):
+    for batches in (range(1), range(1, 8)):
+        table = RunningTable(str(tmp_path), TOTALS_SCHEMA, add_totals, compact_every=2)
+        for batch in batches:
+            table.upsert(small_table(spark, [(7, 1, 2.0)], TOTALS_SCHEMA), batch)
+    tags = [version.tag for version in complete_versions(spark, str(tmp_path))]
+    assert tags == ["whole-0", "whole-4", "changes-5", "whole-6", "changes-7"]
+    assert bag(table.read(spark)) == {(7, 8, 16.0): 1}
+
+
+@pytest.mark.parametrize(
+    ("job", "streamed"),
+    [
+        (streams.stream_ingest_snapshot, "rating_lines"),
+        (streams.stream_predict_ratings, "score_requests"),
+        (streams.stream_weekly_rmse, "rating_feed"),
+        (streams.stream_coverage_monitor, "rating_feed"),
+    ],
+)
+def test_a_resumed_job_takes_in_new_rows_and_keeps_its_model(spark, data, tmp_path, job, streamed):
+    names, arguments = TABLES_OF[job.__name__], (spark, str(tmp_path), f"{tmp_path}/out")
+    for name in names:
+        copy_rows(data.folder, tmp_path, name, slice(None, None, 2 if name == streamed else 1))
+    job(*arguments)
+    copy_rows(data.folder, tmp_path, streamed, slice(None))
+    for name in {"ratings", "movies"}.intersection(names):
+        copy_rows(data.folder, tmp_path, name, slice(10))
+    assert_same_table(job(*arguments).toArrow(), run_sql(STATEMENTS[job], data.folder))
+
+
+def test_a_table_that_lost_a_row_cannot_be_replayed_again(spark, tmp_path):
+    replay(spark.range(10), str(tmp_path))
+    with pytest.raises(DataCheckError):
+        replay(spark.range(1, 20), str(tmp_path))

@@ -1,16 +1,22 @@
 """Merging batches of events into stored tables, more than once and with interruptions."""
 
+import os
 from datetime import datetime
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from starcast.models import promotion
 from starcast.models.movie_totals import load_movie_model, refresh_movie_model, store_movie_model
 from starcast.operators.upsert import merge_events, store_current_ratings
+from starcast.plans import updates
 from starcast.sources.tables import SCHEMAS, small_table
 from starcast.sources.versions import read_published
-from tests.support import bag
+from tests.job_tables import TABLES_OF
+from tests.stated_jobs import STATEMENTS
+from tests.support import assert_same_table, bag, copy_rows, link_tables, run_sql
 
 HISTORY = [(1, 1, 2.0, 50), (1, 1, 3.0, 50), (1, 2, 4.0, 50), (1, 3, 5.0, None), (1, 4, 1.0, 50)]
 EVENTS = [
@@ -77,3 +83,55 @@ def test_a_model_started_afresh_forgets_earlier_events(spark, tmp_path):
         store_movie_model(small_table(spark, HISTORY, SCHEMAS["ratings"]), str(tmp_path))
         refresh_movie_model(feed(spark), str(tmp_path))
         assert sum(row.n_new for row in load_movie_model(spark, str(tmp_path)).collect()) == 5
+
+
+@pytest.mark.parametrize("job", [updates.merge_new_ratings, updates.refresh_movie_effects])
+def test_two_batches_accumulate_without_the_history(spark, awkward_data, tmp_path, job):
+    history, arguments = tmp_path / "ratings.parquet", (spark, str(tmp_path), f"{tmp_path}/out")
+    copy_rows(awkward_data, tmp_path, "ratings", slice(None))
+    copy_rows(awkward_data, tmp_path, "rating_feed", slice(0, None, 2))
+    job(*arguments)
+    # Corrupted for the test, with the same size and time: any further read of it would fail.
+    before = history.stat()
+    history.write_bytes(bytes(before.st_size))
+    os.utime(history, ns=(before.st_atime_ns, before.st_mtime_ns))
+    copy_rows(awkward_data, tmp_path, "rating_feed", slice(1, None, 2))
+    assert_same_table(job(*arguments).toArrow(), run_sql(STATEMENTS[job], awkward_data))
+
+
+def test_a_stopped_second_merge_leaves_the_first_intact(spark, awkward_data, tmp_path, monkeypatch):
+    updates.merge_new_ratings(spark, awkward_data, str(tmp_path))
+    merged = bag(read_published(spark, f"{tmp_path}/current_ratings"))
+    monkeypatch.setattr(updates, "merge_events", Mock(side_effect=InterruptedError))
+    with pytest.raises(InterruptedError):
+        updates.merge_new_ratings(spark, awkward_data, str(tmp_path))
+    assert bag(read_published(spark, f"{tmp_path}/current_ratings")) == merged
+
+
+def test_a_new_history_keeps_the_events_merged_so_far(spark, tmp_path):
+    history, folder = small_table(spark, HISTORY, SCHEMAS["ratings"]), str(tmp_path)
+    store_current_ratings(history, folder, "old")
+    merge_events(feed(spark), folder)
+    rebased = store_current_ratings(history.where("movie_id = 1"), folder, "new")
+    assert dict(rebased.select("movie_id", "event_id").collect()) == {1: None, 2: 11, 3: 13, 9: 15}
+
+
+def test_a_better_model_goes_live_only_when_complete(spark, awkward_data, tmp_path, monkeypatch):
+    job, record = updates.retrain_and_promote, f"{tmp_path}/out/live"
+    others = set(TABLES_OF[job.__name__]) - {"rating_feed"}
+    arguments = spark, link_tables(awkward_data, tmp_path, others), f"{tmp_path}/out"
+    # A feed that gives the test ratings away makes the candidate win.
+    spark.read.parquet(f"{awkward_data}/test_ratings.parquet").selectExpr(
+        *("row_no AS event_id", "user_id", "movie_id", "rating"),
+        *("4000000000 AS rated_at", "now() AS received_at"),
+    ).write.parquet(f"{tmp_path}/rating_feed.parquet")
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(promotion, "first_lowest", Mock(side_effect=InterruptedError))
+        job(*arguments)
+    before = promotion.load_live_model(spark, record)
+    contest = job(*arguments)
+    candidate, incumbent = sorted(contest.collect())
+    assert (candidate.live, incumbent.live, incumbent.mu) == (True, False, before.mu)
+    assert_same_table(job(*arguments).toArrow(), run_sql(STATEMENTS[job], str(tmp_path)))
+    assert promotion.load_live_model(spark, record).mu == candidate.mu

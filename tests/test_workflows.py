@@ -5,7 +5,10 @@ from pathlib import Path
 import pytest
 
 from starcast import cli, workflows
+from starcast.defaults import KEYS
 from starcast.errors import DataCheckError
+from starcast.models.fitting import Settings
+from starcast.models.store import load_model
 from starcast.plans import analysis, tuning
 from starcast.plans.inputs import RatingData
 from starcast.plans.tuning_sql import TUNED_MODEL
@@ -48,6 +51,28 @@ def test_stages_of_other_tables_are_not_reused(spark, small_data, awkward_data,
     assert_same_table(retrained.toArrow(), run_sql(TUNED_MODEL, awkward_data))
 
 
+def test_a_longer_grid_changes_the_choice_and_renews_later_stages(spark, small_data, tmp_path):
+    data = RatingData(spark, small_data)
+    command = ["train", "--output", str(tmp_path), "--bounds", "2", "4"]
+    for name in ("ratings", "test_ratings", "movies"):
+        command += [f"--{name.replace('_', '-')}", data.path(name)]
+    models = []
+    for grid in ("user_id=0,0.1", "user_id=0,0.1,2"):
+        cli.main([*command, "--grid", grid])
+        models.append(load_model(spark, f"{tmp_path}/model"))
+    assert [(m.stages[1].best.penalty, m.bounds) for m in models] == [(0.1, (2, 4)), (2, (2, 4))]
+    stored = [len(versions.complete_versions(spark, f"{tmp_path}/stages/{key}")) for key in KEYS]
+    assert stored == [1, 2, 2, 2]
+
+
+@pytest.mark.parametrize(
+    ("grids", "bounds"), [({"day": [1]}, (1, 5)), ({"week": []}, (1, 5)), ({}, (5, 1))]
+)
+def test_unusable_settings_are_refused(grids, bounds):
+    with pytest.raises(ValueError):
+        Settings(grids, bounds)
+
+
 def test_doubled_answers_are_never_published(spark, small_data, trained, tmp_path):
     data, twice = RatingData(spark, small_data), f"{tmp_path}/listed_twice"
     data.table("movies").union(data.table("movies")).write.parquet(twice)
