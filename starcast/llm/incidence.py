@@ -116,7 +116,7 @@ def cut_into_stripes(rows: Rows, hot: HotColumns, stripes: int) -> tuple:
 
 
 def shared_entries(stripe: Iterable[pa.RecordBatch], hot: HotColumns) -> pa.RecordBatch:
-    """Per row of a stripe, its entries in columns that are hot or that another row has too."""
+    """The `row` and the `entry` of all that a stripe has in hot columns or in shared ones."""
     names, columns, offsets = zip(*(_unpack(batch).distinct() for batch in stripe))
     lengths = np.concatenate(list(map(np.diff, offsets)))
     rows = Rows(np.concatenate(names), np.concatenate(columns), offsets_of(lengths)).distinct()
@@ -125,10 +125,8 @@ def shared_entries(stripe: Iterable[pa.RecordBatch], hot: HotColumns) -> pa.Reco
     frequency = np.where(estimates > 0, estimates, counts)[place]
     shared = np.flatnonzero(frequency > 1)
     steps = np.rint(np.log2(frequency[shared]) * _STEPS_PER_DOUBLING).astype(np.int64)
-    offsets = np.searchsorted(shared, rows.offsets)
-    entries = list_array(steps << _COLUMN_BITS | rows.columns[shared], offsets)
-    found = pa.record_batch({"row": rows.name_array(), "entries": entries})
-    return found.filter(np.diff(offsets) > 0)
+    names = rows.name_array().take(np.searchsorted(rows.offsets, shared, "right") - 1)
+    return pa.record_batch({"row": names, "entry": steps << _COLUMN_BITS | rows.columns[shared]})
 
 
 def link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:

@@ -171,11 +171,12 @@ def _shared_entries(docs: DataFrame, members: DataFrame, shingle_words: int) ->
     schema = "stripe INT, names BINARY, lengths ARRAY<INT>, columns BINARY"
     return (
         map_chunks(docs.select(whole_text()), cut_chunk, schema, 2 * CHUNK_BYTES)
+        .repartitionById(stripes, "stripe")
         .groupBy("stripe")
-        .applyInArrow(count_columns, "row BINARY, entries ARRAY<BIGINT>")
+        .applyInArrow(count_columns, "row BINARY, entry BIGINT")
         .repartition("row")
         .groupBy("row")
-        .agg(F.sort_array(F.flatten(F.collect_list("entries"))).alias("entries"))
+        .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
     )
 
 
