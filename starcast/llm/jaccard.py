@@ -12,8 +12,10 @@ Only the tiles of that product in which a pair can reach the threshold are compu
 4. Each group and its guests are cut into row blocks of bounded size. A task multiplies two blocks,
    and discards the pairs whose overlap is below what their sizes demand.
 
-Pairs never leave a tile: it passes on a count and a spanning tree. No link is lost, but since all
-are counted, the arithmetic for n different near copies of one text grows with the square of n.
+Pairs never leave a tile: it passes on a count and a spanning tree. To count the links among n
+different near copies of one text still takes arithmetic that grows with the square of n. Components
+alone need less. A few tiles of such a crowd connect most of it, and only the rows that they leave
+outside its largest component are then multiplied with all the others.
 """
 
 from collections.abc import Iterator
@@ -49,6 +51,9 @@ _ENTRIES_PER_STRIPE = 2_000_000
 # In a block, a long row counts as one more row for each this many entries.
 _ENTRIES_PER_ROW = 512
 
+# A group of at most this many blocks is multiplied in full even if links are not counted.
+_FEW_BLOCKS = 8
+
 # One entry in this many is inspected to spot hot columns, which are those seen this often. That
 # affects the balance of the stripes and the order of the prefixes, never the result.
 _PROBE_RATE = 128
@@ -64,9 +69,10 @@ def jaccard_join(
     *,
     shingle_words: int = SHINGLE_WORDS,
     threshold: float = THRESHOLD,
+    count_links: bool = True,
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
-    """Per row: `doc_id`, `n_shingles`, `component_id`, and `n_links` to other rows.
+    """Per row: `doc_id`, `n_shingles`, `component_id` and, if counted, `n_links` to other rows.
 
     Words lie between white space, with A-Z in lower case. A text's set holds its distinct shingles,
     or all its words as one if they are fewer. Two rows are linked if their intersection is at least
@@ -77,9 +83,10 @@ def jaccard_join(
     rows are linked to each other, while a shared `doc_id` alone links nothing. A null `doc_id`
     names a component only if it has no other. No rows give no rows, and other columns are ignored.
     """
-    return _classes(docs, shingle_words, threshold, block_rows).selectExpr(
+    joined = _classes(docs, shingle_words, threshold, block_rows, count_links).selectExpr(
         "key.doc_id", "size AS n_shingles", "first.doc_id AS component_id", "n_links"
     )
+    return joined if count_links else joined.drop("n_links")
 
 
 def drop_near_duplicates(
@@ -93,7 +100,7 @@ def drop_near_duplicates(
 
     Of rows that are equal in `doc_id` and text only one stays. All other texts without words stay.
     """
-    classes = _classes(docs, shingle_words, threshold, block_rows)
+    classes = _classes(docs, shingle_words, threshold, block_rows, count_links=False)
     keyed = docs.select(F.struct("*").alias("row"), document_id(), text_hash())
     distinct = keyed.select("row", _key()).dropDuplicates(["key"])
     return distinct.join(classes.where("key = first"), "key", "semi").select("row.*")
@@ -104,7 +111,9 @@ def _key() -> Column:
     return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash").alias("key")
 
 
-def _classes(docs: DataFrame, shingle_words: int, threshold: float, block_rows: int) -> DataFrame:
+def _classes(
+    docs: DataFrame, shingle_words: int, threshold: float, block_rows: int, count_links: bool
+) -> DataFrame:
     """Per document its `key`, `size` and `n_links`, and the `first` key of its component."""
     if shingle_words < 1 or block_rows < 1 or not 0 < threshold <= 1:
         raise ValueError("Sizes must be at least 1, and the threshold above 0 and at most 1")
@@ -114,7 +123,7 @@ def _classes(docs: DataFrame, shingle_words: int, threshold: float, block_rows:
     sets = materialize(sets.agg(F.count("*").alias("copies"), F.min("key").alias("first")))
     shared = _shared_entries(docs, members, shingle_words)
     rows = materialize(_candidate_rows(shared.join(sets, "row"), bound))
-    links = materialize(_multiply_tiles(rows, bound, block_rows))
+    links = _links(rows, bound, block_rows, count_links)
 
     labels = connected_components(links.select("row", "root")).toDF("row", "label")
     linked = links.groupBy("row").agg(F.sum("links").alias("links")).join(labels, "row")
@@ -225,32 +234,64 @@ def _meetings(rows: DataFrame, groups: DataFrame, bound: Fraction) -> DataFrame:
     return weighed.where("load < host_load OR load = host_load AND group < host")
 
 
-def _multiply_tiles(rows: DataFrame, bound: Fraction, block_rows: int) -> DataFrame:
-    """Send each row to the tiles of its own group and of its hosts, and multiply them.
-
-    A host's own blocks come first and those of its guests after them. Every own block meets every
-    block, while blocks of guests do not meet each other.
-    """
+def _seats(rows: DataFrame, bound: Fraction, block_rows: int) -> DataFrame:
+    """Each row at its own group, where it is `inner`, and at every other `host` that it visits."""
     load = F.least(1 + F.size("entries") / _ENTRIES_PER_ROW, F.lit(block_rows)).cast("long")
-    groups = materialize(rows.groupBy("group").agg(F.sum(load).alias("load")))
-    visits = _meetings(rows, groups, bound).select("group", "load", "host")
-    visits = materialize(visits.union(groups.withColumn("host", F.col("group"))))
-    blocks = visits.groupBy("host").agg(
-        F.expr(f"ceil(sum(if(group = host, load, 0)) / {block_rows}) AS own"),
-        F.expr(f"ceil(sum(if(group = host, 0, load)) / {block_rows}) AS guests"),
+    loads = rows.select("row", "group", load.alias("load"))
+    groups = materialize(loads.groupBy("group").agg(F.sum("load").alias("load")))
+    visits = _meetings(rows, groups, bound).select("group", "host")
+    seated = lookup(loads, materialize(visits.union(groups.select("group", "group"))), "group")
+    return seated.selectExpr("row", "load", "host", "group = host AS inner")
+
+
+def _with_blocks(seats: DataFrame, block_rows: int) -> DataFrame:
+    """Add how many blocks the inner and the outer rows of each seat's host fill."""
+    seats = materialize(seats)
+    blocks = seats.groupBy("host").agg(
+        F.expr(f"ceil(sum(if(inner, load, 0)) / {block_rows}) AS n_inner"),
+        F.expr(f"ceil(sum(if(inner, 0, load)) / {block_rows}) AS n_outer"),
     )
-    seats = materialize(visits.drop("load").join(blocks, "host"))
-    block = "if(group = host, pmod(xxhash64(row), own), own + pmod(xxhash64(row), guests))"
-    others = "explode(sequence(0, own - 1 + if(group = host, guests, 0)))"
+    return lookup(seats, materialize(blocks), "host", reuse=True).where("n_inner > 0")
+
+
+def _all_tiles(seats: DataFrame) -> DataFrame:
+    """Each row's `block`, once with every `other` that it meets. Outer blocks meet only inner."""
+    block = "if(inner, pmod(xxhash64(row), n_inner), n_inner + pmod(xxhash64(row), n_outer))"
+    others = "explode(sequence(0, n_inner - 1 + if(inner, n_outer, 0)))"
+    return seats.selectExpr("row", "host", f"{block} AS block", f"{others} AS other")
+
+
+def _scouting_tiles(seats: DataFrame) -> DataFrame:
+    """Each row in one block of each of two unrelated divisions. A block meets only itself."""
+    blocks = "transform(array(0, 1), n -> 2 * pmod(xxhash64(n, row), n_inner + n_outer) + n)"
+    return seats.selectExpr("row", "host", f"explode({blocks}) AS block").select("*", "block")
+
+
+def _links(rows: DataFrame, bound: Fraction, block_rows: int, count_links: bool) -> DataFrame:
+    """Stored edges from `row` to `root` that span all components; if counted, with all `links`."""
+    seats = _with_blocks(_seats(rows, bound, block_rows), block_rows)
+    crowded = F.col("n_inner") > _FEW_BLOCKS
+    if count_links or seats.where(crowded).isEmpty():
+        return _multiply(rows, _all_tiles(seats), bound)
+    tiles = _all_tiles(seats.where(~crowded)).union(_scouting_tiles(seats.where(crowded)))
+    found = _multiply(rows, tiles, bound)
+    labels = connected_components(found.select("row", "root")).toDF("row", "label")
+    crowds = materialize(seats.where(crowded).join(labels, "row", "left"))
+    sizes = crowds.where("label IS NOT NULL").groupBy("host", "label").count()
+    largest = materialize(sizes.groupBy("host").agg(F.max_by("label", "count").alias("largest")))
+    reseated = lookup(crowds, largest, "host").selectExpr(
+        "row", "load", "host", "(label = largest) IS NOT TRUE AS inner"
+    )
+    return found.union(_multiply(rows, _all_tiles(_with_blocks(reseated, block_rows)), bound))
+
 
+def _multiply(rows: DataFrame, tiles: DataFrame, bound: Fraction) -> DataFrame:
     def multiply_tile(tile: pa.Table) -> pa.Table:
         return link_tile(tile, bound)
 
-    return (
-        lookup(rows.drop("prefix"), seats, "group")
-        .selectExpr("*", f"{block} AS block", f"{others} AS other")
+    return materialize(
+        tiles.join(rows.select("row", "size", "copies", "entries"), "row")
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .select("host", "low", "high", "block", "row", "size", "copies", "entries")
         .groupBy("host", "low", "high")
         .applyInArrow(multiply_tile, "row BINARY, root BINARY, links BIGINT")
     )

@@ -1,16 +1,15 @@
 """The prefix-filtered join against a search of every position."""
 
-import hashlib
 import random
 from collections import Counter, defaultdict
 
 import pytest
 
-from starcast.llm import jobs
+from starcast.llm import jobs, jobs_sql
 from starcast.llm.decontamination import drop_contaminated, find_contamination
 from starcast.sources.tables import small_table
-from tests.llm.corpus import documents, grams, prose, stored_rows, words_of
-from tests.support import bag
+from tests.llm.corpus import documents, grams, prose, words_of
+from tests.support import assert_same_table, bag, run_sql
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 ITEM_SCHEMA = "item_id BIGINT, text STRING"
@@ -73,10 +72,7 @@ def test_exactly_a_twentieth_is_dropped_and_less_is_kept(shuffling, rows):
     assert bag(kept) == bag(documents(shuffling, clean))
 
 
-def test_the_job_matches_brute_force(spark, corpus_data):
-    expected = search(stored_rows(corpus_data), stored_rows(corpus_data, "benchmark"))
-    assert any(result[-1] for result in expected)
-    assert bag(jobs.benchmark_overlap(spark, corpus_data)) == Counter(
-        (*counts, len(names), hashlib.sha256(",".join(names).encode()).hexdigest(), verdict)
-        for *counts, names, verdict in expected
-    )
+def test_the_job_matches_its_statement(spark, corpus_data):
+    expected = run_sql(jobs_sql.BENCHMARK_OVERLAP, corpus_data)
+    assert any(expected["contaminated"].to_pylist())
+    assert_same_table(jobs.benchmark_overlap(spark, corpus_data).toArrow(), expected)

@@ -8,13 +8,13 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from starcast.llm import jobs
+from starcast.llm import jaccard, jobs, jobs_sql
 from starcast.llm.arrays import offsets_of
 from starcast.llm.components import connected_components
 from starcast.llm.incidence import Rows, multiply
 from starcast.llm.jaccard import drop_near_duplicates, jaccard_join
-from tests.llm.corpus import documents, grams, prose, stored_rows, words_of
-from tests.support import bag
+from tests.llm.corpus import documents, grams, prose, words_of
+from tests.support import assert_same_table, bag, run_sql
 
 
 def all_pairs(rows, size: int = 5, threshold: Fraction = Fraction(3, 4)) -> Counter:
@@ -81,11 +81,28 @@ def test_no_link_is_lost_or_counted_twice(shuffling, size, threshold, block_rows
     assert bag(joined) == all_pairs(rows, size, threshold)
 
 
+def test_components_alone_take_fewer_tiles_and_are_the_same(spark, monkeypatch):
+    rows, placed, multiply_tiles = tangled_rows(), [], jaccard._multiply
+
+    def counting(matrix, tiles, bound):
+        placed.append(tiles.count())
+        return multiply_tiles(matrix, tiles, bound)
+
+    monkeypatch.setattr(jaccard, "_multiply", counting)
+    rows += [(5000 + n, f"{prose('crowd', 60)} {n}") for n in range(600)]
+    # Pairs that share the crowd's text but link only with each other, which scouting seldom finds.
+    rows += [(6000 + n, f"{prose('crowd', 60)} {prose(n // 2, 17)} x{n}") for n in range(12)]
+    joined = jaccard_join(documents(spark, rows), count_links=False, block_rows=3)
+    assert bag(joined) == Counter(row[:3] for row in all_pairs(rows))
+    assert len(placed) == 2 and placed[1] > 0 and sum(placed) < 600 * 200 / 10
+
+
 def test_one_row_of_each_component_stays(spark, rows):
     copies = [(2**62, "ONE"), (7, prose(1, 80)), (None, prose(1, 80))]
     expected = list((Counter(rows) - Counter(copies)).elements())
     assert bag(drop_near_duplicates(documents(spark, rows))) == bag(documents(spark, expected))
 
 
-def test_the_job_matches_brute_force(spark, corpus_data):
-    assert bag(jobs.jaccard_components(spark, corpus_data)) == all_pairs(stored_rows(corpus_data))
+def test_the_job_matches_its_statement(spark, corpus_data):
+    expected = run_sql(jobs_sql.JACCARD_COMPONENTS, corpus_data)
+    assert_same_table(jobs.jaccard_components(spark, corpus_data).toArrow(), expected)
