@@ -1,6 +1,7 @@
 """Consistency checks that jobs run on their own output."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,29 +11,20 @@ from starcast.errors import DataCheckError
 
 def checksum(columns: Sequence[str]) -> Column:
     """An aggregate that adds up hashes of the rows, and so does not depend on their order."""
-    return F.zeroifnull(F.sum(_row_hash(columns))).alias("checksum")
+    row_hash = F.shiftright(F.xxhash64(*columns), 16).cast("decimal(18, 0)")
+    return F.zeroifnull(F.sum(row_hash)).alias("checksum")
 
 
 def require_same_rows(expected: DataFrame, actual: DataFrame, what: str) -> None:
-    """Stop unless `actual` holds every row of `expected` exactly as often, and no other."""
-    count_same_rows(expected, actual, F.lit("all"), what)
-
-
-def count_same_rows(expected: DataFrame, actual: DataFrame, part: Column, what: str) -> dict:
-    """Like `require_same_rows`; also count the rows of `actual` by a `part` that is never null.
+    """Stop unless `actual` holds every row of `expected` exactly as often, and no other.
 
     Counts and sums of row hashes are compared, which takes one scan and shuffles no rows.
     """
-    both = actual.select(part.alias("_part"), *expected.columns).union(
-        expected.select(F.lit(None), *expected.columns)
-    )
-    totals = both.groupBy("_part").agg(F.count("*"), checksum(expected.columns)).collect()
-    surplus = sum(-n if name is None else n for name, n, _ in totals)
-    drift = sum(-hashes if name is None else hashes for name, _, hashes in totals)
-    if surplus or drift:
-        raise DataCheckError(f"{what}: rows were lost, doubled or changed ({surplus:+d} in all)")
-    return {name: n for name, n, _ in totals if name is not None}
+    require_totals(expected, *actual.agg(F.count("*"), checksum(expected.columns)).first(), what)
 
 
-def _row_hash(columns: Sequence[str]) -> Column:
-    return F.shiftright(F.xxhash64(*columns), 16).cast("decimal(18, 0)")
+def require_totals(expected: DataFrame, n_rows: int, hashes: Decimal, what: str) -> None:
+    """Stop unless these are the count and the `checksum` of the expected rows."""
+    n_expected, expected_hashes = expected.agg(F.count("*"), checksum(expected.columns)).first()
+    if (surplus := n_rows - n_expected) or hashes != expected_hashes:
+        raise DataCheckError(f"{what}: rows were lost, doubled or changed ({surplus:+d} in all)")

@@ -54,6 +54,15 @@ def digest_lot(digest: Column) -> Column:
     return F.conv(F.substring(digest, 1, _LOT_BITS // 4), 16, 10).cast("long")
 
 
+def likely_drawn_first(first_lot: str, second_lot: str, fraction: float) -> Column:
+    """A sort key for rows that await two draws, so that each finds its rows stored together.
+
+    The rows near or within the first draw come first, by its lot. The rest follow by the second.
+    """
+    near = F.col(first_lot) < int(1.1 * fraction * 2**_LOT_BITS)
+    return F.when(near, F.col(first_lot) - 2**_LOT_BITS).otherwise(F.col(second_lot))
+
+
 def quota(n: int, fraction: float) -> int:
     """The rows drawn from a stratum of `n`: the fraction, taken as written, rounded up."""
     return math.ceil(n * Decimal(str(fraction)))
@@ -132,11 +141,13 @@ def _draw(
     }
     ends = _settle(rows.select(stratum, lot).toDF("stratum", "lot"), rough_ends)
     last_lot = _per_stratum(stratum, {number: span.high for number, span in ends.items()})
-    flagged = rows.withColumn("drawn", F.col(lot) <= last_lot)
+    # The plain bound adds nothing to the result, but a scan can use it to skip stored rows.
+    highest = max((span.high for span in ends.values()), default=0)
+    flagged = rows.withColumn("drawn", (F.col(lot) <= highest) & (F.col(lot) <= last_lot))
     places = {number: span.wanted for number, span in ends.items() if span.wanted < span.n}
     if not places:
         return flagged
-    tied = F.col(stratum).isin(list(places)) & (F.col(lot) == last_lot)
+    tied = F.col(stratum).isin(list(places)) & (F.col(lot) <= highest) & (F.col(lot) == last_lot)
     return flagged.where(~tied).union(_break_ties(rows.where(tied), stratum, places, tie_break))
 
 

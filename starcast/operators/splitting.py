@@ -7,14 +7,14 @@ held out if the undrawn rows know each of its keys; otherwise it returns, so no
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starcast.defaults import HOLDOUT_FRACTION, KEYS, SEED
-from starcast.operators.checks import count_same_rows
+from starcast.operators.checks import checksum, require_totals
 from starcast.operators.coverage import flag_drawn, is_covered
 from starcast.operators.prepare import append_labelled, with_catalogue
-from starcast.operators.sampling import digest_lot, draw_by_quartile
+from starcast.operators.sampling import digest_lot, draw_by_quartile, likely_drawn_first
 from starcast.sources.scratch import materialize
 from starcast.sources.tables import RATING_COLUMNS, small_table
 from starcast.sources.versions import new_version, publish, write_table
@@ -65,7 +65,8 @@ class RatingSplitter:
         self._columns = pool.columns
         self._seed = seed
         lots = {f"_{salt}_lot": digest_lot(self._digest(salt)) for salt in ("validation", "test")}
-        entered = materialize(pool.withColumns(lots))
+        order = likely_drawn_first(*lots, fraction)
+        entered = materialize(pool.withColumns(lots).sortWithinPartitions(order))
         self._validation = self._hold_out(entered, "validation", fraction)
 
     def split(self, test_fraction: float = HOLDOUT_FRACTION) -> Split:
@@ -110,12 +111,15 @@ def store_split(
     if titles is not None:
         others = rows.drop(*RATING_COLUMNS).columns
         rows = with_catalogue(rows, titles).select(*RATING_COLUMNS, "title", *others)
+    written = Observation()
+    counts = [F.count_if(F.col("set_name") == name).alias(name) for name in sets]
+    rows = rows.observe(written, checksum(RATING_COLUMNS), *counts)
     with new_version(spark, f"{output}/sets") as path:
         stored = write_table(rows, path, partition_by=["set_name"])
-        ratings = pool.select(*RATING_COLUMNS)
-        kept = count_same_rows(ratings, stored, F.col("set_name"), "The three sets")
+        hashes, *kept = (written.get[name] for name in ("checksum", *sets))
+        require_totals(pool.select(*RATING_COLUMNS), sum(kept), hashes, "The three sets")
     returned = dict(append_labelled(split.returned, "name").groupBy("name").count().collect())
-    sizes = [(name, kept.get(name, 0), returned.get(name, 0)) for name in sets]
+    sizes = [(name, n, returned.get(name, 0)) for name, n in zip(sets, kept)]
     report = small_table(spark, sizes, "set_name STRING, n BIGINT, n_returned BIGINT")
     publish(report.coalesce(1), f"{output}/sizes")
     return stored
