@@ -1,15 +1,17 @@
 """Finding passages of benchmark items in documents, by a prefix-filtered set join.
 
-A window of an item is a set of three-word shingles. For a document to contain all of them it must
-contain the first in any fixed order, so ordered by rarity in the corpus, the prefix that has to be
-joined is the rarest shingle alone. Where a document has it, bounds on length and position tell
-whether the window can lie there, and the window's words are then compared with the document's.
+A window of an item is a set of three-word shingles. A passage that lacks at most k of them has one
+of the first k + 1 in any fixed order, so only that prefix is joined, in the order of rarity in the
+corpus. For full containment it is the rarest shingle alone. Where a document has a prefix shingle,
+bounds on length and position tell whether the window can lie there, and the passage of the window's
+size is then compared with it word by word.
 
 Neither table is broadcast unless its size allows. Bloom filters of bounded size keep all but a few
 of the corpus's shingles out of the shuffles.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +26,6 @@ from starcast.llm.words import NOT_ALPHANUMERIC, Words
 from starcast.operators.lookup import lookup
 from starcast.sources.scratch import materialize
 
-WINDOW = 13
-MIN_PERCENT = 5
-
 _SHINGLE = 3
 _PASSAGES_PER_BATCH = 10_000
 _WINDOWS = "item_id STRING, words ARRAY<BINARY>, shingles ARRAY<BIGINT>"
@@ -35,6 +34,11 @@ _PROBES = (
     " shingle BIGINT, position INT, context_start INT, context ARRAY<BINARY>"
 )
 
+# How many of a window's shingles the passage does not have in their places.
+_LACKING = f"""size(filter(
+    sequence(1, size(words) - {_SHINGLE - 1}),
+    i -> slice(passage, i, {_SHINGLE}) != slice(words, i, {_SHINGLE})))"""
+
 # The words that sorted spans cover: each adds what reaches beyond those before it.
 _COVERED = """aggregate(
     spans,
@@ -45,23 +49,37 @@ _COVERED = """aggregate(
     seen -> seen.words)"""
 
 
-def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, *, window: int = WINDOW, min_percent: int = MIN_PERCENT
-) -> DataFrame:
+@dataclass(frozen=True)
+class Rule:
+    """What counts as contamination.
+
+    A window is any `window` consecutive words of an item, or all words of a shorter one. It occurs
+    where a passage has `containment_percent` of its shingles in their places. A text is
+    contaminated if occurrences cover some of its words, and at least `min_percent` of them.
+    """
+
+    window: int = 13
+    containment_percent: int = 100
+    min_percent: int = 5
+
+    def __post_init__(self) -> None:
+        if self.window < 1 or not 0 < self.containment_percent <= 100:
+            raise ValueError("A window needs a word, and a containment above 0 and up to 100")
+
+
+def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: Rule = Rule()) -> DataFrame:
     """Per row: `doc_id`, `n_words`, `n_hit`, `item_ids`, `spans` and `contaminated`.
 
-    Words are runs of digits, letters and characters beyond ASCII, with A-Z in lower case. A window
-    is any `window` consecutive words of an item, or all words of a shorter one. `spans` are the
-    `start` and `end` word of every occurrence of a window, `n_hit` counts the words in any of them,
-    and `item_ids` names their items, sorted as strings. A text is `contaminated` if there are hits
-    and they make up `min_percent` of its words or more.
+    Words are runs of digits, letters and characters beyond ASCII, with A-Z in lower case. `spans`
+    are the `start` and `end` word of every occurrence of a window, `n_hit` counts the words in any
+    of them, and `item_ids` names their items, sorted as strings. A tie with a bound counts.
 
     Null and empty texts have no words, in either table, and long ones are searched whole. An item
     with a null id hits words but is not named, and a repeated id is named once. Documents that are
     repeated, or share or lack a `doc_id`, each get their own row. An empty benchmark hits nothing,
     no documents give no rows, and other columns are ignored.
     """
-    texts, hits = _search(docs, benchmark, window)
+    texts, hits = _search(docs, benchmark, rule)
     return (
         lookup(texts, hits.drop("n_words"), "digest")
         .select(
@@ -71,42 +89,40 @@ def find_contamination(
             F.coalesce("item_ids", F.array()).alias("item_ids"),
             F.coalesce("spans", F.array()).alias("spans"),
         )
-        .withColumn("contaminated", _is_contaminated(min_percent))
+        .withColumn("contaminated", _is_contaminated(rule))
     )
 
 
-def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, *, window: int = WINDOW, min_percent: int = MIN_PERCENT
-) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: Rule = Rule()) -> DataFrame:
     """The rows that `find_contamination` does not call contaminated, with all their columns."""
-    _, hits = _search(docs, benchmark, window)
-    spoiled = materialize(hits.where(_is_contaminated(min_percent)).select("digest", "n_hit"))
+    _, hits = _search(docs, benchmark, rule)
+    spoiled = materialize(hits.where(_is_contaminated(rule)).select("digest", "n_hit"))
     keyed = docs.select(F.struct("*").alias("row"), document_id(), _digest())
     return lookup(keyed, spoiled, "digest").where("n_hit IS NULL").select("row.*")
 
 
-def _is_contaminated(min_percent: int) -> Column:
-    return (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= min_percent * F.col("n_words"))
+def _is_contaminated(rule: Rule) -> Column:
+    return (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= rule.min_percent * F.col("n_words"))
 
 
 def _digest() -> Column:
     return F.substring(F.unhex(F.sha2(whole_text(), 256)), 1, 16).alias("digest")
 
 
-def _search(docs: DataFrame, benchmark: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
+def _search(docs: DataFrame, benchmark: DataFrame, rule: Rule) -> tuple[DataFrame, DataFrame]:
     """Each row's digest and number of words, and the hits of each distinct text that has any."""
-    if window < 1:
-        raise ValueError("A window must have at least one word")
-    windows = materialize(_item_windows(benchmark, window))
+    windows = materialize(_item_windows(benchmark, rule.window))
     shingle_size = F.least(F.size("words"), F.lit(_SHINGLE))
     sizes = [size for (size,) in windows.select(shingle_size).distinct().collect()]
-    prefixes = materialize(_rarest_shingles(windows, docs, sizes))
-    probes = materialize(_probe(docs, bloom_filter(prefixes, "shingle"), sizes, window))
+    prefixes = materialize(_prefixes(windows, docs, sizes, rule.containment_percent))
+    probes = materialize(_probe(docs, bloom_filter(prefixes, "shingle"), sizes, rule.window))
     occurrences = (
         lookup(probes.where("shingle IS NOT NULL"), prefixes, "shingle")
         .selectExpr("*", "position - offset AS start", "position - offset + size(words) AS end")
         .where("size(words) <= n_words AND start >= 0 AND end <= n_words")
-        .where("slice(context, greatest(start - context_start, 0) + 1, size(words)) = words")
+        .withColumn("first", F.expr("greatest(start - context_start, 0) + 1"))
+        .withColumn("passage", F.slice("context", F.col("first"), F.size("words")))
+        .where(f"passage = words OR may_lack > 0 AND {_LACKING} <= may_lack")
     )
     hits = occurrences.groupBy("digest", "n_words").agg(
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
@@ -131,8 +147,8 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     return map_chunks(items, cut_items, _WINDOWS)
 
 
-def _rarest_shingles(windows: DataFrame, docs: DataFrame, sizes: list[int]) -> DataFrame:
-    """Each window with its rarest `shingle` and its `offset`, unless no document has that one."""
+def _prefixes(windows: DataFrame, docs: DataFrame, sizes: list[int], percent: int) -> DataFrame:
+    """Each window with every `shingle` of its prefix that some document has, and its `offset`."""
     shingles = windows.selectExpr("item_id", "words", "posexplode(shingles) AS (offset, shingle)")
     wanted = share(docs.sparkSession, bloom_filter(shingles, "shingle"))
 
@@ -140,13 +156,15 @@ def _rarest_shingles(windows: DataFrame, docs: DataFrame, sizes: list[int]) -> D
         yield np.unique(_find(_words(chunk), wanted.value, sizes)[1], return_counts=True)
 
     counted = map_chunks(docs.select(whole_text()), count_shingles, "shingle BIGINT, n BIGINT")
-    rarest = F.min(F.struct(F.zeroifnull("n").alias("n"), "shingle", "offset")).alias("rarest")
+    by_rarity = F.sort_array(F.collect_set(F.struct(F.zeroifnull("n"), "shingle", "offset")))
+    prefix = "inline(slice(ordered, 1, may_lack + 1)) AS (n, shingle, offset)"
     return (
         shingles.join(counted.groupBy("shingle").agg(F.sum("n").alias("n")), "shingle", "left")
         .groupBy("item_id", "words")
-        .agg(rarest)
-        .where("rarest.n > 0")
-        .select("item_id", "words", "rarest.shingle", "rarest.offset")
+        .agg(by_rarity.alias("ordered"))
+        .withColumn("may_lack", F.expr(f"int(size(ordered) * {100 - percent} DIV 100)"))
+        .selectExpr("item_id", "words", "may_lack", prefix)
+        .where("n > 0")
     )
 
 

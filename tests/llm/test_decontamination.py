@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from starcast.llm import jobs, jobs_sql
-from starcast.llm.decontamination import drop_contaminated, find_contamination
+from starcast.llm.decontamination import Rule, drop_contaminated, find_contamination
 from starcast.sources.tables import small_table
 from tests.llm.corpus import documents, grams, prose, words_of
 from tests.support import assert_same_table, bag, run_sql
@@ -46,9 +46,9 @@ def search(rows, items, window: int = 13) -> list[tuple]:
     return results
 
 
-def found_by_spark(spark, rows, items, **options) -> Counter:
+def found_by_spark(spark, rows, items, rule: Rule = Rule()) -> Counter:
     benchmark = small_table(spark, items, ITEM_SCHEMA)
-    result = find_contamination(documents(spark, rows), benchmark, **options)
+    result = find_contamination(documents(spark, rows), benchmark, rule)
     return Counter((*row[:3], tuple(row.item_ids), row.contaminated) for row in result.collect())
 
 
@@ -62,7 +62,19 @@ def test_shared_shingles_in_the_wrong_order_do_not_count(spark, window):
     draw = random.Random(window)
     rows = [(i, " ".join(draw.choices("abc", k=draw.randint(0, 30)))) for i in range(200)]
     items = [(i, " ".join(draw.choices("abc", k=draw.randint(4, 9)))) for i in range(15)]
-    assert found_by_spark(spark, rows, items, window=window) == Counter(search(rows, items, window))
+    assert found_by_spark(spark, rows, items, Rule(window)) == Counter(search(rows, items, window))
+
+
+def test_partial_containment_finds_every_edited_item(spark):
+    draw, expected = random.Random(0), Counter()
+    items = [words_of(prose(n, 22), WORD) for n in range(6)]
+    texts = [[w if draw.random() < 0.92 else "x" for w in items[n % 6]] for n in range(150)]
+    for n, words in enumerate(texts):
+        in_place = sum(a == b for a, b in zip(grams(words, 3), grams(items[n % 6], 3)))
+        expected[(n, 24, 22, (str(n % 6),), True) if in_place >= 14 else (n, 24, 0, (), False)] += 1
+    rows = [(n, " ".join(["y", *words, "z"])) for n, words in enumerate(texts)]
+    rule = Rule(window=50, containment_percent=70)
+    assert found_by_spark(spark, rows, list(enumerate(map(" ".join, items))), rule) == expected
 
 
 def test_exactly_a_twentieth_is_dropped_and_less_is_kept(shuffling, rows):
