@@ -180,7 +180,7 @@ def _shared_entries(docs: DataFrame, members: DataFrame, shingle_words: int) ->
     schema = "stripe INT, names BINARY, lengths ARRAY<INT>, columns BINARY"
     return (
         map_chunks(docs.select(whole_text()), cut_chunk, schema, 2 * CHUNK_BYTES)
-        .repartitionById(stripes, "stripe")
+        .repartitionById(min(stripes, 4 * shuffle_partitions(spark)), "stripe")
         .groupBy("stripe")
         .applyInArrow(count_columns, "row BINARY, entry BIGINT")
         .repartition("row")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starcast.errors import DataCheckError
 from starcast.llm.arrays import binary_array, offsets_of, owners
 from starcast.llm.bin_packing import Bins, plan_bins
-from starcast.llm.ranking import rank_by_lot
+from starcast.llm.ranking import content_hash, rank_by_lot
 from starcast.llm.tasks import CHUNK_BYTES, document_id, map_chunks, whole_text
 from starcast.llm.tokenizer import share_encoder
 from starcast.sources.scratch import materialize
@@ -63,7 +63,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     or not within 1 to `capacity` is a `DataCheckError`.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    length, lot = F.col("length").cast("long").alias("length"), F.xxhash64("*").alias("lot")
+    length, lot = F.col("length").cast("long").alias("length"), content_hash(pieces).alias("lot")
     stored = materialize(pieces.select(F.struct("*").alias("row"), length, lot))
     checked = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(stored.groupBy(checked).count().collect())

@@ -1,13 +1,21 @@
 """Numbering the rows of groups that are too large for one task."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from starcast.session import shuffle_partitions
+from starcast.sources.tables import quoted
 
 _SLICES_PER_TASK = 4
 
 
+def content_hash(rows: DataFrame) -> Column:
+    """A 64-bit hash of each row's simple values, which orders rows whatever their layout."""
+    simple = [quoted(field.name) for field in rows.schema if isinstance(field.dataType, AtomicType)]
+    return F.xxhash64(F.lit(0), *simple)
+
+
 def rank_by_lot(rows: DataFrame, group: str, *ties: str) -> DataFrame:
     """Add each row's `rank` from 0 in its group, by its 64-bit hash `lot` and then by `ties`.
 

@@ -14,9 +14,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
 
-from starcast.llm.ranking import rank_by_lot
+from starcast.llm.ranking import content_hash, rank_by_lot
 from starcast.sources.tables import quoted, small_table
 from starcast.sources.versions import publish
 
@@ -70,14 +69,13 @@ def assign_shards(
         raise ValueError("Shards and replicas must be at least 1, and the slack at least 0")
     spark, ring = rows.sparkSession, build_ring(shards, replicas)
     kept = rows.drop("shard", "slot", "hops")
-    simple = [quoted(field.name) for field in kept.schema if isinstance(field.dataType, AtomicType)]
     shift = 64 - len(ring).bit_length()
     cells = small_table(spark, _cells(ring, shift), _CELLS)
     on_ring = (
         rows.select(
             F.struct(*map(quoted, kept.columns)).alias("row"),
             F.xxhash64(key).alias("lot"),
-            F.xxhash64(key, *simple).alias("tie"),
+            content_hash(kept).alias("tie"),
         )
         .withColumn("cell", F.shiftright("lot", shift))
         .join(F.broadcast(cells), "cell")

@@ -84,9 +84,9 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn insults and a scale for `labels.toxic` from at most `sample_size` labelled documents.
 
-    For the scale, each of them is matched with a lexicon that was learned without it. Labels that
-    are null or name no document are left out, and copies and near copies of a text count about
-    once. Without labels the result is the default model.
+    The model keeps the `max_entries` strongest insults. For the scale, each document is matched
+    with a lexicon learned without it. Labels that are null or name no document are left out, and
+    copies and near copies of a text count about once. Without labels it is the default model.
     """
     sample = _without_near_copies(sample_labelled(docs, labels, "toxic", sample_size))
     *fold_lexicons, lexicon = learn_lexicons(sample, _FOLDS, max_entries)
