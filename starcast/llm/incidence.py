@@ -6,7 +6,7 @@ above it, so that sorting entries puts the rarest first.
 """
 
 import hashlib
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from fractions import Fraction
 from itertools import pairwise
 from typing import NamedTuple
@@ -55,28 +55,29 @@ class Rows(NamedTuple):
         columns = self.columns[ranges(self.offsets[rows], lengths)]
         return Rows(self.names[rows], columns, offsets_of(lengths))
 
-    def distinct(self) -> "Rows":
-        """One row of each name."""
-        codes = np.asarray(self.name_array().dictionary_encode().indices)
-        return self.take(np.flatnonzero(changes(np.maximum.accumulate(codes))))
+    def without(self, seen: set[bytes]) -> "Rows":
+        """One row of each name that is not in `seen`, to which those names are added."""
+        new = {name: number for number, name in enumerate(self.names.tolist()) if name not in seen}
+        seen.update(new)
+        return self.take(np.fromiter(new.values(), np.int64))
 
     def name_array(self) -> pa.Array:
         """The names as binary values."""
         return binary_array(self.names, np.arange(len(self.names) + 1))
 
 
-class HotColumns(NamedTuple):
-    """Ascending columns that are too frequent for one task, with their estimated frequencies."""
+class Frequencies(NamedTuple):
+    """Some columns in ascending order, and how many rows have each."""
 
     columns: np.ndarray
-    frequencies: np.ndarray
+    counts: np.ndarray
 
-    def frequency(self, columns: np.ndarray) -> np.ndarray:
-        """The estimate for each hot column, and 0 for any other."""
+    def of(self, columns: np.ndarray) -> np.ndarray:
+        """The count of each listed column, and 0 for any other."""
         if not len(self.columns):
             return np.zeros(len(columns), np.int64)
         place = np.searchsorted(self.columns[:-1], columns)
-        return self.frequencies[place] * (self.columns[place] == columns)
+        return self.counts[place] * (self.columns[place] == columns)
 
 
 def shingle_rows(texts: pa.Array, shingle_words: int) -> Rows:
@@ -93,14 +94,14 @@ def shingle_rows(texts: pa.Array, shingle_words: int) -> Rows:
     return Rows(names, (hashes >> 64 - _COLUMN_BITS).view(np.int64), offsets)
 
 
-def cut_into_stripes(rows: Rows, hot: HotColumns, stripes: int) -> tuple:
+def cut_into_stripes(rows: Rows, hot: Frequencies, stripes: int) -> tuple:
     """Per stripe of columns: its number, the names and lengths of its rows, and their columns.
 
     An entry of a hot column goes to a stripe chosen by its row, which spreads the column evenly.
     """
     row = owners(rows.offsets)
     by_row = rows.names.view("<u4")[:: _NAME.itemsize // 4][row]
-    stripe = np.where(hot.frequency(rows.columns) > 0, by_row, rows.columns) % stripes
+    stripe = np.where(hot.of(rows.columns) > 0, by_row, rows.columns) % stripes
     order = np.argsort(stripe.astype(np.min_scalar_type(stripes)), kind="stable")
     stripe, row = stripe[order], row[order]
     bounds = np.append(np.flatnonzero(changes(stripe)), len(order))
@@ -115,18 +116,21 @@ def cut_into_stripes(rows: Rows, hot: HotColumns, stripes: int) -> tuple:
     )
 
 
-def shared_entries(stripe: Iterable[pa.RecordBatch], hot: HotColumns) -> pa.RecordBatch:
+def shared_entries(stripe: Iterable[pa.RecordBatch], hot: Frequencies) -> Iterator[pa.RecordBatch]:
     """The `row` and the `entry` of all that a stripe has in hot columns or in shared ones."""
-    names, columns, offsets = zip(*(_unpack(batch).distinct() for batch in stripe))
-    lengths = np.concatenate(list(map(np.diff, offsets)))
-    rows = Rows(np.concatenate(names), np.concatenate(columns), offsets_of(lengths)).distinct()
-    distinct, place, counts = np.unique(rows.columns, return_inverse=True, return_counts=True)
-    estimates = hot.frequency(distinct)
-    frequency = np.where(estimates > 0, estimates, counts)[place]
-    shared = np.flatnonzero(frequency > 1)
-    steps = np.rint(np.log2(frequency[shared]) * _STEPS_PER_DOUBLING).astype(np.int64)
-    names = rows.name_array().take(np.searchsorted(rows.offsets, shared, "right") - 1)
-    return pa.record_batch({"row": names, "entry": steps << _COLUMN_BITS | rows.columns[shared]})
+    seen = set()
+    parts = [_unpack(batch).without(seen) for batch in stripe]
+    ordered = np.concatenate([rows.columns for rows in parts])
+    ordered.sort()
+    repeated, further_rows = np.unique(ordered[~changes(ordered)], return_counts=True)
+    counted = Frequencies(repeated, further_rows + 1)
+    for rows in parts:
+        estimates = hot.of(rows.columns)
+        frequency = np.where(estimates > 0, estimates, counted.of(rows.columns))
+        shared = np.flatnonzero(frequency)
+        steps = np.rint(np.log2(frequency[shared]) * _STEPS_PER_DOUBLING).astype(np.int64)
+        names = rows.name_array().take(np.searchsorted(rows.offsets, shared, "right") - 1)
+        yield pa.record_batch({"row": names, "entry": steps << _COLUMN_BITS | rows.columns[shared]})
 
 
 def link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:

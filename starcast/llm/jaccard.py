@@ -30,7 +30,7 @@ from starcast.llm.arrays import list_array, owners, scramble
 from starcast.llm.components import connected_components
 from starcast.llm.incidence import (
     DOUBLING,
-    HotColumns,
+    Frequencies,
     cut_into_stripes,
     link_tile,
     shared_entries,
@@ -162,20 +162,18 @@ def _shared_entries(docs: DataFrame, members: DataFrame, shingle_words: int) ->
     sightings = members.select(F.explode("probe").alias("column")).groupBy("column").count()
     often = materialize(sightings.toDF("column", "n").where(F.col("n") >= _HOT_SIGHTINGS))
     found = most_frequent(often, _MOST_HOT_COLUMNS).toArrow().sort_by("column")
-    hot = share(spark, HotColumns(found["column"].to_numpy(), found["n"].to_numpy() * _PROBE_RATE))
+    hot = share(spark, Frequencies(found["column"].to_numpy(), found["n"].to_numpy() * _PROBE_RATE))
     total = members.agg(F.zeroifnull(F.sum("size"))).first()[0]
     stripes = max(total // _ENTRIES_PER_STRIPE + 1, shuffle_partitions(spark))
 
     def cut_chunk(chunk: pa.RecordBatch) -> Iterator[tuple]:
-        rows = shingle_rows(chunk["text"], shingle_words)
-        new = {name: number for number, name in enumerate(rows.names.tolist()) if name not in sent}
         if len(sent) > _MOST_REMEMBERED:
             sent.clear()
-        sent.update(new)
-        yield cut_into_stripes(rows.take(np.fromiter(new.values(), np.int64)), hot.value, stripes)
+        rows = shingle_rows(chunk["text"], shingle_words).without(sent)
+        yield cut_into_stripes(rows, hot.value, stripes)
 
     def count_columns(stripe: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield shared_entries(stripe, hot.value)
+        return shared_entries(stripe, hot.value)
 
     schema = "stripe INT, names BINARY, lengths ARRAY<INT>, columns BINARY"
     return (

@@ -16,6 +16,7 @@ from starcast.llm.tasks import (
     CHUNK_BYTES,
     arrow_schema,
     document_id,
+    limit_batches,
     map_chunks,
     share,
     text_chunks,
@@ -76,6 +77,7 @@ def fit_context_mixing(docs: DataFrame, *, slot_bits: int = 20) -> ContextMixing
     if not 10 <= slot_bits <= 24:
         raise ValueError("The number of slot bits must be from 10 to 24")
     layout = arrow_schema(_COUNTS)
+    limit_batches(docs.sparkSession)
 
     def count_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for counts in _tallies(batches, VALUES << slot_bits):

@@ -15,6 +15,11 @@ from starcast.llm.arrays import bounded_slices, raw_bytes
 # Working arrays take some tens of bytes per byte of text, so this keeps a task's memory small.
 CHUNK_BYTES = 1 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+# A batch ends with the row that passes its limit, so the limit stays this far below whole chunks.
+_BATCH_SLACK = 1 << 17
+
 
 def whole_text() -> Column:
     """The `text` column, empty where it is null and with broken UTF-8 replaced."""
@@ -36,8 +41,20 @@ def arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand rows to Python in batches of a few chunks, unless the session names a size.
+
+    Texts fill the default of 64 MB, and a task holds several copies of a batch outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 4 * CHUNK_BYTES - _BATCH_SLACK)
+
+
 def text_chunks(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
     """The rows in chunks of at most `limit` bytes of `text`. A longer text stands alone."""
+    # A worker outlives its tasks, and its allocators keep what earlier ones have freed.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
     for batch in batches:
         for rows in bounded_slices(raw_bytes(batch["text"])[1], limit):
             yield batch[rows]
@@ -51,6 +68,7 @@ def map_chunks(
 ) -> DataFrame:
     """Apply `step` to chunks of rows with a `text`. It yields the columns of batches of results."""
     layout = arrow_schema(schema)
+    limit_batches(rows.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, chunk_bytes):
