@@ -107,8 +107,12 @@ def drop_near_duplicates(
 
 
 def _key() -> Column:
-    """Names a document, and orders documents by `doc_id` with null last."""
-    return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash").alias("key")
+    """Names a document, and orders documents by `doc_id` with null last.
+
+    It has the type that it is read back with, or a join would cast it and shuffle the texts anew.
+    """
+    key = F.struct(F.isnull("doc_id"), "doc_id", "text_hash")
+    return key.cast("STRUCT<unnamed: BOOLEAN, doc_id: BIGINT, text_hash: BIGINT>").alias("key")
 
 
 def _classes(
