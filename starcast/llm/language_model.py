@@ -138,7 +138,7 @@ def fit_unigrams(docs: DataFrame) -> UnigramModel:
 
 def _tallies(batches: Iterator[pa.RecordBatch], cells: int) -> Iterator[np.ndarray]:
     counts, counted = np.zeros(cells, np.int32), 0
-    for chunk in text_chunks(batches, CHUNK_BYTES):
+    for chunk in text_chunks(batches, CHUNK_BYTES // 3):
         count_contexts(chunk["text"], counts)
         counted += len(raw_bytes(chunk["text"])[0]) + len(chunk)
         if counted >= _BYTES_PER_TALLY:

@@ -3,7 +3,7 @@
 A text is its UTF-8 bytes and an end mark. For each context order, the bytes before a half-byte hash
 to a slot that counts which of the 16 values followed in training. Those counts predict each of the
 four bits in turn. A mixer adds the predictions' log-odds with weights that a gate selects, and an
-adaptive map then rescales the sum by how reliable sums of that size have been. Both learn online
+adaptive map then bends the sum by how reliable sums of that size have been. Both learn online
 while a text is scored, only from bytes already coded, and start afresh for every text.
 """
 
@@ -23,18 +23,22 @@ _END = 0xFF
 _LOGIT_SCALE = 12
 _PSEUDO_COUNT = 0.15
 
-# The mixer learns after every step of this many bytes, for this many texts side by side.
+# Texts are coded so many side by side, in steps of so many bytes. After each step the mixer learns
+# from the decisions on its last 64 bytes, which are this many for each half of a byte.
+_LANES = 32
 _STEP = 256
-_LANES = 24
+_LESSON = 4 * 64
 
 # The gate tells whether the longest context has a firm opinion. These are the weights that each
 # text starts with when it has not, and when it has.
 _FIRM = 1.5
 _FIRST_WEIGHTS = ((0.0, 0.1, 0.45, 0.45), (0.0, 0.1, 0.4, 0.6))
-_MIXER_RATE, _MAP_RATE, _LONGEST_MOVE = 0.002, 0.002, 0.1
-_MAP_BINS = 8
+_MIXER_RATE, _MAP_RATE, _LONGEST_MOVE = 0.003, 0.0005, 0.1
 _SUREST = 20.0
 
+# The map is linear between log-odds of these sizes, and learns how much it bends at each.
+_KNOTS = (1.0, 3.0)
+
 _FACTORS = scramble(np.arange(1, len(ORDERS) + 2)) | 1
 
 # A slot's decisions form a binary tree with nodes 1 to 15. For each value and each of its bits:
@@ -46,13 +50,14 @@ _SIGNS = ((np.arange(VALUES)[:, None] >> np.arange(3, -1, -1) & 1) * 2 - 1).asty
 def count_contexts(texts: pa.Array, counts: np.ndarray) -> None:
     """Add every half-byte of the texts to `counts`, which has 16 cells per slot."""
     data, bounds = _framed(texts)
-    windows, slot_bits = eight_byte_windows(data), _slot_bits(len(counts))
     coded = np.ones(len(data) - 7, bool)
     coded[(bounds[1:-1, None] + np.arange(-7, 0)).ravel()] = False
-    for first in range(0, len(coded), _STEP * _LANES):
-        chosen = coded[first : first + _STEP * _LANES]
-        cells = _cells(windows[first : first + len(chosen)][chosen], slot_bits)
-        np.add.at(counts, cells.ravel(), counts.dtype.type(1))
+    # Sorting is cheaper than scattered writes, so equal bytes in equal contexts are added at once.
+    unused = 8 * (7 - max(ORDERS))
+    grams, times = np.unique(eight_byte_windows(data)[:-7][coded] >> unused, return_counts=True)
+    cells = _cells(grams << unused, _slot_bits(len(counts)))
+    for predictor in cells.reshape(-1, len(grams)):
+        np.add.at(counts, predictor, times.astype(counts.dtype))
 
 
 def node_logits(counts: np.ndarray) -> np.ndarray:
@@ -80,20 +85,20 @@ class Mixer:
         longest_first = np.argsort(-sizes)
         starts, sizes = bounds[longest_first], sizes[longest_first]
         weights = np.tile(np.float32(_FIRST_WEIGHTS), (len(sizes), 2, 1, 1))
-        scales = np.ones((len(sizes), _MAP_BINS), np.float32)
+        bends = np.zeros((len(sizes), 2, 1, len(_KNOTS)), np.float32)
         lengths = np.zeros(len(sizes))
         for done in range(0, sizes[0], _STEP):
             active = np.count_nonzero(sizes > done)
             for first in range(0, active, _LANES):
                 lanes = slice(first, min(first + _LANES, active))
                 inputs = self._inputs(windows, starts[lanes] + done, sizes[lanes] - done)
-                lengths[lanes] += _code_step(inputs, weights[lanes], scales[lanes])
+                lengths[lanes] += _code_step(inputs, weights[lanes], bends[lanes])
         # Past a text's end all inputs are zero, which has cost one bit for each bit of padding.
-        lengths -= 8 * (-sizes % _STEP) * np.float64(np.log(np.float32(2)))
+        lengths -= 4 * (-sizes % _STEP) * np.float64(np.log(np.float32(4)))
         return lengths[np.argsort(longest_first)]
 
     def _inputs(self, windows: np.ndarray, starts: np.ndarray, left: np.ndarray) -> np.ndarray:
-        """By text, half-byte, order and bit of one step: the log-odds of the bit that came."""
+        """By text, half-byte, order and bit of one step: the stored log-odds of the true bit."""
         if self._paths is None:
             # The four log-odds on the way to a value lie together, so one lookup fetches them.
             paths = self._logits.reshape(-1, VALUES).take(_NODES.ravel(), axis=1)
@@ -102,30 +107,36 @@ class Mixer:
         steps = np.arange(_STEP)
         positions = np.minimum(starts[:, None] + steps, len(windows) - 1)
         found = self._paths.take(_cells(windows[positions], _slot_bits(len(self._paths))))
-        found *= steps < left[:, None]
-        logits = found.view(np.int8).astype(np.float32)
-        logits *= 1 / _LOGIT_SCALE
-        return logits.transpose(2, 0, 1, 3)
-
-
-def _code_step(inputs: np.ndarray, weights: np.ndarray, scales: np.ndarray) -> np.ndarray:
-    """Each text's code length for one step; then its weights and scales learn from that step."""
-    firm = (np.abs(inputs[:, :, -1]) >= _FIRM).astype(np.float32)
-    by_gate = weights @ inputs
-    mixed = by_gate[:, :, 0] + firm * (by_gate[:, :, 1] - by_gate[:, :, 0])
-    bins = np.minimum(np.abs(mixed), _MAP_BINS - 1).astype(np.intp)
-    bins += _MAP_BINS * np.arange(len(scales))[:, None, None]
-    odds_against = np.exp(np.clip(mixed * (-scales).take(bins), -_SUREST, _SUREST))
+        # The texts come longest first, so those that end within this step are the last ones.
+        ending = np.count_nonzero(left >= _STEP)
+        found[:, :, ending:] *= steps < left[ending:, None]
+        return found.view(np.int8).transpose(2, 0, 1, 3)
+
+
+def _code_step(stored: np.ndarray, weights: np.ndarray, bends: np.ndarray) -> np.ndarray:
+    """Each text's code length for one step; then its weights and bends learn from that step."""
+    inputs = stored.astype(np.float32, order="C")
+    firm = (np.abs(stored[:, :, -1]) >= round(_FIRM * _LOGIT_SCALE)).astype(np.float32)
+    by_gate = weights / _LOGIT_SCALE @ inputs
+    against = by_gate[:, :, 0] - by_gate[:, :, 1]
+    against *= firm
+    against -= by_gate[:, :, 0]
+    hinges = np.empty((len(_KNOTS), *against.shape), np.float32)
+    for knot, hinge in zip(_KNOTS, hinges):
+        against.clip(-knot, knot, out=hinge)
+    hinges = hinges.transpose(1, 2, 0, 3)
+    against += (bends @ hinges)[:, :, 0]
+    odds_against = np.exp(against.clip(-_SUREST, _SUREST, out=against), out=against)
     one_in = 1 + odds_against
-    error = odds_against / one_in
-
-    np.multiply(error, firm, out=by_gate[:, :, 1])
-    np.subtract(error, by_gate[:, :, 1], out=by_gate[:, :, 0])
-    slopes = by_gate @ inputs.swapaxes(2, 3)
-    weights += np.clip(_MIXER_RATE * slopes, -_LONGEST_MOVE, _LONGEST_MOVE)
-    slopes = np.bincount(bins.ravel(), (error * mixed).ravel(), scales.size).reshape(scales.shape)
-    scales += np.clip(_MAP_RATE * slopes, -_LONGEST_MOVE, _LONGEST_MOVE)
-    return np.log(one_in).sum(axis=(1, 2), dtype=np.float64)
+
+    latest = np.s_[..., -_LESSON:]
+    error = odds_against[latest] / one_in[latest]
+    by_gate = np.stack([error * (1 - firm[latest]), error * firm[latest]], axis=2)
+    slopes = by_gate @ inputs[latest].swapaxes(2, 3) / _LOGIT_SCALE
+    weights += (_MIXER_RATE * slopes).clip(-_LONGEST_MOVE, _LONGEST_MOVE)
+    slopes = -(hinges[latest] @ error[..., None]).swapaxes(2, 3)
+    bends += (_MAP_RATE * slopes).clip(-_LONGEST_MOVE, _LONGEST_MOVE)
+    return np.log(one_in[:, 0] * one_in[:, 1]).sum(axis=1, dtype=np.float64)
 
 
 def _cells(windows: np.ndarray, slot_bits: int) -> np.ndarray:
