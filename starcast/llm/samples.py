@@ -10,12 +10,13 @@ from starcast.sources.scratch import materialize
 def sample_texts(docs: DataFrame, candidates: DataFrame, limit: int) -> DataFrame:
     """At most `limit` rows of `candidates`, those of the lowest hashed `doc_id`, with their `text`.
 
-    An id brings one text however many rows have it, and a null id none.
+    A repeated candidate counts once. An id brings one text however many rows have it, and a null
+    id none.
     """
     lot = F.xxhash64("doc_id")
     # Thinning first keeps the rows that meet in the final task near the limit at any table size.
-    share = 2 * limit / max(candidates.count(), 1)
-    thinned = candidates.where(lot / 2.0**64 + 0.5 <= share)
+    n_ids = candidates.agg(F.approx_count_distinct("doc_id")).first()[0]
+    thinned = candidates.where(lot / 2.0**64 + 0.5 <= 2 * limit / max(n_ids, 1)).distinct()
     chosen = thinned.orderBy(lot, *candidates.columns).limit(limit)
     texts = docs.select(document_id(), whole_text()).join(F.broadcast(chosen), "doc_id")
     return materialize(texts.groupBy(candidates.columns).agg(F.min("text").alias("text")))

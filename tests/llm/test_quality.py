@@ -37,6 +37,13 @@ def test_a_sample_is_bounded_and_independent_of_partitioning(spark):
     assert sample == bag(sample_labelled(docs.repartition(3), labels.repartition(2), "x", 10))
 
 
+def test_repeated_labels_do_not_crowd_others_out_of_a_sample(spark):
+    docs, labels = documents(spark, ODD_ROWS), spark.range(500).selectExpr("id AS doc_id", "1 AS x")
+    repeated = spark.range(20 * 500).selectExpr("id % 500 AS doc_id", "1 AS x")
+    once, often = (bag(sample_labelled(docs, table, "x", 10)) for table in (labels, repeated))
+    assert often == once
+
+
 def test_every_row_is_scored_by_its_text_alone(shuffling, rows):
     marks = [(10, 0), (9, 0), (4, 0), (110, 1), (120, 1)]
     marks += [(7, 1), (7, 1), (3, None), (None, 1), (55, 0)]
