@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 from starcast.llm.tokenizer import ID_TYPE, share_encoder
 from starcast.llm.vocabulary import HEAD_TERMS, count_terms, sum_over_terms
 from starcast.llm.words import Terms
+from starcast.session import shuffle_partitions
 from starcast.sources.scratch import materialize
 
+# Equal rows are summed as one, and then dealt out to tasks again in lots of this many.
+_COPIES_PER_LOT = 10_000
+
 
 def count_tokens(docs: DataFrame, tokenizer: str, *, head_terms: int = HEAD_TERMS) -> DataFrame:
     """Per row: `doc_id`, the text's UTF-8 `n_bytes`, and `n_tokens` without added special tokens.
@@ -31,8 +35,11 @@ def count_tokens(docs: DataFrame, tokenizer: str, *, head_terms: int = HEAD_TERM
         return pa.array([len(ids) // ID_TYPE.itemsize for ids in pieces], pa.int64())
 
     vocabulary = materialize(count_terms(docs, split).withColumn("pieces", count_pieces("term")))
+    lot_size = F.least(F.col("copies") - F.col("dealt"), F.lit(_COPIES_PER_LOT))
     return (
         sum_over_terms(docs, split, vocabulary, head_terms)
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+        .withColumn("dealt", F.expr(f"explode(sequence(0, copies - 1, {_COPIES_PER_LOT}))"))
+        .repartition(shuffle_partitions(docs.sparkSession), "doc_id", "text_hash", "dealt")
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), lot_size)))
         .select("doc_id", "n_bytes", F.col("pieces").cast("long").alias("n_tokens"))
     )

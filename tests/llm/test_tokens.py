@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starcast.llm import jobs
@@ -105,6 +106,14 @@ def test_counts_are_those_of_the_library_wherever_the_head_ends(shuffling, rows,
     )
 
 
+def test_a_flood_of_equal_rows_is_counted_in_several_tasks(spark):
+    docs = spark.range(65_432).selectExpr("7 AS doc_id", "'two words' AS text")
+    counts = count_tokens(docs, tokenizer_file(jobs.WORD_TOKENIZER))
+    placed = counts.withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row[:3] for row in placed) == {(7, 9, 2): 65_432}
+    assert len({row.task for row in placed}) > 2
+
+
 def test_the_jobs_agree_with_the_library(spark, corpus_data):
     doc_ids, texts = zip(*sorted(stored_rows(corpus_data)))
     encoded = [np.array([*ids, 2], "<u4") for ids in library_ids(jobs.WORD_TOKENIZER, texts)]
