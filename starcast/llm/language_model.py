@@ -7,14 +7,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.llm.arrays import flat_lists, list_array, raw_bytes
-from starcast.llm.mixer import VALUES, Mixer, count_contexts, node_logits
+from starcast.llm.arrays import binary_array, changes, owners, raw_bytes
+from starcast.llm.mixer import VALUES, ContextTable, Mixer, gram_contexts, node_logits, text_grams
 from starcast.llm.tasks import (
     CHUNK_BYTES,
-    arrow_schema,
     document_id,
     limit_batches,
     map_chunks,
@@ -23,44 +23,54 @@ from starcast.llm.tasks import (
     text_hash,
     whole_text,
 )
-from starcast.llm.vocabulary import HEAD_TERMS, count_terms, sum_over_terms
+from starcast.llm.vocabulary import HEAD_TERMS, count_terms, most_frequent, sum_over_terms
 from starcast.llm.words import Terms, Words
 from starcast.sources.scratch import materialize
 
-# The table of counts is shuffled and added up in pages of this many cells.
-_PAGE = 1 << 14
-_COUNTS = "page INT, cells ARRAY<SMALLINT>, counts ARRAY<INT>"
+# So many contexts take about 64 MB in each worker.
+HEAD_CONTEXTS = 1 << 21
 
-# A task passes its counts on after this much text, long before a 32-bit count could overflow.
-_BYTES_PER_TALLY = 1 << 28
+# A task passes its counts on when it holds this many distinct grams, in batches of so many rows.
+_GRAMS_PER_TALLY = 1 << 21
+_GRAMS_PER_BATCH = 1 << 16
 
 
 @dataclass(frozen=True)
 class ContextMixingModel:
     """Hashed-context bit predictors, mixed online as `mixer` describes.
 
-    `logits` takes 16 bytes per slot whatever the size of the corpus, so it can be broadcast.
+    `contexts` is a stored table with a row for every `context` seen in training: its frequency `n`
+    and its `logits`. It grows with the corpus, so only a head of the most frequent rows is
+    broadcast, and the others are joined to the texts that need them.
     """
 
-    logits: np.ndarray
+    contexts: DataFrame
 
-    def score(self, docs: DataFrame) -> DataFrame:
+    def score(self, docs: DataFrame, *, head_contexts: int = HEAD_CONTEXTS) -> DataFrame:
         """Per row: `doc_id`, `text_hash`, `n_bytes`, `log10_probability` and `bits_per_byte`.
 
         The end of a text is predicted like one more byte, so a null or empty text has a finite
         score. Equal texts score equally, and each row is scored whatever its `doc_id` or length. No
-        rows give no rows, and other columns are ignored.
+        rows give no rows, and other columns are ignored. The size of the head changes no score.
         """
-        mixer = share(docs.sparkSession, Mixer(self.logits))
+        frequent = most_frequent(self.contexts, head_contexts).select("context", "logits")
+        table = _context_table(*(column.combine_chunks() for column in frequent.toArrow().columns))
+        head = share(docs.sparkSession, table)
+        texts = docs.select(document_id(), text_hash(), whole_text())
+        if len(table) < self.contexts.count():
+            texts = _with_tail(texts, self.contexts, head)
 
         def code_chunk(chunk: pa.RecordBatch) -> Iterator[tuple]:
-            nats = mixer.value.code_lengths(chunk["text"])
+            tables = [head.value]
+            if "tail" in chunk.column_names:
+                tables.append(_context_table(*chunk["tail"].flatten().flatten()))
+            nats = Mixer(*tables).code_lengths(chunk["text"])
             sizes = np.asarray(pc.binary_length(chunk["text"]))
             scores = -nats / math.log(10), nats / math.log(2) / (sizes + 1)
             yield chunk["doc_id"], chunk["text_hash"], sizes, *scores
 
         return map_chunks(
-            docs.select(document_id(), text_hash(), whole_text()),
+            texts,
             code_chunk,
             "doc_id BIGINT, text_hash BIGINT, n_bytes BIGINT,"
             " log10_probability DOUBLE, bits_per_byte DOUBLE",
@@ -68,35 +78,25 @@ class ContextMixingModel:
         )
 
 
-def fit_context_mixing(docs: DataFrame, *, slot_bits: int = 20) -> ContextMixingModel:
-    """Count every context of every text in a table of 2 ** `slot_bits` slots.
+def fit_context_mixing(docs: DataFrame) -> ContextMixingModel:
+    """Count every context of every text, each in a row of its own.
 
     A null text counts as an empty one and a repeated row as often as it occurs. Without rows the
-    model gives every bit even odds. A task needs 80 bytes per slot.
+    model gives every bit even odds.
     """
-    if not 10 <= slot_bits <= 24:
-        raise ValueError("The number of slot bits must be from 10 to 24")
-    layout = arrow_schema(_COUNTS)
     limit_batches(docs.sparkSession)
-
-    def count_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for counts in _tallies(batches, VALUES << slot_bits):
-            cells = np.flatnonzero(counts)
-            offsets = np.searchsorted(cells, np.arange(0, len(counts) + 1, _PAGE))
-            lists = list_array(cells % _PAGE, offsets), list_array(counts[cells], offsets)
-            pages = pa.record_batch([np.arange(len(offsets) - 1), *lists], schema=layout)
-            yield pages.filter(np.diff(offsets) > 0)
-
-    pages = (
+    by_value = [F.expr(f"sum(if(value = {value}, n, 0)) AS n{value}") for value in range(VALUES)]
+    contexts = (
         docs.select(whole_text())
-        .mapInArrow(count_task, _COUNTS)
-        .groupBy("page")
-        .applyInArrow(_page_logits, "page INT, logits BINARY")
+        .mapInArrow(_count_grams, "gram BIGINT, n BIGINT")
+        .groupBy("gram")
+        .agg(F.sum("n").alias("n"))
+        .mapInArrow(_count_values, "context BIGINT, value BIGINT, n BIGINT")
+        .groupBy("context")
+        .agg(*by_value)
+        .mapInArrow(_context_logits, "context BIGINT, n BIGINT, logits BINARY")
     )
-    logits = np.zeros(VALUES << slot_bits, np.int8)
-    for page, content in pages.collect():
-        logits[page * _PAGE :][:_PAGE] = np.frombuffer(content, np.int8)
-    return ContextMixingModel(logits)
+    return ContextMixingModel(materialize(contexts))
 
 
 @dataclass(frozen=True)
@@ -136,24 +136,61 @@ def fit_unigrams(docs: DataFrame) -> UnigramModel:
     return UnigramModel(counts, n_ends, n_words + n_ends, n_distinct + (n_ends > 0))
 
 
-def _tallies(batches: Iterator[pa.RecordBatch], cells: int) -> Iterator[np.ndarray]:
-    counts, counted = np.zeros(cells, np.int32), 0
-    for chunk in text_chunks(batches, CHUNK_BYTES // 3):
-        count_contexts(chunk["text"], counts)
-        counted += len(raw_bytes(chunk["text"])[0]) + len(chunk)
-        if counted >= _BYTES_PER_TALLY:
-            yield counts
-            counts[:] = counted = 0
-    if counted:
-        yield counts
+def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    grams = counts = nothing = np.zeros(0, np.int64)
+    for chunk in text_chunks(batches, 4 * CHUNK_BYTES):
+        new, times = np.unique(text_grams(chunk["text"])[0], return_counts=True)
+        grams, counts = np.append(grams, new), np.append(counts, times)
+        # Both parts are sorted already, so a stable sort only has to merge them.
+        order = np.argsort(grams, kind="stable")
+        firsts = np.flatnonzero(changes(grams[order]))
+        grams, counts = grams[order[firsts]], np.add.reduceat(counts[order], firsts)
+        if len(grams) >= _GRAMS_PER_TALLY:
+            yield from pa.table({"gram": grams, "n": counts}).to_batches(_GRAMS_PER_BATCH)
+            grams = counts = nothing
+    yield from pa.table({"gram": grams, "n": counts}).to_batches(_GRAMS_PER_BATCH)
+
+
+def _count_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for contexts, values, codes in gram_contexts(np.asarray(batch["gram"])):
+            counts = np.zeros(len(contexts), np.int64)
+            np.add.at(counts, codes, np.asarray(batch["n"]))
+            yield pa.record_batch({"context": contexts, "value": values, "n": counts})
 
 
-def _page_logits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals = np.zeros(_PAGE)
+def _context_logits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        totals += np.bincount(flat_lists(batch["cells"])[0], flat_lists(batch["counts"])[0], _PAGE)
-        page = batch["page"][:1]
-    yield pa.record_batch({"page": page, "logits": [node_logits(totals).tobytes()]})
+        counts = np.column_stack(batch.columns[1:])
+        logits = binary_array(node_logits(counts), VALUES * np.arange(len(batch) + 1))
+        yield pa.record_batch({"context": batch["context"], "n": counts.sum(1), "logits": logits})
+
+
+def _context_table(contexts: pa.Array, logits: pa.Array) -> ContextTable:
+    return ContextTable(np.asarray(contexts), raw_bytes(logits)[0].view(np.int8))
+
+
+def _with_tail(texts: DataFrame, contexts: DataFrame, head: Broadcast) -> DataFrame:
+    """Add each text's `tail`: the `context` and `logits` of what it needs beyond the head."""
+
+    def ask_chunk(chunk: pa.RecordBatch) -> Iterator[tuple]:
+        grams, offsets = text_grams(chunk["text"])
+        text = owners(offsets)
+        for needed, _, codes in gram_contexts(grams):
+            missing = np.flatnonzero((head.value.find(needed) < 0).take(codes))
+            pairs = np.unique(text[missing] << 32 | codes[missing])
+            yield chunk["key"].take(pairs >> 32), needed[pairs & 0xFFFFFFFF]
+
+    # The id spreads copies of a text. Rows that share a key only get more contexts than they need.
+    keyed = texts.withColumn("key", F.xxhash64("doc_id", "text_hash"))
+    tails = (
+        map_chunks(keyed.select("key", "text"), ask_chunk, "key BIGINT, context BIGINT")
+        .distinct()
+        .join(contexts, "context")
+        .groupBy("key")
+        .agg(F.collect_list(F.struct("context", "logits")).alias("tail"))
+    )
+    return keyed.join(tails, "key", "left").drop("key")
 
 
 def _lower_words(texts: pa.Array) -> Terms:

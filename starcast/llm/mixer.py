@@ -1,17 +1,22 @@
 """The arithmetic of logistic context mixing on a chunk of texts.
 
-A text is its UTF-8 bytes and an end mark. For each context order, the bytes before a half-byte hash
-to a slot that counts which of the 16 values followed in training. Those counts predict each of the
-four bits in turn. A mixer adds the predictions' log-odds with weights that a gate selects, and an
-adaptive map then bends the sum by how reliable sums of that size have been. Both learn online
-while a text is scored, only from bytes already coded, and start afresh for every text.
+A text is its UTF-8 bytes and an end mark. For each order, the bytes before a half-byte are a
+context, which has a hash of its own and counts which of the 16 values followed it in training.
+Those counts predict each of the four bits in turn; an unseen context gives even odds. A mixer adds
+the predictions' log-odds with weights that a gate selects, and an adaptive map then bends the sum
+by how reliable sums of that size have been. Both learn online while a text is scored, only from
+bytes already coded, and start afresh for every text.
+
+A gram is a byte with the bytes of its longest context, as a little-endian number.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from starcast.llm.arrays import eight_byte_windows, raw_bytes, scramble
+from starcast.llm.arrays import eight_byte_windows, offsets_of, raw_bytes, scramble
 
 ORDERS = (1, 2, 3, 5)
 VALUES = 16
@@ -39,29 +44,37 @@ _SUREST = 20.0
 # The map is linear between log-odds of these sizes, and learns how much it bends at each.
 _KNOTS = (1.0, 3.0)
 
-_FACTORS = scramble(np.arange(1, len(ORDERS) + 2)) | 1
-
-# A slot's decisions form a binary tree with nodes 1 to 15. For each value and each of its bits:
+# A context's decisions form a binary tree with nodes 1 to 15. For each value and each of its bits:
 # the node that decides it, and +1 or -1 for a one or a zero.
 _NODES = (VALUES + np.arange(VALUES))[:, None] >> np.arange(4, 0, -1)
 _SIGNS = ((np.arange(VALUES)[:, None] >> np.arange(3, -1, -1) & 1) * 2 - 1).astype(np.int8)
 
 
-def count_contexts(texts: pa.Array, counts: np.ndarray) -> None:
-    """Add every half-byte of the texts to `counts`, which has 16 cells per slot."""
+def text_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The gram of every byte and end mark of the texts, and each text's offsets among them."""
     data, bounds = _framed(texts)
     coded = np.ones(len(data) - 7, bool)
     coded[(bounds[1:-1, None] + np.arange(-7, 0)).ravel()] = False
-    # Sorting is cheaper than scattered writes, so equal bytes in equal contexts are added at once.
-    unused = 8 * (7 - max(ORDERS))
-    grams, times = np.unique(eight_byte_windows(data)[:-7][coded] >> unused, return_counts=True)
-    cells = _cells(grams << unused, _slot_bits(len(counts)))
-    for predictor in cells.reshape(-1, len(grams)):
-        np.add.at(counts, predictor, times.astype(counts.dtype))
+    grams = eight_byte_windows(data)[:-7][coded]
+    grams >>= 8 * (7 - max(ORDERS))
+    return grams.view(np.int64), bounds - 7 * np.arange(len(bounds))
+
+
+def gram_contexts(grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """By order and half-byte: hashes of contexts, the values after them, and which is each gram's.
+
+    A context and its kind fit into 64 bits and the hash is one-to-one, so no two contexts collide.
+    """
+    for order in ORDERS:
+        short, codes = _encoded(grams >> 8 * (max(ORDERS) - order))
+        high, low = short >> 8 * order + 4, short >> 8 * order & 15
+        before = (short & (1 << 8 * order) - 1) << 8 | order << 5
+        yield scramble(before).view(np.int64), high, codes
+        yield scramble(before | VALUES | high).view(np.int64), low, codes
 
 
 def node_logits(counts: np.ndarray) -> np.ndarray:
-    """From 16 counts per slot to the log-odds of a one at each of its nodes, in a byte each."""
+    """From 16 counts per context to the log-odds of a one at each of its nodes, in a byte each."""
     level = counts.reshape(-1, VALUES).astype(np.float64)
     logits = np.zeros(level.shape)
     while (nodes := level.shape[1] // 2) > 0:
@@ -71,17 +84,50 @@ def node_logits(counts: np.ndarray) -> np.ndarray:
     return np.rint(logits * _LOGIT_SCALE).clip(-127, 127).astype(np.int8).ravel()
 
 
+class ContextTable:
+    """A hash table of contexts and their `node_logits`, as large as their number requires."""
+
+    def __init__(self, contexts: np.ndarray, logits: np.ndarray) -> None:
+        hashes, rows = np.unique(contexts.view(np.uint64), return_index=True)
+        # One more row ends every search, and holds the even odds of the contexts not listed.
+        self._hashes = np.append(hashes, ~np.uint64(0))
+        self._logits = np.append(logits.reshape(-1, VALUES)[rows], np.zeros(VALUES, np.int8))
+        self._shift = 63 - len(hashes).bit_length()
+        buckets = (hashes >> self._shift).view(np.int64)
+        sizes = np.bincount(buckets, minlength=1 << 64 - self._shift)
+        self._starts = offsets_of(sizes).astype(np.int32)
+
+    def __len__(self) -> int:
+        return len(self._hashes) - 1
+
+    def find(self, contexts: np.ndarray) -> np.ndarray:
+        """The row of each context, or -1 if it is not listed."""
+        hashes = contexts.view(np.uint64)
+        rows = self._starts.take((hashes >> self._shift).view(np.int64)).astype(np.int64)
+        behind = np.flatnonzero(self._hashes.take(rows) < hashes)
+        while len(behind):
+            rows[behind] += 1
+            behind = behind[self._hashes.take(rows[behind]) < hashes[behind]]
+        return np.where(self._hashes.take(rows) == hashes, rows, -1)
+
+    def paths(self, contexts: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """The log-odds of each value's four bits after its context, as the bytes of one number."""
+        nodes = _NODES.take(values, axis=0)
+        nodes += VALUES * self.find(contexts)[:, None]
+        return (self._logits.take(nodes) * _SIGNS.take(values, axis=0)).view(np.uint32).ravel()
+
+
 class Mixer:
-    """Scores texts with the predictors that `node_logits` describes."""
+    """Scores texts with the predictors of one or more tables that have no context in common."""
 
-    def __init__(self, logits: np.ndarray) -> None:
-        self._logits = logits
-        self._paths: np.ndarray | None = None
+    def __init__(self, *tables: ContextTable) -> None:
+        self._tables = tables
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """The negative natural logarithm of each text's probability, its end mark included."""
-        data, bounds = _framed(texts)
-        windows, sizes = eight_byte_windows(data), np.diff(bounds) - 7
+        grams, bounds = text_grams(texts)
+        grams, codes = _encoded(grams)
+        paths, sizes = self._paths(grams), np.diff(bounds)
         longest_first = np.argsort(-sizes)
         starts, sizes = bounds[longest_first], sizes[longest_first]
         weights = np.tile(np.float32(_FIRST_WEIGHTS), (len(sizes), 2, 1, 1))
@@ -91,26 +137,32 @@ class Mixer:
             active = np.count_nonzero(sizes > done)
             for first in range(0, active, _LANES):
                 lanes = slice(first, min(first + _LANES, active))
-                inputs = self._inputs(windows, starts[lanes] + done, sizes[lanes] - done)
+                inputs = _inputs(paths, codes, starts[lanes] + done, sizes[lanes] - done)
                 lengths[lanes] += _code_step(inputs, weights[lanes], bends[lanes])
         # Past a text's end all inputs are zero, which has cost one bit for each bit of padding.
         lengths -= 4 * (-sizes % _STEP) * np.float64(np.log(np.float32(4)))
         return lengths[np.argsort(longest_first)]
 
-    def _inputs(self, windows: np.ndarray, starts: np.ndarray, left: np.ndarray) -> np.ndarray:
-        """By text, half-byte, order and bit of one step: the stored log-odds of the true bit."""
-        if self._paths is None:
-            # The four log-odds on the way to a value lie together, so one lookup fetches them.
-            paths = self._logits.reshape(-1, VALUES).take(_NODES.ravel(), axis=1)
-            paths *= _SIGNS.ravel()
-            self._paths = paths.view(np.uint32).ravel()
-        steps = np.arange(_STEP)
-        positions = np.minimum(starts[:, None] + steps, len(windows) - 1)
-        found = self._paths.take(_cells(windows[positions], _slot_bits(len(self._paths))))
-        # The texts come longest first, so those that end within this step are the last ones.
-        ending = np.count_nonzero(left >= _STEP)
-        found[:, :, ending:] *= steps < left[ending:, None]
-        return found.view(np.int8).transpose(2, 0, 1, 3)
+    def _paths(self, grams: np.ndarray) -> np.ndarray:
+        """By gram, half-byte and order, so that one lookup fetches all that predicts a byte."""
+        paths = [
+            sum(table.paths(contexts, values) for table in self._tables).take(codes)
+            for contexts, values, codes in gram_contexts(grams)
+        ]
+        return np.reshape(paths, (len(ORDERS), 2, -1)).T.copy()
+
+
+def _inputs(
+    paths: np.ndarray, codes: np.ndarray, starts: np.ndarray, left: np.ndarray
+) -> np.ndarray:
+    """By text, half-byte, order and bit of one step: the stored log-odds of the true bit."""
+    steps = np.arange(_STEP)
+    found = paths.take(codes.take(starts[:, None] + steps, mode="clip"), axis=0)
+    found = found.transpose(0, 2, 3, 1).copy()
+    # The texts come longest first, so those that end within this step are the last ones.
+    ending = np.count_nonzero(left >= _STEP)
+    found[ending:] *= steps < left[ending:, None, None, None]
+    return found.view(np.int8)
 
 
 def _code_step(stored: np.ndarray, weights: np.ndarray, bends: np.ndarray) -> np.ndarray:
@@ -139,26 +191,13 @@ def _code_step(stored: np.ndarray, weights: np.ndarray, bends: np.ndarray) -> np
     return np.log(one_in[:, 0] * one_in[:, 1]).sum(axis=1, dtype=np.float64)
 
 
-def _cells(windows: np.ndarray, slot_bits: int) -> np.ndarray:
-    """By half-byte and order, the cell of the last byte of each eight-byte window."""
-    high, low, before = windows >> 60, windows >> 56 & 15, windows << 8
-    after_high = (high + 1) * _FACTORS[-1]
-    cells = np.empty((2, len(ORDERS), *windows.shape), np.uint64)
-    for number, order in enumerate(ORDERS):
-        np.multiply((before >> 64 - 8 * order) + 1, _FACTORS[number], out=cells[0, number])
-    np.add(cells[0], after_high, out=cells[1])
-    cells >>= 64 - slot_bits
-    cells <<= 4
-    cells[0] |= high
-    cells[1] |= low
-    return cells.view(np.int64)
+def _encoded(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct numbers, and the place of each number among them."""
+    encoded = pc.dictionary_encode(pa.array(numbers))
+    return np.asarray(encoded.dictionary), np.asarray(encoded.indices)
 
 
 def _framed(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes and offsets of the texts, each with seven marks before it and one after it."""
     mark = bytes([_END])
     return raw_bytes(pc.binary_join_element_wise(7 * mark, texts.cast(pa.binary()), mark, b""))
-
-
-def _slot_bits(cells: int) -> int:
-    return (cells // VALUES).bit_length() - 1

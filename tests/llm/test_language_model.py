@@ -1,6 +1,8 @@
 """Context mixing as a proper and useful model, and word counts against brute force."""
 
 import math
+import random
+import string
 import zlib
 from collections import Counter
 
@@ -10,17 +12,34 @@ import pytest
 
 from starcast.llm import jobs
 from starcast.llm.language_model import fit_context_mixing
-from starcast.llm.mixer import VALUES, Mixer, count_contexts, node_logits
+from starcast.llm.mixer import (
+    ORDERS,
+    VALUES,
+    ContextTable,
+    Mixer,
+    gram_contexts,
+    node_logits,
+    text_grams,
+)
 from tests.llm.corpus import documents, prose, words_of
 
-SLOT_BITS = 14
 
+def counts_of(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    grams = [text_grams(pa.array([text or ""]))[0] for text in texts]
+    found = gram_contexts(np.concatenate([np.zeros(0, np.int64), *grams]))
+    contexts, values = np.hstack([(hashes[codes], after[codes]) for hashes, after, codes in found])
+    contexts, rows = np.unique(contexts, return_inverse=True)
+    return contexts, np.bincount(VALUES * rows + values, minlength=VALUES * len(contexts))
 
-def logits_of(texts: list[str | None]) -> np.ndarray:
-    counts = np.zeros(VALUES << SLOT_BITS, np.int64)
-    for text in texts:
-        count_contexts(pa.array([text or ""]), counts)
-    return node_logits(counts)
+
+def logits_of(texts: list[str | None]) -> ContextTable:
+    contexts, counts = counts_of(texts)
+    return ContextTable(contexts, node_logits(counts))
+
+
+def noise(letters: str, size: int) -> str:
+    # Random letters made up for the tests, in which few long contexts repeat.
+    return "".join(random.Random(size).choices(letters, k=size))
 
 
 def code_lengths(mixer: Mixer, *texts: str | bytes) -> np.ndarray:
@@ -58,8 +77,39 @@ def test_the_mixer_adapts_within_a_text_and_not_across_texts(mixer):
 
 
 def test_spark_counts_what_one_machine_counts(shuffling, rows):
-    model = fit_context_mixing(documents(shuffling, rows), slot_bits=SLOT_BITS)
-    assert (model.logits == logits_of([text for _, text in rows])).all()
+    stored = fit_context_mixing(documents(shuffling, rows)).contexts.toArrow().sort_by("context")
+    contexts, counts = counts_of([text for _, text in rows])
+    assert stored["context"].to_pylist() == contexts.tolist()
+    assert b"".join(stored["logits"].to_pylist()) == node_logits(counts).tobytes()
+
+
+def test_more_than_a_million_contexts_keep_counts_of_their_own(spark):
+    text = noise(string.ascii_letters, 400_000)
+    data, expected = b"\xff" * 5 + text.encode() + b"\xff", Counter()
+    for order in ORDERS:
+        expected.update(data[i - order : i] for i in range(5, len(data)))
+        expected.update((data[i - order : i], data[i] >> 4) for i in range(5, len(data)))
+    stored = fit_context_mixing(documents(spark, [(1, text)])).contexts.toArrow()
+    assert len(stored) > 1 << 20
+    assert sorted(stored["n"].to_pylist()) == sorted(expected.values())
+
+
+def test_an_unseen_context_gives_even_odds(spark):
+    model = fit_context_mixing(documents(spark, [(1, noise(string.ascii_letters, 100_000))]))
+    digits = noise(string.digits, 1010)
+    short, long = sorted(model.score(documents(spark, [(1, digits[:10]), (2, digits)])).collect())
+    extra_bits = (short.log10_probability - long.log10_probability) / math.log10(2)
+    assert extra_bits == pytest.approx(8 * 1000, rel=1e-6)
+
+
+@pytest.mark.parametrize("head", [0, 2000])
+def test_contexts_beyond_the_head_are_joined_and_change_no_score(shuffling, rows, head):
+    model = fit_context_mixing(documents(shuffling, rows[::2]))
+    scored = model.score(documents(shuffling, rows), head_contexts=head).collect()
+    whole = Mixer(logits_of([text for _, text in rows[::2]]))
+    expected = [-code_lengths(whole, text or "")[0] / math.log(10) for _, text in rows]
+    assert Counter(row.doc_id for row in scored) == Counter(doc_id for doc_id, _ in rows)
+    assert sorted(row.log10_probability for row in scored) == pytest.approx(sorted(expected))
 
 
 def test_every_row_is_scored_and_word_counts_match_brute_force(shuffling, rows, tmp_path):
