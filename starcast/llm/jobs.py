@@ -13,7 +13,7 @@ from starcast.llm.language_model import fit_context_mixing, fit_unigrams
 from starcast.llm.line_labels import fit_line_model, label_lines
 from starcast.llm.packing import cut_documents, pack_pieces
 from starcast.llm.quality import QualityModel, fit_quality
-from starcast.llm.sharding import assign_shards
+from starcast.llm.sharding import assign_shards, write_shards
 from starcast.llm.tasks import document_id, whole_text
 from starcast.llm.token_counts import count_tokens
 from starcast.llm.token_files import read_token_files, write_token_files
@@ -136,19 +136,18 @@ def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join(read_table(spark, data_dir, "documents"))
 
 
-def ring_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deal the documents into shards whose row counts are at most one apart.
+def ring_shards(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the documents in shards whose row counts are at most one apart, and list them as held.
 
     `law` names that guarantee. As a row's shard depends on the other rows too, none is promised for
     a larger ring, and `grown_shard` is null.
     """
-    digests = read_table(spark, data_dir, "documents").select(
-        document_id(),
+    folder = f"{output_folder(spark, output)}/shards"
+    docs = read_table(spark, data_dir, "documents").withColumn("doc_id", document_id())
+    return write_shards(assign_shards(docs, SHARDS), folder).select(
+        "doc_id",
         (F.octet_length(whole_text()).cast("long") + 1).alias("size"),
         F.crc32(whole_text().cast("binary")).alias("text_crc32"),
-    )
-    return assign_shards(digests, SHARDS).select(
-        *digests.columns,
         F.lit("rows").alias("law"),
         "shard",
         "slot",

@@ -1,5 +1,6 @@
 """Balance, the clockwise rule and limited movement on the hash ring."""
 
+import zlib
 from bisect import bisect_left
 from collections import Counter
 
@@ -7,7 +8,8 @@ from pyspark.sql import functions as F
 
 from starcast.llm import jobs
 from starcast.llm.sharding import assign_shards, build_ring, write_shards
-from tests.llm.corpus import documents
+from starcast.sources.versions import read_published
+from tests.llm.corpus import ODD_ROWS, documents
 from tests.support import bag
 
 
@@ -56,3 +58,15 @@ def test_the_job_and_the_stored_shards_hold_every_document(spark, corpus_data, t
     assert len(list(tmp_path.glob("v*/shard=*"))) == 16
     assert len({row.doc_id for row in stored}) == len(stored) == 1000
     assert {(row.law, row.grown_shard) for row in stored} == {("rows", None)}
+
+
+def test_the_job_stores_the_texts_and_reports_what_is_stored(shuffling, tmp_path):
+    documents(shuffling, ODD_ROWS).write.parquet(f"{tmp_path}/documents.parquet")
+    listed = jobs.ring_shards(shuffling, str(tmp_path), f"{tmp_path}/out").collect()
+    stored = read_published(shuffling, f"{tmp_path}/out/shards").collect()
+    assert Counter((row.doc_id, row.text) for row in stored) == Counter(ODD_ROWS)
+    assert_balanced(stored, 16)
+    texts = [(row.text or "").encode() for row in stored]
+    assert Counter((r.doc_id, r.shard, r.slot, r.size, r.text_crc32) for r in listed) == Counter(
+        (r.doc_id, r.shard, r.slot, len(t) + 1, zlib.crc32(t)) for r, t in zip(stored, texts)
+    )
