@@ -1,5 +1,6 @@
 """A linear-chain conditional random field with two labels."""
 
+from collections.abc import Callable
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -12,6 +13,9 @@ UNKNOWN = -1
 _STEPS = 40
 _PRIOR_STRENGTH = 10.0
 
+# From the features, hints and offsets of some chains to numbers that add up over chains.
+Measure = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+
 
 class ChainModel(NamedTuple):
     """A labelling scores `features @ weights` for each true label, plus its `transitions`."""
@@ -36,20 +40,34 @@ class ChainModel(NamedTuple):
         """
         if not len(hints):
             return self
-        position = np.arange(len(hints)) - offsets[owners(offsets)]
-        allowed = np.column_stack([hints != 1, hints != 0])
-        curvature = features.T @ features / 2 + _PRIOR_STRENGTH * np.eye(len(self.weights))
+        return self.refine_over(lambda measure: measure(features, hints, offsets), len(hints))
+
+    def refine_over(self, total: Callable[[Measure], np.ndarray], n_rows: int) -> "ChainModel":
+        """Like `refine`, for `n_rows` rows kept elsewhere. `total` sums a measure over them all."""
+        if not n_rows:
+            return self
+        size = len(self.weights)
+        products = total(lambda features, *_: (features.T @ features).ravel())
+        curvature = products.reshape(size, size) / 2 + _PRIOR_STRENGTH * np.eye(size)
         weights, transitions = self
         for _ in range(_STEPS):
-            potentials = np.exp(np.outer(features @ weights, [-0.5, 0.5]))
-            hinted = _expectations(potentials * allowed, position, transitions)
-            free = _expectations(potentials, position, transitions)
-            slope = features.T @ (hinted[0] - free[0]) - _PRIOR_STRENGTH * (weights - self.weights)
+            gradient = total(ChainModel(weights, transitions).gradient)
+            slope = gradient[:size] - _PRIOR_STRENGTH * (weights - self.weights)
             weights = weights + np.linalg.solve(curvature, slope)
-            slope = hinted[1] - free[1] - _PRIOR_STRENGTH * (transitions - self.transitions)
-            transitions = transitions + slope / (len(hints) + _PRIOR_STRENGTH)
+            pull = _PRIOR_STRENGTH * (transitions - self.transitions)
+            slope = gradient[size:].reshape(2, 2) - pull
+            transitions = transitions + slope / (n_rows + _PRIOR_STRENGTH)
         return ChainModel(weights, transitions)
 
+    def gradient(self, features: np.ndarray, hints: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The slope of the hints' log-likelihood by each weight, then by each transition."""
+        position = np.arange(len(hints)) - offsets[owners(offsets)]
+        allowed = np.column_stack([hints != 1, hints != 0])
+        potentials = np.exp(np.outer(features @ self.weights, [-0.5, 0.5]))
+        hinted = _expectations(potentials * allowed, position, self.transitions)
+        free = _expectations(potentials, position, self.transitions)
+        return np.append(features.T @ (hinted[0] - free[0]), hinted[1] - free[1])
+
 
 def _best_path(scores: list[float], transitions: list[list[float]]) -> list[bool]:
     (stay_false, turn_true), (turn_false, stay_true) = transitions
@@ -83,4 +101,4 @@ def _expectations(
 
 
 def _normalised(rows: np.ndarray) -> np.ndarray:
-    return rows / rows.sum(axis=1, keepdims=True)
+    return rows / (rows @ np.ones(rows.shape[1]))[:, None]

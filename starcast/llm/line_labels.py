@@ -5,7 +5,9 @@ neighbours: a heading between paragraphs is content, the same words in a menu ar
 labelled lines. Rules mark the lines that leave no doubt, and the field is fitted to those.
 """
 
+import hashlib
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,9 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.llm.arrays import flat_lists, list_array, offsets_of, owners, sum_runs
-from starcast.llm.crf import UNKNOWN, ChainModel
-from starcast.llm.samples import sample_texts
+from starcast.llm.arrays import binary_array, list_array, offsets_of, owners, raw_bytes, sum_runs
+from starcast.llm.crf import UNKNOWN, ChainModel, Measure
 from starcast.llm.signals import (
     Lines,
     count_characters,
@@ -24,9 +25,9 @@ from starcast.llm.signals import (
     ratio,
     split_lines,
 )
-from starcast.llm.tasks import arrow_schema, document_id, from_text, map_chunks
+from starcast.llm.tasks import arrow_schema, document_id, from_text, map_chunks, whole_text
 from starcast.llm.words import Words
-from starcast.sources.scratch import temporary_scratch
+from starcast.sources.scratch import materialize, temporary_scratch
 
 # What each feature of a line says for content, before any fitting. Symbols and stutters are counted
 # per word; digits, and the capitals beyond one for each word, per character.
@@ -57,6 +58,9 @@ _GARBLED = {"symbols": 0.3, "capitals": 0.4, "stutters": 0.5}
 _LONG_LINE = 40
 _CHAIN_LINES = 32
 
+# Fitting makes many passes, so no task is started for fewer lines than about this.
+_LINES_PER_TASK = 1 << 17
+
 _VERDICT = (
     "n_words BIGINT, word_chars BIGINT, n_symbols BIGINT, n_dup_lines BIGINT,"
     " n_repeat_words BIGINT, base_failed BOOLEAN, kept BOOLEAN, content_share DOUBLE,"
@@ -65,17 +69,17 @@ _VERDICT = (
 
 
 @temporary_scratch()
-def fit_line_model(docs: DataFrame, *, sample_size: int = 4000) -> ChainModel:
-    """Fit the field on at most `sample_size` stretches of up to 32 lines, from as many documents.
+def fit_line_model(docs: DataFrame) -> ChainModel:
+    """Fit the field on all lines of all texts, in stretches of up to 32 lines.
 
-    Without any lines it is `PRIOR`.
+    Equal stretches count once, so copies of a text add no weight. Without any lines it is `PRIOR`.
     """
-    sample = sample_texts(docs, docs.select(document_id()), sample_size)
-    chains = map_chunks(sample, _hinted_chains, "features ARRAY<DOUBLE>, hints ARRAY<INT>")
-    chosen = chains.orderBy(F.xxhash64("features")).limit(sample_size).toArrow()
-    features, _ = flat_lists(chosen["features"].combine_chunks())
-    hints, offsets = flat_lists(chosen["hints"].combine_chunks())
-    return PRIOR.refine(features.reshape(-1, len(PRIOR.weights)), hints, offsets)
+    schema = "digest BINARY, features BINARY, hints BINARY"
+    hinted = map_chunks(docs.select(whole_text()), _hinted_chains, schema)
+    chains = materialize(hinted.distinct().drop("digest"))
+    n_lines = chains.agg(F.zeroifnull(F.sum(F.length("hints")))).first()[0]
+    chains = chains.coalesce(n_lines // _LINES_PER_TASK + 1)
+    return PRIOR.refine_over(partial(_sum_over_chains, chains), n_lines)
 
 
 def label_lines(
@@ -166,5 +170,21 @@ def _hinted_chains(chunk: pa.RecordBatch) -> Iterator[tuple]:
     features, _ = _describe(lines)
     position = np.arange(len(lines.strings)) - lines.offsets[owners(lines.offsets)]
     offsets = np.append(np.flatnonzero(position % _CHAIN_LINES == 0), len(position))
-    rows = list_array(_matrix(features).ravel(), offsets * len(features))
-    yield rows, list_array(_hints(features), offsets)
+    stretches = pc.binary_join(list_array(lines.strings, offsets), "\n").cast(pa.binary())
+    digests = [hashlib.sha256(stretch).digest() for stretch in stretches.to_pylist()]
+    rows = binary_array(_matrix(features).ravel(), offsets * len(features))
+    yield digests, rows, binary_array(_hints(features).astype(np.int8), offsets)
+
+
+def _sum_over_chains(chains: DataFrame, measure: Measure) -> np.ndarray:
+    def measure_batch(batch: pa.RecordBatch) -> np.ndarray:
+        hints, offsets = raw_bytes(batch["hints"])
+        features = raw_bytes(batch["features"])[0].view(np.float64).reshape(len(hints), -1)
+        return measure(features, hints.view(np.int8), offsets)
+
+    def measure_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if parts := [measure_batch(batch) for batch in batches]:
+            yield pa.record_batch({"sums": [np.sum(parts, axis=0)]})
+
+    by_task = chains.mapInArrow(measure_task, "sums ARRAY<DOUBLE>").collect()
+    return np.sum([row.sums for row in by_task], axis=0)

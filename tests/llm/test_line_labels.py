@@ -5,11 +5,14 @@ from itertools import pairwise, product
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from starcast.llm import jobs
 from starcast.llm.crf import UNKNOWN, ChainModel
-from starcast.llm.line_labels import PRIOR, fit_line_model, label_lines
+from starcast.llm.line_labels import PRIOR, _describe, _hints, _matrix, fit_line_model, label_lines
+from starcast.llm.signals import split_lines
+from starcast.llm.words import Words
 from tests.llm.corpus import documents, grams, prose, words_of
 
 
@@ -55,6 +58,17 @@ def test_fitting_learns_weights_and_that_labels_persist():
     assert np.mean(model.decode(features[2000:], offsets) == truth[2000:]) > 0.85
 
 
+def test_the_fit_covers_every_text_and_counts_copies_once(shuffling):
+    texts = [f"{prose(seed, 20 + seed % 30)}\n| PAGE | {seed} |" for seed in range(5000)]
+    rows = [*enumerate(texts[100:] + texts[:1] * 2500), *((None, text) for text in texts[:100])]
+    model = fit_line_model(documents(shuffling, rows))
+    lines = split_lines(pa.array(texts), Words(pa.array(texts)))
+    features, _ = _describe(lines)
+    expected = PRIOR.refine(_matrix(features), _hints(features), lines.offsets)
+    assert model.weights == pytest.approx(expected.weights)
+    assert model.transitions == pytest.approx(expected.transitions)
+
+
 def test_a_doubtful_line_takes_after_its_neighbours(spark):
     article = f"{prose(1, 60)}\nNews\n{prose(2, 60)}"
     menu = "| HOME | SHOP |\nNews\n| HELP | JOBS |\nAll rights reserved."
@@ -67,7 +81,7 @@ def test_a_doubtful_line_takes_after_its_neighbours(spark):
 
 def test_the_counts_match_brute_force(shuffling, rows):
     docs = documents(shuffling, rows)
-    verdicts = label_lines(docs, fit_line_model(docs, sample_size=30)).collect()
+    verdicts = label_lines(docs, fit_line_model(docs)).collect()
     assert Counter(row[:7] for row in verdicts) == Counter((i, *base_figures(t)) for i, t in rows)
     assert all(row.kept != row.base_failed for row in verdicts)
 
