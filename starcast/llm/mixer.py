@@ -29,10 +29,9 @@ _LOGIT_SCALE = 12
 _PSEUDO_COUNT = 0.15
 
 # Texts are coded so many side by side, in steps of so many bytes. After each step the mixer learns
-# from the decisions on its last 64 bytes, which are this many for each half of a byte.
+# from all of its decisions.
 _LANES = 32
 _STEP = 256
-_LESSON = 4 * 64
 
 # The gate tells whether the longest context has a firm opinion. These are the weights that each
 # text starts with when it has not, and when it has.
@@ -181,12 +180,11 @@ def _code_step(stored: np.ndarray, weights: np.ndarray, bends: np.ndarray) -> np
     odds_against = np.exp(against.clip(-_SUREST, _SUREST, out=against), out=against)
     one_in = 1 + odds_against
 
-    latest = np.s_[..., -_LESSON:]
-    error = odds_against[latest] / one_in[latest]
-    by_gate = np.stack([error * (1 - firm[latest]), error * firm[latest]], axis=2)
-    slopes = by_gate @ inputs[latest].swapaxes(2, 3) / _LOGIT_SCALE
+    error = odds_against / one_in
+    by_gate = np.stack([error * (1 - firm), error * firm], axis=2)
+    slopes = by_gate @ inputs.swapaxes(2, 3) / _LOGIT_SCALE
     weights += (_MIXER_RATE * slopes).clip(-_LONGEST_MOVE, _LONGEST_MOVE)
-    slopes = -(hinges[latest] @ error[..., None]).swapaxes(2, 3)
+    slopes = -(hinges @ error[..., None]).swapaxes(2, 3)
     bends += (_MAP_RATE * slopes).clip(-_LONGEST_MOVE, _LONGEST_MOVE)
     return np.log(one_in[:, 0] * one_in[:, 1]).sum(axis=1, dtype=np.float64)
 

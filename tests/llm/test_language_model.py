@@ -76,6 +76,15 @@ def test_the_mixer_adapts_within_a_text_and_not_across_texts(mixer):
     assert once == again == pytest.approx(code_lengths(mixer, foreign)[0], rel=1e-6)
 
 
+@pytest.mark.parametrize("start", [0, 64, 128, 192])
+def test_the_mixer_learns_from_every_part_of_a_step(mixer, start):
+    # The training texts have no digits, so these teach the mixer nothing.
+    foreign, blank = prose("unseen", 300)[::-1].encode(), b"0" * 256
+    step = blank[:start] + foreign[:56] + blank[start + 56 :]
+    costs = code_lengths(mixer, step, step + foreign[:255], blank, blank + foreign[:255])
+    assert costs[1] - costs[0] < 0.999 * (costs[3] - costs[2])
+
+
 def test_spark_counts_what_one_machine_counts(shuffling, rows):
     stored = fit_context_mixing(documents(shuffling, rows)).contexts.toArrow().sort_by("context")
     contexts, counts = counts_of([text for _, text in rows])
