@@ -11,10 +11,10 @@ from starcast.llm.decontamination import find_contamination
 from starcast.llm.jaccard import jaccard_join
 from starcast.llm.language_model import fit_context_mixing, fit_unigrams
 from starcast.llm.line_labels import fit_line_model, label_lines
-from starcast.llm.packing import cut_documents, pack_pieces
+from starcast.llm.packing import cut_documents, read_sequences, split_sequences, write_sequences
 from starcast.llm.quality import QualityModel, fit_quality
 from starcast.llm.sharding import assign_shards, write_shards
-from starcast.llm.tasks import document_id, whole_text
+from starcast.llm.tasks import document_id, limit_batches, whole_text
 from starcast.llm.token_counts import count_tokens
 from starcast.llm.token_files import read_token_files, write_token_files
 from starcast.llm.tokenizer import tokenizer_file
@@ -43,16 +43,22 @@ def held_out(fold: tuple[int, int]) -> Column:
     return (checksum % folds).eqNullSafe(number).alias("held_out")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's documents, with the session set to hand texts to Python in small batches."""
+    limit_batches(spark)
+    return read_table(spark, data_dir, "documents")
+
+
 def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     """The quality classifier, fitted on the folder's labelled documents outside its fold."""
     labels = read_table(spark, data_dir, "labels").where(~held_out(QUALITY_FOLD))
-    return fit_quality(read_table(spark, data_dir, "documents"), labels)
+    return fit_quality(read_documents(spark, data_dir), labels)
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The toxicity classifier, fitted on the folder's labelled documents outside its fold."""
     labels = read_table(spark, data_dir, "labels").where(~held_out(TOXICITY_FOLD))
-    return fit_toxicity(read_table(spark, data_dir, "documents"), labels)
+    return fit_toxicity(read_documents(spark, data_dir), labels)
 
 
 def training_pieces(docs: DataFrame) -> DataFrame:
@@ -60,23 +66,30 @@ def training_pieces(docs: DataFrame) -> DataFrame:
     return cut_documents(docs, tokenizer_file(BYTE_TOKENIZER), SEQUENCE_LENGTH, end_id=END_ID)
 
 
+def store_sequences(docs: DataFrame, folder: str) -> DataFrame:
+    """Publish the documents as packed training sequences, and list the pieces that those hold."""
+    write_sequences(training_pieces(docs), SEQUENCE_LENGTH, folder)
+    pieces = split_sequences(read_sequences(docs.sparkSession, folder))
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
 def token_blocks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the corpus as compressed token ids, and list each document as the files hold it."""
     folder = f"{output_folder(spark, output)}/tokens"
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     write_token_files(docs, folder, tokenizer_file(WORD_TOKENIZER), end_id=END_ID)
     return read_token_files(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
 def content_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each document's lines as content or boilerplate, and decide whether it is kept."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     return label_lines(docs, fit_line_model(docs)).drop("line_is_content", "content")
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much of each document repeats benchmark items, and which ones."""
-    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    docs, benchmark = read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark")
     return find_contamination(docs, benchmark).select(
         "doc_id",
         "n_words",
@@ -89,19 +102,19 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's bytes and tokens, and mark those too long for the context."""
-    counts = count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file(WORD_TOKENIZER))
+    counts = count_tokens(read_documents(spark, data_dir), tokenizer_file(WORD_TOKENIZER))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_LIMIT)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each document's quality with an additive model of its surface statistics."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     return _predictions(quality_model(spark, data_dir).score(docs), QUALITY_FOLD)
 
 
 def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its log10 probability by context mixing, beside that by word counts."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     training = docs.where(~held_out(LANGUAGE_FOLD))
     unigrams = fit_unigrams(training)
     base = unigrams.score(docs).alias("base")
@@ -119,21 +132,21 @@ def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack all documents into training sequences, and tell where each piece lies."""
-    pieces = training_pieces(read_table(spark, data_dir, "documents"))
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
+def packed_pieces(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store all documents as packed training sequences, and tell where each piece lies in them."""
+    folder = f"{output_folder(spark, output)}/sequences"
+    return store_sequences(read_documents(spark, data_dir), folder)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each document's toxicity by the abusive clauses in it."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     return _predictions(toxicity_model(spark, data_dir).score(docs), TOXICITY_FOLD)
 
 
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that are copies or near copies of one another."""
-    return jaccard_join(read_table(spark, data_dir, "documents"))
+    return jaccard_join(read_documents(spark, data_dir))
 
 
 def ring_shards(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -143,7 +156,7 @@ def ring_shards(spark: SparkSession, data_dir: str, output: str | None = None) -
     a larger ring, and `grown_shard` is null.
     """
     folder = f"{output_folder(spark, output)}/shards"
-    docs = read_table(spark, data_dir, "documents").withColumn("doc_id", document_id())
+    docs = read_documents(spark, data_dir).withColumn("doc_id", document_id())
     return write_shards(assign_shards(docs, SHARDS), folder).select(
         "doc_id",
         (F.octet_length(whole_text()).cast("long") + 1).alias("size"),

@@ -16,7 +16,6 @@ from starcast.llm.mixer import VALUES, ContextTable, Mixer, gram_contexts, node_
 from starcast.llm.tasks import (
     CHUNK_BYTES,
     document_id,
-    limit_batches,
     map_chunks,
     share,
     text_chunks,
@@ -84,7 +83,6 @@ def fit_context_mixing(docs: DataFrame) -> ContextMixingModel:
     A null text counts as an empty one and a repeated row as often as it occurs. Without rows the
     model gives every bit even odds.
     """
-    limit_batches(docs.sparkSession)
     by_value = [F.expr(f"sum(if(value = {value}, n, 0)) AS n{value}") for value in range(VALUES)]
     contexts = (
         docs.select(whole_text())

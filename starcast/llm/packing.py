@@ -10,20 +10,27 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.errors import DataCheckError
 from starcast.llm.arrays import binary_array, offsets_of, owners
 from starcast.llm.bin_packing import Bins, plan_bins
-from starcast.llm.ranking import content_hash, rank_by_lot
+from starcast.llm.ranking import Ranking, content_hash
 from starcast.llm.tasks import CHUNK_BYTES, document_id, map_chunks, whole_text
-from starcast.llm.tokenizer import share_encoder
-from starcast.sources.scratch import materialize
+from starcast.llm.tokenizer import ID_TYPE, share_encoder
+from starcast.sources.files import OwnFolder
+from starcast.sources.scratch import materialize, temporary_scratch
 from starcast.sources.tables import small_table
+from starcast.sources.versions import current_path, new_version
 
 _PIECES = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY"
-_PLACES = "length BIGINT, low BIGINT, high BIGINT, sequence BIGINT, each BIGINT, indent BIGINT"
+_PLACES = "group BIGINT, low BIGINT, high BIGINT, sequence BIGINT, each BIGINT, indent BIGINT"
+_ORIGIN = ("doc_id", "piece", "start", "length", "offset")
+_SEQUENCES = (
+    "sequence_id BIGINT, ids BINARY, pieces ARRAY<STRUCT<"
+    "doc_id: BIGINT, piece: INT, start: BIGINT, length: BIGINT, offset: BIGINT>>"
+)
 
 
 def cut_documents(docs: DataFrame, tokenizer: str, capacity: int, *, end_id: int) -> DataFrame:
@@ -62,37 +69,80 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     is partitioned. Repeated rows get a place each, and no rows give no rows. A length that is null
     or not within 1 to `capacity` is a `DataCheckError`.
     """
-    pieces = pieces.drop("sequence_id", "offset")
-    length, lot = F.col("length").cast("long").alias("length"), content_hash(pieces).alias("lot")
-    stored = materialize(pieces.select(F.struct("*").alias("row"), length, lot))
-    checked = F.when(F.col("length").between(1, capacity), F.col("length"))
-    histogram = dict(stored.groupBy(checked).count().collect())
-    if None in histogram:
-        raise DataCheckError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
-    places = small_table(pieces.sparkSession, _places(plan_bins(histogram, capacity)), _PLACES)
+    return _pack_stored(materialize(pieces), capacity)
+
+
+def assemble_sequences(packed: DataFrame) -> DataFrame:
+    """Per `sequence_id`, its `ids` in one value, and the origin and place of its `pieces`."""
+    part = F.struct("offset", F.struct(*_ORIGIN).alias("origin"), "ids")
     return (
-        rank_by_lot(stored, "length")
-        .join(F.broadcast(places), "length")
-        .where("rank >= low AND rank < high")
+        packed.groupBy("sequence_id")
+        .agg(F.sort_array(F.collect_list(part)).alias("parts"))
         .selectExpr(
-            "row.*",
-            "sequence + (rank - low) DIV each AS sequence_id",
-            "indent + (rank - low) % each * length AS offset",
+            "sequence_id",
+            "aggregate(parts.ids, X'', (head, tail) -> concat(head, tail)) AS ids",
+            "parts.origin AS pieces",
         )
     )
 
 
-def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Per `sequence_id`, its `ids` in one value, and the `offsets` and `doc_ids` of its pieces."""
-    pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
+def split_sequences(sequences: DataFrame) -> DataFrame:
+    """Undo `assemble_sequences`: the pieces of `cut_documents` with `sequence_id` and `offset`."""
+    width = ID_TYPE.itemsize
+    return sequences.select("sequence_id", "ids", F.inline("pieces")).selectExpr(
+        *_ORIGIN[:-1],
+        f"substring(ids, int({width} * offset) + 1, int({width} * length)) AS ids",
+        "sequence_id",
+        "offset",
+    )
+
+
+@temporary_scratch()
+def write_sequences(pieces: DataFrame, capacity: int, folder: str) -> None:
+    """Pack the pieces of `cut_documents`, and publish the assembled sequences in the folder.
+
+    The pieces are computed once. One that fills a sequence is written to its final place at once,
+    so only the shorter ones are packed and shuffled. Sequence ids are unique, but have gaps. Odd
+    rows and lengths are treated as by `pack_pieces`, and no rows give a version without sequences.
+    """
+    spark = pieces.sparkSession
+    singles = pieces.withColumn("offset", F.lit(0).cast("long")).select(
+        (2 * F.monotonically_increasing_id() + 1).alias("sequence_id"),
+        "ids",
+        F.array(F.struct(*_ORIGIN)).alias("pieces"),
+        F.when(F.col("length") == capacity, "full").otherwise("loose").alias("kind"),
+    )
+    with new_version(spark, folder) as path:
+        loose = OwnFolder(spark, f"{path}/kind=loose")
+        singles.write.parquet(path, "append", partitionBy="kind", compression="zstd")
+        short = split_sequences(spark.read.schema(_SEQUENCES).parquet(loose.path))
+        packed = _pack_stored(short, capacity).withColumn("sequence_id", 2 * F.col("sequence_id"))
+        assemble_sequences(packed).write.parquet(f"{path}/kind=packed", compression="zstd")
+        loose.remove()
+
+
+def read_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's current sequences, in the form that `assemble_sequences` gives."""
+    return spark.read.schema(_SEQUENCES).parquet(current_path(spark, folder)).drop("kind")
+
+
+def _pack_stored(pieces: DataFrame, capacity: int) -> DataFrame:
+    pieces = pieces.drop("sequence_id", "offset")
+    length = F.col("length").cast("long")
+    group = F.when(length.between(1, capacity), length).alias("group")
+    lot = content_hash(pieces).alias("lot")
+    ranking = Ranking(pieces.select(F.struct("*").alias("row"), group, lot))
+    if None in (histogram := ranking.counts):
+        raise DataCheckError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
+    places = small_table(pieces.sparkSession, _places(plan_bins(histogram, capacity)), _PLACES)
     return (
-        packed.groupBy("sequence_id")
-        .agg(pieces)
+        ranking.ranked(sorted(histogram))
+        .join(F.broadcast(places), "group")
+        .where("rank >= low AND rank < high")
         .selectExpr(
-            "sequence_id",
-            "aggregate(pieces.ids, X'', (head, tail) -> concat(head, tail)) AS ids",
-            "pieces.offset AS offsets",
-            "pieces.doc_id AS doc_ids",
+            "row.*",
+            "sequence + (rank - low) DIV each AS sequence_id",
+            "indent + (rank - low) % each * group AS offset",
         )
     )
 

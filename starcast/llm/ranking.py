@@ -1,19 +1,121 @@
-"""Numbering the rows of groups that are too large for one task."""
+"""Ranking the rows of a few very large groups, with a single shuffle of the rows.
+
+A group is ordered by a hash of its rows' content, their lot. Lots are uniform, so a lot tells
+closely where its row will stand, and with that which task should have it. The lots alone are
+counted to learn how many rows stand before each task's, and then every row is sent once.
+
+Equal rows have equal lots. Of a flood of them only one travels, to each task that is to hold some
+of its copies, and is repeated there.
+"""
+
+from collections import Counter, defaultdict
+from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import AtomicType, VariantType
 
 from starcast.session import shuffle_partitions
-from starcast.sources.tables import quoted
+from starcast.sources.scratch import materialize
+from starcast.sources.tables import quoted, small_table
 
+LOWEST_HASH, HIGHEST_HASH = -(1 << 63), (1 << 63) - 1
+
+_FEWEST_ROWS_PER_TASK = 64
 _SLICES_PER_TASK = 4
 
+# So many leading bits of a lot tell where in its group it stands.
+_LOT_BITS = 20
+
+_SPANS = "group BIGINT, low BIGINT, high BIGINT, base BIGINT, spread BIGINT"
+_SHARES = "group BIGINT, lot BIGINT, task INT, copies BIGINT"
+
 
 def content_hash(rows: DataFrame) -> Column:
-    """A 64-bit hash of each row's simple values, which orders rows whatever their layout."""
-    simple = [quoted(field.name) for field in rows.schema if isinstance(field.dataType, AtomicType)]
-    return F.xxhash64(F.lit(0), *simple)
+    """A 64-bit hash of all values of each row, which orders rows whatever their layout."""
+    values = []
+    for field in rows.schema:
+        value, kind = F.col(quoted(field.name)), field.dataType
+        plain = isinstance(kind, AtomicType) and not isinstance(kind, VariantType)
+        values += [value if plain else F.to_json(F.array(value)), F.isnull(value)]
+    return F.xxhash64(F.lit(0), *values)
+
+
+class Ranking:
+    """Ranks a table of `row`, its `group` and its `lot`, the row's `content_hash`.
+
+    Groups are whole numbers, and few enough for the driver: `counts` has the size of each. The
+    table is read twice, and a third time if it holds a flood.
+    """
+
+    def __init__(self, rows: DataFrame) -> None:
+        self._rows = rows
+        self._tallies = materialize(rows.groupBy("group", "lot").agg(F.count("*").alias("copies")))
+        self.counts = dict(self._tallies.groupBy("group").sum("copies").collect())
+
+    def ranked(self, groups: Sequence[int]) -> DataFrame:
+        """Each `row` with its `group` and its `rank` there, from 0.
+
+        The rows fill the partitions evenly, by group in the order of `groups` and then by rank.
+        """
+        spark, sizes = self._rows.sparkSession, [self.counts[group] for group in groups]
+        per_task = max(sum(sizes) // shuffle_partitions(spark) + 1, _FEWEST_ROWS_PER_TASK)
+        floods = self._tallies.where(F.col("copies") > per_task // 4).collect()
+        spans, shares = self._lay_out(groups, floods, per_task)
+
+        def table(rows: Sequence, schema: str) -> DataFrame:
+            return F.broadcast(small_table(spark, rows, schema))
+
+        def with_task(rows: DataFrame) -> DataFrame:
+            lead = f"shiftright(lot, {64 - _LOT_BITS}) + {1 << _LOT_BITS - 1}"
+            task = f"int((base + shiftright(({lead}) * spread, {_LOT_BITS})) DIV {per_task})"
+            spanned = rows.join(table(spans, _SPANS), "group").where("lot BETWEEN low AND high")
+            return spanned.withColumn("task", F.expr(task))
+
+        loads = Counter(dict(with_task(self._tallies).groupBy("task").sum("copies").collect()))
+        for _, _, task, copies in shares:
+            loads[task] += copies
+        tasks = range(sum(sizes) // per_task + 1)
+        before = zip(tasks, accumulate((loads[task] for task in tasks), initial=0))
+        starts = zip(groups, accumulate(sizes, initial=0))
+
+        sent = with_task(self._rows).selectExpr("group", "lot", "row", "task", "1L AS copies")
+        if floods:
+            flooding = self._rows.join(table(shares, _SHARES), ["group", "lot"], "semi")
+            single = flooding.dropDuplicates(["group", "lot"])
+            sent = sent.unionByName(single.join(table(shares, _SHARES), ["group", "lot"]))
+        # The lower 33 bits of this id count the rows of a partition.
+        within_task = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+        return (
+            sent.repartitionById(len(tasks), "task")
+            .join(table(starts, "group BIGINT, start BIGINT"), "group")
+            .sortWithinPartitions("start", "lot")
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+            .withColumn("within", within_task)
+            .join(table(before, "task INT, before BIGINT"), "task")
+            .selectExpr("row", "group", "before + within - start AS rank")
+        )
+
+    def _lay_out(self, groups: Sequence[int], floods: list, per_task: int) -> tuple[list, list]:
+        """Where the spans of lots between floods stand, and each task's share of each flood."""
+        floods_of = defaultdict(list)
+        for group, lot, copies in sorted(floods):
+            floods_of[group].append((lot, copies))
+        spans, shares, base = [], [], 0
+        for group in groups:
+            low = LOWEST_HASH
+            spread = self.counts[group] - sum(copies for _, copies in floods_of[group])
+            for lot, copies in floods_of[group]:
+                spans.append((group, low, lot - 1, base, spread))
+                first = base + ((lot - LOWEST_HASH >> 64 - _LOT_BITS) * spread >> _LOT_BITS)
+                for task in range(first // per_task, (first + copies - 1) // per_task + 1):
+                    share = min(first + copies, (task + 1) * per_task) - max(first, task * per_task)
+                    shares.append((group, lot, task, share))
+                low, base = lot + 1, base + copies
+            spans.append((group, low, HIGHEST_HASH, base, spread))
+            base += spread
+        return [span for span in spans if span[1] <= span[2]], shares
 
 
 def rank_by_lot(rows: DataFrame, group: str, *ties: str) -> DataFrame:

@@ -2,7 +2,10 @@
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby, pairwise
+from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starcast.llm.arrays import bounded_slices, raw_bytes
+from starcast.llm.arrays import bounded_slices, changes, raw_bytes
+
+Batches = Iterator[pa.RecordBatch]
 
 # Working arrays take some tens of bytes per byte of text, so this keeps a task's memory small.
 CHUNK_BYTES = 1 << 20
@@ -45,6 +50,7 @@ def limit_batches(spark: SparkSession) -> None:
     """Have Spark hand rows to Python in batches of a few chunks, unless the session names a size.
 
     Texts fill the default of 64 MB, and a task holds several copies of a batch outside the heap.
+    The setting lasts for the session, so no operator makes it; the ready-made jobs do.
     """
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, 4 * CHUNK_BYTES - _BATCH_SLACK)
@@ -67,18 +73,77 @@ def map_chunks(
     chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Apply `step` to chunks of rows with a `text`. It yields the columns of batches of results."""
-    layout = arrow_schema(schema)
-    limit_batches(rows.sparkSession)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Iterator[Sequence]:
         for chunk in text_chunks(batches, chunk_bytes):
-            for columns in step(chunk):
-                yield pa.record_batch(list(columns), schema=layout)
+            yield from step(chunk)
+
+    run.__name__ = step.__name__
+    return map_batches(rows, run, schema)
+
+
+def map_batches(
+    rows: DataFrame, step: Callable[[Batches], Iterable[Sequence]], schema: str
+) -> DataFrame:
+    """Apply `step` to the batches of each task. It yields the columns of batches of results."""
+    layout = arrow_schema(schema)
+
+    def run(batches: Batches) -> Batches:
+        for columns in step(batches):
+            yield pa.record_batch(list(columns), schema=layout)
 
     run.__name__ = step.__name__
     return rows.mapInArrow(run, schema)
 
 
+def map_buckets(
+    held: DataFrame,
+    passing: DataFrame,
+    buckets: int,
+    step: Callable[[pa.RecordBatch, Batches], Iterable[Sequence]],
+    schema: str,
+) -> DataFrame:
+    """Per `bucket`, a number below `buckets`: apply `step` to its held rows and its passing ones.
+
+    The held rows come as one batch and must fit in memory. The others come a batch at a time, and
+    may be any number; without any, `step` is not called.
+    """
+    none_held = pa.RecordBatch.from_pylist([], to_arrow_schema(held.schema))
+
+    def run(batches: Batches) -> Iterator[Sequence]:
+        holding = {}
+        for (bucket, passes), rows in sorted_runs(batches, "bucket", "passes"):
+            side = "passing" if passes else "held"
+            unpacked = (pa.RecordBatch.from_struct_array(batch[side]) for batch in rows)
+            if passes:
+                yield from step(holding.pop(bucket, none_held), unpacked)
+            else:
+                holding = {bucket: pa.concat_batches(unpacked)}
+
+    def as_side(rows: DataFrame, side: str) -> DataFrame:
+        passes = F.lit(side == "passing").alias("passes")
+        return rows.select(F.col("bucket").cast("int"), passes, F.struct("*").alias(side))
+
+    run.__name__ = step.__name__
+    both = as_side(held, "held").unionByName(as_side(passing, "passing"), allowMissingColumns=True)
+    ordered = both.repartitionById(buckets, "bucket").sortWithinPartitions("bucket", "passes")
+    return map_batches(ordered, run, schema)
+
+
+def sorted_runs(batches: Batches, *keys: str) -> Iterator[tuple[tuple, Batches]]:
+    """For rows that come sorted by `keys` without nulls: each value of the keys, with its rows."""
+
+    def cut() -> Iterator[tuple[tuple, pa.RecordBatch]]:
+        for batch in batches:
+            columns = [batch[key].to_numpy(zero_copy_only=False) for key in keys]
+            starts = np.flatnonzero(np.any([changes(column) for column in columns], axis=0))
+            for start, end in pairwise([*starts, len(batch)]):
+                yield tuple(column[start].item() for column in columns), batch[start:end]
+
+    for value, run in groupby(cut(), itemgetter(0)):
+        yield value, map(itemgetter(1), run)
+
+
 def from_text(step: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """A column that `step` computes from chunks of `text`, one value per text."""
 

@@ -21,7 +21,6 @@ from starcast.llm.tasks import (
     CHUNK_BYTES,
     arrow_schema,
     document_id,
-    limit_batches,
     text_chunks,
     text_hash,
     whole_text,
@@ -56,7 +55,6 @@ def write_token_files(
     if not 0 < percentile <= 100:
         raise ValueError("The percentile must lie above 0 and not above 100")
     encoder, layout = share_encoder(docs.sparkSession, tokenizer), arrow_schema(_WRITTEN)
-    limit_batches(docs.sparkSession)
     # The input partition takes part in the order so that a flood of equal rows can be divided.
     ordered = (
         docs.select(document_id(), text_hash(), F.spark_partition_id().alias("part"), whole_text())

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from starcast.errors import DataCheckError
 from starcast.llm import jobs
 from starcast.llm.bin_packing import Bins, best_fit, plan_bins, reduce_by_dominance
-from starcast.llm.packing import assemble_sequences, pack_pieces
+from starcast.llm.packing import assemble_sequences, pack_pieces, read_sequences
 from starcast.sources.tables import small_table
 from tests.llm.corpus import documents, library_ids, stored_rows
 from tests.support import bag
@@ -94,6 +94,31 @@ def test_sequences_give_every_piece_back(shuffling, rows):
     assert all(sequences[p.sequence_id][4 * p.offset :].startswith(p.ids) for p in pieces)
 
 
+def test_stored_sequences_are_gapless_and_hold_every_id(shuffling, rows, tmp_path):
+    listed = jobs.store_sequences(documents(shuffling, rows), str(tmp_path)).collect()
+    assert Counter(piece[:5] for piece in listed) == expected_pieces(rows)
+    sequences = read_sequences(shuffling, str(tmp_path)).collect()
+    assert len({sequence.sequence_id for sequence in sequences}) == len(sequences)
+    held = Counter()
+    for sequence_id, ids, pieces in sequences:
+        assert len(ids) <= 4 * 1024
+        filled = 0
+        for *origin, length, offset in pieces:
+            assert offset == filled
+            filled += length
+            held[*origin, length, zlib.crc32(ids[4 * offset : 4 * filled]), sequence_id, offset] += 1
+        assert 4 * filled == len(ids)
+    assert held == Counter(map(tuple, listed))
+    assert not list(tmp_path.glob("v*/kind=loose"))
+
+
+def test_a_flood_of_equal_pieces_is_packed_in_several_tasks(spark):
+    pieces = spark.range(3000).selectExpr("if(id < 1000, 0, id) AS name")
+    packed = pack_pieces(pieces.selectExpr("name", "name % 5 + 3 AS length"), 10)
+    assert max(bag(packed.selectExpr("spark_partition_id()")).values()) < 1.3 * 3000 / 8
+    assert packed.select("sequence_id", "offset").distinct().count() == 3000
+
+
 def test_packing_keeps_other_columns_and_ignores_partitioning(spark):
     pieces = spark.range(300).selectExpr("id AS lot", "id % 9 + 1 AS length", "0 rank", "0 offset")
     packed = pack_pieces(pieces, 10)
