@@ -10,12 +10,10 @@ rows share their fate, except that only one of them outlasts the removal of near
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starcast.llm import jobs
 from starcast.llm.decontamination import drop_contaminated
 from starcast.llm.jaccard import drop_near_duplicates
-from starcast.llm.packing import pack_pieces
 from starcast.sources.scratch import output_folder, temporary_scratch
 from starcast.sources.tables import read_table
 from starcast.sources.versions import publish
@@ -41,14 +39,9 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
-def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of a document its ids, their checksum, and its place in a sequence."""
-    placed = pack_pieces(jobs.training_pieces(docs), jobs.SEQUENCE_LENGTH)
-    return placed.select(
-        *("doc_id", "piece", "start", "length"),
-        F.crc32("ids").alias("ids_crc32"),
-        *("sequence_id", "offset", "ids"),
-    )
+def pack(spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Store the training sequences in `output`/sequences, and list the pieces that they hold."""
+    return jobs.store_sequences(docs, f"{output_folder(spark, output)}/sequences")
 
 
 STAGES = [
@@ -62,8 +55,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply all stages to `documents`. Each result is published below `output` and read back."""
-    folder, docs = output_folder(spark, output), read_table(spark, sf_dir, "documents")
+    folder, docs = output_folder(spark, output), jobs.read_documents(spark, sf_dir)
     for name, stage in STAGES:
+        options = {"output": folder} if stage is pack else {}
         with temporary_scratch():
-            docs = publish(stage(spark, docs, sf_dir), f"{folder}/{name}")
+            docs = publish(stage(spark, docs, sf_dir, **options), f"{folder}/{name}")
     return docs
