@@ -4,24 +4,24 @@ Each shard has many virtual nodes on a ring of 64-bit hashes. A row belongs to t
 after its key's hash, unless that node's shard is full: then it goes on clockwise. All rows of the
 arc before a node walk the same way, so the walk is planned on one count per arc, and a row finds
 its part of the plan by its rank in its arc. The plan's size depends only on the number of nodes.
+The rows are shuffled once, for their ranks, and that leaves each task with consecutive slots.
 """
 
 import hashlib
 import math
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.llm.ranking import content_hash, rank_by_lot
+from starcast.llm.ranking import HIGHEST_HASH, LOWEST_HASH, Ranking, content_hash
 from starcast.sources.tables import quoted, small_table
 from starcast.sources.versions import publish
 
-_LOWEST, _HIGHEST = -(1 << 63), (1 << 63) - 1
 _CELLS = "cell BIGINT, start BIGINT, end BIGINT, arc INT"
-_MOVES = "arc INT, low BIGINT, high BIGINT, shard INT, first_slot BIGINT, hops INT"
+_MOVES = "group INT, low BIGINT, high BIGINT, shard INT, hops INT, first_slot BIGINT"
 
 
 class Node(NamedTuple):
@@ -33,13 +33,12 @@ class Node(NamedTuple):
 
 
 class Move(NamedTuple):
-    """An arc's rows with ranks from `low` up to `high` fill a shard's slots from `first_slot`."""
+    """An arc's rows with ranks from `low` up to `high` pass `hops` nodes and enter a shard."""
 
     arc: int
     low: int
     high: int
     shard: int
-    first_slot: int
     hops: int
 
 
@@ -61,9 +60,10 @@ def assign_shards(
     The shards share room for `1 + slack` times the rows evenly. Without slack their counts are
     therefore at most one apart; with more, fewer rows leave their own node.
 
-    A null key is hashed like any other. Rows with equal keys are ordered by their other values and
-    overflow like any rows, so even one key cannot overfill a shard. Repeated rows get a slot each,
-    and no rows give no rows. All columns are kept, but those with the three new names are replaced.
+    A null key is hashed like any other. Which rows of an arc overflow is decided by a hash of all
+    their values, so even one key cannot overfill a shard or a task. Null, empty and long texts are
+    values like any other and stay as they are. Repeated rows get a slot each, and no rows give no
+    rows. All columns are kept, but those with the three new names are replaced.
     """
     if shards < 1 or replicas < 1 or slack < 0:
         raise ValueError("Shards and replicas must be at least 1, and the slack at least 0")
@@ -71,24 +71,25 @@ def assign_shards(
     kept = rows.drop("shard", "slot", "hops")
     shift = 64 - len(ring).bit_length()
     cells = small_table(spark, _cells(ring, shift), _CELLS)
-    on_ring = (
+    ranking = Ranking(
         rows.select(
             F.struct(*map(quoted, kept.columns)).alias("row"),
-            F.xxhash64(key).alias("lot"),
-            content_hash(kept).alias("tie"),
+            F.xxhash64(key).alias("position"),
+            content_hash(kept).alias("lot"),
         )
-        .withColumn("cell", F.shiftright("lot", shift))
+        .withColumn("cell", F.shiftright("position", shift))
         .join(F.broadcast(cells), "cell")
-        .where("lot BETWEEN start AND end")
-        .select("row", "lot", "tie", "arc")
+        .where("position BETWEEN start AND end")
+        .selectExpr("row", "arc AS group", "lot")
     )
-    counts = dict(on_ring.groupBy("arc").count().collect())
+    counts = ranking.counts
     room = sum(counts.values()) + math.ceil(sum(counts.values()) * slack)
     capacities = [room // shards + (shard < room % shards) for shard in range(shards)]
-    moves = small_table(spark, plan_moves(ring, counts, capacities), _MOVES)
+    # With the arcs of a shard side by side, most tasks write to a single shard.
+    moves = sorted(plan_moves(ring, counts, capacities), key=lambda m: (ring[m.arc][1:], m.low))
     return (
-        rank_by_lot(on_ring, "arc", "tie")
-        .join(F.broadcast(moves), "arc")
+        ranking.ranked(list(dict.fromkeys(move.arc for move in moves)))
+        .join(F.broadcast(small_table(spark, _with_slots(moves), _MOVES)), "group")
         .where("rank >= low AND rank < high")
         .selectExpr("row.*", "shard", "first_slot + rank - low AS slot", "hops")
     )
@@ -106,7 +107,7 @@ def plan_moves(ring: list[Node], counts: Mapping[int, int], capacities: list[int
         shard = ring[(arc + hops) % len(ring)].shard
         taken = min(counts[arc] - placed, capacities[shard] - loads[shard])
         if taken:
-            moves.append(Move(arc, placed, placed + taken, shard, loads[shard], hops))
+            moves.append(Move(arc, placed, placed + taken, shard, hops))
             loads[shard] += taken
         if placed + taken < counts[arc]:
             waiting.append((arc, placed + taken, hops + 1))
@@ -114,13 +115,25 @@ def plan_moves(ring: list[Node], counts: Mapping[int, int], capacities: list[int
 
 
 def write_shards(assigned: DataFrame, folder: str) -> DataFrame:
-    """Publish a sub-folder per shard, whose files hold consecutive slots, and read it back."""
-    return publish(assigned.orderBy("shard", "slot"), folder, partition_by=["shard"])
+    """Publish the result of `assign_shards` as a sub-folder per shard, and read it back.
+
+    Rows are written where they are, unchanged, and each file holds consecutive slots in order. A
+    shard without rows has no sub-folder, and no rows at all give an empty version.
+    """
+    return publish(assigned.sortWithinPartitions("shard", "slot"), folder, partition_by=["shard"])
+
+
+def _with_slots(moves: list[Move]) -> Iterator[tuple]:
+    """Each move with the first of the slots that it fills, if shards are filled in this order."""
+    filled = Counter()
+    for move in moves:
+        yield *move, filled[move.shard]
+        filled[move.shard] += move.high - move.low
 
 
 def _cells(ring: list[Node], shift: int) -> Iterator[tuple[int, int, int, int]]:
     """Each arc under the leading bits of the hashes that it covers, for an equi-join to find it."""
     ends = [node.position for node in ring]
-    for arc, (before, end) in enumerate(zip([_LOWEST - 1, *ends], [*ends, _HIGHEST])):
+    for arc, (before, end) in enumerate(zip([LOWEST_HASH - 1, *ends], [*ends, HIGHEST_HASH])):
         for cell in range((before + 1) >> shift, (end >> shift) + 1):
             yield cell, before + 1, end, arc % len(ring)

@@ -103,10 +103,11 @@ def test_stored_sequences_are_gapless_and_hold_every_id(shuffling, rows, tmp_pat
     for sequence_id, ids, pieces in sequences:
         assert len(ids) <= 4 * 1024
         filled = 0
-        for *origin, length, offset in pieces:
+        for doc_id, piece, start, length, offset in pieces:
             assert offset == filled
             filled += length
-            held[*origin, length, zlib.crc32(ids[4 * offset : 4 * filled]), sequence_id, offset] += 1
+            checksum = zlib.crc32(ids[4 * offset : 4 * filled])
+            held[doc_id, piece, start, length, checksum, sequence_id, offset] += 1
         assert 4 * filled == len(ids)
     assert held == Counter(map(tuple, listed))
     assert not list(tmp_path.glob("v*/kind=loose"))

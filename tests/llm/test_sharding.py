@@ -2,15 +2,18 @@
 
 import zlib
 from bisect import bisect_left
-from collections import Counter
+from collections import Counter, deque
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from starcast.llm import jobs
+from starcast.llm.ranking import content_hash
 from starcast.llm.sharding import assign_shards, build_ring, write_shards
 from starcast.sources.versions import read_published
 from tests.llm.corpus import ODD_ROWS, documents
-from tests.support import bag
+from tests.support import bag, executed_plan
 
 
 def assert_balanced(assigned: list, shards: int) -> None:
@@ -27,11 +30,53 @@ def test_every_row_gets_one_slot_and_keeps_its_columns(shuffling, rows):
     assert Counter(row[:-3] for row in assigned) == bag(docs.drop("shard"))
 
 
-def test_a_key_with_a_third_of_the_rows_overflows(spark):
-    skewed = spark.range(3000).selectExpr("if(id % 3 = 0, 7, id) AS doc_id", "id")
+@pytest.mark.parametrize("other", ["id", "0", "map('a', array(id % 2))"])
+def test_a_key_with_a_third_of_the_rows_overflows_and_fills_no_task(spark, other):
+    skewed = spark.range(3000).selectExpr("if(id % 3 = 0, 7, id) AS doc_id", f"{other} AS other")
     assigned = assign_shards(skewed, 16)
     assert_balanced(assigned.collect(), 16)
-    assert bag(assigned) == bag(assign_shards(skewed.repartition(5), 16))
+    assert max(bag(assigned.select(F.spark_partition_id())).values()) < 1.2 * 3000 / 8
+
+    def listed(rows):
+        return bag(rows.withColumn("other", F.col("other").cast("string")))
+
+    assert listed(assigned.select("doc_id", "other")) == listed(skewed)
+    assert listed(assigned) == listed(assign_shards(skewed.repartition(5), 16))
+
+
+@pytest.mark.parametrize(("slack", "capacities"), [(0, [101] * 3 + [100] * 2), (0.1, [111] * 5)])
+def test_the_plan_equals_a_ring_filled_row_by_row(spark, slack, capacities):
+    keys = spark.range(503 + bool(slack)).selectExpr("if(id < 90, id % 2, id) AS doc_id")
+    ring, loads, expected = build_ring(5, 3), Counter(), Counter()
+    arrivals = []
+    for doc_id, position, lot in keys.select("*", F.xxhash64("*"), content_hash(keys)).collect():
+        home = next((i for i, node in enumerate(ring) if node.position >= position), 0)
+        arrivals.append((ring[home].replica, home, lot, doc_id))
+    walking = deque((doc_id, home, 0) for _, home, _, doc_id in sorted(arrivals))
+    while walking:
+        doc_id, home, hops = walking.popleft()
+        shard = ring[(home + hops) % len(ring)].shard
+        if loads[shard] < capacities[shard]:
+            loads[shard] += 1
+            expected[doc_id, shard, hops] += 1
+        else:
+            walking.append((doc_id, home, hops + 1))
+    assert bag(assign_shards(keys, 5, replicas=3, slack=slack).drop("slot")) == expected
+
+
+def test_the_texts_are_shuffled_once_and_files_hold_consecutive_slots(spark, corpus_data, tmp_path):
+    assigned = assign_shards(jobs.read_documents(spark, corpus_data), 16)
+    plan = executed_plan(assigned.sortWithinPartitions("shard", "slot"))
+    assert plan.count("Exchange") - plan.count("BroadcastExchange") == 1
+    write_shards(assigned, str(tmp_path))
+    for file in tmp_path.glob("v*/shard=*/*.parquet"):
+        slots = pq.read_table(file)["slot"].to_pylist()
+        assert slots == list(range(slots[0], slots[0] + len(slots)))
+
+
+def test_a_table_without_rows_is_stored_as_no_shards(spark, tmp_path):
+    assert write_shards(assign_shards(documents(spark, []), 4), str(tmp_path)).isEmpty()
+    assert not list(tmp_path.glob("v*/shard=*"))
 
 
 def test_a_row_passes_only_full_shards(spark):
