@@ -100,3 +100,12 @@ def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
 def flat_lists(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The values and offsets of an array of lists without nulls."""
     return np.asarray(lists.flatten()), offsets_of(np.asarray(lists.value_lengths()))
+
+
+def padded_rows(lists: pa.Array, filler: float, width: int = 0) -> np.ndarray:
+    """Lists without nulls as the rows of a matrix, which is at least `width` wide."""
+    values, offsets = flat_lists(lists)
+    lengths = np.diff(offsets)
+    rows = np.full((len(lists), lengths.max(initial=width)), filler, values.dtype)
+    rows[np.arange(rows.shape[1]) < lengths[:, None]] = values
+    return rows
