@@ -1,17 +1,21 @@
 """Ready-made jobs over a folder with the tables `documents`, `labels` and `benchmark`.
 
 Each applies one operator to all documents, and reports per document or piece in compact columns:
-where the operator returns ids or lists, the job gives their checksum.
+where the operator returns ids or lists, the job gives their checksum. The last two take
+conversations and embeddings as tables.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.llm.decontamination import find_contamination
+from starcast.llm.hard_negatives import mine_hard_negatives
 from starcast.llm.jaccard import jaccard_join
+from starcast.llm.language_id import fit_language_identifier
 from starcast.llm.language_model import fit_context_mixing, fit_unigrams
 from starcast.llm.line_labels import fit_line_model, label_lines
 from starcast.llm.packing import cut_documents, read_sequences, split_sequences, write_sequences
+from starcast.llm.prefix_trie import build_prefix_trie, digest_ends
 from starcast.llm.quality import QualityModel, fit_quality
 from starcast.llm.sharding import assign_shards, write_shards
 from starcast.llm.tasks import document_id, limit_batches, whole_text
@@ -19,6 +23,7 @@ from starcast.llm.token_counts import count_tokens
 from starcast.llm.token_files import read_token_files, write_token_files
 from starcast.llm.tokenizer import tokenizer_file
 from starcast.llm.toxicity import ToxicityModel, fit_toxicity
+from starcast.llm.vector_blocks import write_vector_blocks
 from starcast.sources.scratch import output_folder
 from starcast.sources.tables import read_table
 
@@ -29,11 +34,13 @@ CONTEXT_LIMIT = 2048
 SEQUENCE_LENGTH = 1024
 SHARDS = 16
 SCORE_THRESHOLD = 0.7
+ANCHOR_SPACING = 50
 
 # Each model leaves out one fold of the documents: the number of folds, and which one it is.
 QUALITY_FOLD = (4, 2)
 TOXICITY_FOLD = (3, 1)
 LANGUAGE_FOLD = (7, 2)
+IDENTIFIER_FOLD = (4, 2)
 
 
 def held_out(fold: tuple[int, int]) -> Column:
@@ -168,6 +175,31 @@ def ring_shards(spark: SparkSession, data_dir: str, output: str | None = None) -
     )
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict each document's language from its bytes, having learned it outside one fold."""
+    docs = read_documents(spark, data_dir)
+    identifier = fit_language_identifier(docs.where(~held_out(IDENTIFIER_FOLD)))
+    found = identifier.identify(docs)
+    return found.select("doc_id", held_out(IDENTIFIER_FOLD), "lang_pred", "score")
+
+
+def trie_nodes(turns: DataFrame, members: DataFrame | None = None) -> DataFrame:
+    """List the openings of conversations, with what sharing them saves and who ends there."""
+    nodes, ends = build_prefix_trie(turns, members)
+    return nodes.join(digest_ends(ends), "node_id", "left").select(
+        *("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves"),
+        "saved_tokens",
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
+
+
+def training_triples(embeddings: DataFrame, output: str | None = None) -> DataFrame:
+    """Store all vectors as blocks, and mine them for the hard negatives of every fiftieth id."""
+    folder = f"{output_folder(embeddings.sparkSession, output)}/vector_blocks"
+    blocks = write_vector_blocks(embeddings, folder)
+    return mine_hard_negatives(blocks, lambda vec_id: vec_id % ANCHOR_SPACING == 0)
+
+
 def _predictions(scores: DataFrame, fold: tuple[int, int]) -> DataFrame:
     predicted = (F.col("score") >= SCORE_THRESHOLD).cast("int").alias("predicted")
     return scores.select("doc_id", held_out(fold), "score", predicted)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from starcast.llm import jobs
+from starcast.llm.packing import read_sequences
 from starcast.sources.tables import small_table
 from starcast.sources.versions import read_published
 from tests.llm.corpus import ODD_ROWS, documents, prose
@@ -40,6 +41,8 @@ def test_each_stage_removes_its_own_defect_and_nothing_else(spark, tmp_path):
         left = [row for row in left if row not in removed]
         assert bag(read_published(spark, f"{tmp_path}/out/{stage}")) == bag(documents(spark, left))
     assert sorted(row.doc_id for row in packed.collect()) == [doc_id for doc_id, _ in CLEAN]
+    sequences = read_sequences(spark, f"{tmp_path}/out/sequences").collect()
+    assert sum(len(row.ids) for row in sequences) == 4 * sum(row.length for row in packed.collect())
 
 
 def test_every_stage_copes_with_odd_rows(spark, tmp_path):
