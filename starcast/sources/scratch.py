@@ -37,10 +37,10 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return output or f"{shared_root(spark)}/starcast-output/{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute the rows once, store them, and return a scan of what was stored."""
     folder = _new_folder(rows.sparkSession)
-    rows.write.mode("append").parquet(folder)
+    rows.write.mode("append").parquet(folder, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
