@@ -4,6 +4,7 @@ Run `i` reaches from `offsets[i]` up to, but not including, `offsets[i + 1]`.
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -109,3 +110,28 @@ def padded_rows(lists: pa.Array, filler: float, width: int = 0) -> np.ndarray:
     rows = np.full((len(lists), lengths.max(initial=width)), filler, values.dtype)
     rows[np.arange(rows.shape[1]) < lengths[:, None]] = values
     return rows
+
+
+def distinct(numbers: np.ndarray) -> np.ndarray:
+    """The different numbers in ascending order, found by sorting, which beats hashing them."""
+    ascending = np.sort(numbers)
+    return ascending[changes(ascending)]
+
+
+def equal_runs(values: np.ndarray) -> list[slice]:
+    """The stretches of equal neighbours."""
+    return [slice(*ends) for ends in pairwise([*np.flatnonzero(changes(values)), len(values)])]
+
+
+def pack_ascending(numbers: np.ndarray) -> bytes:
+    """One or more ascending 64-bit numbers: the first, then the steps in as few bytes as needed."""
+    steps = np.diff(numbers.astype("<u8"), prepend=np.uint64(0))
+    width = max((int(steps[1:].max(initial=0)).bit_length() + 7) // 8, 1)
+    by_byte = steps.view(np.uint8).reshape(-1, 8)
+    return bytes([width]) + by_byte[0].tobytes() + by_byte[1:, :width].tobytes()
+
+
+def unpack_ascending(packed: bytes) -> np.ndarray:
+    """The numbers that `pack_ascending` was given, as unsigned ones."""
+    width, windows = packed[0], eight_byte_windows(np.frombuffer(packed, np.uint8))
+    return np.append(windows[1], windows[9::width] & (1 << 8 * width) - 1).cumsum()

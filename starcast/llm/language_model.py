@@ -7,32 +7,79 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.llm.arrays import binary_array, changes, owners, raw_bytes
-from starcast.llm.mixer import VALUES, ContextTable, Mixer, gram_contexts, node_logits, text_grams
+from starcast.llm.arrays import (
+    binary_array,
+    changes,
+    distinct,
+    equal_runs,
+    pack_ascending,
+    raw_bytes,
+    scramble,
+    unpack_ascending,
+)
+from starcast.llm.contexts import (
+    END,
+    HASH_BITS,
+    VALUES,
+    ContextTable,
+    cut_segments,
+    gram_keys,
+    node_logits,
+    rank_grams,
+    segment_grams,
+)
+from starcast.llm.mixer import STEP, Mixer
 from starcast.llm.tasks import (
     CHUNK_BYTES,
+    Batches,
     document_id,
-    map_chunks,
+    map_batches,
+    map_buckets,
     share,
+    sorted_runs,
     text_chunks,
     text_hash,
     whole_text,
 )
 from starcast.llm.vocabulary import HEAD_TERMS, count_terms, most_frequent, sum_over_terms
 from starcast.llm.words import Terms, Words
+from starcast.session import shuffle_partitions
 from starcast.sources.scratch import materialize
 
-# So many contexts take about 64 MB in each worker.
-HEAD_CONTEXTS = 1 << 21
+# A worker holds the head and one bucket, at about 32 bytes for each context.
+HEAD_CONTEXTS = 1 << 20
+_BUCKET_CONTEXTS = 1 << 21
+
+# A small table is still cut into up to this many buckets, so that many tasks can answer.
+_BUSY_BUCKETS = 512
 
-# A task passes its counts on when it holds this many distinct grams, in batches of so many rows.
+# A segment has at most so many steps of the mixer, and a unit of several so many distinct grams.
+SEGMENT_STEPS = 1024
+_UNIT_GRAMS = 1 << 19
+
+# A task passes its counts on when it holds this many distinct grams, in batches of so many.
 _GRAMS_PER_TALLY = 1 << 21
 _GRAMS_PER_BATCH = 1 << 16
 
+# Each task deals its units out in turn, and starts this far on from where the last one starts.
+_DEALING_STRIDE = 7919
+
+_UNITS = (
+    "unit BIGINT, part INT, doc_id BIGINT, text_hash BIGINT, n_bytes BIGINT, segment BINARY,"
+    " bucket INT, keys BINARY"
+)
+_ANSWERS = "unit BIGINT, part INT, bucket INT, paths BINARY"
+_SCORES = (
+    "doc_id BIGINT, text_hash BIGINT, n_bytes BIGINT, log10_probability DOUBLE,"
+    " bits_per_byte DOUBLE"
+)
+
+Tallies = Iterator[tuple[np.ndarray, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class ContextMixingModel:
@@ -40,41 +87,57 @@ class ContextMixingModel:
 
     `contexts` is a stored table with a row for every `context` seen in training: its frequency `n`
     and its `logits`. It grows with the corpus, so only a head of the most frequent rows is
-    broadcast, and the others are joined to the texts that need them.
+    broadcast, and the others lie in buckets by their hash. Texts are scored in three steps:
+
+    1. They are stored in units of bounded size: many short texts, or one segment of a long one.
+       A unit asks once for each key that the head lacks, in one packed request per bucket.
+    2. The task that holds a bucket answers each request with a path per key, in the same order.
+    3. Units meet their answers and are coded. A long text's parts pass one mixer in their order.
     """
 
     contexts: DataFrame
 
-    def score(self, docs: DataFrame, *, head_contexts: int = HEAD_CONTEXTS) -> DataFrame:
+    def score(
+        self,
+        docs: DataFrame,
+        *,
+        head_contexts: int = HEAD_CONTEXTS,
+        segment_steps: int = SEGMENT_STEPS,
+    ) -> DataFrame:
         """Per row: `doc_id`, `text_hash`, `n_bytes`, `log10_probability` and `bits_per_byte`.
 
         The end of a text is predicted like one more byte, so a null or empty text has a finite
         score. Equal texts score equally, and each row is scored whatever its `doc_id` or length. No
-        rows give no rows, and other columns are ignored. The size of the head changes no score.
+        rows give no rows, and other columns are ignored. The two sizes change no score.
         """
-        frequent = most_frequent(self.contexts, head_contexts).select("context", "logits")
-        table = _context_table(*(column.combine_chunks() for column in frequent.toArrow().columns))
-        head = share(docs.sparkSession, table)
+        spark = docs.sparkSession
+        frequent = most_frequent(self.contexts, head_contexts).toArrow()
+        head, tasks = share(spark, _context_table(frequent)), shuffle_partitions(spark)
+        n_others = self.contexts.count() - len(frequent)
+        buckets = max(n_others // _BUCKET_CONTEXTS + 1, min(tasks, _BUSY_BUCKETS))
+        width = (1 << HASH_BITS) // buckets + 1
+        others = self.contexts.where(F.col("n") < (pc.min(frequent["n"]).as_py() or math.inf))
+        others = others.selectExpr("context", "logits", f"context DIV {width} AS bucket")
+
+        def ask_for_contexts(batches: Batches) -> Iterator[list]:
+            return _units_and_requests(batches, head.value, segment_steps * STEP, width)
+
+        def code_units(batches: Batches) -> Iterator[list]:
+            return _code_units(batches, head.value)
+
         texts = docs.select(document_id(), text_hash(), whole_text())
-        if len(table) < self.contexts.count():
-            texts = _with_tail(texts, self.contexts, head)
-
-        def code_chunk(chunk: pa.RecordBatch) -> Iterator[tuple]:
-            tables = [head.value]
-            if "tail" in chunk.column_names:
-                tables.append(_context_table(*chunk["tail"].flatten().flatten()))
-            nats = Mixer(*tables).code_lengths(chunk["text"])
-            sizes = np.asarray(pc.binary_length(chunk["text"]))
-            scores = -nats / math.log(10), nats / math.log(2) / (sizes + 1)
-            yield chunk["doc_id"], chunk["text_hash"], sizes, *scores
-
-        return map_chunks(
-            texts,
-            code_chunk,
-            "doc_id BIGINT, text_hash BIGINT, n_bytes BIGINT,"
-            " log10_probability DOUBLE, bits_per_byte DOUBLE",
-            4 * CHUNK_BYTES,
+        units = materialize(map_batches(texts, ask_for_contexts, _UNITS), compression="zstd")
+        requests = units.where("bucket IS NOT NULL").select("unit", "part", "bucket", "keys")
+        answers = map_buckets(others, requests, buckets, _answer_requests, _ANSWERS)
+        dealt = f"shiftright(unit, 32) * {_DEALING_STRIDE} + unit % {1 << 32}"
+        answered = (
+            units.where("bucket IS NULL")
+            .drop("keys")
+            .unionByName(answers, allowMissingColumns=True)
+            .repartitionById(tasks, F.expr(f"int(({dealt}) % {tasks})"))
+            .sortWithinPartitions("unit", "part", "bucket")
         )
+        return map_batches(answered, code_units, _SCORES)
 
 
 def fit_context_mixing(docs: DataFrame) -> ContextMixingModel:
@@ -83,17 +146,27 @@ def fit_context_mixing(docs: DataFrame) -> ContextMixingModel:
     A null text counts as an empty one and a repeated row as often as it occurs. Without rows the
     model gives every bit even odds.
     """
+    tasks = shuffle_partitions(docs.sparkSession)
+
+    def count_grams(batches: Batches) -> Iterator[tuple]:
+        for grams, counts in _summed(_gram_counts(batches)):
+            # Grams that differ only in their first two bytes share most keys, and stay together.
+            task = (scramble(grams >> 16) % tasks).astype(np.min_scalar_type(tasks))
+            order = np.argsort(task, kind="stable")
+            lots = [order[run] for run in equal_runs(task[order])]
+            yield (
+                [task[lot[0]] for lot in lots],
+                [pack_ascending(grams[lot]) for lot in lots],
+                [pack_ascending(counts[lot].cumsum()) for lot in lots],
+            )
+
+    schema = "task INT, grams BINARY, running_counts BINARY"
+    tallies = map_batches(docs.select(whole_text()), count_grams, schema)
+    schema = "context BIGINT, value BIGINT, n BIGINT"
+    values = map_batches(tallies.repartitionById(tasks, "task"), _count_values, schema)
     by_value = [F.expr(f"sum(if(value = {value}, n, 0)) AS n{value}") for value in range(VALUES)]
-    contexts = (
-        docs.select(whole_text())
-        .mapInArrow(_count_grams, "gram BIGINT, n BIGINT")
-        .groupBy("gram")
-        .agg(F.sum("n").alias("n"))
-        .mapInArrow(_count_values, "context BIGINT, value BIGINT, n BIGINT")
-        .groupBy("context")
-        .agg(*by_value)
-        .mapInArrow(_context_logits, "context BIGINT, n BIGINT, logits BINARY")
-    )
+    counts = values.groupBy("context").agg(*by_value)
+    contexts = map_batches(counts, _context_logits, "context BIGINT, n BIGINT, logits BINARY")
     return ContextMixingModel(materialize(contexts))
 
 
@@ -134,61 +207,127 @@ def fit_unigrams(docs: DataFrame) -> UnigramModel:
     return UnigramModel(counts, n_ends, n_words + n_ends, n_distinct + (n_ends > 0))
 
 
-def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    grams = counts = nothing = np.zeros(0, np.int64)
+def _gram_counts(batches: Batches) -> Tallies:
     for chunk in text_chunks(batches, 4 * CHUNK_BYTES):
-        new, times = np.unique(text_grams(chunk["text"])[0], return_counts=True)
-        grams, counts = np.append(grams, new), np.append(counts, times)
-        # Both parts are sorted already, so a stable sort only has to merge them.
-        order = np.argsort(grams, kind="stable")
-        firsts = np.flatnonzero(changes(grams[order]))
-        grams, counts = grams[order[firsts]], np.add.reduceat(counts[order], firsts)
-        if len(grams) >= _GRAMS_PER_TALLY:
-            yield from pa.table({"gram": grams, "n": counts}).to_batches(_GRAMS_PER_BATCH)
-            grams = counts = nothing
-    yield from pa.table({"gram": grams, "n": counts}).to_batches(_GRAMS_PER_BATCH)
-
-
-def _count_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, _, segments in cut_segments(chunk["text"], SEGMENT_STEPS * STEP):
+            yield np.unique(segment_grams(segments)[0], return_counts=True)
+
+
+def _summed(tallies: Tallies) -> Tallies:
+    """Merge tallies of ascending grams and their counts into few, each of bounded size."""
+    held, n_held, n_merged = [], 0, 0
+    for tally in tallies:
+        held.append(tally)
+        n_held += len(tally[0])
+        if n_held >= min(4 * n_merged, 2 * _GRAMS_PER_TALLY):
+            held = [_merged(held)]
+            n_held = n_merged = len(held[0][0])
+        if n_merged >= _GRAMS_PER_TALLY:
+            yield held.pop()
+            n_held = n_merged = 0
+    if held:
+        yield _merged(held)
+
+
+def _merged(tallies: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    grams, counts = map(np.concatenate, zip(*tallies))
+    # The parts are sorted already, so a stable sort only has to merge them.
+    order = np.argsort(grams, kind="stable")
+    firsts = np.flatnonzero(changes(grams[order]))
+    return grams[order[firsts]], np.add.reduceat(counts[order], firsts)
+
+
+def _count_values(batches: Batches) -> Iterator[tuple]:
+    def unpacked(grams: bytes, running_counts: bytes) -> tuple[np.ndarray, np.ndarray]:
+        counts = np.diff(unpack_ascending(running_counts).view(np.int64), prepend=0)
+        return unpack_ascending(grams).view(np.int64), counts
+
+    rows = (row for batch in batches for row in batch.drop_columns("task").to_pylist())
+    for grams, counts in _summed(unpacked(**row) for row in rows):
+        for first in range(0, len(grams), _GRAMS_PER_BATCH):
+            keys, places = gram_keys(grams[first : first + _GRAMS_PER_BATCH])
+            totals = np.zeros(len(keys), np.int64)
+            each = np.repeat(counts[first : first + _GRAMS_PER_BATCH], places[0].size)
+            np.add.at(totals, places.ravel(), each)
+            yield keys // VALUES, keys % VALUES, totals
+
+
+def _context_logits(batches: Batches) -> Iterator[tuple]:
     for batch in batches:
-        for contexts, values, codes in gram_contexts(np.asarray(batch["gram"])):
-            counts = np.zeros(len(contexts), np.int64)
-            np.add.at(counts, codes, np.asarray(batch["n"]))
-            yield pa.record_batch({"context": contexts, "value": values, "n": counts})
+        counts = np.column_stack(batch.columns[1:])
+        logits = binary_array(node_logits(counts), VALUES * np.arange(len(batch) + 1))
+        yield batch["context"], counts.sum(1), logits
 
 
-def _context_logits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _context_table(rows: pa.Table) -> ContextTable:
+    logits = raw_bytes(rows["logits"].combine_chunks())[0].view(np.int8)
+    return ContextTable(rows["context"].to_numpy(), logits)
+
+
+def _units_and_requests(
+    batches: Batches, head: ContextTable, segment_bytes: int, bucket_width: int
+) -> Iterator[list]:
+    """For each part of each unit, a row per segment and then a row per bucket that it asks."""
+    unit = TaskContext.get().partitionId() << 32
+    for chunk in text_chunks(batches, 4 * CHUNK_BYTES):
+        about = chunk["doc_id"], chunk["text_hash"], pc.binary_length(chunk["text"])
+        for texts, part, segments in cut_segments(chunk["text"], segment_bytes):
+            for some, grams in _of_bounded_variety(segments, slice(0, len(segments))):
+                unit += part == 0
+                n = some.stop - some.start
+                described = [column.take(texts[some]) for column in about]
+                yield [[unit] * n, [part] * n, *described, segments[some], *[pa.nulls(n)] * 2]
+
+                keys, _ = gram_keys(grams)
+                asked = distinct(keys[head.find(keys) < 0])
+                bucket = asked // VALUES // bucket_width
+                requests = [pack_ascending(asked[run]) for run in equal_runs(bucket)]
+                n = len(requests)
+                yield [[unit] * n, [part] * n, *[pa.nulls(n)] * 4, distinct(bucket), requests]
+
+
+def _of_bounded_variety(segments: pa.Array, some: slice) -> Iterator[tuple[slice, np.ndarray]]:
+    """Halve some segments until they have few enough distinct grams, and give those too."""
+    grams, middle = distinct(segment_grams(segments[some])[0]), (some.start + some.stop) // 2
+    if len(grams) <= _UNIT_GRAMS or middle == some.start:
+        yield some, grams
+    else:
+        yield from _of_bounded_variety(segments, slice(some.start, middle))
+        yield from _of_bounded_variety(segments, slice(middle, some.stop))
+
+
+def _answer_requests(bucket: pa.RecordBatch, batches: Batches) -> Iterator[tuple]:
+    table = _context_table(pa.table(bucket))
     for batch in batches:
-        counts = np.column_stack(batch.columns[1:])
-        logits = binary_array(node_logits(counts), VALUES * np.arange(len(batch) + 1))
-        yield pa.record_batch({"context": batch["context"], "n": counts.sum(1), "logits": logits})
-
-
-def _context_table(contexts: pa.Array, logits: pa.Array) -> ContextTable:
-    return ContextTable(np.asarray(contexts), raw_bytes(logits)[0].view(np.int8))
-
-
-def _with_tail(texts: DataFrame, contexts: DataFrame, head: Broadcast) -> DataFrame:
-    """Add each text's `tail`: the `context` and `logits` of what it needs beyond the head."""
-
-    def ask_chunk(chunk: pa.RecordBatch) -> Iterator[tuple]:
-        grams, offsets = text_grams(chunk["text"])
-        text = owners(offsets)
-        for needed, _, codes in gram_contexts(grams):
-            missing = np.flatnonzero((head.value.find(needed) < 0).take(codes))
-            pairs = np.unique(text[missing] << 32 | codes[missing])
-            yield chunk["key"].take(pairs >> 32), needed[pairs & 0xFFFFFFFF]
-
-    # The id spreads copies of a text. Rows that share a key only get more contexts than they need.
-    keyed = texts.withColumn("key", F.xxhash64("doc_id", "text_hash"))
-    tails = (
-        map_chunks(keyed.select("key", "text"), ask_chunk, "key BIGINT, context BIGINT")
-        .distinct()
-        .join(contexts, "context")
-        .groupBy("key")
-        .agg(F.collect_list(F.struct("context", "logits")).alias("tail"))
-    )
-    return keyed.join(tails, "key", "left").drop("key")
+        requests = (unpack_ascending(keys).view(np.int64) for keys in batch["keys"].to_pylist())
+        paths = [table.paths(keys, table.find(keys)).tobytes() for keys in requests]
+        yield batch["unit"], batch["part"], batch["bucket"], paths
+
+
+def _code_units(batches: Batches, head: ContextTable) -> Iterator[list]:
+    """Code the units, which come by part, each with its answers in the order of their buckets."""
+    for (_, part), own in sorted_runs(batches, "unit", "part"):
+        rows = pa.concat_batches(own)
+        texts = rows.filter(rows["bucket"].is_null())
+        answers = raw_bytes(rows["paths"].drop_null())[0].view(np.uint32)
+        if part == 0:
+            mixer = Mixer(len(texts))
+        grams, bounds = segment_grams(texts["segment"])
+        grams, codes = rank_grams(grams)
+        mixer.code(_gram_paths(grams, head, answers), codes, bounds)
+        if texts["segment"][0].as_py().endswith(END):
+            bits_per_byte = mixer.nats / math.log(2) / (np.asarray(texts["n_bytes"]) + 1)
+            about = texts.select(["doc_id", "text_hash", "n_bytes"]).columns
+            yield [*about, -mixer.nats / math.log(10), bits_per_byte]
+
+
+def _gram_paths(grams: np.ndarray, head: ContextTable, answers: np.ndarray) -> np.ndarray:
+    """By gram, half-byte and order. The answers are for the keys that the head lacks, ascending."""
+    keys, places = gram_keys(grams)
+    rows = head.find(keys)
+    paths = head.paths(keys, rows)
+    paths[rows < 0] = answers[np.unique(keys[rows < 0], return_inverse=True)[1]]
+    return paths.take(places)
 
 
 def _lower_words(texts: pa.Array) -> Terms:

@@ -1,37 +1,18 @@
-"""The arithmetic of logistic context mixing on a chunk of texts.
+"""The arithmetic of online logistic mixing, for many texts side by side.
 
-A text is its UTF-8 bytes and an end mark. For each order, the bytes before a half-byte are a
-context, which has a hash of its own and counts which of the 16 values followed it in training.
-Those counts predict each of the four bits in turn; an unseen context gives even odds. A mixer adds
-the predictions' log-odds with weights that a gate selects, and an adaptive map then bends the sum
-by how reliable sums of that size have been. Both learn online while a text is scored, only from
-bytes already coded, and start afresh for every text.
-
-A gram is a byte with the bytes of its longest context, as a little-endian number.
+Each order of `contexts` gives log-odds for every bit. A mixer adds them with weights that a gate
+selects, and an adaptive map then bends the sum by how reliable sums of that size have been. Both
+learn while a text is scored, only from bytes already coded, and start afresh for every text.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-
-from starcast.llm.arrays import eight_byte_windows, offsets_of, raw_bytes, scramble
-
-ORDERS = (1, 2, 3, 5)
-VALUES = 16
 
-# Ends a text and fills the context before its start. UTF-8 never contains it.
-_END = 0xFF
-
-# Log-odds are stored in one byte, in units of one over this.
-_LOGIT_SCALE = 12
-_PSEUDO_COUNT = 0.15
+from starcast.llm.contexts import LOGIT_SCALE
 
 # Texts are coded so many side by side, in steps of so many bytes. After each step the mixer learns
 # from all of its decisions.
-_LANES = 32
-_STEP = 256
+_LANES = 16
+STEP = 256
 
 # The gate tells whether the longest context has a firm opinion. These are the weights that each
 # text starts with when it has not, and when it has.
@@ -43,135 +24,56 @@ _SUREST = 20.0
 # The map is linear between log-odds of these sizes, and learns how much it bends at each.
 _KNOTS = (1.0, 3.0)
 
-# A context's decisions form a binary tree with nodes 1 to 15. For each value and each of its bits:
-# the node that decides it, and +1 or -1 for a one or a zero.
-_NODES = (VALUES + np.arange(VALUES))[:, None] >> np.arange(4, 0, -1)
-_SIGNS = ((np.arange(VALUES)[:, None] >> np.arange(3, -1, -1) & 1) * 2 - 1).astype(np.int8)
-
-
-def text_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The gram of every byte and end mark of the texts, and each text's offsets among them."""
-    data, bounds = _framed(texts)
-    coded = np.ones(len(data) - 7, bool)
-    coded[(bounds[1:-1, None] + np.arange(-7, 0)).ravel()] = False
-    grams = eight_byte_windows(data)[:-7][coded]
-    grams >>= 8 * (7 - max(ORDERS))
-    return grams.view(np.int64), bounds - 7 * np.arange(len(bounds))
-
 
-def gram_contexts(grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """By order and half-byte: hashes of contexts, the values after them, and which is each gram's.
+class Mixer:
+    """What has been learned from each of some texts so far, and in `nats` what they have cost.
 
-    A context and its kind fit into 64 bits and the hash is one-to-one, so no two contexts collide.
+    That is the negative natural logarithm of the probability of the bytes coded.
     """
-    for order in ORDERS:
-        short, codes = _encoded(grams >> 8 * (max(ORDERS) - order))
-        high, low = short >> 8 * order + 4, short >> 8 * order & 15
-        before = (short & (1 << 8 * order) - 1) << 8 | order << 5
-        yield scramble(before).view(np.int64), high, codes
-        yield scramble(before | VALUES | high).view(np.int64), low, codes
-
-
-def node_logits(counts: np.ndarray) -> np.ndarray:
-    """From 16 counts per context to the log-odds of a one at each of its nodes, in a byte each."""
-    level = counts.reshape(-1, VALUES).astype(np.float64)
-    logits = np.zeros(level.shape)
-    while (nodes := level.shape[1] // 2) > 0:
-        zeros, ones = level[:, 0::2], level[:, 1::2]
-        logits[:, nodes : 2 * nodes] = np.log((ones + _PSEUDO_COUNT) / (zeros + _PSEUDO_COUNT))
-        level = zeros + ones
-    return np.rint(logits * _LOGIT_SCALE).clip(-127, 127).astype(np.int8).ravel()
-
-
-class ContextTable:
-    """A hash table of contexts and their `node_logits`, as large as their number requires."""
-
-    def __init__(self, contexts: np.ndarray, logits: np.ndarray) -> None:
-        hashes, rows = np.unique(contexts.view(np.uint64), return_index=True)
-        # One more row ends every search, and holds the even odds of the contexts not listed.
-        self._hashes = np.append(hashes, ~np.uint64(0))
-        self._logits = np.append(logits.reshape(-1, VALUES)[rows], np.zeros(VALUES, np.int8))
-        self._shift = 63 - len(hashes).bit_length()
-        buckets = (hashes >> self._shift).view(np.int64)
-        sizes = np.bincount(buckets, minlength=1 << 64 - self._shift)
-        self._starts = offsets_of(sizes).astype(np.int32)
-
-    def __len__(self) -> int:
-        return len(self._hashes) - 1
-
-    def find(self, contexts: np.ndarray) -> np.ndarray:
-        """The row of each context, or -1 if it is not listed."""
-        hashes = contexts.view(np.uint64)
-        rows = self._starts.take((hashes >> self._shift).view(np.int64)).astype(np.int64)
-        behind = np.flatnonzero(self._hashes.take(rows) < hashes)
-        while len(behind):
-            rows[behind] += 1
-            behind = behind[self._hashes.take(rows[behind]) < hashes[behind]]
-        return np.where(self._hashes.take(rows) == hashes, rows, -1)
-
-    def paths(self, contexts: np.ndarray, values: np.ndarray) -> np.ndarray:
-        """The log-odds of each value's four bits after its context, as the bytes of one number."""
-        nodes = _NODES.take(values, axis=0)
-        nodes += VALUES * self.find(contexts)[:, None]
-        return (self._logits.take(nodes) * _SIGNS.take(values, axis=0)).view(np.uint32).ravel()
 
+    def __init__(self, texts: int) -> None:
+        self.nats = np.zeros(texts)
+        self._weights = np.tile(np.float32(_FIRST_WEIGHTS), (texts, 2, 1, 1))
+        self._bends = np.zeros((texts, 2, 1, len(_KNOTS)), np.float32)
 
-class Mixer:
-    """Scores texts with the predictors of one or more tables that have no context in common."""
-
-    def __init__(self, *tables: ContextTable) -> None:
-        self._tables = tables
-
-    def code_lengths(self, texts: pa.Array) -> np.ndarray:
-        """The negative natural logarithm of each text's probability, its end mark included."""
-        grams, bounds = text_grams(texts)
-        grams, codes = _encoded(grams)
-        paths, sizes = self._paths(grams), np.diff(bounds)
-        longest_first = np.argsort(-sizes)
-        starts, sizes = bounds[longest_first], sizes[longest_first]
-        weights = np.tile(np.float32(_FIRST_WEIGHTS), (len(sizes), 2, 1, 1))
-        bends = np.zeros((len(sizes), 2, 1, len(_KNOTS)), np.float32)
-        lengths = np.zeros(len(sizes))
-        for done in range(0, sizes[0], _STEP):
+    def code(self, paths: np.ndarray, codes: np.ndarray, bounds: np.ndarray) -> None:
+        """Code the next segment of each text. Unless it is the last, it must fill whole steps.
+
+        `bounds` cuts `codes` into segments. Each code picks a byte's `paths` by half and order.
+        """
+        order = np.argsort(-np.diff(bounds))
+        starts, sizes = bounds[order], np.diff(bounds)[order]
+        weights, bends, nats = self._weights[order], self._bends[order], self.nats[order]
+        for done in range(0, sizes[0], STEP):
             active = np.count_nonzero(sizes > done)
             for first in range(0, active, _LANES):
                 lanes = slice(first, min(first + _LANES, active))
                 inputs = _inputs(paths, codes, starts[lanes] + done, sizes[lanes] - done)
-                lengths[lanes] += _code_step(inputs, weights[lanes], bends[lanes])
+                nats[lanes] += _code_step(inputs, weights[lanes], bends[lanes])
         # Past a text's end all inputs are zero, which has cost one bit for each bit of padding.
-        lengths -= 4 * (-sizes % _STEP) * np.float64(np.log(np.float32(4)))
-        return lengths[np.argsort(longest_first)]
-
-    def _paths(self, grams: np.ndarray) -> np.ndarray:
-        """By gram, half-byte and order, so that one lookup fetches all that predicts a byte."""
-        paths = [
-            sum(table.paths(contexts, values) for table in self._tables).take(codes)
-            for contexts, values, codes in gram_contexts(grams)
-        ]
-        return np.reshape(paths, (len(ORDERS), 2, -1)).T.copy()
+        nats -= 2 * (-sizes % STEP) * np.float64(np.log(np.float32(16)))
+        self._weights[order], self._bends[order], self.nats[order] = weights, bends, nats
 
 
 def _inputs(
     paths: np.ndarray, codes: np.ndarray, starts: np.ndarray, left: np.ndarray
 ) -> np.ndarray:
     """By text, half-byte, order and bit of one step: the stored log-odds of the true bit."""
-    steps = np.arange(_STEP)
-    found = paths.take(codes.take(starts[:, None] + steps, mode="clip"), axis=0)
-    found = found.transpose(0, 2, 3, 1).copy()
-    # The texts come longest first, so those that end within this step are the last ones.
-    ending = np.count_nonzero(left >= _STEP)
-    found[ending:] *= steps < left[ending:, None, None, None]
-    return found.view(np.int8)
+    found = paths.take(codes.take(starts[:, None] + np.arange(STEP), mode="clip"), axis=0)
+    for text in np.flatnonzero(left < STEP):
+        found[text, left[text] :] = 0
+    return found.transpose(0, 2, 3, 1).copy().view(np.int8)
 
 
 def _code_step(stored: np.ndarray, weights: np.ndarray, bends: np.ndarray) -> np.ndarray:
     """Each text's code length for one step; then its weights and bends learn from that step."""
-    inputs = stored.astype(np.float32, order="C")
-    firm = (np.abs(stored[:, :, -1]) >= round(_FIRM * _LOGIT_SCALE)).astype(np.float32)
-    by_gate = weights / _LOGIT_SCALE @ inputs
-    against = by_gate[:, :, 0] - by_gate[:, :, 1]
+    inputs = stored.astype(np.float32)
+    firm = (np.abs(stored[:, :, -1]) >= round(_FIRM * LOGIT_SCALE)).astype(np.float32)
+    by_gate = np.empty((2, *firm.shape), np.float32)
+    np.matmul(weights / -LOGIT_SCALE, inputs, out=by_gate.transpose(1, 2, 0, 3))
+    against = by_gate[1] - by_gate[0]
     against *= firm
-    against -= by_gate[:, :, 0]
+    against += by_gate[0]
     hinges = np.empty((len(_KNOTS), *against.shape), np.float32)
     for knot, hinge in zip(_KNOTS, hinges):
         against.clip(-knot, knot, out=hinge)
@@ -180,22 +82,12 @@ def _code_step(stored: np.ndarray, weights: np.ndarray, bends: np.ndarray) -> np
     odds_against = np.exp(against.clip(-_SUREST, _SUREST, out=against), out=against)
     one_in = 1 + odds_against
 
-    error = odds_against / one_in
-    by_gate = np.stack([error * (1 - firm), error * firm], axis=2)
-    slopes = by_gate @ inputs.swapaxes(2, 3) / _LOGIT_SCALE
-    weights += (_MIXER_RATE * slopes).clip(-_LONGEST_MOVE, _LONGEST_MOVE)
-    slopes = -(hinges @ error[..., None]).swapaxes(2, 3)
-    bends += (_MAP_RATE * slopes).clip(-_LONGEST_MOVE, _LONGEST_MOVE)
-    return np.log(one_in[:, 0] * one_in[:, 1]).sum(axis=1, dtype=np.float64)
-
-
-def _encoded(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct numbers, and the place of each number among them."""
-    encoded = pc.dictionary_encode(pa.array(numbers))
-    return np.asarray(encoded.dictionary), np.asarray(encoded.indices)
-
-
-def _framed(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes and offsets of the texts, each with seven marks before it and one after it."""
-    mark = bytes([_END])
-    return raw_bytes(pc.binary_join_element_wise(7 * mark, texts.cast(pa.binary()), mark, b""))
+    error = np.divide(odds_against, one_in, out=against)
+    np.subtract(error, np.multiply(error, firm, out=by_gate[1]), out=by_gate[0])
+    slopes = by_gate.transpose(1, 2, 0, 3) @ inputs.swapaxes(2, 3)
+    weights += (_MIXER_RATE / LOGIT_SCALE * slopes).clip(-_LONGEST_MOVE, _LONGEST_MOVE)
+    slopes = (hinges @ error[..., None]).swapaxes(2, 3)
+    bends -= (_MAP_RATE * slopes).clip(-_LONGEST_MOVE, _LONGEST_MOVE)
+    # The product of four bits' factors cannot overflow, and saves three logarithms.
+    pairs = one_in[:, 0] * one_in[:, 1]
+    return np.log(pairs[:, : 2 * STEP] * pairs[:, 2 * STEP :]).sum(axis=1, dtype=np.float64)

@@ -1,35 +1,50 @@
 """Context mixing as a proper and useful model, and word counts against brute force."""
 
+import base64
 import math
 import random
 import string
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
+from concurrent.futures import ProcessPoolExecutor
+from multiprocessing import get_context
 
 import numpy as np
 import pyarrow as pa
 import pytest
-
-from starcast.llm import jobs
-from starcast.llm.language_model import fit_context_mixing
-from starcast.llm.mixer import (
+from hypothesis import given
+from hypothesis import strategies as st
+
+from starcast.llm import jobs, language_model
+from starcast.llm.arrays import pack_ascending, unpack_ascending
+from starcast.llm.contexts import (
+    END,
+    HISTORY,
     ORDERS,
     VALUES,
     ContextTable,
-    Mixer,
-    gram_contexts,
+    gram_keys,
     node_logits,
-    text_grams,
+    segment_grams,
 )
+from starcast.llm.language_model import fit_context_mixing
+from starcast.llm.mixer import Mixer
+from starcast.session import local_session
 from tests.llm.corpus import documents, prose, words_of
 
 
+def keys_of(texts: list[str | bytes | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of every byte of the uncut texts, and where each text's bytes begin."""
+    raw = pa.array([text or "" for text in texts], pa.binary()).to_pylist()
+    grams, bounds = segment_grams(pa.array([HISTORY * END + text + END for text in raw]))
+    keys, places = gram_keys(grams)
+    return keys[places], bounds
+
+
 def counts_of(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    grams = [text_grams(pa.array([text or ""]))[0] for text in texts]
-    found = gram_contexts(np.concatenate([np.zeros(0, np.int64), *grams]))
-    contexts, values = np.hstack([(hashes[codes], after[codes]) for hashes, after, codes in found])
-    contexts, rows = np.unique(contexts, return_inverse=True)
-    return contexts, np.bincount(VALUES * rows + values, minlength=VALUES * len(contexts))
+    keys, times = np.unique(keys_of(texts)[0], return_counts=True)
+    contexts, rows = np.unique(keys // VALUES, return_inverse=True)
+    return contexts, np.bincount(VALUES * rows + keys % VALUES, times, VALUES * len(contexts))
 
 
 def logits_of(texts: list[str | None]) -> ContextTable:
@@ -37,51 +52,106 @@ def logits_of(texts: list[str | None]) -> ContextTable:
     return ContextTable(contexts, node_logits(counts))
 
 
+def decisions(text: str) -> list[tuple[int, list[tuple], int]]:
+    """For each bit of a text: its half of the byte, its context of each order, and its value."""
+    data = b"\xff" * 5 + text.encode() + b"\xff"
+    return [
+        (bit // 4, [(data[at - order : at], digits[:bit]) for order in (1, 2, 3, 5)], int(value))
+        for at, digits in ((at, f"{data[at]:08b}") for at in range(5, len(data)))
+        for bit, value in enumerate(digits)
+    ]
+
+
+def log10_bit_by_bit(training: list[str], text: str) -> float:
+    def cut(value: float, size: float) -> float:
+        return max(-size, min(size, value))
+
+    counts = defaultdict(lambda: [0.15, 0.15])
+    for _, contexts, value in (decision for seen in training for decision in decisions(seen)):
+        for context in contexts:
+            counts[context][value] += 1
+    first = {False: [0, 0.1, 0.45, 0.45], True: [0, 0.1, 0.4, 0.6], "map": [0, 0]}
+    learned = {(half, kind): list(values) for half in (0, 1) for kind, values in first.items()}
+    total, moves = 0.0, Counter()
+    for number, (half, contexts, value) in enumerate(decisions(text), start=1):
+        odds = (counts[context][value] / counts[context][1 - value] for context in contexts)
+        inputs = [cut(round(12 * math.log(ratio)), 127) / 12 for ratio in odds]
+        firm = abs(inputs[-1]) >= 1.5
+        mixed = sum(weight * x for weight, x in zip(learned[half, firm], inputs))
+        hinges = [cut(mixed, 1), cut(mixed, 3)]
+        bent = mixed + sum(bend * hinge for bend, hinge in zip(learned[half, "map"], hinges))
+        chance = 1 / (1 + math.exp(-cut(bent, 20)))
+        total += math.log10(chance)
+        for kind, rate, values in ((firm, 0.003, inputs), ("map", 0.0005, hinges)):
+            for place, x in enumerate(values):
+                moves[half, kind, place] += rate * (1 - chance) * x
+        while moves and number % (8 * 256) == 0:
+            (half, kind, place), move = moves.popitem()
+            learned[half, kind][place] += cut(move, 0.1)
+    return total
+
+
 def noise(letters: str, size: int) -> str:
     # Random letters made up for the tests, in which few long contexts repeat.
     return "".join(random.Random(size).choices(letters, k=size))
 
 
-def code_lengths(mixer: Mixer, *texts: str | bytes) -> np.ndarray:
-    return mixer.code_lengths(pa.array(texts))
+def code_lengths(table: ContextTable, *texts: str | bytes) -> np.ndarray:
+    (keys, bounds), mixer = keys_of(list(texts)), Mixer(len(texts))
+    paths = table.paths(keys.ravel(), table.find(keys.ravel())).reshape(keys.shape)
+    mixer.code(paths, np.arange(len(keys)), bounds)
+    return mixer.nats
+
+
+def score_noise_in_a_small_heap() -> list[float]:
+    # Random bytes made up for the test, in which hardly a long context repeats.
+    text = base64.b64encode(random.Random(0).randbytes(3 << 20)).decode()
+    with local_session(2, {"spark.driver.memory": "1800m"}) as spark:
+        docs = documents(spark, [(1, "hello world"), (2, text)])
+        return [row.bits_per_byte for row in sorted(fit_context_mixing(docs).score(docs).collect())]
 
 
 @pytest.fixture(scope="module")
-def mixer() -> Mixer:
-    return Mixer(logits_of([prose(seed, 300) for seed in range(30)]))
+def table() -> ContextTable:
+    return logits_of([prose(seed, 300) for seed in range(30)])
+
+
+@given(st.lists(st.integers(0, 2**64 - 1) | st.integers(0, 999), min_size=1).map(sorted))
+def test_packed_numbers_come_back(numbers):
+    assert unpack_ascending(pack_ascending(np.array(numbers, np.uint64))).tolist() == numbers
 
 
 def test_without_training_every_byte_and_the_end_cost_eight_bits():
-    bits = code_lengths(Mixer(logits_of([])), "", "é", "a" * 700) / math.log(2)
+    bits = code_lengths(logits_of([]), "", "é", "a" * 700) / math.log(2)
     assert bits == pytest.approx([8, 24, 5608], rel=1e-5)
 
 
 def test_the_probabilities_of_all_texts_add_up_to_no_more_than_one():
-    mixer = Mixer(logits_of(["", "a", "b", "ab", "ba", "cd"] * 200))
+    table = logits_of(["", "a", "b", "ab", "ba", "cd"] * 200)
     short = [b"", *(bytes([a]) for a in range(255))]
     short += [bytes([a, b]) for a in b"abcd" for b in range(255)]
-    assert 0.99 < np.exp(-code_lengths(mixer, *short)).sum() <= 1 + 1e-4
+    assert 0.99 < np.exp(-code_lengths(table, *short)).sum() <= 1 + 1e-4
 
 
-def test_text_like_the_training_text_is_cheapest(mixer):
+def test_text_like_the_training_text_is_cheapest(table):
     text = prose("unseen", 300)
-    natural, backwards, shouted = code_lengths(mixer, text, text[::-1], text.upper())
+    natural, backwards, shouted = code_lengths(table, text, text[::-1], text.upper())
     assert natural < 0.6 * min(backwards, shouted)
 
 
-def test_the_mixer_adapts_within_a_text_and_not_across_texts(mixer):
+def test_the_mixer_adapts_within_a_text_and_not_across_texts(table):
     foreign = prose("unseen", 300)[::-1]
-    once, twice, again = code_lengths(mixer, foreign, foreign * 2, foreign)
+    once, twice, again = code_lengths(table, foreign, foreign * 2, foreign)
     assert twice - once < 0.97 * once
-    assert once == again == pytest.approx(code_lengths(mixer, foreign)[0], rel=1e-6)
+    assert once == again == pytest.approx(code_lengths(table, foreign)[0], rel=1e-6)
 
 
 @pytest.mark.parametrize("start", [0, 64, 128, 192])
-def test_the_mixer_learns_from_every_part_of_a_step(mixer, start):
+def test_the_mixer_learns_from_every_part_of_a_step(table, start):
     # The training texts have no digits, so these teach the mixer nothing.
     foreign, blank = prose("unseen", 300)[::-1].encode(), b"0" * 256
     step = blank[:start] + foreign[:56] + blank[start + 56 :]
-    costs = code_lengths(mixer, step, step + foreign[:255], blank, blank + foreign[:255])
+    costs = code_lengths(table, step, step + foreign[:255], blank, blank + foreign[:255])
     assert costs[1] - costs[0] < 0.999 * (costs[3] - costs[2])
 
 
@@ -115,12 +185,53 @@ def test_an_unseen_context_gives_even_odds(spark):
 def test_contexts_beyond_the_head_are_joined_and_change_no_score(shuffling, rows, head):
     model = fit_context_mixing(documents(shuffling, rows[::2]))
     scored = model.score(documents(shuffling, rows), head_contexts=head).collect()
-    whole = Mixer(logits_of([text for _, text in rows[::2]]))
+    whole = logits_of([text for _, text in rows[::2]])
     expected = [-code_lengths(whole, text or "")[0] / math.log(10) for _, text in rows]
     assert Counter(row.doc_id for row in scored) == Counter(doc_id for doc_id, _ in rows)
     assert sorted(row.log10_probability for row in scored) == pytest.approx(sorted(expected))
 
 
+@pytest.mark.parametrize(("head", "steps"), [(1 << 21, 1024), (500, 1)])
+def test_scores_equal_mixing_bit_by_bit_however_texts_are_cut(spark, head, steps):
+    training = [prose(seed, 150) for seed in range(8)]
+    texts = ["", "é", training[0], prose("new", 200), prose("new", 200)[::-1]]
+    texts += ["an do " * 42 + "orel"[:size] for size in (2, 3, 4)]
+    model = fit_context_mixing(documents(spark, list(enumerate(training))))
+    docs = documents(spark, list(enumerate(texts))).coalesce(2)
+    scored = sorted(model.score(docs, head_contexts=head, segment_steps=steps).collect())
+    expected = [log10_bit_by_bit(training, text) for text in texts]
+    assert [row.log10_probability for row in scored] == pytest.approx(expected, rel=1e-5)
+
+
+def test_a_unit_asks_once_for_a_key_however_many_texts_need_it(spark, monkeypatch):
+    asked, map_buckets = [], language_model.map_buckets
+
+    def measuring(held, requests, *rest):
+        asked.append(requests.selectExpr("sum(length(keys))").first()[0])
+        return map_buckets(held, requests, *rest)
+
+    monkeypatch.setattr(language_model, "map_buckets", measuring)
+    rows = [(n, prose(n % 5, 300)) for n in range(500)]
+    model = fit_context_mixing(documents(spark, rows[:5]))
+    for some in (rows[:5], rows):
+        model.score(documents(spark, some).coalesce(1), head_contexts=0)
+    assert asked[0] == asked[1] > 0
+
+
+def test_very_varied_texts_are_coded_in_several_units(spark):
+    rows = [(n, noise(string.ascii_letters, 200_000 + n)) for n in range(3)]
+    model = fit_context_mixing(documents(spark, [(0, rows[0][1][:5000])]))
+    scored = sorted(model.score(documents(spark, rows).coalesce(1), head_contexts=100).collect())
+    expected = code_lengths(logits_of([rows[0][1][:5000]]), *(text for _, text in rows))
+    assert [row.log10_probability for row in scored] == pytest.approx(-expected / math.log(10))
+
+
+def test_four_megabytes_of_noise_are_learned_and_scored_in_a_small_heap():
+    with ProcessPoolExecutor(1, get_context("spawn")) as own_process:
+        greeting, learned_noise = own_process.submit(score_noise_in_a_small_heap).result()
+    assert 0 < greeting < 8 and 0 < learned_noise < 3
+
+
 def test_every_row_is_scored_and_word_counts_match_brute_force(shuffling, rows, tmp_path):
     documents(shuffling, rows).write.parquet(f"{tmp_path}/documents.parquet")
     scored = jobs.language_scores(shuffling, str(tmp_path)).collect()
