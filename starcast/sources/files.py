@@ -20,6 +20,12 @@ def count_matches(spark: SparkSession, pattern: str) -> int:
     return len(system.globStatus(path) or ())
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and from the root, so that it means the same on every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def write_small_file(spark: SparkSession, path: str, text: str) -> None:
     """Write a marker or a manifest as UTF-8."""
     system, target = _locate(spark, path)
