@@ -3,10 +3,12 @@
 A row of the matrix is a distinct set of shingles, named by a 96-bit digest. A column is the leading
 48 bits of a shingle's hash. An entry is a column with the logarithm of its frequency in the bits
 above it, so that sorting entries puts the rarest first.
+
+Two rows may sit at several hosts together. They are linked at their `home` if that is the same, and
+else at the first of those hosts at which one of them is inner.
 """
 
 import hashlib
-from collections.abc import Iterable, Iterator
 from fractions import Fraction
 from itertools import pairwise
 from typing import NamedTuple
@@ -18,9 +20,7 @@ import pyarrow.compute as pc
 from starcast.llm.arrays import (
     binary_array,
     changes,
-    eight_byte_windows,
     flat_lists,
-    list_array,
     offsets_of,
     owners,
     ranges,
@@ -28,13 +28,18 @@ from starcast.llm.arrays import (
 )
 from starcast.llm.words import Words
 
-_NAME = np.dtype("V12")
-_COLUMN_BYTES = 6
-_COLUMN_BITS = 8 * _COLUMN_BYTES
+NAME = np.dtype("V12")
+COLUMN_BITS = 48
+
+# The lists of earlier hosts at which a row sits, and of those at which it is inner.
+SEATS = ("hosts", "inner_hosts")
 
 # By how much an entry grows when the frequency of its column doubles.
 _STEPS_PER_DOUBLING = 512
-DOUBLING = _STEPS_PER_DOUBLING << _COLUMN_BITS
+DOUBLING = _STEPS_PER_DOUBLING << COLUMN_BITS
+
+# So many 64-bit words tell apart unrelated rows of up to about 3,500 entries.
+_SKETCH_WORDS = 32
 
 # A tile is multiplied this many columns at a time, and densely where that needs fewer than this
 # many times the operations of the sparse product.
@@ -66,20 +71,6 @@ class Rows(NamedTuple):
         return binary_array(self.names, np.arange(len(self.names) + 1))
 
 
-class Frequencies(NamedTuple):
-    """Some columns in ascending order, and how many rows have each."""
-
-    columns: np.ndarray
-    counts: np.ndarray
-
-    def of(self, columns: np.ndarray) -> np.ndarray:
-        """The count of each listed column, and 0 for any other."""
-        if not len(self.columns):
-            return np.zeros(len(columns), np.int64)
-        place = np.searchsorted(self.columns[:-1], columns)
-        return self.counts[place] * (self.columns[place] == columns)
-
-
 def shingle_rows(texts: pa.Array, shingle_words: int) -> Rows:
     """The row of each text."""
     words = Words(pc.ascii_lower(texts))
@@ -90,47 +81,50 @@ def shingle_rows(texts: pa.Array, shingle_words: int) -> Rows:
     new = changes(hashes) | changes(words.text[first])
     hashes, offsets = hashes[new], offsets_of(new)[offsets]
     digests = (hashlib.sha256(hashes[start:end]).digest() for start, end in pairwise(offsets))
-    names = np.frombuffer(b"".join(digest[: _NAME.itemsize] for digest in digests), _NAME)
-    return Rows(names, (hashes >> 64 - _COLUMN_BITS).view(np.int64), offsets)
+    names = np.frombuffer(b"".join(digest[: NAME.itemsize] for digest in digests), NAME)
+    return Rows(names, (hashes >> 64 - COLUMN_BITS).view(np.int64), offsets)
+
+
+def as_entries(columns: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
+    """Columns behind the logarithms of their frequencies."""
+    steps = np.rint(np.log2(frequencies) * _STEPS_PER_DOUBLING).astype(np.int64)
+    return steps << COLUMN_BITS | columns
+
 
+def sketch_rows(entries: pa.Array) -> pa.Array:
+    """Fold each row into a fixed number of bits, of which each of its entries flips one."""
+    columns, offsets = flat_lists(entries)
+    words = np.zeros(len(entries) * _SKETCH_WORDS, np.int64)
+    word = owners(offsets) * _SKETCH_WORDS + columns // 64 % _SKETCH_WORDS
+    np.bitwise_xor.at(words, word, 1 << columns % 64)
+    return binary_array(words, _SKETCH_WORDS * np.arange(len(entries) + 1))
 
-def cut_into_stripes(rows: Rows, hot: Frequencies, stripes: int) -> tuple:
-    """Per stripe of columns: its number, the names and lengths of its rows, and their columns.
 
-    An entry of a hot column goes to a stripe chosen by its row, which spreads the column evenly.
+def screen_tiles(tiles: pa.Array, threshold: Fraction) -> np.ndarray:
+    """For the rows of many tiles, whether their sketches leave room for a partner in their tile.
+
+    Two rows differ in at least as many entries as their sketches differ in bits. Each row looks one
+    place further round its tile until it finds such a partner, so near copies are soon done.
     """
-    row = owners(rows.offsets)
-    by_row = rows.names.view("<u4")[:: _NAME.itemsize // 4][row]
-    stripe = np.where(hot.of(rows.columns) > 0, by_row, rows.columns) % stripes
-    order = np.argsort(stripe.astype(np.min_scalar_type(stripes)), kind="stable")
-    stripe, row = stripe[order], row[order]
-    bounds = np.append(np.flatnonzero(changes(stripe)), len(order))
-    parts = np.append(np.flatnonzero(changes(stripe) | changes(row)), len(order))
-    part_bounds = np.searchsorted(parts, bounds)
-    packed = rows.columns[order].astype("<i8").view(np.uint8).reshape(-1, 8)[:, :_COLUMN_BYTES]
-    return (
-        stripe[bounds[:-1]],
-        binary_array(rows.names[row[parts[:-1]]], part_bounds),
-        list_array(np.diff(parts), part_bounds),
-        binary_array(packed.ravel(), bounds * _COLUMN_BYTES),
-    )
-
-
-def shared_entries(stripe: Iterable[pa.RecordBatch], hot: Frequencies) -> Iterator[pa.RecordBatch]:
-    """The `row` and the `entry` of all that a stripe has in hot columns or in shared ones."""
-    seen = set()
-    parts = [_unpack(batch).without(seen) for batch in stripe]
-    ordered = np.concatenate([rows.columns for rows in parts])
-    ordered.sort()
-    repeated, further_rows = np.unique(ordered[~changes(ordered)], return_counts=True)
-    counted = Frequencies(repeated, further_rows + 1)
-    for rows in parts:
-        estimates = hot.of(rows.columns)
-        frequency = np.where(estimates > 0, estimates, counted.of(rows.columns))
-        shared = np.flatnonzero(frequency)
-        steps = np.rint(np.log2(frequency[shared]) * _STEPS_PER_DOUBLING).astype(np.int64)
-        names = rows.name_array().take(np.searchsorted(rows.offsets, shared, "right") - 1)
-        yield pa.record_batch({"row": names, "entry": steps << _COLUMN_BITS | rows.columns[shared]})
+    rows = pa.RecordBatch.from_struct_array(tiles.flatten())
+    lengths = np.asarray(tiles.value_lengths())
+    size, n_entries = np.asarray(rows["size"]), np.asarray(rows["n_entries"], np.int64)
+    home, host = np.asarray(rows["home"]), np.asarray(rows["host"])
+    sketches = raw_bytes(rows["sketch"])[0].view(np.uint64).reshape(-1, _SKETCH_WORDS)
+    first, length = (np.repeat(values, lengths) for values in (offsets_of(lengths)[:-1], lengths))
+    matched, step = np.zeros(len(rows), bool), 1
+    seeking = np.flatnonzero(length > step)
+    while len(seeking):
+        other = first[seeking] + (seeking - first[seeking] + step) % length[seeking]
+        meet_here = (home[seeking] != home[other]) | (home[other] == host[other])
+        one, other = seeking[meet_here], other[meet_here]
+        apart = np.bitwise_count(sketches[one] ^ sketches[other]).sum(axis=1, dtype=np.int64)
+        most_shared = (n_entries[one] + n_entries[other] - apart) // 2
+        close = _is_similar(most_shared, size[one] + size[other], threshold)
+        matched[one[close]] = matched[other[close]] = True
+        step += 1
+        seeking = seeking[~matched[seeking] & (length[seeking] > step)]
+    return matched
 
 
 def link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
@@ -144,9 +138,8 @@ def link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     left, right = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("low", "high"))
     matrix = Rows(block, *flat_lists(tile["entries"]))
     overlaps = multiply(matrix.take(left), matrix.take(right))
-    # With similarity n / d, two sets must share n / (n + d) of the sum of their sizes.
-    least = threshold.numerator * (size[left, None] + size[right])
-    i, j = np.nonzero((threshold.numerator + threshold.denominator) * overlaps >= least)
+    similar = _is_similar(overlaps, size[left, None] + size[right], threshold)
+    i, j = np.nonzero(similar & ~_met_elsewhere(tile, left, right))
     once = (left[i] < right[j]) | (block[left[i]] != block[right[j]])
     one, other = left[i[once]], right[j[once]]
     links = np.bincount(one, copies[other], len(size)) + np.bincount(other, copies[one], len(size))
@@ -176,6 +169,12 @@ def multiply(left: Rows, right: Rows) -> np.ndarray:
     return overlaps
 
 
+def _is_similar(overlaps: np.ndarray, both_sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """With similarity n / d, two sets must share n / (n + d) of the sum of their sizes."""
+    n, d = threshold.as_integer_ratio()
+    return (n + d) * overlaps >= n * both_sizes
+
+
 def _by_common_column(left: Rows, right: Rows) -> list[tuple[np.ndarray, np.ndarray]]:
     """Each side's rows and columns in column order, with only the common columns, renumbered."""
     distinct, codes = np.unique(np.append(left.columns, right.columns), return_inverse=True)
@@ -201,8 +200,12 @@ def _least_connected(one: np.ndarray, other: np.ndarray, nodes: int) -> np.ndarr
     return roots
 
 
-def _unpack(batch: pa.RecordBatch) -> Rows:
-    windows = eight_byte_windows(raw_bytes(batch["columns"])[0])[::_COLUMN_BYTES]
-    columns = (windows & (1 << _COLUMN_BITS) - 1).view(np.int64)
-    names = raw_bytes(batch["names"])[0].view(_NAME)
-    return Rows(names, columns, offsets_of(flat_lists(batch["lengths"])[0]))
+def _met_elsewhere(tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each left and right row, whether the pair belongs to another host."""
+    home, earlier = np.asarray(tile["home"]), False
+    if len(tile["inner_hosts"].flatten()):
+        seats, inner = (Rows(home, *flat_lists(tile[name])) for name in SEATS)
+        earlier = multiply(inner.take(left), seats.take(right)) > 0
+        earlier |= multiply(seats.take(left), inner.take(right)) > 0
+    away = home != np.asarray(tile["host"])
+    return np.where(home[left, None] == home[right], away[right], earlier)

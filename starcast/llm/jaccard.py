@@ -4,13 +4,15 @@ With A the incidence matrix of documents by word shingles, A times its transpose
 Only the tiles of that product in which a pair can reach the threshold are computed:
 
 1. Equal sets are one row, which stands for all its copies.
-2. A is cut into stripes of columns. Each stripe counts its columns and drops those with a single
+2. A is cut into `stripes` of columns. Each stripe counts its columns and drops those with a single
    row, which add to no overlap. A row with too few columns left for its size is dropped too.
-3. Similar rows must share a column among the rarest of each, their prefixes. Rows are grouped by
-   one of those columns, and two groups meet only if their prefixes do, within the bounds that
-   sizes and positions set. The smaller group then is a guest of the larger.
-4. Each group and its guests are cut into row blocks of bounded size. A task multiplies two blocks,
-   and discards the pairs whose overlap is below what their sizes demand.
+3. Similar rows must share a column among the rarest of each, their prefixes. Each such column has
+   one host, and a row sits at the hosts of its own prefix, within the bounds that sizes and
+   positions set. Columns with much the same rows have the same host, so a row has few seats.
+4. The rows at a host are cut into blocks of bounded size, and two blocks make a tile. A row stays
+   in a tile only if small sketches, which never underrate an overlap, allow it a partner there.
+5. A task multiplies the two blocks, and discards the pairs whose overlap is below what their sizes
+   demand.
 
 Pairs never leave a tile: it passes on a count and a spanning tree. To count the links among n
 different near copies of one text still takes arithmetic that grows with the square of n. Components
@@ -18,25 +20,46 @@ alone need less. A few tiles of such a crowd connect most of it, and only the ro
 outside its largest component are then multiplied with all the others.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starcast.llm.arrays import list_array, owners, scramble
 from starcast.llm.components import connected_components
 from starcast.llm.incidence import (
     DOUBLING,
-    Frequencies,
-    cut_into_stripes,
+    SEATS,
     link_tile,
-    shared_entries,
+    screen_tiles,
     shingle_rows,
+    sketch_rows,
+)
+from starcast.llm.stripes import (
+    ENTRIES,
+    PARCELS,
+    STRIPES,
+    Frequencies,
+    cut_into_parcels,
+    divide_into_stripes,
+    fill_packs,
+    shared_entries,
+)
+from starcast.llm.tasks import (
+    CHUNK_BYTES,
+    Batches,
+    document_id,
+    map_batches,
+    map_chunks,
+    share,
+    text_chunks,
+    text_hash,
+    whole_text,
 )
-from starcast.llm.tasks import CHUNK_BYTES, document_id, map_chunks, share, text_hash, whole_text
 from starcast.llm.vocabulary import most_frequent
 from starcast.operators.lookup import lookup
 from starcast.session import shuffle_partitions
@@ -46,7 +69,10 @@ SHINGLE_WORDS = 5
 THRESHOLD = 0.75
 BLOCK_ROWS = 768
 
-_ENTRIES_PER_STRIPE = 2_000_000
+_ENTRIES_PER_STRIPE = 1_500_000
+
+# With more buckets, a pack would have too few cells for each to pay for a row of the shuffle.
+_MOST_BUCKETS = 1 << 15
 
 # In a block, a long row counts as one more row for each this many entries.
 _ENTRIES_PER_ROW = 512
@@ -60,8 +86,8 @@ _PROBE_RATE = 128
 _HOT_SIGHTINGS = 8
 _MOST_HOT_COLUMNS = 1 << 20
 
-# A task remembers the names of at most this many rows, so as to send their copies only once.
-_MOST_REMEMBERED = 100_000
+# A group hosts an entry that others have too only if about this share of the group has it.
+_HOSTING_SHARE = 0.25
 
 
 def jaccard_join(
@@ -161,38 +187,44 @@ def _members(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _shared_entries(docs: DataFrame, members: DataFrame, shingle_words: int) -> DataFrame:
-    """Per `row`, its `entries` that other rows may have too, rarest first."""
-    spark, sent = docs.sparkSession, set()
+    """Each `row`, once for every pack that has it, with the `entries` that others may share."""
+    spark = docs.sparkSession
     sightings = members.select(F.explode("probe").alias("column")).groupBy("column").count()
     often = materialize(sightings.toDF("column", "n").where(F.col("n") >= _HOT_SIGHTINGS))
     found = most_frequent(often, _MOST_HOT_COLUMNS).toArrow().sort_by("column")
     hot = share(spark, Frequencies(found["column"].to_numpy(), found["n"].to_numpy() * _PROBE_RATE))
     total = members.agg(F.zeroifnull(F.sum("size"))).first()[0]
-    stripes = max(total // _ENTRIES_PER_STRIPE + 1, shuffle_partitions(spark))
+    buckets = min(shuffle_partitions(spark), _MOST_BUCKETS)
+    stripes = buckets * (total // (buckets * _ENTRIES_PER_STRIPE) + 1)
+
+    def send_cells(batches: Batches) -> Iterator[Iterable]:
+        chunks = (chunk["text"] for chunk in text_chunks(batches, 2 * CHUNK_BYTES))
+        first = TaskContext.get().partitionId() << 20
+        for pack, rows in enumerate(fill_packs(chunks, shingle_words), start=first):
+            yield cut_into_parcels(rows, pack, hot.value, buckets)
 
-    def cut_chunk(chunk: pa.RecordBatch) -> Iterator[tuple]:
-        if len(sent) > _MOST_REMEMBERED:
-            sent.clear()
-        rows = shingle_rows(chunk["text"], shingle_words).without(sent)
-        yield cut_into_stripes(rows, hot.value, stripes)
+    def divide_bucket(batches: Batches) -> Iterator[tuple]:
+        return (rows for batch in batches for rows in divide_into_stripes(batch, stripes))
 
-    def count_columns(stripe: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return shared_entries(stripe, hot.value)
+    def count_columns(batches: Batches) -> Iterator[tuple]:
+        return shared_entries(batches, hot.value)
 
-    schema = "stripe INT, names BINARY, lengths ARRAY<INT>, columns BINARY"
+    # The sort makes a task that is run again number its rows as before.
+    texts = docs.select(whole_text()).sortWithinPartitions(F.xxhash64("text"))
+    parcels = map_batches(texts, send_cells, PARCELS).repartitionById(buckets, "bucket")
+    divided = map_batches(parcels, divide_bucket, STRIPES).sortWithinPartitions("stripe")
     return (
-        map_chunks(docs.select(whole_text()), cut_chunk, schema, 2 * CHUNK_BYTES)
-        .repartitionById(min(stripes, 4 * shuffle_partitions(spark)), "stripe")
-        .groupBy("stripe")
-        .applyInArrow(count_columns, "row BINARY, entry BIGINT")
-        .repartition("row")
-        .groupBy("row")
-        .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
+        map_batches(divided, count_columns, ENTRIES)
+        .repartition("number")
+        .groupBy("number")
+        .agg(F.max("row").alias("row"), F.sort_array(F.collect_list("entry")).alias("entries"))
+        .where(F.size("entries") > 0)
+        .drop("number")
     )
 
 
 def _candidate_rows(rows: DataFrame, bound: Fraction) -> DataFrame:
-    """The rows with enough shared entries, with the length of their `prefix` and their `group`.
+    """The rows with enough shared entries, once each, with `prefix` length, `group` and `sketch`.
 
     The group is the first entry of the prefix that is at least half as frequent as its last. Near
     copies mostly agree on that, whatever rare shingles their edits have in common with others.
@@ -202,48 +234,76 @@ def _candidate_rows(rows: DataFrame, bound: Fraction) -> DataFrame:
         rows.withColumn("prefix", F.expr(f"int(size(entries) - ({least_overlap}) + 1)"))
         .where("prefix > 0")
         .selectExpr("*", f"filter(entries, e -> e > entries[prefix - 1] - {DOUBLING})[0] AS group")
+        .dropDuplicates(["row"])
+        .withColumn("sketch", F.arrow_udf(sketch_rows, "binary")("entries"))
     )
 
 
-def _meetings(rows: DataFrame, groups: DataFrame, bound: Fraction) -> DataFrame:
-    """Each `group` with its `load` and every heavier `host` that may hold a partner of its rows.
+def _prefixes(rows: DataFrame, bound: Fraction, block_rows: int) -> DataFrame:
+    """Each row with its `load` and every `entry` of its prefix.
 
     Two rows share at most the entries from their first common one on, which bounds the size of a
-    partner that is first met at a given position.
+    partner that is first met there. The smaller of two similar rows is thus `inner` at that entry.
     """
     rest = f"{bound.numerator + bound.denominator}L * (n_entries - position)"
-    prefixes = rows.selectExpr(
-        "group",
-        "size",
-        "size(entries) AS n_entries",
-        "posexplode(slice(entries, 1, prefix)) AS (position, entry)",
-    )
-    index = materialize(
-        prefixes.groupBy("entry", "group").agg(
-            F.min("size").alias("smallest"),
-            F.expr(f"max({rest} DIV {bound.numerator} - size) AS largest_partner"),
+    return (
+        rows.selectExpr(
+            *("row", "size", "group"),
+            f"least(1 + size(entries) DIV {_ENTRIES_PER_ROW}, {block_rows}) AS load",
+            "size(entries) AS n_entries",
+            "posexplode(slice(entries, 1, prefix)) AS (position, entry)",
         )
+        .withColumn("largest_partner", F.expr(f"{rest} DIV {bound.numerator} - size"))
+        .withColumn("inner", F.expr("largest_partner >= size"))
     )
-    pairs = (
-        index.alias("a")
-        .join(index.alias("b"), "entry")
-        .where("a.group != b.group")
-        .where("a.smallest <= b.largest_partner AND b.smallest <= a.largest_partner")
-        .selectExpr("a.group", "b.group AS host")
-        .distinct()
+
+
+def _hosts(prefixes: DataFrame) -> DataFrame:
+    """Each `entry` at which rows can meet: its `host`, and the sizes that its inner rows allow.
+
+    An entry that belongs to one group stays with that group. Any other goes to the least of its
+    inner rows, which the other entries of the same passage choose as well.
+    """
+    most_of_it = "2 * top.n > n"
+    much_of_the_group = f"top.n >= {_HOSTING_SHARE} * pow(2, top.group / {DOUBLING})"
+    return (
+        prefixes.groupBy("entry", "group")
+        .agg(
+            F.count("*").alias("n"),
+            F.expr("min(size) FILTER (WHERE inner) AS smallest"),
+            F.expr("max(largest_partner) FILTER (WHERE inner) AS largest"),
+            F.expr("min(xxhash64(row)) FILTER (WHERE inner) AS least"),
+        )
+        .groupBy("entry")
+        .agg(
+            F.sum("n").alias("n"),
+            F.max(F.struct("n", "group")).alias("top"),
+            F.min("smallest").alias("smallest"),
+            F.max("largest").alias("largest"),
+            F.min("least").alias("least"),
+        )
+        .where("n > 1 AND least IS NOT NULL")
+        .selectExpr(
+            *("entry", "smallest", "largest"),
+            f"if(top.n = n OR {most_of_it} AND {much_of_the_group}, top.group, least) AS host",
+        )
     )
-    weighed = pairs.join(groups, "group").join(groups.toDF("host", "host_load"), "host")
-    return weighed.where("load < host_load OR load = host_load AND group < host")
 
 
 def _seats(rows: DataFrame, bound: Fraction, block_rows: int) -> DataFrame:
-    """Each row at its own group, where it is `inner`, and at every other `host` that it visits."""
-    load = F.least(1 + F.size("entries") / _ENTRIES_PER_ROW, F.lit(block_rows)).cast("long")
-    loads = rows.select("row", "group", load.alias("load"))
-    groups = materialize(loads.groupBy("group").agg(F.sum("load").alias("load")))
-    visits = _meetings(rows, groups, bound).select("group", "host")
-    seated = lookup(loads, materialize(visits.union(groups.select("group", "group"))), "group")
-    return seated.selectExpr("row", "load", "host", "group = host AS inner")
+    """Each row at every `host` where it may meet a partner. Of a pair, one must be `inner`.
+
+    A row's `home` is its group if it is inner there, and else a number of its own.
+    """
+    prefixes = _prefixes(rows, bound, block_rows)
+    at_home = "bool_or(inner AND host = group) OVER (PARTITION BY row)"
+    return (
+        lookup(prefixes, materialize(_hosts(prefixes)), "entry")
+        .where("smallest <= largest_partner AND size <= largest")
+        .groupBy("row", "group", "load", "host")
+        .agg(F.bool_or("inner").alias("inner"))
+        .selectExpr("row", "load", "host", "inner", f"if({at_home}, group, ~xxhash64(row)) AS home")
+    )
 
 
 def _with_blocks(seats: DataFrame, block_rows: int) -> DataFrame:
@@ -260,40 +320,74 @@ def _all_tiles(seats: DataFrame) -> DataFrame:
     """Each row's `block`, once with every `other` that it meets. Outer blocks meet only inner."""
     block = "if(inner, pmod(xxhash64(row), n_inner), n_inner + pmod(xxhash64(row), n_outer))"
     others = "explode(sequence(0, n_inner - 1 + if(inner, n_outer, 0)))"
-    return seats.selectExpr("row", "host", f"{block} AS block", f"{others} AS other")
+    return seats.selectExpr("row", "home", "host", f"{block} AS block", f"{others} AS other")
 
 
 def _scouting_tiles(seats: DataFrame) -> DataFrame:
     """Each row in one block of each of two unrelated divisions. A block meets only itself."""
     blocks = "transform(array(0, 1), n -> 2 * pmod(xxhash64(n, row), n_inner + n_outer) + n)"
-    return seats.selectExpr("row", "host", f"explode({blocks}) AS block").select("*", "block")
+    return seats.selectExpr("row", "home", "host", f"explode({blocks}) block").select("*", "block")
 
 
 def _links(rows: DataFrame, bound: Fraction, block_rows: int, count_links: bool) -> DataFrame:
     """Stored edges from `row` to `root` that span all components; if counted, with all `links`."""
     seats = _with_blocks(_seats(rows, bound, block_rows), block_rows)
+    if count_links:
+        lists = F.collect_list("host"), F.collect_list(F.when(F.col("inner"), F.col("host")))
+        seated = rows.join(seats.groupBy("row").agg(*lists).toDF("row", *SEATS), "row")
+    else:
+        # It does no harm to components if a pair is found at several hosts.
+        seated = rows.withColumns(dict.fromkeys(SEATS, F.array().cast("ARRAY<BIGINT>")))
+
+    def link(tiles: DataFrame) -> DataFrame:
+        return _multiply(seated, _screened(rows, tiles, bound), bound)
+
     crowded = F.col("n_inner") > _FEW_BLOCKS
     if count_links or seats.where(crowded).isEmpty():
-        return _multiply(rows, _all_tiles(seats), bound)
-    tiles = _all_tiles(seats.where(~crowded)).union(_scouting_tiles(seats.where(crowded)))
-    found = _multiply(rows, tiles, bound)
+        return link(_all_tiles(seats))
+    found = link(_all_tiles(seats.where(~crowded)).union(_scouting_tiles(seats.where(crowded))))
     labels = connected_components(found.select("row", "root")).toDF("row", "label")
     crowds = materialize(seats.where(crowded).join(labels, "row", "left"))
     sizes = crowds.where("label IS NOT NULL").groupBy("host", "label").count()
     largest = materialize(sizes.groupBy("host").agg(F.max_by("label", "count").alias("largest")))
     reseated = lookup(crowds, largest, "host").selectExpr(
-        "row", "load", "host", "(label = largest) IS NOT TRUE AS inner"
+        "row", "home", "load", "host", "(label = largest) IS NOT TRUE AS inner"
     )
-    return found.union(_multiply(rows, _all_tiles(_with_blocks(reseated, block_rows)), bound))
+    return found.union(link(_all_tiles(_with_blocks(reseated, block_rows))))
+
+
+def _screened(rows: DataFrame, tiles: DataFrame, bound: Fraction) -> DataFrame:
+    """The tiles without the rows that can have no partner in them."""
+    place = "home", "host", "block", "other"
+
+    def screen(batches: Batches) -> Iterator[list]:
+        for batch in batches:
+            kept = batch["seated"].flatten().filter(screen_tiles(batch["seated"], bound))
+            yield [kept.field(name) for name in ("row", *place)]
+
+    sketched = rows.selectExpr("row", "size", "size(entries) AS n_entries", "sketch")
+    seated = F.collect_list(F.struct(*sketched.columns, *place)).alias("seated")
+    listed = _by_tile(tiles.join(sketched, "row")).agg(seated).select("seated")
+    return map_batches(listed, screen, ", ".join(["row BINARY", *(f"{n} BIGINT" for n in place)]))
 
 
 def _multiply(rows: DataFrame, tiles: DataFrame, bound: Fraction) -> DataFrame:
     def multiply_tile(tile: pa.Table) -> pa.Table:
         return link_tile(tile, bound)
 
-    return materialize(
-        tiles.join(rows.select("row", "size", "copies", "entries"), "row")
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .groupBy("host", "low", "high")
-        .applyInArrow(multiply_tile, "row BINARY, root BINARY, links BIGINT")
+    filled = tiles.join(rows.select("row", "size", "copies", "entries", *SEATS), "row")
+    earlier = {name: F.expr(f"filter({name}, seat -> seat < host)") for name in SEATS}
+    by_tile = _by_tile(filled.withColumns(earlier))
+    return materialize(by_tile.applyInArrow(multiply_tile, "row BINARY, root BINARY, links BIGINT"))
+
+
+def _by_tile(tiles: DataFrame) -> GroupedData:
+    """The tiles of a host are dealt out in turn, so that no task gets several while others idle."""
+    tasks = shuffle_partitions(tiles.sparkSession)
+    task = f"int(pmod(hash(host) + high * (high + 1) DIV 2 + low, {tasks}))"
+    return (
+        tiles.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .withColumn("task", F.expr(task))
+        .repartitionById(tasks, "task")
+        .groupBy("task", "host", "low", "high")
     )

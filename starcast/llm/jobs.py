@@ -116,7 +116,7 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each document's quality with an additive model of its surface statistics."""
     docs = read_documents(spark, data_dir)
-    return _predictions(quality_model(spark, data_dir).score(docs), QUALITY_FOLD)
+    return with_predictions(quality_model(spark, data_dir).score(docs), QUALITY_FOLD)
 
 
 def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,12 +148,15 @@ def packed_pieces(spark: SparkSession, data_dir: str, output: str | None = None)
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each document's toxicity by the abusive clauses in it."""
     docs = read_documents(spark, data_dir)
-    return _predictions(toxicity_model(spark, data_dir).score(docs), TOXICITY_FOLD)
+    return with_predictions(toxicity_model(spark, data_dir).score(docs), TOXICITY_FOLD)
 
 
-def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents that are copies or near copies of one another."""
-    return jaccard_join(read_documents(spark, data_dir))
+def jaccard_components(spark: SparkSession, data_dir: str, count_links: bool = False) -> DataFrame:
+    """Group the documents that are copies or near copies of one another.
+
+    Counting each one's links too takes time that grows with the square of a crowd of near copies.
+    """
+    return jaccard_join(read_documents(spark, data_dir), count_links=count_links)
 
 
 def ring_shards(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -200,6 +203,7 @@ def training_triples(embeddings: DataFrame, output: str | None = None) -> DataFr
     return mine_hard_negatives(blocks, lambda vec_id: vec_id % ANCHOR_SPACING == 0)
 
 
-def _predictions(scores: DataFrame, fold: tuple[int, int]) -> DataFrame:
+def with_predictions(scores: DataFrame, fold: tuple[int, int]) -> DataFrame:
+    """Each `doc_id` and `score`, whether it is `held_out`, and 1 if it reaches the threshold."""
     predicted = (F.col("score") >= SCORE_THRESHOLD).cast("int").alias("predicted")
     return scores.select("doc_id", held_out(fold), "score", predicted)

@@ -31,7 +31,7 @@ SELECT doc_id, n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n
 FROM (SELECT doc_id, len(words) AS n_words FROM texts) LEFT JOIN hits USING (doc_id)
 GROUP BY doc_id, n_words"""
 
-JACCARD_COMPONENTS = f"""
+JACCARD_LINKS = f"""
 WITH RECURSIVE sets AS MATERIALIZED (
     SELECT doc_id, list_distinct({_phrases("5")}) AS shingles
     FROM (SELECT doc_id, {_SPACED_WORDS} AS words FROM documents)),
@@ -49,3 +49,5 @@ SELECT doc_id, len(shingles) AS n_shingles,
     (SELECT min(reached) FROM reach WHERE reach.doc_id = sets.doc_id) AS component_id,
     (SELECT count(*) FROM links WHERE links.doc_id = sets.doc_id) AS n_links
 FROM sets"""
+
+JACCARD_COMPONENTS = f"SELECT * EXCLUDE (n_links) FROM ({JACCARD_LINKS})"

@@ -6,6 +6,7 @@ from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from starcast.llm import jaccard, jobs, jobs_sql
@@ -13,6 +14,7 @@ from starcast.llm.arrays import offsets_of
 from starcast.llm.components import connected_components
 from starcast.llm.incidence import Rows, multiply
 from starcast.llm.jaccard import drop_near_duplicates, jaccard_join
+from starcast.llm.stripes import Frequencies, cut_into_parcels, fill_packs
 from tests.llm.corpus import documents, grams, prose, words_of
 from tests.support import assert_same_table, bag, run_sql
 
@@ -51,6 +53,25 @@ def tangled_rows() -> list[tuple[int, str]]:
     return list(enumerate(texts))
 
 
+def pages(n_pages: int, paragraphs: int) -> list[tuple[int, str]]:
+    """Pages of twelve paragraphs each, drawn from a common pool."""
+    draw, pool = random.Random(0), [prose(f"paragraph {n}", 40) for n in range(paragraphs)]
+    return [(n, "\n".join(draw.sample(pool, 12))) for n in range(n_pages)]
+
+
+@pytest.fixture
+def tile_rows(monkeypatch) -> list[int]:
+    """How many rows each multiplication of the test has placed in tiles."""
+    placed, multiply_tiles = [], jaccard._multiply
+
+    def counting(matrix, tiles, bound):
+        placed.append(tiles.count())
+        return multiply_tiles(matrix, tiles, bound)
+
+    monkeypatch.setattr(jaccard, "_multiply", counting)
+    return placed
+
+
 @pytest.mark.parametrize("density", [0.002, 0.3])
 def test_sparse_and_dense_panels_give_the_matrix_product(density):
     left, right = (np.random.default_rng(n).random((n, 9000)) < density for n in (300, 400))
@@ -81,20 +102,43 @@ def test_no_link_is_lost_or_counted_twice(shuffling, size, threshold, block_rows
     assert bag(joined) == all_pairs(rows, size, threshold)
 
 
-def test_components_alone_take_fewer_tiles_and_are_the_same(spark, monkeypatch):
-    rows, placed, multiply_tiles = tangled_rows(), [], jaccard._multiply
-
-    def counting(matrix, tiles, bound):
-        placed.append(tiles.count())
-        return multiply_tiles(matrix, tiles, bound)
-
-    monkeypatch.setattr(jaccard, "_multiply", counting)
+def test_components_alone_take_fewer_tiles_and_are_the_same(spark, tile_rows):
+    rows = tangled_rows()
     rows += [(5000 + n, f"{prose('crowd', 60)} {n}") for n in range(600)]
     # Pairs that share the crowd's text but link only with each other, which scouting seldom finds.
     rows += [(6000 + n, f"{prose('crowd', 60)} {prose(n // 2, 17)} x{n}") for n in range(12)]
     joined = jaccard_join(documents(spark, rows), count_links=False, block_rows=3)
     assert bag(joined) == Counter(row[:3] for row in all_pairs(rows))
-    assert len(placed) == 2 and placed[1] > 0 and sum(placed) < 600 * 200 / 10
+    assert len(tile_rows) == 2 and tile_rows[1] > 0 and sum(tile_rows) < 600 * 200 / 10
+
+
+def test_pages_that_share_paragraphs_lose_no_link(spark):
+    rows = pages(500, paragraphs=17)
+    assert bag(jaccard_join(documents(spark, rows), block_rows=64)) == all_pairs(rows)
+
+
+def test_tile_rows_grow_in_proportion_to_pages_that_share_paragraphs(spark, tile_rows):
+    for n_pages in (2000, 8000):
+        rows = pages(n_pages, paragraphs=1000)
+        rows += [(n_pages + n, f"{text} Fin.") for n, text in rows[::100]]
+        joined = jaccard_join(documents(spark, rows), count_links=False).collect()
+        assert all(row.component_id == row.doc_id % n_pages for row in joined)
+    assert tile_rows[1] < 4.5 * tile_rows[0] and tile_rows[1] < 8000
+
+
+def test_the_cells_sent_stay_level_up_to_thousands_of_buckets():
+    texts = pa.array([prose(seed, 700) for seed in range(800)])
+    (pack,) = fill_packs([texts], 5)
+    nothing = Frequencies(*np.zeros((2, 0), np.int64))
+    for buckets in (8, 63, 2000):
+        *_, payloads = cut_into_parcels(pack, 0, nothing, buckets)
+        assert sum(map(len, payloads)) < 7.1 * len(pack.columns)
+
+
+def test_thousands_of_stripes_take_no_more_buckets_and_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "_ENTRIES_PER_STRIPE", 15)
+    rows = tangled_rows()
+    assert bag(jaccard_join(documents(spark, rows))) == all_pairs(rows)
 
 
 def test_one_row_of_each_component_stays(spark, rows):
@@ -103,6 +147,8 @@ def test_one_row_of_each_component_stays(spark, rows):
     assert bag(drop_near_duplicates(documents(spark, rows))) == bag(documents(spark, expected))
 
 
-def test_the_job_matches_its_statement(spark, corpus_data):
-    expected = run_sql(jobs_sql.JACCARD_COMPONENTS, corpus_data)
-    assert_same_table(jobs.jaccard_components(spark, corpus_data).toArrow(), expected)
+@pytest.mark.parametrize("count_links", [False, True])
+def test_the_job_matches_its_statement(spark, corpus_data, count_links):
+    statement = jobs_sql.JACCARD_LINKS if count_links else jobs_sql.JACCARD_COMPONENTS
+    found = jobs.jaccard_components(spark, corpus_data, count_links)
+    assert_same_table(found.toArrow(), run_sql(statement, corpus_data))
