@@ -1,19 +1,27 @@
 """A weighted finite-state grammar of abusive clauses.
 
-Words enter as their `Role`. The insult and threat transducers rewrite some of them to attacks, and
-those for negation, reported speech and targets weigh an attack by its surroundings. Composing them
-gives one machine. Weights multiply through the composition; a clause weighs the sum over its
-attacks, times the final weight of the state that it ends in.
+Words and commas enter as their roles. A first transducer settles who is meant. The insult and
+threat transducers rewrite some roles to attacks, and those for negation, reported speech and
+targets weigh an attack by its surroundings. Composing them gives one machine. Weights multiply
+through the composition; a clause weighs the sum over its attacks, times the final weight of the
+state that it ends in.
 """
 
 from collections.abc import Callable, Hashable, Iterable
 from functools import reduce
 from typing import NamedTuple
 
-PLAIN, INSULT, HARM, INTENT, TARGET, NEGATION, REPORT, ATTACK = ROLES = range(8)
+ROLES = range(14)
+PLAIN, INSULT, HARM, FUTURE, INTENT, TARGET, NEGATION, REPORT, PAUSE = ROLES[:9]
+SPEAKER, THING, POSSESSIVE, KIN, ATTACK = ROLES[9:]
 
 # How many words away a word still bears on another.
-_REACH = 4
+_REACH, _PRONOUN_REACH = 4, 2
+
+# "Your" aims at a person only before kin. What a thing will do is nobody's intent, and what the
+# speaker has said is no hearsay.
+_BY_PRONOUN = {(POSSESSIVE, KIN): TARGET, (THING, FUTURE): PLAIN, (SPEAKER, REPORT): PLAIN}
+_BY_ITSELF = {FUTURE: INTENT, SPEAKER: PLAIN, THING: PLAIN, POSSESSIVE: PLAIN, KIN: PLAIN}
 
 _PILED_INSULT = 1.3
 _THREAT, _BARE_HARM = 1.5, 0.2
@@ -71,8 +79,9 @@ def compose(first: Transducer, second: Transducer) -> Transducer:
 
 
 def cascade() -> list[Transducer]:
-    """The insult, threat, target, negation and reported-speech transducers, in that order."""
+    """The transducers for persons, insults, threats, targets, negation and reported speech."""
     return [
+        transducer((PLAIN, 0), _person),
         transducer(False, _insult),
         transducer(0, _threat),
         transducer((0, 0), _target, lambda state: 1.0 if state else _AIMED),
@@ -86,6 +95,16 @@ def abuse_grammar() -> Transducer:
     return reduce(compose, cascade())
 
 
+def _person(state: tuple[int, int], role: int) -> Arc:
+    """Rewrites a role by the last pronoun, which is remembered for a few words."""
+    pronoun, left = state
+    written = _BY_PRONOUN.get((pronoun, role), _BY_ITSELF.get(role, role))
+    if role in (SPEAKER, THING, POSSESSIVE):
+        return (role, _PRONOUN_REACH), written, 1.0
+    lasts = role == PLAIN and left > 1
+    return (pronoun, left - 1) if lasts else (PLAIN, 0), written, 1.0
+
+
 def _insult(after_insult: bool, role: int) -> Arc:
     if role == INSULT:
         return True, ATTACK, _PILED_INSULT if after_insult else 1.0
@@ -106,7 +125,8 @@ def _target(state: tuple[int, int] | None, role: int) -> Arc:
 
 
 def _negation(scope: int, role: int) -> Arc:
-    return _fade(scope, role == NEGATION), role, _NEGATED if scope and role == ATTACK else 1.0
+    following = 0 if role == PAUSE else _fade(scope, role == NEGATION)
+    return following, role, _NEGATED if scope and role == ATTACK else 1.0
 
 
 def _reported_speech(reported: bool, role: int) -> Arc:

@@ -15,20 +15,38 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from starcast.llm.arrays import owners
-from starcast.llm.grammar import HARM, INSULT, INTENT, NEGATION, PLAIN, REPORT, TARGET
+from starcast.llm.grammar import (
+    FUTURE,
+    HARM,
+    INSULT,
+    INTENT,
+    KIN,
+    NEGATION,
+    PLAIN,
+    POSSESSIVE,
+    REPORT,
+    SPEAKER,
+    TARGET,
+    THING,
+)
 from starcast.llm.tasks import CHUNK_BYTES, map_chunks
 from starcast.llm.words import NOT_ALPHANUMERIC, Terms, Words, as_terms
 from starcast.sources.scratch import materialize
 
 # English words by role and strength, without apostrophes. Words with a harmless sense are weaker.
-_SEEDS = (
+SEEDS = (
     (INSULT, 1.0, "asshole bastard bitch cretin dumbass halfwit idiot idiots imbecile jackass"),
     (INSULT, 1.0, "loser losers lowlife moron morons scum scumbag"),
     (INSULT, 0.7, "brainless disgusting dumb fool fools idiotic pathetic stupid vile worthless"),
     (INSULT, 0.4, "clown clowns creep filth freak garbage jerk trash ugly useless vermin"),
     (HARM, 1.0, "beat choke destroy drown hurt kill murder punch shoot stab strangle torture"),
-    (INTENT, 1.0, "deserve deserves going gonna ill shall should wanna will"),
-    (TARGET, 1.0, "you your youre yours yourself yourselves"),
+    (FUTURE, 1.0, "going gonna shall should will"),
+    (INTENT, 1.0, "deserve deserves ill wanna"),
+    (TARGET, 1.0, "you youre yourself yourselves"),
+    (SPEAKER, 1.0, "i im ive we weve"),
+    (THING, 1.0, "it its that thats this which"),
+    (POSSESSIVE, 1.0, "your"),
+    (KIN, 1.0, "children daughter face family father head husband kids mother neck son wife"),
     (NEGATION, 1.0, "aint arent dont hardly isnt never nobody not wasnt werent wont wouldnt"),
     (REPORT, 1.0, "alleged called claimed quoted reported said says shouted testified wrote"),
 )
@@ -51,7 +69,7 @@ class Lexicon:
 
     def __init__(self, learned: Mapping[str, float]) -> None:
         self.learned = dict(learned)
-        seeds = [(word, role, strength) for role, strength, line in _SEEDS for word in line.split()]
+        seeds = [(word, role, strength) for role, strength, line in SEEDS for word in line.split()]
         words, roles, strengths = zip(*seeds)
         self._seeds, self._stems = pa.array(words), pa.array(list(learned), pa.string())
         # A word that is not found has the place -1, so the last elements describe such words.
@@ -78,8 +96,8 @@ def split_words(texts: pa.Array) -> tuple[Words, Terms]:
     return words, plain._replace(codes=plain.codes[raw.codes])
 
 
-def learn_lexicons(sample: DataFrame, folds: int, max_entries: int) -> list[Lexicon]:
-    """From rows of `text`, `label` and `fold`: a lexicon without each fold, then one from all."""
+def learn_lexicons(sample: DataFrame, folds: int) -> list[Lexicon]:
+    """From `text`, `label`, `weight` and `fold`: a lexicon without each fold, then one from all."""
     # Counts stand in one column per fold and label: clean and toxic of fold 0, of fold 1, ...
     cells = [f"n{cell}" for cell in range(2 * folds)]
     sums = [F.sum(cell).alias(cell) for cell in cells]
@@ -88,11 +106,12 @@ def learn_lexicons(sample: DataFrame, folds: int, max_entries: int) -> list[Lexi
         _, terms = split_words(chunk["text"])
         pairs, _ = np.unique(owners(terms.offsets) << 32 | terms.codes, return_counts=True)
         cell = (2 * np.asarray(chunk["fold"]) + np.asarray(chunk["label"]))[pairs >> 32]
-        counts = np.zeros((len(cells), len(terms.distinct)), np.int64)
-        np.add.at(counts.ravel(), cell * len(terms.distinct) + (pairs & 0xFFFFFFFF), 1)
+        weights = np.asarray(chunk["weight"])[pairs >> 32]
+        counts = np.zeros((len(cells), len(terms.distinct)))
+        np.add.at(counts.ravel(), cell * len(terms.distinct) + (pairs & 0xFFFFFFFF), weights)
         yield terms.distinct, *counts
 
-    schema = "word STRING, " + ", ".join(f"{cell} BIGINT" for cell in cells)
+    schema = "word STRING, " + ", ".join(f"{cell} DOUBLE" for cell in cells)
     counted = map_chunks(sample, count_documents, schema, 4 * CHUNK_BYTES)
     words = materialize(counted.groupBy("word").agg(*sums))
     n_words, *totals = words.agg(F.count("*"), *map(F.zeroifnull, sums)).first()
@@ -114,10 +133,9 @@ def learn_lexicons(sample: DataFrame, folds: int, max_entries: int) -> list[Lexi
         .withColumn("toxic", sum(map(F.col, cells[1::2])))
         .select("stem", "toxic", F.array(*map(strength, range(folds + 1))).alias("strengths"))
         .where(F.array_max("strengths") > 0)
-        .orderBy(F.array_max("strengths").desc(), "stem")
-        .take(max_entries)
+        .collect()
     )
-    narrow = _narrowest(entries)
+    narrow = _narrowest(sorted(entries))
     return [
         Lexicon({stem: strengths[number] for stem, _, strengths in narrow if strengths[number]})
         for number in range(folds + 1)

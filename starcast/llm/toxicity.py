@@ -6,15 +6,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starcast.llm.arrays import changes, list_array, logistic, scramble, translate
-from starcast.llm.grammar import HARM, INSULT, Transducer, abuse_grammar
+from starcast.llm.arrays import changes, list_array, logistic, translate
+from starcast.llm.grammar import HARM, INSULT, PAUSE, Transducer, abuse_grammar
+from starcast.llm.jaccard import jaccard_join
 from starcast.llm.lexicon import Lexicon, learn_lexicons, split_words
 from starcast.llm.samples import sample_labelled
 from starcast.llm.tasks import document_id, from_text, map_chunks
-from starcast.llm.words import Words
 from starcast.sources.scratch import materialize, temporary_scratch
 
 _ENDS_CLAUSE = np.isin(np.arange(256), list(b".!?;\n"))
@@ -30,7 +30,9 @@ _CALIBRATION_STEPS = 500
 _DENSITY_WORDS = 20
 
 _FOLDS = 4
-_SHINGLE_WORDS = 5
+
+# Weights are whole multiples of one over this, so that their sums are exact in any order.
+_WEIGHT_STEPS = 1 << 24
 
 
 class _Clauses(NamedTuple):
@@ -79,28 +81,46 @@ class ToxicityModel:
 
 
 @temporary_scratch()
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, *, sample_size: int = 30_000, max_entries: int = 20_000
-) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, *, sample_size: int = 30_000) -> ToxicityModel:
     """Learn insults and a scale for `labels.toxic` from at most `sample_size` labelled documents.
 
-    The model keeps the `max_entries` strongest insults. For the scale, each document is matched
-    with a lexicon learned without it. Labels that are null or name no document are left out, and
-    copies and near copies of a text count about once. Without labels it is the default model.
+    All of those count, by the weights of `weigh_copies`. For the scale, each is matched with a
+    lexicon learned without it and its copies. Labels that are null or name no document are left
+    out. Without labels it is the default model.
     """
-    sample = _without_near_copies(sample_labelled(docs, labels, "toxic", sample_size))
-    *fold_lexicons, lexicon = learn_lexicons(sample, _FOLDS, max_entries)
+    sample = weigh_copies(sample_labelled(docs, labels, "toxic", sample_size))
+    *fold_lexicons, lexicon = learn_lexicons(sample, _FOLDS)
     grammar = abuse_grammar()
 
     def match_unseen(chunk: pa.RecordBatch) -> Iterator[tuple]:
         for fold, others in enumerate(fold_lexicons):
             part = chunk.filter(np.asarray(chunk["fold"]) == fold)
-            yield part["doc_id"], part["label"], *_evidence(_match(part["text"], others, grammar)).T
+            evidence = _evidence(_match(part["text"], others, grammar))
+            yield part["doc_id"], part["label"], part["weight"], *evidence.T
 
-    schema = "doc_id BIGINT, label INT, one DOUBLE, total DOUBLE, density DOUBLE"
+    schema = "doc_id BIGINT, label INT, weight DOUBLE, one DOUBLE, total DOUBLE, density DOUBLE"
     rows = map_chunks(sample, match_unseen, schema).toArrow().sort_by("doc_id")
-    _, label, *evidence = (column.to_numpy() for column in rows.columns)
-    return ToxicityModel(lexicon, _calibrate(np.column_stack(evidence), label))
+    _, label, weight, *evidence = (column.to_numpy() for column in rows.columns)
+    return ToxicityModel(lexicon, _calibrate(np.column_stack(evidence), label, weight))
+
+
+def weigh_copies(sample: DataFrame) -> DataFrame:
+    """Give the rows of a sample a `weight` and a `fold` by their class in `jaccard_join`.
+
+    The copies and near copies of a text share a fold and a weight of 1. Otherwise all rare words of
+    a much-copied toxic text would be taken for insults. A text like no other keeps its full weight.
+    """
+    classes = jaccard_join(sample, count_links=False).select("doc_id", "component_id").distinct()
+    copies = Window.partitionBy("component_id")
+    place = F.row_number().over(copies.orderBy("doc_id", "label")) - 1
+    steps = F.floor((_WEIGHT_STEPS + place) / F.count("*").over(copies))
+    weights = sample.join(classes, "doc_id").select(
+        "doc_id",
+        "label",
+        (steps / _WEIGHT_STEPS).alias("weight"),
+        F.pmod(F.xxhash64("component_id"), F.lit(_FOLDS)).alias("fold"),
+    )
+    return sample.join(F.broadcast(materialize(weights)), ["doc_id", "label"])
 
 
 def _match(texts: pa.Array, lexicon: Lexicon, grammar: Transducer) -> _Clauses:
@@ -112,7 +132,11 @@ def _match(texts: pa.Array, lexicon: Lexicon, grammar: Transducer) -> _Clauses:
     bounds, triggers = np.flatnonzero(opens), np.flatnonzero((roles == INSULT) | (roles == HARM))
     following = np.unique(np.searchsorted(bounds, triggers, "right"))
     first, last = bounds[following - 1], bounds[following]
-    weights = [grammar.weigh(roles[a:b].tolist(), strengths[a:b]) for a, b in zip(first, last)]
+    # A comma enters the grammar as a pause before the word that follows it.
+    pauses = np.searchsorted(words.starts, np.flatnonzero(words.data == ord(",")))
+    roles, strengths = np.insert(roles, pauses, PAUSE), np.insert(strengths, pauses, 0)
+    spans = zip(*(end + np.searchsorted(pauses, end) for end in (first, last)))
+    weights = [grammar.weigh(roles[a:b].tolist(), strengths[a:b]) for a, b in spans]
     text = words.text[first]
     starts, ends = words.starts[first], words.starts[last - 1] + words.lengths[last - 1]
     origin = words.bounds[text]
@@ -126,37 +150,12 @@ def _evidence(clauses: _Clauses) -> np.ndarray:
     return np.column_stack([np.ones(len(total)), np.log1p(total), np.log1p(density)])
 
 
-def _calibrate(evidence: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
+def _calibrate(evidence: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, ...]:
     """Logistic regression drawn towards the prior, by steps that a quadratic bound keeps safe."""
     fitted, penalty = np.array(_PRIOR), _PRIOR_STRENGTH * np.eye(len(_PRIOR))
-    aim = evidence.T @ (labels - 0.5) + penalty @ _PRIOR
+    aim = evidence.T @ (weights * (labels - 0.5)) + penalty @ _PRIOR
     for _ in range(_CALIBRATION_STEPS):
         margins = np.maximum(np.abs(evidence @ fitted), 1e-6)
-        curvatures = np.tanh(margins / 2) / (2 * margins)
+        curvatures = weights * np.tanh(margins / 2) / (2 * margins)
         fitted = np.linalg.solve((evidence.T * curvatures) @ evidence + penalty, aim)
     return tuple(fitted.tolist())
-
-
-def _without_near_copies(sample: DataFrame) -> DataFrame:
-    """One of the texts that share a least shingle hash, by two hashes in turn, with a `fold`.
-
-    Otherwise all rare words of a much-copied toxic text would be taken for insults.
-    """
-    chosen = (
-        map_chunks(sample, _least_shingles, "doc_id BIGINT, one BIGINT, other BIGINT")
-        .groupBy("one")
-        .agg(F.min("doc_id").alias("doc_id"), F.min_by("other", "doc_id").alias("other"))
-        .groupBy("other")
-        .agg(F.min("doc_id").alias("doc_id"))
-        .select("doc_id", F.pmod("other", F.lit(_FOLDS)).alias("fold"))
-    )
-    return sample.join(F.broadcast(materialize(chosen)), "doc_id")
-
-
-def _least_shingles(chunk: pa.RecordBatch) -> Iterator[tuple]:
-    words = Words(chunk["text"])
-    first, hashes = words.shingles(_SHINGLE_WORDS)
-    least = np.full((2, len(chunk)), np.iinfo(np.int64).max)
-    for row, values in zip(least, (hashes, scramble(hashes))):
-        np.minimum.at(row, words.text[first], values.view(np.int64))
-    yield chunk["doc_id"], *least

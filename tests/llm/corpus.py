@@ -1,16 +1,19 @@
 """Small corpora for the tests. All texts in this folder, abusive ones included, are made up."""
 
+import math
 import random
 import re
 import string
 from collections.abc import Sequence
 from pathlib import Path
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from starcast.llm.arrays import logistic
 from starcast.llm.tokenizer import tokenizer_file
 from starcast.sources.tables import small_table
 
@@ -83,3 +86,9 @@ def library_ids(name: str, texts: Sequence[str | None]) -> list[list[int]]:
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     encoded = tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
     return [encoding.ids for encoding in encoded]
+
+
+def log_odds_of(chance: float) -> float:
+    """Log-odds that the models turn into this very number, and not into a neighbour of it."""
+    near = math.log(chance / (1 - chance)) + np.arange(-8, 9) * 2.0**-53
+    return near[logistic(near) == chance][0]

@@ -1,34 +1,74 @@
 """The grammar of abuse, and learning from labels. All abusive texts are made up for the test."""
 
+import math
+import random
+import re
+
 import pandas as pd
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from starcast.llm import jobs
-from starcast.llm.grammar import ATTACK, ROLES, abuse_grammar, cascade
-from starcast.llm.toxicity import ToxicityModel, fit_toxicity
+from starcast.llm.grammar import ATTACK, INSULT, PAUSE, PLAIN, ROLES, abuse_grammar, cascade
+from starcast.llm.lexicon import SEEDS, Lexicon
+from starcast.llm.toxicity import ToxicityModel, fit_toxicity, weigh_copies
 from starcast.sources.tables import small_table
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import documents, log_odds_of, prose
 from tests.support import bag, data_folder
 
 GRAMMAR, CASCADE = abuse_grammar(), cascade()
 LABELS = "doc_id BIGINT, toxic INT"
 
 
-@given(st.lists(st.sampled_from(ROLES[:-1]), max_size=15))
-def test_the_composed_machine_equals_its_parts_run_in_turn(clause):
-    roles, weights, final = list(clause), [1.0] * len(clause), 1.0
+def weight_machine_by_machine(clause: list[int], strengths: list[float]) -> float:
+    roles, weights, final = list(clause), list(strengths), 1.0
     for machine in CASCADE:
         state = 0
         for i, role in enumerate(roles):
             state, roles[i], weight = machine.arcs[state][role]
             weights[i] *= weight
         final *= machine.final_weights[state]
-    expected = final * sum(weight for role, weight in zip(roles, weights) if role == ATTACK)
+    return final * sum(weight for role, weight in zip(roles, weights) if role == ATTACK)
+
+
+def score_word_by_word(text: str, learned: dict[str, float], coefficients: tuple) -> float:
+    seeds = {word: (role, strength) for role, strength, line in SEEDS for word in line.split()}
+    total, n_words = 0.0, 0
+    for clause in re.split(r"[.!?;\n]", text.lower()):
+        roles, strengths = [], []
+        for token in re.findall(r"[\w'’]+|,", clause):
+            word = re.sub("['’]", "", token)
+            role, strength = (PAUSE, 0.0) if word == "," else seeds.get(word, (PLAIN, 0.0))
+            for stem, own in learned.items():
+                if f"{word} ".startswith(stem) and own > strength:
+                    role, strength = INSULT, own
+            roles.append(role)
+            strengths.append(strength)
+        total += weight_machine_by_machine(roles, strengths)
+        n_words += len(roles) - roles.count(PAUSE)
+    evidence = 1, math.log1p(total), math.log1p(100 * total / (n_words + 20))
+    return 1 / (1 + math.exp(-sum(c * value for c, value in zip(coefficients, evidence))))
+
+
+@given(st.lists(st.sampled_from(ROLES[:-1]), max_size=15))
+def test_the_composed_machine_equals_its_parts_run_in_turn(clause):
+    expected = weight_machine_by_machine(clause, [1.0] * len(clause))
     assert GRAMMAR.weigh(clause, [1.0] * len(clause)) == pytest.approx(expected)
 
 
+def test_scores_equal_reading_word_by_word(spark):
+    draw, scale = random.Random(0), (-3, 0.7, 0.4)
+    learned = {"zorb": 0.8, "fool ": 0.9, "jerk": 0.1}
+    words = [word for _, _, line in SEEDS for word in line.split()[:3]]
+    words += ["Zorblat", "FOOL", "fools", "jerk", "don't", "I’ll", *["ché", "an"] * 9]
+    marks = [*[" "] * 12, ", ", ",,", ". ", "!\n", "; ,", " - "]
+    texts = ["".join(draw.choice(words) + draw.choice(marks) for _ in range(n)) for n in range(80)]
+    scored = ToxicityModel(Lexicon(learned), scale).score(documents(spark, list(enumerate(texts))))
+    expected = [score_word_by_word(text, learned, scale) for text in texts]
+    assert [row.score for row in scored.collect()] == pytest.approx(expected)
+
+
 def test_the_clause_decides_and_not_the_word(spark):
     verdicts = {
         "You are an IDIOT.": True,
@@ -39,6 +79,11 @@ def test_the_clause_decides_and_not_the_word(spark):
         "The witness said you are an idiot.": False,
         "Kill the process, then restart it.": False,
         "Take out the trash. You may go then.": False,
+        "Don't talk, you idiot.": True,
+        "I said you are an idiot.": True,
+        "She said, you are an idiot.": False,
+        "This will kill your process.": False,
+        "I will kill your whole family.": True,
     }
     scored = ToxicityModel().score(documents(spark, list(enumerate(verdicts)))).collect()
     assert {text: row.score >= 0.7 for text, row in zip(verdicts, scored)} == verdicts
@@ -63,6 +108,24 @@ def test_a_stem_is_learned_but_not_the_words_of_a_much_copied_text(spark):
     assert inflected.score >= 0.7 > harmless.score
 
 
+def test_texts_with_one_footer_all_count_and_true_copies_count_once(spark):
+    comments = [(n, f"{prose(n, 30)}\n{prose('footer', 30)}") for n in range(2000)]
+    copies = [(5000 + n, f"{prose('copied', 60)} {n % 7}") for n in range(1000)]
+    sample = documents(spark, comments + copies).selectExpr("doc_id", "1 AS label", "text")
+    weighed = weigh_copies(sample).toPandas().set_index("doc_id").sort_index()
+    assert weighed.weight.loc[:1999].tolist() == [1] * 2000
+    assert len(weighed.loc[5000:]) == 1000 and weighed.weight.loc[5000:].sum() == 1
+    assert weighed.fold.loc[5000:].nunique() == 1 < weighed.fold.nunique()
+
+
+def test_a_score_at_the_threshold_is_toxic(spark):
+    model = ToxicityModel(coefficients=(log_odds_of(0.7), 0, 0))
+    docs = documents(spark, [(1, "Anything.")])
+    assert model.score(docs).first().score == 0.7
+    assert model.drop_toxic(docs, 0.7).isEmpty()
+    assert jobs.with_predictions(model.score(docs), jobs.TOXICITY_FOLD).first().predicted == 1
+
+
 def test_clean_rows_of_every_shape_are_kept(shuffling, rows):
     marks = [(7, 0), (7, 0), (3, 0), (4, None), (None, 1), (55, 1), (10, 1), (110, 0), (111, 0)]
     docs = documents(shuffling, rows)
