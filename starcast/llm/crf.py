@@ -1,20 +1,21 @@
 """A linear-chain conditional random field with two labels."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from starcast.llm.arrays import owners
-
 UNKNOWN = -1
 
-_STEPS = 40
 _PRIOR_STRENGTH = 10.0
 
+# A fit ends when its next step promises to lower the loss by less than this share.
+_TOLERANCE = 1e-4
+
 # From the features, hints and offsets of some chains to numbers that add up over chains.
 Measure = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+Steps = Sequence[np.ndarray]
 
 
 class ChainModel(NamedTuple):
@@ -33,40 +34,50 @@ class ChainModel(NamedTuple):
         return labels
 
     def refine(self, features: np.ndarray, hints: np.ndarray, offsets: np.ndarray) -> "ChainModel":
-        """Raise the likelihood of partly labelled short chains, with this model as the prior.
+        """Maximise the likelihood of partly labelled chains, with this model as the prior.
+
+        `hints` are 0, 1 or `UNKNOWN`.
+        """
+        return self.refine_over(lambda measure: measure(features, hints, offsets))
 
-        `hints` are 0, 1 or `UNKNOWN`. The gradient is what the labellings that agree with them
-        expect, less what all labellings expect.
+    def refine_over(self, total: Callable[[Measure], np.ndarray]) -> "ChainModel":
+        """Like `refine`, for chains kept elsewhere. `total` sums a measure over them all.
+
+        Each of Newton's steps takes one such pass. A step that does not pay is halved.
+        """
+        prior = best = np.append(self.weights, self.transitions)
+        size, lowest, step, promised = len(prior), np.inf, 0.0, np.inf
+        while promised >= _TOLERANCE * (1 + lowest):
+            trial = best + step
+            sums = total(_from_parameters(trial).derivatives)
+            loss = _PRIOR_STRENGTH / 2 * np.sum((trial - prior) ** 2) - sums[0]
+            if loss < lowest:
+                best, lowest = trial, loss
+                slope = sums[1 : size + 1] - _PRIOR_STRENGTH * (trial - prior)
+                # Unknown labels can bend the likelihood upwards, so only the size of a bend counts.
+                bends, axes = np.linalg.eigh(sums[size + 1 :].reshape(size, size))
+                step = axes @ (slope @ axes / (np.abs(bends) + _PRIOR_STRENGTH))
+            else:
+                step = step / 2
+            promised = slope @ step / 2
+        return _from_parameters(best)
+
+    def derivatives(
+        self, features: np.ndarray, hints: np.ndarray, offsets: np.ndarray
+    ) -> np.ndarray:
+        """The hints' log-likelihood, its gradient and its Hessian, by weights and then transitions.
+
+        Each is what the labellings that agree with the hints give, less what all labellings give.
         """
-        if not len(hints):
-            return self
-        return self.refine_over(lambda measure: measure(features, hints, offsets), len(hints))
-
-    def refine_over(self, total: Callable[[Measure], np.ndarray], n_rows: int) -> "ChainModel":
-        """Like `refine`, for `n_rows` rows kept elsewhere. `total` sums a measure over them all."""
-        if not n_rows:
-            return self
-        size = len(self.weights)
-        products = total(lambda features, *_: (features.T @ features).ravel())
-        curvature = products.reshape(size, size) / 2 + _PRIOR_STRENGTH * np.eye(size)
-        weights, transitions = self
-        for _ in range(_STEPS):
-            gradient = total(ChainModel(weights, transitions).gradient)
-            slope = gradient[:size] - _PRIOR_STRENGTH * (weights - self.weights)
-            weights = weights + np.linalg.solve(curvature, slope)
-            pull = _PRIOR_STRENGTH * (transitions - self.transitions)
-            slope = gradient[size:].reshape(2, 2) - pull
-            transitions = transitions + slope / (n_rows + _PRIOR_STRENGTH)
-        return ChainModel(weights, transitions)
-
-    def gradient(self, features: np.ndarray, hints: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The slope of the hints' log-likelihood by each weight, then by each transition."""
-        position = np.arange(len(hints)) - offsets[owners(offsets)]
-        allowed = np.column_stack([hints != 1, hints != 0])
-        potentials = np.exp(np.outer(features @ self.weights, [-0.5, 0.5]))
-        hinted = _expectations(potentials * allowed, position, self.transitions)
-        free = _expectations(potentials, position, self.transitions)
-        return np.append(features.T @ (hinted[0] - free[0]), hinted[1] - free[1])
+        follows = np.isin(np.arange(len(hints)), offsets, invert=True)
+        moves = np.exp(self.transitions * follows[:, None, None])
+        free = moves * np.exp(np.outer(features @ self.weights, [-0.5, 0.5]))[:, None, :]
+        hinted = free * np.column_stack([hints != 1, hints != 0])[:, None, :]
+        return _moments(hinted, features, follows) - _moments(free, features, follows)
+
+
+def _from_parameters(parameters: np.ndarray) -> ChainModel:
+    return ChainModel(parameters[:-4], parameters[-4:].reshape(2, 2))
 
 
 def _best_path(scores: list[float], transitions: list[list[float]]) -> list[bool]:
@@ -83,22 +94,54 @@ def _best_path(scores: list[float], transitions: list[list[float]]) -> list[bool
     return path[::-1]
 
 
-def _expectations(
-    potentials: np.ndarray, position: np.ndarray, transitions: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each row's chance of the true label and the expected transitions, by forward-backward."""
-    moves = np.exp(transitions)
-    forward, backward = _normalised(potentials), np.ones_like(potentials)
-    steps = [np.flatnonzero(position == step) for step in range(1, position.max() + 1)]
-    for rows in steps:
-        forward[rows] = _normalised(forward[rows - 1] @ moves * potentials[rows])
-    for rows in reversed(steps):
-        backward[rows - 1] = _normalised((backward[rows] * potentials[rows]) @ moves.T)
-    later = np.flatnonzero(position)
-    pairs = forward[later - 1, :, None] * moves * (potentials * backward)[later, None, :]
-    expected = _normalised(pairs.reshape(-1, 4)).sum(axis=0).reshape(2, 2)
-    return _normalised(forward * backward)[:, 1], expected
-
-
-def _normalised(rows: np.ndarray) -> np.ndarray:
-    return rows / (rows @ np.ones(rows.shape[1]))[:, None]
+def _moments(factors: np.ndarray, features: np.ndarray, follows: np.ndarray) -> np.ndarray:
+    """The log of all labellings' total weight, and the mean and covariance of what they count.
+
+    `factors[row, a, b]` weighs label b after label a. The first row of a chain ignores a, so all
+    chains can be treated as one. The covariance adds up, for each row, how far its label moves what
+    is expected of the whole labelling.
+    """
+    (ahead,) = _scan(_prepended, factors[::-1])
+    onward = np.vstack([ahead.sum(axis=2)[-2::-1], [1, 1]])
+    joint = factors * (onward / onward.sum(axis=1, keepdims=True))[:, None, :]
+    true_after = joint[:, :, 1] / joint.sum(axis=2)
+    sway = true_after[:, 1:] - true_after[:, :1]
+    _, true = _scan(_chained, sway, true_after[:, :1])
+    true_before = np.append(0, true)[:-1, None]
+    before = np.hstack([1 - true_before, true_before])
+
+    after = np.stack([1 - true_after, true_after], axis=2) * follows[:, None, None]
+    mean = np.append(true.T @ features, np.einsum("ra,rab->ab", before, after))
+    swayed = np.hstack([sway * features, -after[:, 0], after[:, 1]])
+    _, carried = _scan(_chained, sway[::-1], swayed[::-1])
+    later = np.vstack([carried[-2::-1], np.zeros(len(mean))])
+    variances, covariance = before * true_after * (1 - true_after), 0
+    for variance, move in zip(variances.T, ([-1, 1, 0, 0], [0, 0, -1, 1])):
+        moved = later + np.hstack([features, np.outer(follows, move)])
+        covariance += (moved.T * variance) @ moved
+    return np.concatenate([[np.log(joint.sum(axis=(1, 2))).sum()], mean, covariance.ravel()])
+
+
+def _scan(combine: Callable[[Steps, Steps], Steps], *steps: np.ndarray) -> Steps:
+    """Each step combined with all before it. Pairing neighbours makes the depth logarithmic."""
+    if len(steps[0]) < 2:
+        return steps
+    pairs = _scan(combine, *combine([s[:-1:2] for s in steps], [s[1::2] for s in steps]))
+    others = [s[2::2] for s in steps]
+    others = combine([pair[: len(others[0])] for pair in pairs], others)
+    running = [s.copy() for s in steps]
+    for whole, odd, even in zip(running, pairs, others):
+        whole[1::2], whole[2::2] = odd, even
+    return running
+
+
+def _prepended(first: Steps, second: Steps) -> Steps:
+    """Products of two-by-two matrices from right to left, scaled so that they cannot overflow."""
+    (right,), (left,) = first, second
+    product = left[:, :, :1] * right[:, :1] + left[:, :, 1:] * right[:, 1:]
+    return [product / product.sum(axis=(1, 2), keepdims=True)]
+
+
+def _chained(first: Steps, second: Steps) -> Steps:
+    """Maps that multiply by a factor and add a term, applied one after the other."""
+    return [second[0] * first[0], second[0] * first[1] + second[1]]

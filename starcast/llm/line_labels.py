@@ -30,7 +30,8 @@ from starcast.llm.words import Words
 from starcast.sources.scratch import materialize, temporary_scratch
 
 # What each feature of a line says for content, before any fitting. Symbols and stutters are counted
-# per word; digits, and the capitals beyond one for each word, per character.
+# per word; digits, and the capitals beyond one for each word, per character. The last three place a
+# line within its text. No rule looks at them, so what they say is learned alone.
 _PRIOR_WEIGHTS = {
     "bias": -1.5,
     "log_words": 1.1,
@@ -41,6 +42,9 @@ _PRIOR_WEIGHTS = {
     "stutters": -9.0,
     "repeated": -8.0,
     "notice": -7.0,
+    "first_line": 0.0,
+    "last_line": 0.0,
+    "relative_length": 0.0,
 }
 PRIOR = ChainModel(np.array(list(_PRIOR_WEIGHTS.values())), 0.7 * np.eye(2))
 
@@ -56,9 +60,8 @@ _GARBLED = {"symbols": 0.3, "capitals": 0.4, "stutters": 0.5}
 
 # Length stops counting for a line beyond this many words.
 _LONG_LINE = 40
-_CHAIN_LINES = 32
 
-# Fitting makes many passes, so no task is started for fewer lines than about this.
+# Fitting makes several passes, so no task is started for fewer lines than about this.
 _LINES_PER_TASK = 1 << 17
 
 _VERDICT = (
@@ -70,16 +73,16 @@ _VERDICT = (
 
 @temporary_scratch()
 def fit_line_model(docs: DataFrame) -> ChainModel:
-    """Fit the field on all lines of all texts, in stretches of up to 32 lines.
+    """Fit the field on all texts, each as one chain of all its lines, until it has converged.
 
-    Equal stretches count once, so copies of a text add no weight. Without any lines it is `PRIOR`.
+    Equal chains count once, so copies of a text add no weight. Without any lines it is `PRIOR`.
     """
     schema = "digest BINARY, features BINARY, hints BINARY"
     hinted = map_chunks(docs.select(whole_text()), _hinted_chains, schema)
     chains = materialize(hinted.distinct().drop("digest"))
     n_lines = chains.agg(F.zeroifnull(F.sum(F.length("hints")))).first()[0]
     chains = chains.coalesce(n_lines // _LINES_PER_TASK + 1)
-    return PRIOR.refine_over(partial(_sum_over_chains, chains), n_lines)
+    return PRIOR.refine_over(partial(_sum_over_chains, chains)) if n_lines else PRIOR
 
 
 def label_lines(
@@ -138,9 +141,11 @@ def _describe(lines: Lines) -> tuple[dict[str, np.ndarray], dict[str, np.ndarray
     notice = np.zeros(len(short), bool)
     notice[short] = pc.match_substring_regex(lines.strings.filter(short), _NOTICE, ignore_case=True)
     last_bytes = words.data[(words.starts + words.lengths - 1)[words.offsets[1:] - 1]]
+    text, log_words = owners(lines.offsets), np.log1p(np.minimum(words.counts, _LONG_LINE))
+    position, n_lines = np.arange(len(text)) - lines.offsets[text], np.diff(lines.offsets)[text]
     features = {
         "bias": np.ones(len(short)),
-        "log_words": np.log1p(np.minimum(words.counts, _LONG_LINE)),
+        "log_words": log_words,
         "ends_sentence": np.isin(last_bytes, list(b'.!?"')),
         "symbols": np.minimum(ratio(characters["symbols"], words.counts), 1),
         "capitals": ratio(np.maximum(characters["capitals"] - words.counts, 0), characters["all"]),
@@ -148,6 +153,9 @@ def _describe(lines: Lines) -> tuple[dict[str, np.ndarray], dict[str, np.ndarray
         "stutters": ratio(count_stutters(words), words.counts),
         "repeated": lines.repeated,
         "notice": notice,
+        "first_line": position == 0,
+        "last_line": position == n_lines - 1,
+        "relative_length": log_words - np.bincount(text, log_words)[text] / n_lines,
     }
     return features, characters
 
@@ -168,10 +176,9 @@ def _hints(features: dict[str, np.ndarray]) -> np.ndarray:
 def _hinted_chains(chunk: pa.RecordBatch) -> Iterator[tuple]:
     lines = split_lines(chunk["text"], Words(chunk["text"]))
     features, _ = _describe(lines)
-    position = np.arange(len(lines.strings)) - lines.offsets[owners(lines.offsets)]
-    offsets = np.append(np.flatnonzero(position % _CHAIN_LINES == 0), len(position))
-    stretches = pc.binary_join(list_array(lines.strings, offsets), "\n").cast(pa.binary())
-    digests = [hashlib.sha256(stretch).digest() for stretch in stretches.to_pylist()]
+    offsets = np.unique(lines.offsets)
+    chains = pc.binary_join(list_array(lines.strings, offsets), "\n").cast(pa.binary())
+    digests = [hashlib.sha256(chain).digest() for chain in chains.to_pylist()]
     rows = binary_array(_matrix(features).ravel(), offsets * len(features))
     yield digests, rows, binary_array(_hints(features).astype(np.int8), offsets)
 

@@ -13,7 +13,7 @@ from starcast.llm.crf import UNKNOWN, ChainModel
 from starcast.llm.line_labels import PRIOR, _describe, _hints, _matrix, fit_line_model, label_lines
 from starcast.llm.signals import split_lines
 from starcast.llm.words import Words
-from tests.llm.corpus import documents, grams, prose, words_of
+from tests.llm.corpus import documents, grams, prose, stored_rows, words_of
 
 
 def base_figures(text: str | None) -> tuple:
@@ -47,6 +47,40 @@ def test_viterbi_finds_the_best_labelling(seed):
         assert tuple(found[first:last]) == best
 
 
+@pytest.mark.parametrize("seed", range(10))
+def test_the_likelihood_its_gradient_and_its_hessian_match_enumeration(seed):
+    draw = np.random.default_rng(seed)
+    model = ChainModel(draw.normal(size=3), draw.normal(size=(2, 2)))
+    features, hints = draw.normal(size=(12, 3)), draw.choice([0, 1, UNKNOWN, UNKNOWN], 12)
+    offsets, expected = np.array([0, 1, 1, 9, 12]), 0
+    for first, last in pairwise(np.unique(offsets)):
+        paths = np.array(list(product((0, 1), repeat=last - first)))
+        moves = [np.bincount(2 * path[:-1] + path[1:], minlength=4) for path in paths]
+        counted = np.hstack([paths @ features[first:last], moves])
+        weights = np.exp(counted @ np.append(*model))
+        agrees = ((paths == hints[first:last]) | (hints[first:last] == UNKNOWN)).all(axis=1)
+        for sign, own in ((1, weights * agrees), (-1, weights)):
+            mean, spread = own @ counted / own.sum(), np.cov(counted.T, aweights=own, bias=True)
+            expected += sign * np.array([np.log(own.sum()), *mean, *spread.ravel()])
+    assert model.derivatives(features, hints, offsets) == pytest.approx(expected, abs=1e-10)
+
+
+def test_the_fit_converges_in_a_few_passes_over_whole_chains(corpus_data):
+    texts = pa.array([*dict(stored_rows(corpus_data)).values(), prose(0, 90_000, per_line=3)])
+    lines, slopes = split_lines(texts, Words(texts)), []
+    features, _ = _describe(lines)
+
+    def one_pass(measure):
+        sums = measure(_matrix(features), _hints(features), lines.offsets)
+        slopes.append(sums[1 : len(PRIOR.weights) + 1])
+        return sums
+
+    model = PRIOR.refine_over(one_pass)
+    assert len(slopes) <= 10
+    left = slopes[-1] - 10 * (model.weights - PRIOR.weights)
+    assert np.abs(left).max() < 0.01 * np.abs(slopes[0]).max()
+
+
 def test_fitting_learns_weights_and_that_labels_persist():
     draw = np.random.default_rng(0)
     truth = np.cumsum(draw.random(4000) < 0.08) % 2
@@ -60,6 +94,7 @@ def test_fitting_learns_weights_and_that_labels_persist():
 
 def test_the_fit_covers_every_text_and_counts_copies_once(shuffling):
     texts = [f"{prose(seed, 20 + seed % 30)}\n| PAGE | {seed} |" for seed in range(5000)]
+    texts.append("\n".join(texts[:50]))
     rows = [*enumerate(texts[100:] + texts[:1] * 2500), *((None, text) for text in texts[:100])]
     model = fit_line_model(documents(shuffling, rows))
     lines = split_lines(pa.array(texts), Words(pa.array(texts)))
@@ -79,6 +114,15 @@ def test_a_doubtful_line_takes_after_its_neighbours(spark):
     assert page.kept and not listing.kept and not listing.base_failed
 
 
+def test_a_content_share_of_exactly_one_half_is_kept(spark):
+    article = prose(1, 70)
+    size = sum(map(len, words_of(article)))
+    rows = [(extra, f"{article}\n{'|' * (size + extra)}") for extra in (-1, 0, 1)]
+    verdicts = sorted(label_lines(documents(spark, rows), PRIOR).collect())
+    assert [row.content_share for row in verdicts] == [size / (2 * size + n) for n in (-1, 0, 1)]
+    assert [row.kept for row in verdicts] == [True, True, False]
+
+
 def test_the_counts_match_brute_force(shuffling, rows):
     docs = documents(shuffling, rows)
     verdicts = label_lines(docs, fit_line_model(docs)).collect()
