@@ -27,6 +27,7 @@ from starcast.llm.tasks import (
 )
 from starcast.llm.tokenizer import ID_TYPE, Encoder, share_encoder
 from starcast.session import shuffle_partitions
+from starcast.sources.files import qualified
 from starcast.sources.scratch import materialize, temporary_scratch
 from starcast.sources.versions import current_path, new_version
 
@@ -34,6 +35,9 @@ _WRITTEN = "part INT, file STRING, before BIGINT, n_tokens BIGINT"
 _DOCUMENTS = "doc_id BIGINT, start BIGINT, n_tokens BIGINT, ids BINARY"
 _IDS_PER_READ = 1 << 18
 
+# The file systems that PyArrow knows by another name than Hadoop does.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 
 @temporary_scratch()
 def write_token_files(
@@ -61,7 +65,7 @@ def write_token_files(
         .orderBy("doc_id", "text_hash", "part")
         .select("doc_id", "text")
     )
-    with new_version(docs.sparkSession, folder) as path:
+    with new_version(docs.sparkSession, qualified(docs.sparkSession, folder)) as path:
 
         def write_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             part, before = TaskContext.get().partitionId(), 0
@@ -136,6 +140,7 @@ def _documents(file: TokenFile, start: int) -> Iterator[list]:
 
 
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    if path.startswith(("file:", "/")):
-        return fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(path)
+    scheme, _, rest = path.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
+    return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}")

@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.llm.arrays import owners
@@ -20,8 +20,9 @@ from starcast.llm.words import Terms
 
 Splitter = Callable[[pa.Array], Terms]
 
+# In the head, a long term counts as one more for each so many bytes.
 HEAD_TERMS = 1 << 18
-_LONGEST_HEAD_TERM = 128
+_BYTES_PER_TERM = 128
 
 # Larger chunks repeat fewer terms.
 _TERM_CHUNK_BYTES = 4 * CHUNK_BYTES
@@ -39,12 +40,12 @@ def count_terms(docs: DataFrame, split: Splitter) -> DataFrame:
     return counts.groupBy("term").agg(F.sum("n").alias("n"))
 
 
-def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
-    """At most `limit` rows with the highest `n`, found from a small histogram without a sort."""
+def most_frequent(counts: DataFrame, limit: int, size: Column | int = 1) -> DataFrame:
+    """The rows with the highest `n` whose sizes add up to `limit` at most, found without a sort."""
     level = F.floor(8 * F.log2("n"))
-    total = 0
-    for value, rows in sorted(counts.groupBy(level).count().collect(), reverse=True):
-        total += rows
+    histogram, total = counts.groupBy(level).agg(F.sum(F.lit(size))).collect(), 0
+    for value, sizes in sorted(histogram, reverse=True):
+        total += sizes
         if total > limit:
             return counts.where(level > value)
     return counts
@@ -60,9 +61,8 @@ def sum_over_terms(
     for one copy `n_bytes`, `n_terms` and the sums as doubles.
     """
     values = [name for name in vocabulary.columns if name not in ("term", "n")]
-    short = vocabulary.where(F.length("term") <= _LONGEST_HEAD_TERM)
-    head = most_frequent(short, head_terms).select("term", *values).toArrow().combine_chunks()
-    shared_head = share(docs.sparkSession, head)
+    head = most_frequent(vocabulary, head_terms, F.expr(f"1 + length(term) DIV {_BYTES_PER_TERM}"))
+    shared_head = share(docs.sparkSession, head.select("term", *values).toArrow().combine_chunks())
 
     def split_at_head(chunk: pa.RecordBatch) -> Iterator[list]:
         return _head_and_tail_rows(chunk, split(chunk["text"]), shared_head.value)

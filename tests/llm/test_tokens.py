@@ -2,6 +2,7 @@
 
 import io
 import json
+import os
 import zlib
 from collections import Counter
 from itertools import accumulate
@@ -15,12 +16,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from starcast.llm import jobs
+from starcast.llm import jobs, vocabulary
 from starcast.llm.pfor import DOCUMENT, TokenFile, TokenFileBuilder, decode_blocks, encode_blocks
 from starcast.llm.token_counts import count_tokens
 from starcast.llm.token_files import read_token_files, write_token_files
 from starcast.llm.tokenizer import Encoder, tokenizer_file
-from tests.llm.corpus import ODD_ROWS, documents, library_ids, stored_rows
+from tests.llm.corpus import ODD_ROWS, documents, library_ids, prose, stored_rows
 from tests.support import bag
 
 FRAGMENTS = [*" \n\t'.,(<|>=09aZéİΣß漢ᄀ̸ᅡ́ ​\x1c\x85", "'s", "'LL", "<|endoftext|>"]
@@ -97,6 +98,13 @@ def test_files_of_a_lost_attempt_are_not_read(spark, tmp_path):
     assert read_token_files(spark, str(tmp_path)).count() == 8
 
 
+def test_token_files_can_go_to_a_relative_folder(spark, tmp_path):
+    docs, folder = documents(spark, ODD_ROWS[:8]), os.path.relpath(tmp_path / "my tokens")
+    write_token_files(docs, folder, tokenizer_file(jobs.BYTE_TOKENIZER), end_id=2)
+    assert read_token_files(spark, folder).count() == 8
+    assert list(tmp_path.glob("my tokens/v*/*.pfor"))
+
+
 @pytest.mark.parametrize("head_terms", [0, 50, 100_000])
 def test_counts_are_those_of_the_library_wherever_the_head_ends(shuffling, rows, head_terms):
     docs, tokenizer = documents(shuffling, rows), tokenizer_file(jobs.WORD_TOKENIZER)
@@ -114,6 +122,22 @@ def test_a_flood_of_equal_rows_is_counted_in_several_tasks(spark):
     assert len({row.task for row in placed}) > 2
 
 
+def test_a_long_term_in_a_third_of_the_texts_is_not_shuffled(spark, monkeypatch):
+    shuffled, map_chunks = Counter(), vocabulary.map_chunks
+
+    def watching(*arguments):
+        rows = map_chunks(*arguments)
+        shuffled.update(row.term for row in rows.collect() if "frequency" in row)
+        return rows
+
+    monkeypatch.setattr(vocabulary, "map_chunks", watching)
+    rows = [(n, prose(n, 5) + (n % 3 == 0) * f" {'z' * 200}") for n in range(900)]
+    counts = count_tokens(documents(spark, rows), tokenizer_file(jobs.WORD_TOKENIZER), head_terms=9)
+    expected = library_ids(jobs.WORD_TOKENIZER, [text for _, text in rows])
+    assert [row.n_tokens for row in sorted(counts.collect())] == list(map(len, expected))
+    assert 0 < max(shuffled.values()) < 150
+
+
 def test_the_jobs_agree_with_the_library(spark, corpus_data):
     doc_ids, texts = zip(*sorted(stored_rows(corpus_data)))
     encoded = [np.array([*ids, 2], "<u4") for ids in library_ids(jobs.WORD_TOKENIZER, texts)]
