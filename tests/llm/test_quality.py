@@ -1,20 +1,73 @@
 """The additive model on known functions, and the quality classifier on held-out labels."""
 
+import math
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from starcast.llm import jobs
-from starcast.llm.additive import fit_additive
-from starcast.llm.quality import fit_quality
+from starcast.llm.additive import AdditiveModel, fit_additive
+from starcast.llm.quality import FEATURES, QualityModel, fit_quality
 from starcast.llm.samples import sample_labelled
 from starcast.sources.tables import small_table
-from tests.llm.corpus import ODD_ROWS, documents
+from tests.llm.corpus import ODD_ROWS, documents, grams, log_odds_of, stored_rows, words_of
 from tests.support import bag
 
 
+def features_by_counting(text: str | None) -> list[float]:
+    words = words_of(text, lower=False)
+    lines = [line for line in (text or "").split("\n") if words_of(line)]
+    windows, characters = Counter(grams(words, 3)), Counter("".join(words))
+    repeats = {i + j for i, w in enumerate(grams(words, 3)) if windows[w] > 1 for j in range(3)}
+    kinds = {
+        "letters": lambda char: char.islower() or not char.isascii(),
+        "capitals": str.isupper,
+        "digits": str.isdigit,
+        "symbols": "#*$%&|<>".count,
+        "stops": ".,;:".count,
+        "exclamations": "!?".count,
+        "other": bool,
+    }
+    by_kind = Counter()
+    for char, n in characters.items():
+        by_kind[next(kind for kind, fits in kinds.items() if fits(char))] += n
+    shares = {
+        **{kind: (by_kind[kind], characters.total()) for kind in kinds},
+        "word_length": (characters.total(), len(words)),
+        "short_words": (sum(len(word.encode()) <= 3 for word in words), len(words)),
+        "distinct_words": (len(set(words)), len(words)),
+        "repeat_words": (len(repeats), len(words)),
+        "stutters": (sum(one == other for one, other in pairwise(words)), len(words)),
+        "repeated_lines": (len(lines) - len(set(lines)), len(lines)),
+        "words_per_line": (len(words), len(lines)),
+        "words": (len(words), 1),
+    }
+    return [part / max(whole, 1) for part, whole in map(shares.get, FEATURES)]
+
+
+def test_scores_equal_counting_and_looking_up_text_by_text(spark, corpus_data):
+    model, rows = jobs.quality_model(spark, corpus_data), ODD_ROWS + stored_rows(corpus_data)[:300]
+    (intercept, edges, tables), expected = model.tables, []
+    for _, text in rows:
+        values = features_by_counting(text)
+        bins = [sum(edge < value for edge in own) for own, value in zip(edges, values)]
+        entries = (table[tuple(bins[number] for number in term)] for term, table in tables.items())
+        expected.append(1 / (1 + math.exp(-intercept - sum(entries))))
+    scored = model.score(documents(spark, rows)).collect()
+    assert [row.score for row in scored] == pytest.approx(expected)
+
+
+def test_a_score_at_the_threshold_is_good(spark):
+    model = QualityModel(AdditiveModel(log_odds_of(0.7), [np.zeros(0)] * len(FEATURES), {}))
+    docs = documents(spark, [(1, "Anything.")])
+    assert model.score(docs).first().score == 0.7
+    assert model.keep_good(docs, 0.7).count() == 1
+    assert jobs.with_predictions(model.score(docs), jobs.QUALITY_FOLD).first().predicted == 1
+
+
 def test_a_curved_effect_and_an_interaction_are_found():
     features = np.random.default_rng(0).uniform(-1, 1, (6000, 4))
     labels = ((np.abs(features[:, 0]) > 0.7) | (features[:, 1] * features[:, 3] > 0)).astype(int)
