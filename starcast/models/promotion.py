@@ -27,13 +27,16 @@ def install(spark: SparkSession, record: str, model_path: str) -> None:
 
 def load_live_model(spark: SparkSession, record: str) -> EffectModel:
     """The model that the record names."""
-    return read_effects(spark, _live_path(spark, record))
+    figures, _ = read_parts(spark, current_path(spark, record))
+    return read_effects(spark, figures["live_model"])
 
 
-def hold_contest(record: str, candidate_path: str, test: DataFrame, tag: str = "") -> None:
-    """Compare a stored candidate with the live model on all test rows; a tie changes nothing."""
+def hold_contest(
+    record: str, incumbent_path: str, candidate_path: str, test: DataFrame, tag: str = ""
+) -> None:
+    """Make the better of two stored models on all test rows live; a tie goes to the incumbent."""
     spark = test.sparkSession
-    paths = {"incumbent": _live_path(spark, record), "candidate": candidate_path}
+    paths = {"incumbent": incumbent_path, "candidate": candidate_path}
     models = {name: read_effects(spark, path) for name, path in paths.items()}
     rows = [(name, model.n_train, model.mu, *_score(model, test)) for name, model in models.items()]
     winner = list(paths)[first_lowest([row[-1] for row in rows])]
@@ -51,10 +54,6 @@ def last_contest(record: str, validation: DataFrame) -> DataFrame:
     return small_table(spark, rows, f"{_CONTEST}, validation_rmse DOUBLE")
 
 
-def _live_path(spark: SparkSession, record: str) -> str:
-    return read_parts(spark, current_path(spark, record))[0]["live_model"]
-
-
 def _score(model: EffectModel, rows: DataFrame) -> tuple[int, int, float | None]:
     """The number of rows, of uncovered ones, and the error with unseen values taken as average."""
     error = rmse(F.col("rating"), F.col("prediction"))

@@ -71,9 +71,9 @@ def read_effects(spark: SparkSession, path: str) -> EffectModel:
     )
 
 
-def save_model(spark: SparkSession, model: EffectModel, folder: str) -> None:
+def save_model(spark: SparkSession, model: EffectModel, folder: str, tag: str = "") -> None:
     """Publish an additive model. Readers see either all of it or the one before."""
-    with new_version(spark, folder) as path:
+    with new_version(spark, folder, tag) as path:
         write_effects(spark, model, path)
 
 

@@ -15,6 +15,11 @@ def checksum(columns: Sequence[str]) -> Column:
     return F.zeroifnull(F.sum(row_hash)).alias("checksum")
 
 
+def content_token(rows: DataFrame) -> DataFrame:
+    """One row with a `token` that changes with the rows, not with their order or their files."""
+    return rows.agg(F.hex(F.xxhash64(F.count("*"), checksum(rows.columns))).alias("token"))
+
+
 def require_same_rows(expected: DataFrame, actual: DataFrame, what: str) -> None:
     """Stop unless `actual` holds every row of `expected` exactly as often, and no other.
 

@@ -4,16 +4,19 @@ Run again with the same `output`, they add the new batch to the earlier ones. Th
 only the first time, and when its files have changed.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.models import movie_totals, promotion
+from starcast.operators.checks import content_token
 from starcast.operators.upsert import merge_events, store_current_ratings
 from starcast.plans.inputs import RatingData
 from starcast.sources.files import fingerprint
 from starcast.sources.scratch import output_folder, temporary_scratch
 from starcast.sources.tables import RATING_COLUMNS
-from starcast.sources.versions import complete_versions, current_path, path_if_current
+from starcast.sources.versions import complete_versions, current_path, path_if_current, publish_once
 from starcast.workflows import train
 
 
@@ -46,23 +49,37 @@ def refresh_movie_effects(
 def retrain_and_promote(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Retrain on the history merged with the feed, and go live only with a better model.
 
-    The first incumbent is tuned on the history alone; later, it is whichever model is live.
-    `output`/live records each contest and names the live model. Unchanged tables start no new one.
+    The incumbent is tuned on the history alone. `output`/live records each contest and names the
+    live model. Models and contests are known by the rows that they rest on, so a repeated or
+    reordered delivery trains nothing and starts no contest.
     """
     data, output = RatingData(spark, data_dir), output_folder(spark, output)
     record = f"{output}/live"
 
-    def trained_on(ratings_path: str, role: str) -> str:
-        folder = f"{output}/{role}"
-        train(spark, ratings_path, data.path("test_ratings"), data.path("movies"), folder)
+    def token(tables: list[str], rows: Callable[[], DataFrame]) -> str:
+        """Names the rows made from some tables. They are made only if the files have changed."""
+        folder = f"{output}/contents/{tables[0]}"
+        files = fingerprint(spark, [data.path(name) for name in tables])
+        return publish_once(spark, folder, files, lambda: content_token(rows())).first().token
+
+    def trained_on(ratings_path: str, role: str, tag: str) -> str:
+        folder, others = f"{output}/{role}", map(data.path, ("test_ratings", "movies"))
+        if not path_if_current(spark, f"{folder}/model", tag):
+            train(spark, ratings_path, *others, folder, tag=tag)
         return current_path(spark, f"{folder}/model")
 
+    def merge() -> DataFrame:
+        return merge_new_ratings(spark, data_dir, output).select(*RATING_COLUMNS)
+
+    test = token(["test_ratings"], lambda: data.rated("test_ratings").drop("row_no"))
+    setting = f"{test}-{token(['movies'], data.genres)}"
+    history = token(["ratings"], data.rated)
+    incumbent = trained_on(data.path("ratings"), "incumbent", f"{history}-{setting}")
     if not complete_versions(spark, record):
-        promotion.install(spark, record, trained_on(data.path("ratings"), "incumbent"))
-    inputs = [data.path(name) for name in ("ratings", "rating_feed", "test_ratings", "movies")]
-    source = fingerprint(spark, inputs)
-    if not path_if_current(spark, record, source):
-        merge_new_ratings(spark, data_dir, output)
-        candidate = trained_on(current_path(spark, f"{output}/current_ratings"), "candidate")
-        promotion.hold_contest(record, candidate, data.holdout("test"), source)
+        promotion.install(spark, record, incumbent)
+
+    merged = f"{token(['rating_feed', 'ratings'], merge)}-{setting}"
+    candidate = trained_on(current_path(spark, f"{output}/current_ratings"), "candidate", merged)
+    if not path_if_current(spark, record, contest := f"{history}-{merged}"):
+        promotion.hold_contest(record, incumbent, candidate, data.holdout("test"), contest)
     return promotion.last_contest(record, data.holdout("validation"))

@@ -153,22 +153,24 @@ def train(
     movies_path: str,
     output: str,
     settings: Settings = Settings(),
+    tag: str = "",
 ) -> EffectModel:
     """Tune the final model on Parquet tables, publish it in `output`/model and load it back.
 
     Each finished stage is kept in `output`/stages, and is reused as long as the tables, its grid
     and the grids before it stay the same. So a restart takes up the work at the first missing one.
+    The model's version carries the `tag`.
     """
     source, chain = fingerprint(spark, [ratings_path, test_path, movies_path]), settings.chain()
 
     def store(name: str, build: Callable[[], DataFrame]) -> DataFrame:
         so_far = chain[: KEYS.index(name) + 1] if name in KEYS else ()
-        tag = hashlib.sha256(repr((source, so_far)).encode()).hexdigest()[:16]
-        return publish_once(spark, f"{output}/stages/{name}", tag, build)
+        inputs = hashlib.sha256(repr((source, so_far)).encode()).hexdigest()[:16]
+        return publish_once(spark, f"{output}/stages/{name}", inputs, build)
 
     ratings, test = (read_as(spark, path, "ratings") for path in (ratings_path, test_path))
     data = tuning_set(ratings, test, read_as(spark, movies_path, "movies"), store)
-    save_model(spark, data.fit(chain, bounds=settings.bounds, store=store), f"{output}/model")
+    save_model(spark, data.fit(chain, bounds=settings.bounds, store=store), f"{output}/model", tag)
     return load_model(spark, f"{output}/model")
 
 

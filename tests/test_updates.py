@@ -4,6 +4,8 @@ import os
 from datetime import datetime
 from unittest.mock import Mock
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from starcast.models.movie_totals import load_movie_model, refresh_movie_model,
 from starcast.operators.upsert import merge_events, store_current_ratings
 from starcast.plans import updates
 from starcast.sources.tables import SCHEMAS, small_table
-from starcast.sources.versions import read_published
+from starcast.sources.versions import complete_versions, read_published
 from tests.job_tables import TABLES_OF
 from tests.stated_jobs import STATEMENTS
 from tests.support import assert_same_table, bag, copy_rows, link_tables, run_sql
@@ -116,7 +118,7 @@ def test_a_new_history_keeps_the_events_merged_so_far(spark, tmp_path):
     assert dict(rebased.select("movie_id", "event_id").collect()) == {1: None, 2: 11, 3: 13, 9: 15}
 
 
-def test_a_better_model_goes_live_only_when_complete(spark, awkward_data, tmp_path, monkeypatch):
+def test_a_better_model_goes_live_complete_and_stays(spark, awkward_data, tmp_path, monkeypatch):
     job, record = updates.retrain_and_promote, f"{tmp_path}/out/live"
     others = set(TABLES_OF[job.__name__]) - {"rating_feed"}
     arguments = spark, link_tables(awkward_data, tmp_path, others), f"{tmp_path}/out"
@@ -135,3 +137,24 @@ def test_a_better_model_goes_live_only_when_complete(spark, awkward_data, tmp_pa
     assert (candidate.live, incumbent.live, incumbent.mu) == (True, False, before.mu)
     assert_same_table(job(*arguments).toArrow(), run_sql(STATEMENTS[job], str(tmp_path)))
     assert promotion.load_live_model(spark, record).mu == candidate.mu
+
+    # The feed comes again, backwards and in part twice, and the history in new files.
+    events = pq.read_table(tmp_path / "rating_feed.parquet")
+    (again := tmp_path / "again").mkdir()
+    pq.write_table(pa.concat_tables([events[::-1], events[:9]]), again / "rating_feed.parquet")
+    for name in others:
+        copy_rows(awkward_data, again, name, slice(None, None, -1))
+    monkeypatch.setattr(updates, "train", Mock(side_effect=AssertionError))
+    assert_same_table(job(spark, str(again), arguments[2]).toArrow(), contest.toArrow())
+    assert len(complete_versions(spark, record)) == 2
+
+
+def test_new_events_retrain_only_the_candidate(spark, awkward_data, tmp_path):
+    job, output = updates.retrain_and_promote, f"{tmp_path}/out"
+    link_tables(awkward_data, tmp_path, set(TABLES_OF[job.__name__]) - {"rating_feed"})
+    for events in (slice(50), slice(None)):
+        copy_rows(awkward_data, tmp_path, "rating_feed", events)
+        contest = job(spark, str(tmp_path), output)
+    assert_same_table(contest.toArrow(), run_sql(STATEMENTS[job], awkward_data))
+    models = [complete_versions(spark, f"{output}/{r}/model") for r in ("incumbent", "candidate")]
+    assert list(map(len, models)) == [1, 2]
