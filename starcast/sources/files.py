@@ -20,6 +20,12 @@ def count_matches(spark: SparkSession, pattern: str) -> int:
     return len(system.globStatus(path) or ())
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files at or below a path."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme and from the root, so that it means the same on every machine."""
     system, location = _locate(spark, path)

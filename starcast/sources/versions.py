@@ -29,7 +29,7 @@ class Version(NamedTuple):
 def complete_versions(spark: SparkSession, folder: str) -> list[Version]:
     """The versions that were written to their end, oldest first."""
     markers = matching_paths(spark, f"{folder}/v[0-9]*/{_MARKER}")
-    return sorted(_parse(marker.removesuffix(f"/{_MARKER}")) for marker in markers)
+    return sorted(version_at(marker.removesuffix(f"/{_MARKER}")) for marker in markers)
 
 
 def current_path(spark: SparkSession, folder: str) -> str:
@@ -47,10 +47,16 @@ def path_if_current(spark: SparkSession, folder: str, tag: str) -> str | None:
 
 
 @contextmanager
-def new_version(spark: SparkSession, folder: str, tag: str = "") -> Iterator[str]:
-    """Give the path of a new version, which becomes current if the block ends without error."""
-    taken = [_parse(path).number for path in matching_paths(spark, f"{folder}/v[0-9]*")]
-    path = f"{folder}/v{max(taken, default=0) + 1:06d}" + (f"-{tag}" if tag else "")
+def new_version(
+    spark: SparkSession, folder: str, tag: str = "", after: Version | None = None
+) -> Iterator[str]:
+    """Give the path of a new version, which becomes current if the block ends without error.
+
+    A writer that has just published the version `after` saves listing the folder.
+    """
+    taken = [after] if after else map(version_at, matching_paths(spark, f"{folder}/v[0-9]*"))
+    number = max((version.number for version in taken), default=0) + 1
+    path = f"{folder}/v{number:06d}" + (f"-{tag}" if tag else "")
     yield path
     write_small_file(spark, f"{path}/{_MARKER}", "")
 
@@ -84,6 +90,7 @@ def read_published(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(current_path(spark, folder))
 
 
-def _parse(path: str) -> Version:
+def version_at(path: str) -> Version:
+    """The number and the tag in a version's path."""
     number, _, tag = path.rsplit("/", 1)[1].removeprefix("v").partition("-")
     return Version(int(number), tag, path)

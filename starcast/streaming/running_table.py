@@ -5,58 +5,80 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starcast.sources.files import OwnFolder
-from starcast.sources.versions import Version, complete_versions, new_version, publish
+from starcast.sources.files import OwnFolder, stored_bytes
+from starcast.sources.versions import Version, complete_versions, new_version, publish, version_at
 
 _CHANGES, _WHOLE = "changes", "whole"
 
+# A version is merged with the later ones unless it is over this many times their size.
+_SIZE_RATIO = 2
+
 
 @dataclass(frozen=True)
 class RunningTable:
     """A table that is the `merge` of all batches so far; `merge` must accept its own output.
 
     A batch publishes only its own rows, so its cost does not grow with the table, and readers merge
-    them in. Every `compact_every` batches, the merged whole is published instead. Versions carry
-    their batch number, so a batch that is repeated after a stop is recognised and skipped.
+    them in. Once they would have `compact_every` versions to merge, the newest are replaced by one,
+    as far back as their sizes are comparable. A large table is thus copied only after it has taken
+    in about half as much again, however often its stream is restarted. Versions carry their batch
+    numbers, so a batch that is repeated after a stop is recognised and skipped.
 
-    The versions that this object wrote are removed once two newer whole ones exist. That bounds the
-    folder, and gives a reader at least `compact_every` batches to finish.
+    Readers get until the next merge to finish with a version that has been replaced. Then it is
+    removed, if this object wrote it. Those of earlier runs are never removed: `expired` lists them.
     """
 
     folder: str
     schema: str
     merge: Callable[[DataFrame], DataFrame]
     compact_every: int = 16
-    _written: dict[str, OwnFolder] = field(default_factory=dict, init=False, repr=False)
+    _live: list[Version] = field(default_factory=list, init=False, repr=False)
+    _written: dict[int, OwnFolder] = field(default_factory=dict, init=False, repr=False)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Take in one batch, which must already be merged within itself."""
-        spark = rows.sparkSession
-        live = self._live_versions(spark)
-        if live and int(live[-1].tag.rpartition("-")[2]) >= batch_id:
+        """Take in one batch, which must already be merged within itself.
+
+        The folder is listed only if this object has not just taken in the batch before.
+        """
+        spark, live = rows.sparkSession, self._live.copy()
+        self._live.clear()
+        previous = live[-1] if live and _batches(live[-1]).stop == batch_id else None
+        if not previous:
+            live, _ = _replay(complete_versions(spark, self.folder))
+        if live and _batches(live[-1]).stop > batch_id:
             return
-        whole = not live or len(live) >= self.compact_every
-        if whole and live:
-            rows = self.merge(self._scan(spark, live).unionByName(rows))
-        tag = f"{_WHOLE if whole else _CHANGES}-{batch_id}"
-        with new_version(spark, self.folder, tag) as path:
-            self._written[tag] = OwnFolder(spark, path, lasting=True)
+        merged = self._worth_merging(spark, live) if len(live) >= self.compact_every else []
+        kept = live[: len(live) - len(merged)]
+        if merged:
+            rows = self.merge(self._scan(spark, merged).unionByName(rows))
+        since = f"{_batches(merged[0]).start}-" if merged else ""
+        tag = f"{_CHANGES}-{since}{batch_id}" if kept else f"{_WHOLE}-{batch_id}"
+        with new_version(spark, self.folder, tag, previous) as path:
+            new = version_at(path)
+            self._written[new.number] = OwnFolder(spark, path, lasting=True)
             rows.write.mode("append").parquet(path)
-        if whole:
-            for outdated in self._written.keys() - {tag, *(version.tag for version in live)}:
+        self._live.extend([*kept, new])
+        if merged:
+            for outdated in self._written.keys() - {version.number for version in (*live, new)}:
                 self._written.pop(outdated).remove()
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table as of the last complete batch; empty before the first."""
-        live = self._live_versions(spark)
+        live, _ = _replay(complete_versions(spark, self.folder))
         stored = self._scan(spark, live)
         return self.merge(stored) if len(live) > 1 else stored
 
-    def _live_versions(self, spark: SparkSession) -> list[Version]:
-        """The newest whole version and the changes after it."""
-        versions = complete_versions(spark, self.folder)
-        wholes = [i for i, version in enumerate(versions) if version.tag.startswith(_WHOLE)]
-        return versions[max(wholes, default=0) :]
+    def expired(self, spark: SparkSession) -> list[str]:
+        """The paths of the versions that no reader needs any more, for their owner to remove."""
+        _, replaced = _replay(complete_versions(spark, self.folder))
+        return [version.path for merged in replaced[:-1] for version in merged]
+
+    def _worth_merging(self, spark: SparkSession, live: list[Version]) -> list[Version]:
+        """The newest version, and those before it that are not much larger than all after them."""
+        sizes, first = [stored_bytes(spark, version.path) for version in live], len(live) - 1
+        while first and sizes[first - 1] <= _SIZE_RATIO * sum(sizes[first:]):
+            first -= 1
+        return live[first:]
 
     def _scan(self, spark: SparkSession, versions: list[Version]) -> DataFrame:
         return spark.read.schema(self.schema).parquet(*(version.path for version in versions))
@@ -79,3 +101,20 @@ class AppendedTable:
         """The rows of all complete batches."""
         batches = complete_versions(spark, f"{self.folder}/batch-*")
         return spark.read.schema(self.schema).parquet(*(batch.path for batch in batches))
+
+
+def _batches(version: Version) -> range:
+    """The batches that a version of a running table holds."""
+    kind, *ends = version.tag.split("-")
+    return range(0 if kind == _WHOLE else int(ends[0]), int(ends[-1]) + 1)
+
+
+def _replay(versions: list[Version]) -> tuple[list[Version], list[list[Version]]]:
+    """The versions that make up a running table, and for each merge those that it replaced."""
+    live, replaced = [], []
+    for version in versions:
+        kept = [old for old in live if _batches(old).stop <= _batches(version).start]
+        if merged := live[len(kept) :]:
+            replaced.append(merged)
+        live = [*kept, version]
+    return live, replaced

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,6 +16,7 @@ from starcast.operators.coverage import list_values
 from starcast.plans import streams, streams_sql
 from starcast.plans.ingestion_sql import REJECTED_LINES
 from starcast.plans.inputs import RatingData
+from starcast.sources.files import stored_bytes
 from starcast.sources.tables import small_table
 from starcast.sources.text import parse_movies
 from starcast.sources.versions import complete_versions
@@ -185,6 +187,30 @@ def test_a_running_table_expires_only_the_versions_that_it_wrote(spark, tmp_path
     assert bag(table.read(spark)) == {(7, 8, 16.0): 1}
 
 
+def test_restarts_neither_copy_a_large_table_nor_keep_more_versions_in_use(spark, tmp_path):
+    large = spark.range(200_000).selectExpr("id AS movie_id", "1L AS n", "rand(1) AS total")
+    small = small_table(spark, [(-7, 1, 2.0)], TOTALS_SCHEMA)
+    for batch in range(12):
+        table = RunningTable(str(tmp_path), TOTALS_SCHEMA, add_totals, compact_every=2)
+        table.upsert(small if batch else large.toDF(*small.columns), batch)
+    paths = [version.path for version in complete_versions(spark, str(tmp_path))]
+    assert stored_bytes(spark, str(tmp_path)) < 1.1 * stored_bytes(spark, paths[0])
+    assert table.expired(spark) == paths[1:-2]
+    assert table.read(spark).count() == 200_001
+    assert bag(table.read(spark).where("movie_id < 0")) == {(-7, 11, 22.0): 1}
+
+
+def test_a_running_table_lists_its_folder_once_per_run(spark, tmp_path, monkeypatch):
+    table = RunningTable(str(tmp_path), TOTALS_SCHEMA, add_totals, compact_every=2)
+    rows = small_table(spark, [(7, 1, 2.0)], TOTALS_SCHEMA)
+    table.upsert(rows, 0)
+    with monkeypatch.context() as patch:
+        patch.setattr("starcast.sources.versions.matching_paths", Mock(side_effect=AssertionError))
+        for batch in range(1, 4):
+            table.upsert(rows, batch)
+    assert bag(table.read(spark)) == {(7, 4, 8.0): 1}
+
+
 @pytest.mark.parametrize(
     ("job", "streamed"),
     [
