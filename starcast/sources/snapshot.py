@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from starcast.errors import DataCheckError
 from starcast.operators.prepare import with_catalogue
 from starcast.sources.files import fingerprint
-from starcast.sources.scratch import materialize, temporary_scratch
-from starcast.sources.text import parse_movies, parse_ratings, read_lines, rejected_ratings
+from starcast.sources.scratch import materialize_all, temporary_scratch
+from starcast.sources.text import parse_movies, read_lines, rejected_ratings, sort_out_ratings
 from starcast.sources.versions import path_if_current, publish, read_published
 
 SNAPSHOT_TYPES = [
@@ -23,13 +23,17 @@ SNAPSHOT_TYPES = [
 def ingest(spark: SparkSession, ratings_path: str, movies_path: str, output: str) -> DataFrame:
     """Turn the two text exports into `output`/snapshot, and return it as read back.
 
-    It replaces any earlier snapshot. Malformed rating lines go to `output`/quarantine.
+    It replaces any earlier snapshot. Malformed rating lines go to `output`/quarantine. Each export
+    is read and parsed once.
     """
     source = fingerprint(spark, [ratings_path, movies_path])
-    lines = read_lines(spark, ratings_path)
-    publish(rejected_ratings(lines), f"{output}/quarantine")
-    catalogue = materialize(parse_movies(read_lines(spark, movies_path)))
-    joined = with_catalogue(parse_ratings(lines), catalogue)
+    exports = {
+        "ratings": sort_out_ratings(read_lines(spark, ratings_path)),
+        "movies": parse_movies(read_lines(spark, movies_path)),
+    }
+    parsed, catalogue = materialize_all(exports).values()
+    publish(rejected_ratings(parsed.select("line").dropna()), f"{output}/quarantine")
+    joined = with_catalogue(parsed.where("line IS NULL").drop("line"), catalogue)
     return publish(joined, f"{output}/snapshot", tag=source)
 
 

@@ -55,10 +55,14 @@ def write_lines(lines: DataFrame, path: str) -> None:
 
 def parse_ratings(lines: DataFrame) -> DataFrame:
     """The four typed values of every well-formed rating line."""
-    pieces = split_fixed(F.col("line"), len(RATING_FIELDS))
-    return lines.where(_is_rating(F.col("line"))).select(
-        [piece.try_cast(f.data_type).alias(f.name) for f, piece in zip(RATING_FIELDS, pieces)]
-    )
+    return lines.where(_is_rating(F.col("line"))).select(_values(F.col("line")))
+
+
+def sort_out_ratings(lines: DataFrame) -> DataFrame:
+    """In one pass: the values of each well-formed line, and each other `line` without values."""
+    judged = lines.withColumn("good", _is_rating(F.col("line")))
+    good, bad = (F.when(F.col("good") == wanted, F.col("line")) for wanted in (True, False))
+    return judged.select(*_values(good), bad.alias("line"))
 
 
 def rejected_ratings(lines: DataFrame) -> DataFrame:
@@ -77,6 +81,11 @@ def parse_movies(lines: DataFrame) -> DataFrame:
     return lines.select(_MOVIE_ID.parse(movie_id), title.alias("title"), genres.alias("genres"))
 
 
+def _values(line: Column) -> list[Column]:
+    pieces = split_fixed(line, len(RATING_FIELDS))
+    return [piece.try_cast(f.data_type).alias(f.name) for f, piece in zip(RATING_FIELDS, pieces)]
+
+
 def _is_rating(line: Column) -> Column:
     """One pattern for the whole line, so that good lines are inspected once."""
     return matches_padded(line, f" *+{SEPARATOR} *+".join(f.pattern for f in RATING_FIELDS))
