@@ -17,6 +17,7 @@ from starcast.plans import (
     evaluation,
     exploration,
     ingestion,
+    leakage,
     scoring,
     splits,
     streams,
@@ -32,6 +33,7 @@ _JOB_MODULES = (
     exploration,
     splits,
     coverage,
+    leakage,
     effects,
     tuning,
     evaluation,

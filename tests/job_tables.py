@@ -11,7 +11,7 @@ _JOBS_BY_TABLES = {
     "ratings": """approx_similar_users cross_validated_penalty effect_histogram epoch_to_timestamp
         factorize_keys global_mean group_mean_effect group_shrunk_effect movie_effect pull_column
         rating_strata round_to_week similar_movies stratified_partition user_effect week_effect
-        yearly_backtest""",
+        yearly_backtest point_in_time_features""",
     "ratings rating_feed": "merge_new_ratings refresh_movie_effects stream_weekly_rmse",
     "ratings score_requests": "clamp is_present",
     "ratings test_ratings": "append_rows",
@@ -35,7 +35,7 @@ _JOBS_BY_TABLES = {
         approx_error_quantiles blended_predictions coverage_funnel error_by_genre error_by_support
         final_validation liked_classifier lookup_effects prediction_density preview_model
         random_forest_ratings recommendation_hit_rate refit_on_train_and_test retune_with_settings
-        rmse_confidence_interval table_shape""",
+        rmse_confidence_interval table_shape audit_holdout_overlap decision_versus_regression""",
     "ratings movies test_ratings validation_ratings rating_feed": "retrain_and_promote",
 }
 

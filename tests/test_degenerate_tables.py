@@ -10,6 +10,7 @@ from starcast.plans import (
     effects,
     evaluation,
     exploration,
+    leakage,
     scoring,
     splits,
     streams,
@@ -48,6 +49,8 @@ def setups(spark, tmp_path_factory) -> dict[str, Setup]:
         effects.effect_histogram,
         evaluation.paired_model_comparison,
         exploration.column_profile,
+        leakage.audit_holdout_overlap,
+        leakage.point_in_time_features,
         scoring.recommendation_hit_rate,
         splits.rating_strata,
         splits.three_way_split,

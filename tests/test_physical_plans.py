@@ -6,7 +6,16 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql.classic.dataframe import DataFrame
 
-from starcast.plans import coverage, evaluation, exploration, ingestion, scoring, splits, tuning
+from starcast.plans import (
+    coverage,
+    evaluation,
+    exploration,
+    ingestion,
+    leakage,
+    scoring,
+    splits,
+    tuning,
+)
 from starcast.streaming.files import await_all, replay
 from starcast.streaming.serving import read_ingested, start_ingest
 from tests.support import bag
@@ -43,6 +52,7 @@ def plans_of(shuffling, awkward_data, monkeypatch):
         ingestion.ingest_snapshot,
         exploration.factorize_keys,
         splits.three_way_split,
+        leakage.point_in_time_features,
         evaluation.final_validation,
         scoring.recommend_top_movies,
     ],
@@ -63,6 +73,11 @@ def test_tuning_joins_the_ratings_once_per_earlier_stage(plans_of):
     assert sum(residual_joins) == 3
 
 
+def test_each_export_is_scanned_and_matched_once(plans_of):
+    parsing = [plan for plan in plans_of(ingestion.ingest_snapshot) if "FileScan text" in plan]
+    assert [(plan.count("FileScan"), plan.count("RLIKE")) for plan in parsing] == [(1, 1)] * 2
+
+
 def test_models_never_read_titles(plans_of):
     assert not any("title" in plan for plan in plans_of(evaluation.model_leaderboard))
 
