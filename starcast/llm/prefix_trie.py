@@ -80,7 +80,7 @@ def build_prefix_trie(
         raise ValueError(f"A band must hold a turn, and a run at least {_SHORTEST_RUN} paths")
     turns = turns.select(
         F.col("conv_id").cast("long"),
-        F.col("turn").cast("long"),
+        "turn",
         F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
         whole_text(),
     )
@@ -157,9 +157,11 @@ def _placed_turns(turns: DataFrame, band_turns: int) -> DataFrame:
     counted = lookup(numbered.drop("tie"), firsts, "conv_id").selectExpr(
         "conv_id",
         f"(number - first) DIV {band_turns} * {band_turns} AS top",
-        "struct(number AS turn, said) AS step",
+        "struct(number, turn, said) AS step",
+    )
+    regular = hashed.where("regular").selectExpr(
+        "conv_id", "0L AS top", "struct(0L AS number, turn, said) AS step"
     )
-    regular = hashed.where("regular").selectExpr("conv_id", "0L top", "struct(turn, said) step")
     last = irregular.selectExpr("conv_id", f"n_turns DIV {band_turns} * {band_turns} AS top")
     return regular.unionByName(counted).unionByName(last, allowMissingColumns=True)
 
