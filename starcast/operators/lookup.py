@@ -16,8 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from starcast.operators.sizing import fits_broadcast, integer_columns, is_stored_small
-from starcast.session import map_concurrently, shuffle_partitions
+from starcast.operators.sizing import (
+    each_fits_broadcast,
+    fits_broadcast,
+    integer_columns,
+    is_stored_small,
+)
+from starcast.session import shuffle_partitions
 from starcast.sources.scratch import materialize
 from starcast.sources.tables import small_table
 
@@ -46,7 +51,7 @@ def lookup_all(
     result will be read more than once: it is then materialised if it took a shuffle to build.
     """
     joined, shuffled = rows, False
-    verdicts = map_concurrently(rows.sparkSession, fits_broadcast, tables.values())
+    verdicts = each_fits_broadcast(list(tables.values()))
     for (key, table), small in zip(tables.items(), verdicts):
         if not small and is_stored_small(rows):
             table = _keys_in_use(table, rows, key)

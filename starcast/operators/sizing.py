@@ -1,5 +1,8 @@
 """Decisions that depend on how large a stored table is."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -28,12 +31,21 @@ def fits_broadcast(table: DataFrame, pieces: int = 1) -> bool:
     That is the session's spark.sql.autoBroadcastJoinThreshold. Repetitive values can be hundreds of
     times their stored size, so a table whose files are small enough is then measured.
     """
-    if not is_stored_small(table, pieces):
-        return False
-    named = table.toDF(*(f"_{number}" for number in range(len(table.columns))))
-    row_bytes = _bytes([(F.col(field.name), field.dataType) for field in named.schema])
-    decoded = named.coalesce(pieces).agg(F.sum(row_bytes)).collect()[0][0] or 0
-    return decoded <= _threshold(table) * pieces
+    return each_fits_broadcast([table], pieces)[0]
+
+
+def each_fits_broadcast(tables: Sequence[DataFrame], pieces: int = 1) -> list[bool]:
+    """`fits_broadcast` for several tables, which are all measured in one job."""
+
+    def verdict(number: int, table: DataFrame) -> DataFrame:
+        named = table.toDF(*(f"_{place}" for place in range(len(table.columns))))
+        decoded = F.sum(_bytes([(F.col(field.name), field.dataType) for field in named.schema]))
+        fits = F.zeroifnull(decoded) <= _threshold(table) * pieces
+        return named.coalesce(pieces).agg(F.lit(number), fits)
+
+    asked = [verdict(n, table) for n, table in enumerate(tables) if is_stored_small(table, pieces)]
+    found = dict(reduce(DataFrame.union, asked).collect()) if asked else {}
+    return [found.get(number, False) for number in range(len(tables))]
 
 
 def integer_columns(rows: DataFrame) -> list[str]:

@@ -52,7 +52,8 @@ def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
     It tells a restarted job whether stored work belongs to its inputs. No file is opened.
     """
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
-    state = listing.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
+    hashes = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    state = listing.coalesce(1).agg(F.count("*"), hashes)
     return hashlib.sha256(repr((list(paths), *state.first())).encode()).hexdigest()[:16]
 
 
