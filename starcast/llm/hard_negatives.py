@@ -12,14 +12,14 @@ The result is exact. How much is skipped depends on the vectors: most blocks if
 or have few dimensions, none if they are spread evenly in many.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starcast.llm.arrays import binary_array, list_array, padded_rows
+from starcast.llm.arrays import list_array, padded_rows
 from starcast.llm.tasks import Batches, map_batches, map_buckets
 from starcast.llm.vector_blocks import ZONE_MAP, Block, inner_products, score_bounds
 from starcast.operators.sizing import fits_broadcast
@@ -28,6 +28,9 @@ from starcast.sources.scratch import materialize
 # No score reaches this size.
 _BEYOND = 1 << 62
 
+# All zone maps are sent to each lot of about so many anchors.
+_ANCHORS_PER_LOT = 1 << 13
+
 # A task works on so many pairs of an anchor and a block at once.
 _PAIRS_AT_ONCE = 1 << 20
 _ANCHORS_AT_ONCE = 2048
@@ -82,16 +85,16 @@ def search(blocks: DataFrame, anchors: DataFrame, k: int, *, same_label: bool) -
     An anchor has a unique number `anchor`, a `vec_id`, `label` and `vector`, and the `lows` and
     `highs` of its windows.
     """
-    shelves = (blocks.agg(F.max("shelf")).first()[0] or 0) + 1
-    reads = plan_reads(blocks, anchors, shelves, same_label)
-    wanted = materialize(reads.groupBy("bucket").agg(F.bitmap_or_agg("chosen").alias("chosen")))
-    own_byte = "int(conv(hex(substring(chosen, block DIV 8 + 1, 1)), 16, 10))"
+    plan = plan_reads(blocks, anchors, same_label).withColumnRenamed("shelf", "bucket")
+    wanted = materialize(plan.groupBy("bucket").agg(F.collect_set("block").alias("chosen")))
     held = (
         blocks.withColumnRenamed("shelf", "bucket")
         .join(F.broadcast(wanted) if fits_broadcast(wanted) else wanted, "bucket")
-        .where(f"getbit({own_byte}, block % 8) = 1")
+        .where(F.array_contains("chosen", F.col("block")))
         .drop("chosen")
     )
+    visiting = anchors.join(plan.select("anchor", "bucket"), "anchor")
+    shelves = wanted.agg(F.zeroifnull(F.max("bucket"))).first()[0] + 1
 
     def search_shelf(shelf: pa.RecordBatch, batches: Batches) -> Iterator[tuple]:
         for visitors in _in_portions(batches, len(shelf)):
@@ -102,28 +105,40 @@ def search(blocks: DataFrame, anchors: DataFrame, k: int, *, same_label: bool) -
             yield windows.found()
 
     schema = "anchor BIGINT, window INT, vec_id BIGINT, score BIGINT"
-    found = map_buckets(held, reads.drop("chosen"), shelves, search_shelf, schema)
+    found = map_buckets(held, visiting, shelves, search_shelf, schema)
     best_first = Window.partitionBy("anchor", "window").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
 
 
-def plan_reads(blocks: DataFrame, anchors: DataFrame, shelves: int, same_label: bool) -> DataFrame:
-    """Each anchor with every shelf it must visit, as `bucket`, and a bit per `chosen` block."""
-    zones = blocks.selectExpr("shelf AS bucket", "block", *ZONE_MAP)
-    every_shelf = F.explode(F.sequence(F.lit(0), F.lit(shelves - 1)))
-    asking = anchors.repartition(shelves, "anchor").withColumn("bucket", every_shelf)
+def plan_reads(blocks: DataFrame, anchors: DataFrame, same_label: bool) -> DataFrame:
+    """A stored table with two kinds of rows for each `shelf`, from the zone maps alone.
 
-    def choose_blocks(shelf: pa.RecordBatch, batches: Batches) -> Iterator[list]:
-        shelf = shelf.sort_by("block")
-        for visitors in _in_portions(batches, len(shelf)):
-            windows = _Windows(visitors, shelf, 1, same_label)
-            needs = np.column_stack([windows.need(block) for block in range(len(shelf))])
-            bits = np.packbits(needs[needs.any(axis=1)], axis=1, bitorder="little")
-            chosen = binary_array(bits.ravel(), np.arange(len(bits) + 1) * bits.shape[1])
-            yield [*visitors.filter(needs.any(axis=1)).columns, chosen]
+    One names an `anchor` that must read `n_blocks` there, the other a `block` that some must read.
+    """
+    lots = anchors.count() // _ANCHORS_PER_LOT + 1
+    zone_maps = (
+        blocks.groupBy("shelf")
+        .agg(F.collect_list(F.struct("block", *ZONE_MAP)).alias("zones"))
+        .withColumn("bucket", F.explode(F.sequence(F.lit(0), F.lit(lots - 1))))
+    )
 
-    schema = ", ".join(f"{name} {kind}" for name, kind in [*asking.dtypes, ("chosen", "BINARY")])
-    return materialize(map_buckets(zones, asking, shelves, choose_blocks, schema))
+    def choose_blocks(lot: pa.RecordBatch, batches: Batches) -> Iterator[tuple]:
+        for shelf, listed in (row for b in batches for row in zip(b["shelf"], b["zones"])):
+            zones = pa.RecordBatch.from_struct_array(listed.values)
+            chosen = np.zeros(len(zones), bool)
+            for some in _in_portions([lot], len(zones)):
+                windows = _Windows(some, zones, 1, same_label)
+                needs = np.column_stack([windows.need(block) for block in range(len(zones))])
+                chosen |= needs.any(axis=0)
+                n = len(readers := np.flatnonzero(needs.any(axis=1)))
+                visits = some["anchor"].take(readers), needs[readers].sum(axis=1)
+                yield pa.repeat(shelf, n), *visits, pa.nulls(n)
+            n = chosen.sum()
+            yield pa.repeat(shelf, n), pa.nulls(n), pa.nulls(n), zones["block"].filter(chosen)
+
+    in_lots = anchors.withColumn("bucket", F.pmod(F.xxhash64("anchor"), F.lit(lots)))
+    schema = "shelf INT, anchor BIGINT, n_blocks BIGINT, block INT"
+    return materialize(map_buckets(in_lots, zone_maps, lots, choose_blocks, schema))
 
 
 class _Windows:
@@ -217,8 +232,8 @@ def _anchors(blocks: DataFrame, is_anchor: Callable[[Column], Column], k: int) -
     return materialize(picked.withColumn("anchor", F.monotonically_increasing_id()))
 
 
-def _in_portions(batches: Batches, blocks: int) -> Batches:
-    """The anchors in portions that bound a task's memory; none if there are no blocks."""
-    for batch in batches if blocks else ():
-        size = min(_PAIRS_AT_ONCE // blocks + 1, _ANCHORS_AT_ONCE)
+def _in_portions(batches: Iterable[pa.RecordBatch], blocks: int) -> Batches:
+    """The anchors in portions that bound a task's memory, given how many blocks they meet."""
+    size = min(_PAIRS_AT_ONCE // blocks + 1, _ANCHORS_AT_ONCE)
+    for batch in batches:
         yield from (batch[first : first + size] for first in range(0, len(batch), size))

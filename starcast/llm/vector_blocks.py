@@ -24,18 +24,20 @@ from starcast.sources.versions import publish
 
 SCALE = 256
 BLOCK_ROWS = 256
-SHELF_COMPONENTS = 1 << 23
 
 ZONE_MAP = ("low", "high", "least_label", "greatest_label")
 
 # The dimensions share about this many bits of a place on the curve, but get one each at least.
 _KEY_BITS = 256
 
-# Small tables get smaller shelves so as to occupy all tasks, but not smaller than this.
+# A search sends an anchor once to each shelf that it needs, so shelves are large. A small table is
+# still cut into up to so many, of a few blocks at least, in order to occupy the tasks.
+_SHELF_BYTES = 1 << 26
+_BUSY_SHELVES = 128
 _FEWEST_SHELF_BLOCKS = 4
-_MOST_SHELF_BLOCKS = 4096
 
-_COMPONENT_TYPES = {"SMALLINT": 2.0**15, "INT": 2.0**31, "BIGINT": 2.0**62}
+_COMPONENT_BYTES = {"SMALLINT": 2, "INT": 4, "BIGINT": 8}
+_ID_AND_LABEL_BYTES = 16
 
 
 class Block(NamedTuple):
@@ -58,7 +60,7 @@ def write_vector_blocks(
     """Publish rows of `vec_id`, `embedding` and a whole-number `label` as blocks, and read them.
 
     A component x is stored as the whole number `floor(scale * x)`, so that scores are exact; one
-    that 62 bits cannot hold is a `DataCheckError`. A row with a null id, label, vector or component
+    that 64 bits cannot hold is a `DataCheckError`. A row with a null id, label, vector or component
     or with a component that is not finite is left out. A shorter vector, even an empty one, is
     filled up with zeros. Repeated rows are all stored, no rows give no blocks, and other columns
     are ignored.
@@ -70,7 +72,7 @@ def write_vector_blocks(
     ).dropna()
     n_rows, least, greatest = _extent(rows, scale)
     peak, width = max(-least.min(), greatest.max()), len(least)
-    kind = next((kind for kind, limit in _COMPONENT_TYPES.items() if peak < limit), None)
+    kind = next((kind for kind, size in _COMPONENT_BYTES.items() if peak < 256**size / 2), None)
     if kind is None:
         raise DataCheckError(f"A scaled component of {peak} is too large for exact scores")
     bits = min(max(_KEY_BITS // width, 1), MOST_BITS)
@@ -92,14 +94,15 @@ def write_vector_blocks(
             row = number, *zone_map, vec_ids, labels, vectors.ravel(), shelf
             yield [[value] for value in row]
 
-    shelf_rows = min(SHELF_COMPONENTS // width + 1, _MOST_SHELF_BLOCKS * block_rows)
-    busy = min(n_rows // (_FEWEST_SHELF_BLOCKS * block_rows), shuffle_partitions(rows.sparkSession))
+    full = n_rows * (width * _COMPONENT_BYTES[kind] + _ID_AND_LABEL_BYTES) // _SHELF_BYTES
+    tasks = shuffle_partitions(rows.sparkSession)
+    busy = min(n_rows // (_FEWEST_SHELF_BLOCKS * block_rows), tasks, _BUSY_SHELVES)
     schema = f"place BINARY, vec_id BIGINT, label BIGINT, vector ARRAY<{kind}>"
     # The input partition takes part in the order so that a flood of equal rows can be divided.
     ordered = (
         map_batches(rows, place_on_curve, schema)
         .withColumn("part", F.spark_partition_id())
-        .repartitionByRange(max(n_rows // shelf_rows + 1, busy), "place", "vec_id", "part")
+        .repartitionByRange(max(full + 1, busy), "place", "vec_id", "part")
         .sortWithinPartitions("place", "vec_id")
     )
     schema = (

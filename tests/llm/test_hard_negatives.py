@@ -101,7 +101,8 @@ def test_odd_vectors_and_both_ends_of_the_band(spark, rows):
     assert bag(jobs.training_triples(embeddings(spark, rows))) == all_triples(rows, 50)
 
 
-def test_a_third_of_equal_vectors_over_many_shelves(shuffling, tmp_path):
+def test_a_third_of_equal_vectors_over_many_shelves(shuffling, tmp_path, monkeypatch):
+    monkeypatch.setattr(hard_negatives, "_ANCHORS_PER_LOT", 30)
     draw = np.random.default_rng(1)
     vectors = draw.integers(-3, 4, (900, 20)) / 256
     vectors[::3] = vectors[0]
@@ -117,7 +118,7 @@ def test_zone_maps_spare_most_blocks_of_clustered_vectors(spark, tmp_path, monke
 
     def counting(*arguments):
         plan = plan_reads(*arguments)
-        reads.append(sum(byte.bit_count() for row in plan.collect() for byte in row.chosen))
+        reads.append(plan.agg(F.sum("n_blocks")).first()[0])
         return plan
 
     monkeypatch.setattr(hard_negatives, "plan_reads", counting)
