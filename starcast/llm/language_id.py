@@ -1,7 +1,7 @@
 """Telling the language of documents with a convolutional network over their bytes.
 
-A text is cut into overlapping windows of fixed length, and `byte_network` gives each window a
-probability for each language. The text's language is the one with the greatest share of them all.
+A text in lower case is cut into overlapping windows of fixed length, and `byte_network` gives each
+a probability for each language. The text's language is the one with the greatest share of them all.
 """
 
 from dataclasses import dataclass
@@ -56,7 +56,8 @@ class LanguageIdentifier:
             shares = np.zeros((len(texts), len(names)))
             lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
             if network is not None:
-                shares[lettered, 1:] = _language_shares(network, texts.filter(lettered))
+                lowered = pc.utf8_lower(texts)
+                shares[lettered, 1:] = _language_shares(network, lowered.filter(lettered))
             verdict = [names.take(shares.argmax(axis=1)), shares.max(axis=1)]
             return pa.StructArray.from_arrays(verdict, ["lang_pred", "score"])
 
@@ -104,7 +105,7 @@ def _sample_windows(docs: DataFrame, limit: int) -> pa.Table:
     labelled = docs.select(F.col("lang").cast("string"), whole_text(), text_hash())
     windows = (
         labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        .selectExpr("lang", "binary(text) AS bytes", "text_hash")
+        .selectExpr("lang", "binary(lower(text)) AS bytes", "text_hash")
         .selectExpr("*", f"explode(sequence(1, length(bytes), {STRIDE})) AS start")
         .withColumn("lot", F.xxhash64("text_hash", "start"))
     )

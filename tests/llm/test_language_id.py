@@ -78,10 +78,10 @@ def test_a_text_s_score_equals_loops_over_its_windows(spark, identifier):
     assert score == pytest.approx(votes.max() / votes.sum(), rel=1e-4)
 
 
-def test_the_order_of_bytes_and_a_rare_language_are_learned(spark, identifier):
+def test_the_order_of_bytes_and_a_rare_language_are_learned_in_any_case(spark, identifier):
     assert identifier.languages == ("fwd", "grk", "rev")
     spoken = [*SPEAKERS] * 10
-    rows = [(n, SPEAKERS[lang](f"new {n}", 15)) for n, lang in enumerate(spoken)]
+    rows = [(n, SPEAKERS[lang](f"new {n}", 15).upper()) for n, lang in enumerate(spoken)]
     found = identifier.identify(documents(spark, rows)).collect()
     assert [row.lang_pred for row in sorted(found)] == spoken
 

@@ -128,6 +128,10 @@ def test_the_counts_match_brute_force(shuffling, rows):
     verdicts = label_lines(docs, fit_line_model(docs)).collect()
     assert Counter(row[:7] for row in verdicts) == Counter((i, *base_figures(t)) for i, t in rows)
     assert all(row.kept != row.base_failed for row in verdicts)
+    for (_, text), row in zip(rows, verdicts):
+        sizes = filter(None, (sum(map(len, words_of(line))) for line in (text or "").split("\n")))
+        content = sum(size * label for size, label in zip(sizes, row.line_is_content, strict=True))
+        assert row.content_share == content / max(row.word_chars, 1)
 
 
 def test_the_job_keeps_good_documents_and_drops_poor_ones(spark, corpus_data):
