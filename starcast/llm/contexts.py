@@ -16,12 +16,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from starcast.llm.arrays import changes, distinct, eight_byte_windows, offsets_of, raw_bytes
+from starcast.llm.arrays import changes, eight_byte_windows, offsets_of, raw_bytes
 
 ORDERS = (1, 2, 3, 5)
 HISTORY = max(ORDERS)
 VALUES = 16
 HASH_BITS = 48
+_TAG_BITS = 16
 
 # Ends a text and fills the context before its start. UTF-8 never contains it.
 END = b"\xff"
@@ -67,21 +68,24 @@ def segment_grams(segments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def rank_grams(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The different grams in ascending order, and the place of each gram among them.
 
-    A gram leaves room for its position within a block, so a plain sort of each block does it.
+    A gram leaves room for a tag, so plain sorts do it. Each block is sorted with positions as tags,
+    and then the blocks' different grams with the numbers of their blocks.
     """
-    spare = 64 - 8 * (HISTORY + 1)
-    starts, blocks = range(0, len(grams), 1 << spare), []
-    for start in starts:
-        block = grams[start : start + (1 << spare)].view(np.uint64)
-        tagged = np.sort(block << spare | np.arange(len(block), dtype=np.uint64))
-        firsts = np.flatnonzero(changes(tagged >> spare))
-        times = np.diff(firsts, append=len(block))
-        blocks.append((tagged[firsts] >> spare, times, tagged.astype(np.uint16)))
-    ascending = distinct(np.concatenate([own for own, _, _ in blocks]))
+    starts, different = range(0, len(grams), 1 << _TAG_BITS), []
     places = np.empty(len(grams), np.int32)
-    for start, (own, times, positions) in zip(starts, blocks):
-        places[start:][positions] = np.repeat(np.searchsorted(ascending, own), times)
-    return ascending.view(np.int64), places
+    for number, start in enumerate(starts):
+        block = grams[start : start + (1 << _TAG_BITS)].view(np.uint64)
+        tagged = np.sort(block << _TAG_BITS | np.arange(len(block), dtype=np.uint64))
+        new = changes(ascending := tagged >> _TAG_BITS)
+        places[start:][tagged.view(np.int64) & (1 << _TAG_BITS) - 1] = new.cumsum() - 1
+        different.append(ascending.compress(new) << _TAG_BITS | number)
+    tagged = np.concatenate(different)
+    tagged.sort()
+    new = changes(ascending := tagged >> _TAG_BITS)
+    ranks = new.cumsum(dtype=np.int32).take(np.argsort(tagged.astype(np.uint16), kind="stable"))
+    for block, own in zip(np.split(places, starts[1:]), different):
+        block[:], ranks = ranks.take(block) - 1, ranks[len(own) :]
+    return ascending[new].view(np.int64), places
 
 
 def gram_keys(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -6,6 +6,7 @@ learn while a text is scored, only from bytes already coded, and start afresh fo
 """
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from starcast.llm.contexts import LOGIT_SCALE
 
@@ -44,29 +45,25 @@ class Mixer:
         order = np.argsort(-np.diff(bounds))
         starts, sizes = bounds[order], np.diff(bounds)[order]
         weights, bends, nats = self._weights[order], self._bends[order], self.nats[order]
+        steps = sliding_window_view(np.pad(codes, (0, STEP)), STEP)
         for done in range(0, sizes[0], STEP):
-            active = np.count_nonzero(sizes > done)
-            for first in range(0, active, _LANES):
-                lanes = slice(first, min(first + _LANES, active))
-                inputs = _inputs(paths, codes, starts[lanes] + done, sizes[lanes] - done)
-                nats[lanes] += _code_step(inputs, weights[lanes], bends[lanes])
-        # Past a text's end all inputs are zero, which has cost one bit for each bit of padding.
-        nats -= 2 * (-sizes % STEP) * np.float64(np.log(np.float32(16)))
+            left = (sizes[sizes > done] - done).tolist()
+            for first in range(0, len(left), _LANES):
+                lanes = slice(first, min(first + _LANES, len(left)))
+                found = paths.take(steps[starts[lanes] + done], axis=0)
+                nats[lanes] += _code_step(found, left[lanes], weights[lanes], bends[lanes])
         self._weights[order], self._bends[order], self.nats[order] = weights, bends, nats
 
 
-def _inputs(
-    paths: np.ndarray, codes: np.ndarray, starts: np.ndarray, left: np.ndarray
+def _code_step(
+    paths: np.ndarray, left: list[int], weights: np.ndarray, bends: np.ndarray
 ) -> np.ndarray:
-    """By text, half-byte, order and bit of one step: the stored log-odds of the true bit."""
-    found = paths.take(codes.take(starts[:, None] + np.arange(STEP), mode="clip"), axis=0)
-    for text in np.flatnonzero(left < STEP):
-        found[text, left[text] :] = 0
-    return found.transpose(0, 2, 3, 1).copy().view(np.int8)
+    """Each text's code length for one step; then its weights and bends learn from that step.
 
-
-def _code_step(stored: np.ndarray, weights: np.ndarray, bends: np.ndarray) -> np.ndarray:
-    """Each text's code length for one step; then its weights and bends learn from that step."""
+    A text with fewer bytes `left` than a step runs on into the next, but is not charged for that.
+    """
+    # By text, half-byte, order and bit: the stored log-odds of the true bit.
+    stored = paths.transpose(0, 2, 3, 1).copy().view(np.int8)
     inputs = stored.astype(np.float32)
     firm = (np.abs(stored[:, :, -1]) >= round(_FIRM * LOGIT_SCALE)).astype(np.float32)
     by_gate = np.empty((2, *firm.shape), np.float32)
@@ -88,6 +85,8 @@ def _code_step(stored: np.ndarray, weights: np.ndarray, bends: np.ndarray) -> np
     weights += (_MIXER_RATE / LOGIT_SCALE * slopes).clip(-_LONGEST_MOVE, _LONGEST_MOVE)
     slopes = (hinges @ error[..., None]).swapaxes(2, 3)
     bends -= (_MAP_RATE * slopes).clip(-_LONGEST_MOVE, _LONGEST_MOVE)
+    for text, size in enumerate(left):
+        if size < STEP:
+            one_in[text, :, 4 * size :] = 1
     # The product of four bits' factors cannot overflow, and saves three logarithms.
-    pairs = one_in[:, 0] * one_in[:, 1]
-    return np.log(pairs[:, : 2 * STEP] * pairs[:, 2 * STEP :]).sum(axis=1, dtype=np.float64)
+    return np.log(one_in.reshape(len(left), 4, -1).prod(axis=1)).sum(axis=1)
