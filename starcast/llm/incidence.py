@@ -31,6 +31,9 @@ from starcast.llm.words import Words
 NAME = np.dtype("V12")
 COLUMN_BITS = 48
 
+# Where a row stands in a tile: in a `block` of the `host`, which meets the block `other`.
+PLACE = ("home", "host", "block", "other")
+
 # The lists of earlier hosts at which a row sits, and of those at which it is inner.
 SEATS = ("hosts", "inner_hosts")
 
@@ -109,7 +112,7 @@ def screen_tiles(tiles: pa.Array, threshold: Fraction) -> np.ndarray:
     rows = pa.RecordBatch.from_struct_array(tiles.flatten())
     lengths = np.asarray(tiles.value_lengths())
     size, n_entries = np.asarray(rows["size"]), np.asarray(rows["n_entries"], np.int64)
-    home, host = np.asarray(rows["home"]), np.asarray(rows["host"])
+    home, host, block, facing = (np.asarray(rows[name]) for name in PLACE)
     sketches = raw_bytes(rows["sketch"])[0].view(np.uint64).reshape(-1, _SKETCH_WORDS)
     first, length = (np.repeat(values, lengths) for values in (offsets_of(lengths)[:-1], lengths))
     matched, step = np.zeros(len(rows), bool), 1
@@ -117,6 +120,7 @@ def screen_tiles(tiles: pa.Array, threshold: Fraction) -> np.ndarray:
     while len(seeking):
         other = first[seeking] + (seeking - first[seeking] + step) % length[seeking]
         meet_here = (home[seeking] != home[other]) | (home[other] == host[other])
+        meet_here &= facing[seeking] == block[other]
         one, other = seeking[meet_here], other[meet_here]
         apart = np.bitwise_count(sketches[one] ^ sketches[other]).sum(axis=1, dtype=np.int64)
         most_shared = (n_entries[one] + n_entries[other] - apart) // 2

@@ -33,6 +33,7 @@ from starcast.llm.arrays import list_array, owners, scramble
 from starcast.llm.components import connected_components
 from starcast.llm.incidence import (
     DOUBLING,
+    PLACE,
     SEATS,
     link_tile,
     screen_tiles,
@@ -52,6 +53,7 @@ from starcast.llm.stripes import (
 from starcast.llm.tasks import (
     CHUNK_BYTES,
     Batches,
+    arrow_schema,
     document_id,
     map_batches,
     map_chunks,
@@ -69,7 +71,7 @@ SHINGLE_WORDS = 5
 THRESHOLD = 0.75
 BLOCK_ROWS = 768
 
-_ENTRIES_PER_STRIPE = 1_500_000
+_ENTRIES_PER_STRIPE = 3_000_000
 
 # With more buckets, a pack would have too few cells for each to pay for a row of the shuffle.
 _MOST_BUCKETS = 1 << 15
@@ -77,7 +79,7 @@ _MOST_BUCKETS = 1 << 15
 # In a block, a long row counts as one more row for each this many entries.
 _ENTRIES_PER_ROW = 512
 
-# A group of at most this many blocks is multiplied in full even if links are not counted.
+# A host of at most this many blocks is multiplied in full even if links are not counted.
 _FEW_BLOCKS = 8
 
 # One entry in this many is inspected to spot hot columns, which are those seen this often. That
@@ -86,6 +88,9 @@ _PROBE_RATE = 128
 _HOT_SIGHTINGS = 8
 _MOST_HOT_COLUMNS = 1 << 20
 
+# Of so many of the most copied texts only one copy is sent. Other copies are merged afterwards.
+_MOST_COPIED_TEXTS = 1 << 19
+
 # A group hosts an entry that others have too only if about this share of the group has it.
 _HOSTING_SHARE = 0.25
 
@@ -151,8 +156,8 @@ def _classes(
     members = materialize(_members(docs, shingle_words)).withColumn("key", _key())
     sets = members.where("size > 0").groupBy("row", "size")
     sets = materialize(sets.agg(F.count("*").alias("copies"), F.min("key").alias("first")))
-    shared = _shared_entries(docs, members, shingle_words)
-    rows = materialize(_candidate_rows(shared.join(sets, "row"), bound))
+    candidates = _candidate_rows(_shared_entries(docs, members, shingle_words), bound)
+    rows = materialize(candidates.join(sets.select("row", "copies"), "row"))
     links = _links(rows, bound, block_rows, count_links)
 
     labels = connected_components(links.select("row", "root")).toDF("row", "label")
@@ -187,8 +192,8 @@ def _members(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _shared_entries(docs: DataFrame, members: DataFrame, shingle_words: int) -> DataFrame:
-    """Each `row`, once for every pack that has it, with the `entries` that others may share."""
-    spark = docs.sparkSession
+    """Each `row`, once per pack that has it, with its `size` and the `entries` it may share."""
+    spark, layout = docs.sparkSession, arrow_schema(STRIPES)
     sightings = members.select(F.explode("probe").alias("column")).groupBy("column").count()
     often = materialize(sightings.toDF("column", "n").where(F.col("n") >= _HOT_SIGHTINGS))
     found = most_frequent(often, _MOST_HOT_COLUMNS).toArrow().sort_by("column")
@@ -203,26 +208,44 @@ def _shared_entries(docs: DataFrame, members: DataFrame, shingle_words: int) ->
         for pack, rows in enumerate(fill_packs(chunks, shingle_words), start=first):
             yield cut_into_parcels(rows, pack, hot.value, buckets)
 
-    def divide_bucket(batches: Batches) -> Iterator[tuple]:
-        return (rows for batch in batches for rows in divide_into_stripes(batch, stripes))
+    def divide_bucket(batches: Batches) -> Iterator[list]:
+        return (row for batch in batches for row in divide_into_stripes(batch, stripes))
 
     def count_columns(batches: Batches) -> Iterator[tuple]:
+        if stripes == buckets:
+            divided = (pa.record_batch(row, schema=layout) for row in divide_bucket(batches))
+            batches = sorted(divided, key=lambda row: row["stripe"][0].as_py())
         return shared_entries(batches, hot.value)
 
     # The sort makes a task that is run again number its rows as before.
-    texts = docs.select(whole_text()).sortWithinPartitions(F.xxhash64("text"))
-    parcels = map_batches(texts, send_cells, PARCELS).repartitionById(buckets, "bucket")
-    divided = map_batches(parcels, divide_bucket, STRIPES).sortWithinPartitions("stripe")
+    texts = _fewer_copies(docs, members).sortWithinPartitions("text_hash").select("text")
+    received = map_batches(texts, send_cells, PARCELS).repartitionById(buckets, "bucket")
+    if stripes > buckets:
+        # The buckets do not fit in memory, so their stripes are put in order by a sort that spills.
+        received = map_batches(received, divide_bucket, STRIPES).sortWithinPartitions("stripe")
+    entries = F.sort_array(F.collect_list("entry")).alias("entries")
     return (
-        map_batches(divided, count_columns, ENTRIES)
+        map_batches(received, count_columns, ENTRIES)
         .repartition("number")
         .groupBy("number")
-        .agg(F.max("row").alias("row"), F.sort_array(F.collect_list("entry")).alias("entries"))
+        .agg(F.max("row").alias("row"), F.max("size").alias("size"), entries)
         .where(F.size("entries") > 0)
         .drop("number")
     )
 
 
+def _fewer_copies(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """The documents, but of each much-copied text only those with its least `doc_id`."""
+    copied = materialize(
+        members.groupBy("text_hash")
+        .agg(*map(F.expr, ("count(*) n", "min(doc_id) sender", "min(row) = max(row) alike")))
+        .where("n > 1 AND alike")
+    )
+    senders = F.broadcast(most_frequent(copied, _MOST_COPIED_TEXTS))
+    texts = docs.select(document_id(), text_hash(), whole_text())
+    return texts.join(senders, "text_hash", "left").where("sender IS NULL OR doc_id = sender")
+
+
 def _candidate_rows(rows: DataFrame, bound: Fraction) -> DataFrame:
     """The rows with enough shared entries, once each, with `prefix` length, `group` and `sketch`.
 
@@ -358,17 +381,16 @@ def _links(rows: DataFrame, bound: Fraction, block_rows: int, count_links: bool)
 
 def _screened(rows: DataFrame, tiles: DataFrame, bound: Fraction) -> DataFrame:
     """The tiles without the rows that can have no partner in them."""
-    place = "home", "host", "block", "other"
 
     def screen(batches: Batches) -> Iterator[list]:
         for batch in batches:
             kept = batch["seated"].flatten().filter(screen_tiles(batch["seated"], bound))
-            yield [kept.field(name) for name in ("row", *place)]
+            yield [kept.field(name) for name in ("row", *PLACE)]
 
     sketched = rows.selectExpr("row", "size", "size(entries) AS n_entries", "sketch")
-    seated = F.collect_list(F.struct(*sketched.columns, *place)).alias("seated")
+    seated = F.collect_list(F.struct(*sketched.columns, *PLACE)).alias("seated")
     listed = _by_tile(tiles.join(sketched, "row")).agg(seated).select("seated")
-    return map_batches(listed, screen, ", ".join(["row BINARY", *(f"{n} BIGINT" for n in place)]))
+    return map_batches(listed, screen, ", ".join(["row BINARY", *(f"{n} BIGINT" for n in PLACE)]))
 
 
 def _multiply(rows: DataFrame, tiles: DataFrame, bound: Fraction) -> DataFrame:

@@ -31,11 +31,12 @@ from starcast.llm.tasks import Batches, sorted_runs
 
 PARCELS = "bucket INT, pack BIGINT, kind INT, payload BINARY"
 STRIPES = "stripe INT, numbers BINARY, payload BINARY"
-ENTRIES = "number BIGINT, row BINARY, entry BIGINT"
+ENTRIES = "number BIGINT, row BINARY, size BIGINT, entry BIGINT"
 
 # What a parcel holds. The last two also stand in place of a stripe.
 _CELLS, _HOT_CELLS, _NAMES = 0, -1, -2
 
+_NAME_AND_SIZE = np.dtype([("name", NAME), ("size", "<u4")])
 _ROW_BITS = 64 - COLUMN_BITS
 _HOT_CELLS_PER_PARCEL = 1 << 14
 
@@ -79,7 +80,8 @@ def cut_into_parcels(rows: Rows, pack: int, hot: Frequencies, buckets: int) -> I
     parcels = [
         (bucket[run.start], pack, _CELLS, pack_ascending(cells[run])) for run in equal_runs(bucket)
     ]
-    passing = [(_NAMES, rows.names.tobytes())]
+    named = np.rec.fromarrays([rows.names, np.diff(rows.offsets)], _NAME_AND_SIZE)
+    passing = [(_NAMES, named.tobytes())]
     for first in range(0, len(hot_cells), _HOT_CELLS_PER_PARCEL):
         passing.append((_HOT_CELLS, pack_ascending(hot_cells[first:][:_HOT_CELLS_PER_PARCEL])))
     for anywhere, content in enumerate(passing, start=scramble(np.array([pack])).item()):
@@ -87,13 +89,13 @@ def cut_into_parcels(rows: Rows, pack: int, hot: Frequencies, buckets: int) -> I
     return zip(*parcels)
 
 
-def divide_into_stripes(parcels: pa.RecordBatch, stripes: int) -> Iterator[tuple]:
-    """Rows of `STRIPES`: the full numbers of some rows, with a column or a name for each."""
+def divide_into_stripes(parcels: pa.RecordBatch, stripes: int) -> Iterator[list]:
+    """Single rows of `STRIPES`: the full numbers of some rows, with a column or a name for each."""
     parts = []
     for pack, kind, payload in zip(*parcels.drop_columns("bucket").to_pydict().values()):
         if kind == _NAMES:
-            numbers = pack << _ROW_BITS | np.arange(len(payload) // NAME.itemsize)
-            yield [kind], [numbers.tobytes()], [payload]
+            numbers = pack << _ROW_BITS | np.arange(len(payload) // _NAME_AND_SIZE.itemsize)
+            yield [[kind], [numbers.tobytes()], [payload]]
         else:
             cells = unpack_ascending(payload)
             stripe = _range_of(cells, stripes) if kind == _CELLS else np.full(len(cells), kind)
@@ -102,26 +104,26 @@ def divide_into_stripes(parcels: pa.RecordBatch, stripes: int) -> Iterator[tuple
     if parts:
         stripe, numbers, columns = map(np.concatenate, zip(*parts))
         order = np.argsort(stripe, kind="stable")
-        bounds = np.append(np.flatnonzero(changes(stripe[order])), len(order))
-        packed = (binary_array(values[order], bounds) for values in (numbers, columns))
-        yield stripe[order[bounds[:-1]]], *packed
+        for own in (order[run] for run in equal_runs(stripe[order])):
+            yield [[stripe[own[0]]], [numbers[own].tobytes()], [columns[own].tobytes()]]
 
 
 def shared_entries(by_stripe: Batches, hot: Frequencies) -> Iterator[tuple]:
-    """Rows of `ENTRIES`: each number with its row's name, and with each hot or shared entry."""
+    """Rows of `ENTRIES`: each number with its name and size, and with each hot or shared entry."""
     for (stripe,), own in sorted_runs(by_stripe, "stripe"):
         for part in own if stripe < 0 else [pa.concat_batches(own)]:
             numbers, payload = (raw_bytes(part[name])[0] for name in ("numbers", "payload"))
             numbers = numbers.view(np.int64)
             if stripe == _NAMES:
-                names = binary_array(payload.view(NAME), np.arange(len(numbers) + 1))
-                yield numbers, names, pa.nulls(len(numbers))
+                named = payload.view(_NAME_AND_SIZE)
+                names = binary_array(named["name"], np.arange(len(numbers) + 1))
+                yield numbers, names, named["size"].astype(np.int64), pa.nulls(len(numbers))
             else:
                 columns = payload.view(np.int64)
                 frequency = (hot if stripe == _HOT_CELLS else _repeated(columns)).of(columns)
                 shared = np.flatnonzero(frequency)
                 entries = as_entries(columns[shared], frequency[shared])
-                yield numbers[shared], pa.nulls(len(shared)), entries
+                yield numbers[shared], *[pa.nulls(len(shared))] * 2, entries
 
 
 def _joined(parts: list[Rows]) -> Rows:
