@@ -93,7 +93,8 @@ def search(blocks: DataFrame, anchors: DataFrame, k: int, *, same_label: bool) -
         .where(F.array_contains("chosen", F.col("block")))
         .drop("chosen")
     )
-    visiting = anchors.join(plan.select("anchor", "bucket"), "anchor")
+    # The plan compresses so well that Spark might otherwise broadcast it by its stored size.
+    visiting = anchors.join(plan.select("anchor", "bucket").hint("merge"), "anchor")
     shelves = wanted.agg(F.zeroifnull(F.max("bucket"))).first()[0] + 1
 
     def search_shelf(shelf: pa.RecordBatch, batches: Batches) -> Iterator[tuple]:
