@@ -18,7 +18,10 @@ from starcast.sources.versions import current_path
 from tests.support import bag
 
 
-def test_earlier_sums_equal_adding_up_row_by_row(spark):
+@pytest.mark.parametrize("tasks", [8, 1000])
+def test_earlier_sums_equal_adding_up_row_by_row(spark, tasks):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.shuffle.partitions", tasks)
     draw = random.Random(0)
     groups, times = ["hot"] * 5 + [None, None, "a", "b"], [None, -(2**63), 2**63 - 1, 7, 7, 7]
     rows = [
@@ -46,6 +49,13 @@ def test_neither_one_group_nor_one_moment_fills_a_task(spark):
     assert placed.task.value_counts().max() < 2 * 60_000 / 8
 
 
+def test_thousands_of_cut_points_still_make_a_workable_plan(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 1000)
+    counted = with_earlier_sums(session.range(70_000), "id", {"n": F.lit(1)})
+    assert counted.where("n = id").count() == 70_000
+
+
 def test_features_follow_their_definition_and_ignore_the_future(spark):
     draw = random.Random(1)
     rows = [
