@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.llm.arrays import changes, list_array, logistic, translate
@@ -31,8 +31,8 @@ _DENSITY_WORDS = 20
 
 _FOLDS = 4
 
-# Weights are whole multiples of one over this, so that their sums are exact in any order.
-_WEIGHT_STEPS = 1 << 24
+# Weights are rounded up to multiples of one over this, so that their sums are exact in any order.
+_WEIGHT_STEPS = 1 << 28
 
 
 class _Clauses(NamedTuple):
@@ -105,22 +105,18 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, sample_size: int = 30_00
 
 
 def weigh_copies(sample: DataFrame) -> DataFrame:
-    """Give the rows of a sample a `weight` and a `fold` by their class in `jaccard_join`.
+    """Give the rows of a bounded sample a `weight` and a `fold` by their class in `jaccard_join`.
 
     The copies and near copies of a text share a fold and a weight of 1. Otherwise all rare words of
     a much-copied toxic text would be taken for insults. A text like no other keeps its full weight.
     """
-    classes = jaccard_join(sample, count_links=False).select("doc_id", "component_id").distinct()
-    copies = Window.partitionBy("component_id")
-    place = F.row_number().over(copies.orderBy("doc_id", "label")) - 1
-    steps = F.floor((_WEIGHT_STEPS + place) / F.count("*").over(copies))
-    weights = sample.join(classes, "doc_id").select(
-        "doc_id",
-        "label",
-        (steps / _WEIGHT_STEPS).alias("weight"),
-        F.pmod(F.xxhash64("component_id"), F.lit(_FOLDS)).alias("fold"),
-    )
-    return sample.join(F.broadcast(materialize(weights)), ["doc_id", "label"])
+    classes = jaccard_join(sample, count_links=False).select("doc_id", "component_id")
+    members = materialize(classes.groupBy("doc_id", "component_id").count())
+    steps = F.ceil(_WEIGHT_STEPS / F.sum("count"))
+    weights = members.groupBy("component_id").agg((steps / _WEIGHT_STEPS).alias("weight"))
+    fold = F.pmod(F.xxhash64("component_id"), F.lit(_FOLDS)).alias("fold")
+    weighed = members.join(F.broadcast(weights), "component_id").select("doc_id", "weight", fold)
+    return sample.join(F.broadcast(materialize(weighed)), "doc_id")
 
 
 def _match(texts: pa.Array, lexicon: Lexicon, grammar: Transducer) -> _Clauses:

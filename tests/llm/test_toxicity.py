@@ -114,7 +114,7 @@ def test_texts_with_one_footer_all_count_and_true_copies_count_once(spark):
     sample = documents(spark, comments + copies).selectExpr("doc_id", "1 AS label", "text")
     weighed = weigh_copies(sample).toPandas().set_index("doc_id").sort_index()
     assert weighed.weight.loc[:1999].tolist() == [1] * 2000
-    assert len(weighed.loc[5000:]) == 1000 and weighed.weight.loc[5000:].sum() == 1
+    assert weighed.weight.loc[5000:].tolist() == pytest.approx([1 / 1000] * 1000, abs=2**-28)
     assert weighed.fold.loc[5000:].nunique() == 1 < weighed.fold.nunique()
 
 
