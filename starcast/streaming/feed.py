@@ -5,9 +5,11 @@ the stream remembers every event id in its state store. What is new in a batch i
 with the ordinary batch operators and merged into a stored table.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -36,12 +38,29 @@ class FeedView:
         """Follow the feed from where this view last stopped."""
         deliveries = rated(inbox.read(spark, SCHEMAS["rating_feed"]))
         return inbox.for_each_batch(
-            deliveries.dropDuplicates(["event_id"]),
+            thin_copies(deliveries).dropDuplicates(["event_id"]),
             lambda batch, batch_id: self.table.upsert(self.summarise(batch), batch_id),
             f"{self.table.folder}/checkpoint",
         )
 
 
+def thin_copies(deliveries: DataFrame) -> DataFrame:
+    """Drop each delivery whose `event_id` its task has met in the same Arrow batch or the last.
+
+    A stream shuffles all rows before it drops duplicates, so a flood of one event's copies would
+    reach a single task. After this it leaves each reading task once, and no event is lost.
+    """
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        recent = pa.array([], pa.int64())
+        for batch in batches:
+            ids = batch["event_id"].unique()
+            fresh, recent = ids.filter(pc.invert(pc.is_in(ids, recent))), ids
+            yield batch.take(pc.index_in(fresh, batch["event_id"]))
+
+    return deliveries.mapInArrow(first_copies, deliveries.schema)
+
+
 def movie_totals_view(folder: str) -> FeedView:
     """Each movie's count and total of ratings, from which `effects_from_totals` reads the model."""
     return FeedView(RunningTable(folder, TOTALS_SCHEMA, add_totals), movie_totals)

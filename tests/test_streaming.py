@@ -235,3 +235,25 @@ def test_a_table_that_lost_a_row_cannot_be_replayed_again(spark, tmp_path):
     replay(spark.range(10), str(tmp_path))
     with pytest.raises(DataCheckError):
         replay(spark.range(1, 20), str(tmp_path))
+
+
+def test_a_flood_of_one_event_leaves_each_task_once_and_counts_once(spark, tmp_path):
+    events = spark.range(0, 90_000, numPartitions=3).selectExpr("if(id % 3 = 0, 0, id) AS event_id")
+    deliveries = events.selectExpr(
+        "event_id",
+        "event_id AS user_id",
+        "event_id % 2 AS movie_id",
+        "4D AS rating",
+        "event_id AS rated_at",
+        "timestamp_micros(event_id) AS received_at",
+    )
+    thinned = feed.thin_copies(deliveries)
+    assert thinned.where("event_id = 0").count() == 3
+    assert deliveries.subtract(thinned).isEmpty() and thinned.count() == 60_003
+
+    deliveries.write.parquet(f"{tmp_path}/inbox")
+    view = feed.latest_ratings_view(f"{tmp_path}/latest")
+    await_all(query := view.start(spark, Inbox(f"{tmp_path}/inbox")))
+    (state,) = query.recentProgress[0].stateOperators
+    assert state.customMetrics["numDroppedDuplicateRows"] <= 2
+    assert bag(view.table.read(spark).select("n_events")) == {(1,): 60_001}
