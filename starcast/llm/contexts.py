@@ -114,7 +114,27 @@ def node_logits(counts: np.ndarray) -> np.ndarray:
         zeros, ones = level[:, 0::2], level[:, 1::2]
         logits[:, nodes : 2 * nodes] = np.log((ones + _PSEUDO_COUNT) / (zeros + _PSEUDO_COUNT))
         level = zeros + ones
-    return np.rint(logits * LOGIT_SCALE).clip(-127, 127).astype(np.int8).ravel()
+    return _in_bytes(logits).ravel()
+
+
+def left_out_paths(counts: np.ndarray, rows: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The paths of values that some rows of counts have seen, had they seen each once less."""
+    tree = np.hstack([np.zeros_like(counts), counts])
+    for node in range(VALUES - 1, 0, -1):
+        tree[:, node] = tree[:, 2 * node] + tree[:, 2 * node + 1]
+    taken = (2 * _NODES + (_SIGNS > 0))[values] + 2 * VALUES * rows[:, None]
+    odds = (tree.take(taken) - 1 + _PSEUDO_COUNT) / (tree.take(taken ^ 1) + _PSEUDO_COUNT)
+    return _in_bytes(np.log(odds)).view(np.int32).ravel()
+
+
+def describe_contexts(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each context's order and half-byte, and for a longest one the hashes of its shorter forms."""
+    contexts = _unhashed(hashes)
+    shorter = [
+        _hashed(contexts >> 8 * (HISTORY - order + 1) << 8 | order << 5 | contexts & 31)
+        for order in ORDERS[:-1]
+    ]
+    return contexts >> 5 & 7, contexts >> 4 & 1, np.column_stack(shorter)
 
 
 class ContextTable:
@@ -148,6 +168,10 @@ class ContextTable:
         return (self._logits.take(nodes) * _SIGNS.take(keys & 15, axis=0)).view(np.uint32).ravel()
 
 
+def _in_bytes(logits: np.ndarray) -> np.ndarray:
+    return np.rint(logits * LOGIT_SCALE).clip(-127, 127).astype(np.int8)
+
+
 def _hashed(contexts: np.ndarray) -> np.ndarray:
     """A context and its kind fit into the hash, which is one-to-one, so no two contexts collide."""
     mixed = contexts.astype(np.uint64)
@@ -156,3 +180,12 @@ def _hashed(contexts: np.ndarray) -> np.ndarray:
         mixed *= multiplier
         mixed &= (1 << HASH_BITS) - 1
     return mixed.view(np.int64)
+
+
+def _unhashed(hashes: np.ndarray) -> np.ndarray:
+    mixed = hashes.astype(np.uint64)
+    for multiplier in reversed(_MULTIPLIERS):
+        mixed *= pow(multiplier, -1, 1 << HASH_BITS)
+        mixed &= (1 << HASH_BITS) - 1
+        mixed ^= mixed >> HASH_BITS // 2
+    return mixed.view(np.int64)

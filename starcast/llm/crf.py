@@ -6,13 +6,12 @@ from typing import NamedTuple
 
 import numpy as np
 
+from starcast.llm.newton import maximise
+
 UNKNOWN = -1
 
 _PRIOR_STRENGTH = 10.0
 
-# A fit ends when its next step promises to lower the loss by less than this share.
-_TOLERANCE = 1e-4
-
 # From the features, hints and offsets of some chains to numbers that add up over chains.
 Measure = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 Steps = Sequence[np.ndarray]
@@ -43,24 +42,14 @@ class ChainModel(NamedTuple):
     def refine_over(self, total: Callable[[Measure], np.ndarray]) -> "ChainModel":
         """Like `refine`, for chains kept elsewhere. `total` sums a measure over them all.
 
-        Each of Newton's steps takes one such pass. A step that does not pay is halved.
+        Each of Newton's steps takes one such pass.
         """
-        prior = best = np.append(self.weights, self.transitions)
-        size, lowest, step, promised = len(prior), np.inf, 0.0, np.inf
-        while promised >= _TOLERANCE * (1 + lowest):
-            trial = best + step
-            sums = total(_from_parameters(trial).derivatives)
-            loss = _PRIOR_STRENGTH / 2 * np.sum((trial - prior) ** 2) - sums[0]
-            if loss < lowest:
-                best, lowest = trial, loss
-                slope = sums[1 : size + 1] - _PRIOR_STRENGTH * (trial - prior)
-                # Unknown labels can bend the likelihood upwards, so only the size of a bend counts.
-                bends, axes = np.linalg.eigh(sums[size + 1 :].reshape(size, size))
-                step = axes @ (slope @ axes / (np.abs(bends) + _PRIOR_STRENGTH))
-            else:
-                step = step / 2
-            promised = slope @ step / 2
-        return _from_parameters(best)
+
+        def derivatives(parameters: np.ndarray) -> np.ndarray:
+            return total(_from_parameters(parameters).derivatives)
+
+        prior = np.append(self.weights, self.transitions)
+        return _from_parameters(maximise(derivatives, prior, _PRIOR_STRENGTH))
 
     def derivatives(
         self, features: np.ndarray, hints: np.ndarray, offsets: np.ndarray

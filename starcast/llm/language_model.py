@@ -32,6 +32,7 @@ from starcast.llm.contexts import (
     rank_grams,
     segment_grams,
 )
+from starcast.llm.first_weights import EVIDENCE, context_evidence, learn_first_weights
 from starcast.llm.mixer import STEP, Mixer
 from starcast.llm.tasks import (
     CHUNK_BYTES,
@@ -93,9 +94,12 @@ class ContextMixingModel:
        A unit asks once for each key that the head lacks, in one packed request per bucket.
     2. The task that holds a bucket answers each request with a path per key, in the same order.
     3. Units meet their answers and are coded. A long text's parts pass one mixer in their order.
+
+    Each text's mixer starts with the `first_weights`.
     """
 
     contexts: DataFrame
+    first_weights: np.ndarray
 
     def score(
         self,
@@ -110,7 +114,7 @@ class ContextMixingModel:
         score. Equal texts score equally, and each row is scored whatever its `doc_id` or length. No
         rows give no rows, and other columns are ignored. The two sizes change no score.
         """
-        spark = docs.sparkSession
+        spark, first_weights = docs.sparkSession, self.first_weights
         frequent = most_frequent(self.contexts, head_contexts).toArrow()
         head, tasks = share(spark, _context_table(frequent)), shuffle_partitions(spark)
         n_others = self.contexts.count() - len(frequent)
@@ -123,7 +127,7 @@ class ContextMixingModel:
             return _units_and_requests(batches, head.value, segment_steps * STEP, width)
 
         def code_units(batches: Batches) -> Iterator[list]:
-            return _code_units(batches, head.value)
+            return _code_units(batches, head.value, first_weights)
 
         texts = docs.select(document_id(), text_hash(), whole_text())
         units = materialize(map_batches(texts, ask_for_contexts, _UNITS), compression="zstd")
@@ -141,7 +145,7 @@ class ContextMixingModel:
 
 
 def fit_context_mixing(docs: DataFrame) -> ContextMixingModel:
-    """Count every context of every text, each in a row of its own.
+    """Count every context of every text, each in a row of its own, and learn how to mix them.
 
     A null text counts as an empty one and a repeated row as often as it occurs. Without rows the
     model gives every bit even odds.
@@ -166,8 +170,9 @@ def fit_context_mixing(docs: DataFrame) -> ContextMixingModel:
     values = map_batches(tallies.repartitionById(tasks, "task"), _count_values, schema)
     by_value = [F.expr(f"sum(if(value = {value}, n, 0)) AS n{value}") for value in range(VALUES)]
     counts = values.groupBy("context").agg(*by_value)
-    contexts = map_batches(counts, _context_logits, "context BIGINT, n BIGINT, logits BINARY")
-    return ContextMixingModel(materialize(contexts))
+    schema = f"context BIGINT, n BIGINT, logits BINARY, {EVIDENCE}"
+    stored = materialize(map_batches(counts, _context_logits, schema))
+    return ContextMixingModel(stored.select("context", "n", "logits"), learn_first_weights(stored))
 
 
 @dataclass(frozen=True)
@@ -256,7 +261,8 @@ def _context_logits(batches: Batches) -> Iterator[tuple]:
     for batch in batches:
         counts = np.column_stack(batch.columns[1:])
         logits = binary_array(node_logits(counts), VALUES * np.arange(len(batch) + 1))
-        yield batch["context"], counts.sum(1), logits
+        evidence = context_evidence(np.asarray(batch["context"]), counts)
+        yield batch["context"], counts.sum(1), logits, *evidence
 
 
 def _context_table(rows: pa.Table) -> ContextTable:
@@ -304,14 +310,14 @@ def _answer_requests(bucket: pa.RecordBatch, batches: Batches) -> Iterator[tuple
         yield batch["unit"], batch["part"], batch["bucket"], paths
 
 
-def _code_units(batches: Batches, head: ContextTable) -> Iterator[list]:
+def _code_units(batches: Batches, head: ContextTable, first_weights: np.ndarray) -> Iterator[list]:
     """Code the units, which come by part, each with its answers in the order of their buckets."""
     for (_, part), own in sorted_runs(batches, "unit", "part"):
         rows = pa.concat_batches(own)
         texts = rows.filter(rows["bucket"].is_null())
         answers = raw_bytes(rows["paths"].drop_null())[0].view(np.uint32)
         if part == 0:
-            mixer = Mixer(len(texts))
+            mixer = Mixer(len(texts), first_weights)
         grams, bounds = segment_grams(texts["segment"])
         grams, codes = rank_grams(grams)
         mixer.code(_gram_paths(grams, head, answers), codes, bounds)

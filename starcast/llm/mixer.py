@@ -8,17 +8,17 @@ learn while a text is scored, only from bytes already coded, and start afresh fo
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from starcast.llm.contexts import LOGIT_SCALE
+from starcast.llm.contexts import LOGIT_SCALE, ORDERS
 
 # Texts are coded so many side by side, in steps of so many bytes. After each step the mixer learns
 # from all of its decisions.
 _LANES = 16
 STEP = 256
 
-# The gate tells whether the longest context has a firm opinion. These are the weights that each
-# text starts with when it has not, and when it has.
+# By half-byte, gate and order, the weights of a mixer that has learned nothing.
+EQUAL_WEIGHTS = np.full((2, 2, len(ORDERS)), 1 / len(ORDERS))
+
 _FIRM = 1.5
-_FIRST_WEIGHTS = ((0.0, 0.1, 0.45, 0.45), (0.0, 0.1, 0.4, 0.6))
 _MIXER_RATE, _MAP_RATE, _LONGEST_MOVE = 0.003, 0.0005, 0.1
 _SUREST = 20.0
 
@@ -32,9 +32,9 @@ class Mixer:
     That is the negative natural logarithm of the probability of the bytes coded.
     """
 
-    def __init__(self, texts: int) -> None:
+    def __init__(self, texts: int, first_weights: np.ndarray) -> None:
         self.nats = np.zeros(texts)
-        self._weights = np.tile(np.float32(_FIRST_WEIGHTS), (texts, 2, 1, 1))
+        self._weights = np.tile(np.float32(first_weights), (texts, 1, 1, 1))
         self._bends = np.zeros((texts, 2, 1, len(_KNOTS)), np.float32)
 
     def code(self, paths: np.ndarray, codes: np.ndarray, bounds: np.ndarray) -> None:
@@ -55,6 +55,11 @@ class Mixer:
         self._weights[order], self._bends[order], self.nats[order] = weights, bends, nats
 
 
+def is_firm(stored: np.ndarray) -> np.ndarray:
+    """The gate: whether the longest context, by its stored log-odds, has a firm opinion."""
+    return np.abs(stored) >= round(_FIRM * LOGIT_SCALE)
+
+
 def _code_step(
     paths: np.ndarray, left: list[int], weights: np.ndarray, bends: np.ndarray
 ) -> np.ndarray:
@@ -65,7 +70,7 @@ def _code_step(
     # By text, half-byte, order and bit: the stored log-odds of the true bit.
     stored = paths.transpose(0, 2, 3, 1).copy().view(np.int8)
     inputs = stored.astype(np.float32)
-    firm = (np.abs(stored[:, :, -1]) >= round(_FIRM * LOGIT_SCALE)).astype(np.float32)
+    firm = is_firm(stored[:, :, -1]).astype(np.float32)
     by_gate = np.empty((2, *firm.shape), np.float32)
     np.matmul(weights / -LOGIT_SCALE, inputs, out=by_gate.transpose(1, 2, 0, 3))
     against = by_gate[1] - by_gate[0]

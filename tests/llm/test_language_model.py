@@ -7,6 +7,7 @@ import string
 import zlib
 from collections import Counter, defaultdict
 from concurrent.futures import ProcessPoolExecutor
+from dataclasses import replace
 from multiprocessing import get_context
 
 import numpy as np
@@ -28,10 +29,13 @@ from starcast.llm.contexts import (
     segment_grams,
 )
 from starcast.llm.language_model import fit_context_mixing
-from starcast.llm.mixer import Mixer
+from starcast.llm.mixer import EQUAL_WEIGHTS, Mixer
 from starcast.session import local_session
 from tests.llm.corpus import documents, prose, words_of
 
+# For the tests of the mixer alone: weights that trust the longer contexts.
+TRUSTING = np.array([[(0.0, 0.1, 0.45, 0.45), (0.0, 0.1, 0.4, 0.6)]] * 2)
+
 
 def keys_of(texts: list[str | bytes | None]) -> tuple[np.ndarray, np.ndarray]:
     """The keys of every byte of the uncut texts, and where each text's bytes begin."""
@@ -62,16 +66,31 @@ def decisions(text: str) -> list[tuple[int, list[tuple], int]]:
     ]
 
 
-def log10_bit_by_bit(training: list[str], text: str) -> float:
-    def cut(value: float, size: float) -> float:
-        return max(-size, min(size, value))
+def cut(value: float, size: float) -> float:
+    return max(-size, min(size, value))
+
 
+def bit_counts(training: list[str]) -> dict[tuple, list[float]]:
     counts = defaultdict(lambda: [0.15, 0.15])
     for _, contexts, value in (decision for seen in training for decision in decisions(seen)):
         for context in contexts:
             counts[context][value] += 1
-    first = {False: [0, 0.1, 0.45, 0.45], True: [0, 0.1, 0.4, 0.6], "map": [0, 0]}
-    learned = {(half, kind): list(values) for half in (0, 1) for kind, values in first.items()}
+    return counts
+
+
+def left_out_inputs(training: list[str]) -> dict[tuple[int, int], list[list[float]]]:
+    """By half-byte and gate, the log-odds of each training bit from the counts of all others."""
+    counts, found = bit_counts(training), defaultdict(list)
+    for half, contexts, value in (decision for seen in training for decision in decisions(seen)):
+        odds = ((counts[context][value] - 1) / counts[context][1 - value] for context in contexts)
+        inputs = [cut(round(12 * math.log(ratio)), 127) / 12 for ratio in odds]
+        found[half, int(abs(inputs[-1]) >= 1.5)].append(inputs)
+    return found
+
+
+def log10_bit_by_bit(training: list[str], text: str, first: np.ndarray) -> float:
+    counts, learned = bit_counts(training), {(half, "map"): [0, 0] for half in (0, 1)}
+    learned |= {(half, firm): first[half, firm].tolist() for half in (0, 1) for firm in (0, 1)}
     total, moves = 0.0, Counter()
     for number, (half, contexts, value) in enumerate(decisions(text), start=1):
         odds = (counts[context][value] / counts[context][1 - value] for context in contexts)
@@ -96,8 +115,8 @@ def noise(letters: str, size: int) -> str:
     return "".join(random.Random(size).choices(letters, k=size))
 
 
-def code_lengths(table: ContextTable, *texts: str | bytes) -> np.ndarray:
-    (keys, bounds), mixer = keys_of(list(texts)), Mixer(len(texts))
+def code_lengths(table: ContextTable, *texts: str | bytes, first=TRUSTING) -> np.ndarray:
+    (keys, bounds), mixer = keys_of(list(texts)), Mixer(len(texts), first)
     paths = table.paths(keys.ravel(), table.find(keys.ravel())).reshape(keys.shape)
     mixer.code(paths, np.arange(len(keys)), bounds)
     return mixer.nats
@@ -186,7 +205,8 @@ def test_contexts_beyond_the_head_are_joined_and_change_no_score(shuffling, rows
     model = fit_context_mixing(documents(shuffling, rows[::2]))
     scored = model.score(documents(shuffling, rows), head_contexts=head).collect()
     whole = logits_of([text for _, text in rows[::2]])
-    expected = [-code_lengths(whole, text or "")[0] / math.log(10) for _, text in rows]
+    lengths = (code_lengths(whole, text or "", first=model.first_weights) for _, text in rows)
+    expected = [-nats[0] / math.log(10) for nats in lengths]
     assert Counter(row.doc_id for row in scored) == Counter(doc_id for doc_id, _ in rows)
     assert sorted(row.log10_probability for row in scored) == pytest.approx(sorted(expected))
 
@@ -199,10 +219,42 @@ def test_scores_equal_mixing_bit_by_bit_however_texts_are_cut(spark, head, steps
     model = fit_context_mixing(documents(spark, list(enumerate(training))))
     docs = documents(spark, list(enumerate(texts))).coalesce(2)
     scored = sorted(model.score(docs, head_contexts=head, segment_steps=steps).collect())
-    expected = [log10_bit_by_bit(training, text) for text in texts]
+    expected = [log10_bit_by_bit(training, text, model.first_weights) for text in texts]
     assert [row.log10_probability for row in scored] == pytest.approx(expected, rel=1e-5)
 
 
+def test_no_weights_nearby_predict_the_left_out_training_bits_better(spark, shuffling):
+    texts = [*(prose(seed, 150) for seed in (0, 0, 1, 2, 3, 4)), "", None, "é" * 40]
+    broadcast, joined = (
+        fit_context_mixing(documents(session, list(enumerate(texts)))).first_weights
+        for session in (spark, shuffling)
+    )
+    inputs = left_out_inputs([text or "" for text in texts])
+    inputs = {gate: np.array(rows) for gate, rows in inputs.items()}
+
+    def loss(weights: np.ndarray) -> float:
+        nats = sum(np.log1p(np.exp(-x @ weights[gate])).sum() for gate, x in inputs.items())
+        return nats + 5 * np.sum((weights - 0.25) ** 2)
+
+    moves = [size * axis.reshape(2, 2, 4) for axis in np.eye(16) for size in (-0.04, 0.04)]
+    assert joined == pytest.approx(broadcast, abs=2e-4)
+    assert loss(joined) < min(loss(joined + move) for move in moves)
+
+
+def test_learned_first_weights_help_unseen_texts_of_one_step(spark):
+    model = fit_context_mixing(documents(spark, [(n, prose(n, 300)) for n in range(30)]))
+    short = documents(spark, [(n, prose(f"unseen {n}", 100)[:200]) for n in range(40)])
+    learned, trusting, equal = (
+        sum(row.log10_probability for row in replace(model, first_weights=w).score(short).collect())
+        for w in (model.first_weights, TRUSTING, EQUAL_WEIGHTS)
+    )
+    assert learned > max(trusting, equal)
+
+
+def test_without_rows_all_orders_weigh_the_same(spark):
+    assert (fit_context_mixing(documents(spark, [])).first_weights == 0.25).all()
+
+
 def test_a_unit_asks_once_for_a_key_however_many_texts_need_it(spark, monkeypatch):
     asked, map_buckets = [], language_model.map_buckets
 
@@ -222,7 +274,8 @@ def test_very_varied_texts_are_coded_in_several_units(spark):
     rows = [(n, noise(string.ascii_letters, 200_000 + n)) for n in range(3)]
     model = fit_context_mixing(documents(spark, [(0, rows[0][1][:5000])]))
     scored = sorted(model.score(documents(spark, rows).coalesce(1), head_contexts=100).collect())
-    expected = code_lengths(logits_of([rows[0][1][:5000]]), *(text for _, text in rows))
+    whole, texts = logits_of([rows[0][1][:5000]]), (text for _, text in rows)
+    expected = code_lengths(whole, *texts, first=model.first_weights)
     assert [row.log10_probability for row in scored] == pytest.approx(-expected / math.log(10))
 
 
