@@ -78,13 +78,7 @@ def build_prefix_trie(
     """
     if band_turns < 1 or run_paths < _SHORTEST_RUN:
         raise ValueError(f"A band must hold a turn, and a run at least {_SHORTEST_RUN} paths")
-    turns = turns.select(
-        F.col("conv_id").cast("long"),
-        "turn",
-        F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
-        whole_text(),
-    )
-    placed = _placed_turns(turns.dropna(subset="conv_id"), band_turns)
+    placed = _placed_turns(_whole_turns(turns), band_turns)
     if members is not None:
         listed = members.selectExpr("bigint(conv_id)", "0L AS top").dropna()
         placed = placed.unionByName(listed, allowMissingColumns=True)
@@ -99,6 +93,22 @@ def build_prefix_trie(
     return PrefixTrie(nodes.where("depth = 0 OR parent_id IS NOT NULL"), ends)
 
 
+def with_last_turns(nodes: DataFrame, turns: DataFrame) -> DataFrame:
+    """Add to nodes the `role` and `text` of their last turn, from the `turns` of their trie.
+
+    All nodes then hold each shared turn once, and with the `ends` they restore every conversation.
+    The root has a null role and text. Odd turns are read as `build_prefix_trie` reads them.
+    """
+    # The input partition takes part in the order so that a flood of equal rows can be divided.
+    whole = _whole_turns(turns).withColumn("part", F.spark_partition_id())
+    numbered = number_rows(whole, whole.columns, "number")
+    firsts = materialize(numbered.groupBy("conv_id").agg(F.min("number").alias("first")))
+    said = lookup(numbered, firsts, "conv_id").selectExpr(
+        "conv_id", "number - first + 1 AS depth", "role", "text"
+    )
+    return nodes.join(said, ["conv_id", "depth"], "left").select(*nodes.columns, "role", "text")
+
+
 def digest_ends(ends: DataFrame) -> DataFrame:
     """Per `node_id`, the SHA-256 of its ascending, comma-joined `conv_id`s as `ends_sha256`.
 
@@ -130,6 +140,15 @@ def digest_ends(ends: DataFrame) -> DataFrame:
     return map_batches(ordered, digest_nodes, "node_id BINARY, ends_sha256 STRING")
 
 
+def _whole_turns(turns: DataFrame) -> DataFrame:
+    return turns.select(
+        F.col("conv_id").cast("long"),
+        "turn",
+        F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
+        whole_text(),
+    ).dropna(subset="conv_id")
+
+
 def _placed_turns(turns: DataFrame, band_turns: int) -> DataFrame:
     """Each turn as a `step` that sorts within its band, and the depth of that band's `top`.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starcast.llm import jobs
 from starcast.llm.forest import KEY_BYTES, Forest, Path, Tally
-from starcast.llm.prefix_trie import build_prefix_trie, digest_ends
+from starcast.llm.prefix_trie import build_prefix_trie, digest_ends, with_last_turns
 from starcast.sources.tables import small_table
 from tests.llm.corpus import CLASHING
 from tests.support import bag
@@ -111,6 +111,22 @@ def test_short_bands_and_runs_divide_hot_openings_copies_and_a_long_conversation
     assert bag(depths) == Counter(enumerate(map(len, texts)))
 
 
+@pytest.mark.parametrize("turns", [ODD_TURNS, []], ids=["odd", "empty"])
+def test_nodes_with_their_turns_restore_every_conversation(spark, turns):
+    table = conversations(spark, turns)
+    nodes, ends = build_prefix_trie(table)
+    spelled = with_last_turns(nodes, table).collect()
+    by_id = {bytes(node.node_id): node for node in spelled}
+
+    def restored(node_id: bytes) -> tuple:
+        node = by_id[bytes(node_id)]
+        return (*restored(node.parent_id), (node.role, node.text)) if node.depth else ()
+
+    assert {end.conv_id: restored(end.node_id) for end in ends.collect()} == sequences(turns)
+    assert len(spelled) == len(all_prefixes(sequences(turns)))
+    assert all((node.text is None) == (node.depth == 0) for node in spelled)
+
+
 def test_the_ids_of_a_node_are_hashed_in_order_across_partitions(spark):
     ends = spark.range(-40_000, 40_000).selectExpr("X'01' AS node_id", "-id AS conv_id")
     listed = ",".join(map(str, range(-39_999, 40_001)))
