@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starcast.defaults import KEYS, PENALTY
 from starcast.functions.numeric import add_up, double, shrunk_mean
 from starcast.models.effects import EffectModel, FittedStage, effect_of
-from starcast.operators.lookup import lookup, lookup_all
+from starcast.operators.layout import Blocks, Layout, lay_out
 from starcast.operators.prepare import append
 from starcast.operators.sizing import fits_broadcast
 from starcast.sources.scratch import Generations, materialize
@@ -23,44 +23,48 @@ class Backfit(NamedTuple):
 
 
 def backfit(
-    train: DataFrame, keys: Sequence[str] = KEYS, penalty: float = PENALTY, passes: int = 5
+    train: DataFrame | Layout, keys: Sequence[str] = KEYS, penalty: float = PENALTY, passes: int = 5
 ) -> Backfit:
     """Visit the keys in order, `passes` times. The first pass is the ordinary one-pass fit.
 
-    Effects too many to broadcast are stored on the rows when they change, so that each costs one
-    shuffle per pass. The others are looked up whenever they are needed.
+    Effects too many to broadcast are stored with the rows' blocks when they change, so that a pass
+    moves effects and no ratings. Rows too few for blocks are stored with such effects on them.
     """
-    rows = train.select(*keys, "rating")
-    mu, n_train = rows.agg(F.avg("rating"), F.count("*")).first()
+    rows = lay_out(train.select(*keys, "rating"), keys)
+    mu, n_train = rows.rows.agg(F.avg("rating"), F.count("*")).first()
     fitted: dict[str, DataFrame] = {}
     looked_up: dict[str, DataFrame] = {}
-    history, generations = [], Generations()
+    history, generations, dealt = [], Generations(), {key: Generations() for key in keys}
     for number in range(1, passes + 1):
         for key in keys:
             looked_up.pop(key, None)
             others = [effect_of(other) for other in fitted if other != key]
             residual = (F.col("rating") - add_up([double(mu), *others])).alias("residual")
             current = rows.drop(*(f"{other}_effect" for other in looked_up))
-            residuals = lookup_all(current, looked_up, select=[key, residual])
-            fitted[key] = materialize(_refit(residuals, key, penalty))
-            effects = fitted[key].select(key, F.col("effect").alias(f"{key}_effect"))
-            if fits_broadcast(effects):
-                looked_up[key] = effects
+            refitted = _refit(current.lookup_all(looked_up, select=[key, residual]), key, penalty)
+            is_last = key == keys[-1]
+            fitted[key] = rows.store(refitted if is_last else refitted.drop("squared_error"))
+            effects = {key: fitted[key].select(key, F.col("effect").alias(f"{key}_effect"))}
+            if isinstance(rows, Blocks):
+                with dealt[key].next():
+                    looked_up |= rows.deal(effects, reuse=True)
+            elif fits_broadcast(effects[key]):
+                looked_up |= effects
             else:
                 with generations.next():
-                    rows = materialize(lookup(rows.drop(f"{key}_effect"), effects, key))
+                    rows = Layout(materialize(rows.drop(f"{key}_effect").lookup_all(effects).rows))
         history.append(_training_error(fitted[keys[-1]], number))
     stages = (FittedStage.untuned(key, fitted[key].drop("squared_error"), penalty) for key in keys)
     return Backfit(EffectModel(mu, n_train, stages=tuple(stages)), append(history))
 
 
-def _refit(residuals: DataFrame, key: str, penalty: float) -> DataFrame:
+def _refit(residuals: Layout, key: str, penalty: float) -> DataFrame:
     """Each key value's new effect, and the squared error that remains on its rows."""
     total, n = F.sum("residual"), F.count("*")
     effect = shrunk_mean(total, n, penalty)
     remaining = F.sum(F.col("residual") * F.col("residual")) + effect * (n * effect - 2 * total)
-    return residuals.groupBy(key).agg(
-        effect.alias("effect"), n.alias("n"), remaining.alias("squared_error")
+    return residuals.aggregate(
+        [key], effect.alias("effect"), n.alias("n"), remaining.alias("squared_error")
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.calendar import nearest_week
-from starcast.operators.lookup import lookup
+from starcast.operators.layout import Layout
 
 
 def rated(rows: DataFrame) -> DataFrame:
@@ -22,7 +22,13 @@ def with_week(rows: DataFrame, time: str = "rated_at") -> DataFrame:
 
 def with_catalogue(rows: DataFrame, catalogue: DataFrame, *, reuse: bool = False) -> DataFrame:
     """Add the catalogue's columns, null for unlisted movies. Entries with no id match nothing."""
-    return lookup(rows, catalogue.where(F.col("movie_id").isNotNull()), "movie_id", reuse=reuse)
+    return laid_out_with_catalogue(Layout(rows), catalogue, reuse=reuse).rows
+
+
+def laid_out_with_catalogue(rows: Layout, catalogue: DataFrame, *, reuse: bool = False) -> Layout:
+    """`with_catalogue` for rows that keep their layout."""
+    listed = catalogue.where(F.col("movie_id").isNotNull())
+    return rows.lookup_all({"movie_id": listed}, reuse=reuse)
 
 
 def append(tables: Iterable[DataFrame]) -> DataFrame:

@@ -112,7 +112,7 @@ def order_line_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfit_effects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Refine the four shrunk effects in five passes; `output`/history has the error after each."""
-    model, history = backfit(RatingData(spark, data_dir).keyed(reuse=True))
+    model, history = backfit(RatingData(spark, data_dir).keyed_layout())
     publish(history, f"{output_folder(spark, output)}/history")
     return append(stage.as_rows() for stage in model.stages).drop("penalty")
 

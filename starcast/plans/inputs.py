@@ -9,7 +9,8 @@ from starcast.models.effects import EffectModel
 from starcast.models.fitting import Chain, fit, fixed_chain
 from starcast.models.tuning import TuningSet, tuning_set
 from starcast.operators.coverage import Training
-from starcast.operators.prepare import rated, with_catalogue, with_week
+from starcast.operators.layout import Layout, lay_out
+from starcast.operators.prepare import laid_out_with_catalogue, rated, with_catalogue, with_week
 from starcast.sources.files import fingerprint
 from starcast.sources.tables import read_table, table_path
 from starcast.sources.text import write_lines
@@ -57,6 +58,15 @@ class RatingData:
         """A table's rated rows with their week and genres."""
         return with_catalogue(self.rated(name), self.genres(), reuse=reuse)
 
+    def laid_out(self, *columns: str) -> Layout:
+        """The rated rows of `ratings`, laid out for many lookups, with any further columns."""
+        keys = ("movie_id", "user_id", "week")
+        return lay_out(self.rated().select(*keys, "rating", *columns), keys)
+
+    def keyed_layout(self) -> Layout:
+        """The rated rows of `ratings` with their week and genres, laid out for many lookups."""
+        return laid_out_with_catalogue(self.laid_out(), self.genres(), reuse=True)
+
     def holdout(self, name: str) -> DataFrame:
         """The 'test' or 'validation' rows with all their keys, ready for further lookups."""
         return self.keyed(f"{name}_ratings", reuse=True)

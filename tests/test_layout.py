@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from starcast.models import backfit
 from starcast.operators.layout import Blocks, lay_out
 from starcast.sources.scratch import materialize
 from tests.support import assert_same_table, bag
@@ -70,3 +71,10 @@ def test_lookups_in_blocks_keep_nulls_repeats_and_missing_values(both_ways):
         return lay_out(rows, KEYS).lookup_all(tables).where(F.col("rating") == 5).result()
 
     assert_same_table(*both_ways(job))
+
+
+def test_backfitting_moves_effects_and_no_ratings(both_ways):
+    def job(rows):
+        return backfit.backfit(rows, KEYS, passes=2).model.as_table(rows.sparkSession)
+
+    assert_same_table(*both_ways(job))
