@@ -3,6 +3,10 @@
 There is one unknown per user and per movie, too many for a solver that keeps its coefficients on
 one machine. Conjugate gradients need only products with the normal matrix, and here such a product
 is a lookup of the keys followed by a sum per key value, so every vector stays a table.
+
+If the rows lie in blocks, the best effects of the home key given the others are means that a block
+can take by itself. They are then no unknowns of the search, which moves less and takes fewer steps.
+The fitted values are the same, but the effects may be another of the equally good solutions.
 """
 
 import math
@@ -10,15 +14,17 @@ from collections.abc import Sequence
 from dataclasses import replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.functions.numeric import double
+from starcast.functions.numeric import add_up, double
 from starcast.models.effects import EffectModel, FittedStage
-from starcast.operators.grouping import sum_per_key
-from starcast.operators.lookup import lookup, lookup_all
+from starcast.operators.grouping import aggregate_per_key, sum_per_key
+from starcast.operators.layout import Blocks, Layout, lay_out
+from starcast.operators.lookup import join_on, lookup
 from starcast.operators.prepare import append
-from starcast.sources.scratch import Generations, materialize
+from starcast.sources.scratch import Generations, materialize, materialize_all
+from starcast.sources.tables import in_session
 
 # A squared error this small is as good as a perfect fit.
 _NEGLIGIBLE = 1e-6
@@ -43,21 +49,32 @@ def fit_jointly(
     """
     rating = F.col("rating")
     mu, n, variance = train.agg(F.avg(rating), F.count("*"), F.var_pop(rating)).first()
-    rows = train.select(*keys, (rating - double(mu)).alias("centred"))
+    rows = lay_out(train.select(*keys, rating), keys if len(keys) > 1 else ())
+    searched = [key for key in keys if not isinstance(rows, Blocks) or key != rows.home]
+    centred = rating - double(mu)
+    start = _unexplained(rows, centred, searched)
+    remaining = start.agg(F.sum(F.col("value") ** 2)).first()[0]
     squared_errors = [n * variance] if n else []
     generations, steepness = Generations(), math.inf
     with generations.next():
+        columns = "0D AS effect", "n", "value AS gradient", "value / n AS direction"
         state = {
-            key: sums.selectExpr(key, "0D AS effect", "n", "centred / n AS direction")
-            for key, sums in sum_per_key(rows, keys).items()
+            key: in_session(rows.spark, sums).selectExpr(key, *columns)
+            for key, sums in sum_per_key(start, searched).items()
         }
-    while squared_errors and steepness > tolerance * max(squared_errors[-1], _NEGLIGIBLE):
+    while squared_errors and steepness > tolerance * max(remaining, _NEGLIGIBLE):
         if len(squared_errors) > max_steps:
             raise RuntimeError(f"Least squares has not converged in {max_steps} steps")
         with generations.next():
             state, gain, steepness = _take_step(_measure(rows, state))
-        squared_errors.append(max(squared_errors[-1] - gain, 0.0))
-    stages = tuple(FittedStage.untuned(key, part.drop("direction")) for key, part in state.items())
+        remaining = max(remaining - gain, 0.0)
+        squared_errors.append(remaining)
+    effects = {key: part.select(key, "effect", "n") for key, part in state.items()}
+    if isinstance(rows, Blocks):
+        figures = F.avg(centred - F.col("total")).alias("effect"), F.count("*").alias("n")
+        solved = _with_total(rows, state, "effect").aggregate([rows.home], *figures)
+        effects[rows.home] = rows.store(solved)
+    stages = tuple(FittedStage.untuned(key, effects[key]) for key in keys)
     return JointFit(EffectModel(mu, n, stages=stages), [math.sqrt(e / n) for e in squared_errors])
 
 
@@ -77,28 +94,25 @@ def split_off_group(model: EffectModel, key: str, groups: DataFrame, group: str)
     return replace(model, stages=(*stages, FittedStage.untuned(group, shared)))
 
 
-def _measure(rows: DataFrame, state: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Add each unknown's `gradient` and `curvature`, the normal matrix times the direction.
+def _with_total(rows: Layout, state: dict[str, DataFrame], vector: str) -> Layout:
+    """Give each row the `total` of one of the state's vectors over its key values."""
+    tables = {key: part.selectExpr(key, f"{vector} AS {key}_term") for key, part in state.items()}
+    total = add_up(F.col(f"{key}_term") for key in state)
+    return rows.lookup_all(tables, select=[*rows.columns, total.alias("total")])
 
-    Its own effect and direction are the same on all its rows, so they come back as means.
-    """
-    tables = {
-        key: part.selectExpr(key, f"effect AS {key}_effect", f"direction AS {key}_direction")
-        for key, part in state.items()
-    }
-    gradient = " - ".join(["centred", *(f"{key}_effect" for key in state)])
-    curvature = " + ".join(f"{key}_direction" for key in state)
-    return {
-        key: sums.selectExpr(
-            key,
-            f"{key}_effect / n AS effect",
-            "n",
-            f"{key}_direction / n AS direction",
-            f"{gradient} AS gradient",
-            f"{curvature} AS curvature",
-        )
-        for key, sums in sum_per_key(lookup_all(rows, tables), list(state)).items()
-    }
+
+def _unexplained(rows: Layout, value: Column, keys: Sequence[str]) -> DataFrame:
+    """The keys, and the part of a `value` that the effects of a home key cannot take up."""
+    valued = rows.with_columns({"value": value})
+    left = valued.centred("value") if isinstance(valued, Blocks) else valued
+    return left.rows.select(*keys, "value")
+
+
+def _measure(rows: Layout, state: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Add each unknown's `curvature`, the normal matrix times the direction."""
+    moves = _unexplained(_with_total(rows, state, "direction"), F.col("total"), list(state))
+    sums = aggregate_per_key(moves, list(state), {"curvature": "sum(value)"})
+    return materialize_all({key: join_on(part, sums[key], key) for key, part in state.items()})
 
 
 def _take_step(measured: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], float, float]:
@@ -117,6 +131,8 @@ def _take_step(measured: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], fl
     next_size = max(size - 2 * length * mixed + length**2 * square, 0.0)
     momentum = next_size / size if length else 0.0
     effect = f"effect + {length}D * direction AS effect"
-    direction = f"(gradient - {length}D * curvature) / n + {momentum}D * direction AS direction"
-    moved = {key: part.selectExpr(key, effect, "n", direction) for key, part in measured.items()}
+    gradient = f"gradient - {length}D * curvature"
+    direction = f"({gradient}) / n + {momentum}D * direction AS direction"
+    columns = effect, "n", f"{gradient} AS gradient", direction
+    moved = {key: part.selectExpr(key, *columns) for key, part in measured.items()}
     return moved, length * size, next_size

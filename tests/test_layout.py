@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from starcast.models import backfit
+from starcast.models import backfit, least_squares
 from starcast.operators.layout import Blocks, lay_out
 from starcast.sources.scratch import materialize
 from tests.support import assert_same_table, bag
@@ -78,3 +78,17 @@ def test_backfitting_moves_effects_and_no_ratings(both_ways):
         return backfit.backfit(rows, KEYS, passes=2).model.as_table(rows.sparkSession)
 
     assert_same_table(*both_ways(job))
+
+
+def test_the_joint_fit_in_blocks_has_the_same_fitted_values_after_fewer_steps(spark, both_ways):
+    histories = []
+
+    def job(rows):
+        model, errors = least_squares.fit_jointly(rows, KEYS)
+        histories.append(errors)
+        return model.predict(ratings(spark)).orderBy(KEYS).select("raw_prediction")
+
+    found, expected = (table[0].to_pylist() for table in both_ways(job))
+    assert found == pytest.approx(expected, abs=1e-3)
+    assert histories[0][-1] == pytest.approx(histories[1][-1], rel=1e-8)
+    assert len(histories[0]) < len(histories[1])
