@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from starcast.models import backfit, least_squares
+from starcast.models import backfit, factors, least_squares
 from starcast.operators.layout import Blocks, lay_out
 from starcast.sources.scratch import materialize
 from tests.support import assert_same_table, bag
@@ -73,6 +73,14 @@ def test_lookups_in_blocks_keep_nulls_repeats_and_missing_values(both_ways):
     assert_same_table(*both_ways(job))
 
 
+def test_factors_are_solved_where_the_ratings_lie(both_ways):
+    def job(rows):
+        model = factors.fit_factors(rows, rank=2, passes=2)
+        return model.users.selectExpr("user_id", "bias", "factors[0] AS x", "factors[1] AS y")
+
+    assert_same_table(*both_ways(job))
+
+
 def test_backfitting_moves_effects_and_no_ratings(both_ways):
     def job(rows):
         return backfit.backfit(rows, KEYS, passes=2).model.as_table(rows.sparkSession)
