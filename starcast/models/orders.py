@@ -1,10 +1,11 @@
 """Plain effects fitted in every possible order of their keys.
 
 A step is the start of an order, and stands for the effect of its last key given the earlier ones.
-All steps of one length are fitted together, so the 24 orders of four keys take four aggregations.
+All steps of one length that end in the same key are fitted together, in one aggregation.
 """
 
 from collections.abc import Sequence
+from functools import partial
 from itertools import permutations
 
 from pyspark.sql import DataFrame
@@ -12,39 +13,55 @@ from pyspark.sql import functions as F
 
 from starcast.defaults import KEYS
 from starcast.functions.numeric import double
-from starcast.operators.grouping import sum_per_key
-from starcast.operators.lookup import lookup_all
+from starcast.operators.layout import Layout, lay_out
 from starcast.operators.prepare import append_labelled
+from starcast.session import map_concurrently
 from starcast.sources.tables import small_table
 
 
-def compare_orders(train: DataFrame, test: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
+def compare_orders(
+    train: DataFrame | Layout, test: DataFrame, keys: Sequence[str] = KEYS
+) -> DataFrame:
     """Per `key_order`, the unclamped errors on the training rows and on the covered test rows."""
-    mu = train.agg(F.avg("rating")).first()[0]
+    train = lay_out(train.select(*keys, "rating"), keys)
+    mu = train.rows.agg(F.avg("rating")).first()[0]
     centred = (F.col("rating") - double(mu)).alias("centred")
-    train, test = train.select(*keys, centred), test.select(*keys, centred)
-
-    roles = {"train_rmse": train, "test_rmse": test}
-    scored = lookup_all(append_labelled(roles, "role"), _fit(train, keys))
+    tables = _fit(train.select(*keys, centred), keys)
     errors = {",".join(o): f"sqrt(avg(pow({_residual(o)}, 2)))" for o in permutations(keys)}
-    by_role = scored.groupBy("role").agg(*(F.expr(e).alias(name) for name, e in errors.items()))
-    by_order = by_role.unpivot("role", list(errors), "key_order", "rmse")
-    orders = small_table(train.sparkSession, [(name,) for name in errors], "key_order STRING")
-    listed = orders.join(by_order, "key_order", "left")
+
+    def measure(rows: Layout) -> DataFrame:
+        scored = rows.select(*keys, centred).lookup_all(tables).rows
+        found = scored.selectExpr(*errors.values()).first()
+        return small_table(train.spark, zip(errors, found), "key_order STRING, rmse DOUBLE")
+
+    roles = {"train_rmse": measure(train), "test_rmse": measure(Layout(test))}
+    listed = append_labelled(roles, "role")
     return listed.groupBy("key_order").pivot("role", list(roles)).max("rmse")
 
 
-def _fit(train: DataFrame, keys: Sequence[str]) -> dict[str, DataFrame]:
+def _fit(train: Layout, keys: Sequence[str]) -> dict[str, DataFrame]:
     """Per key, a table with one column of effects for every step that ends in that key."""
     steps, tables = [], {}
     for length in range(1, len(keys) + 1):
         steps += permutations(keys, length)
-        for key, sums in sum_per_key(lookup_all(train, tables), keys).items():
-            effects = [f"({_residual(s[:-1])}) / n AS {_column(s)}" for s in steps if s[-1] == key]
-            tables[key] = sums.selectExpr(key, *effects)
+        fitted = map_concurrently(train.spark, partial(_fit_key, train, tables, steps), keys)
+        tables = dict(zip(keys, fitted))
     return tables
 
 
+def _fit_key(
+    train: Layout, tables: dict[str, DataFrame], steps: list[tuple[str, ...]], key: str
+) -> DataFrame:
+    """The effects of the steps that end in a key. They rest only on steps without that key."""
+    earlier = {
+        other: table.drop(*(_column(step) for step in steps if key in step))
+        for other, table in tables.items()
+        if other != key
+    }
+    effects = [f"avg({_residual(s[:-1])}) AS {_column(s)}" for s in steps if s[-1] == key]
+    return train.store(train.lookup_all(earlier).aggregate([key], *map(F.expr, effects)))
+
+
 def _residual(step: tuple[str, ...]) -> str:
     """What is left after a step. Being linear, it holds for single rows and for their sums."""
     return " - ".join(["centred", *(_column(step[: i + 1]) for i in range(len(step)))])

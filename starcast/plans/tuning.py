@@ -113,7 +113,7 @@ def effect_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 def effect_order_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the errors of plain effects fitted in each of the 24 possible orders."""
     data = RatingData(spark, data_dir)
-    return compare_orders(data.keyed(reuse=True), data.tuning_set().keyed_test())
+    return compare_orders(data.keyed_layout(), data.tuning_set().keyed_test())
 
 
 def _tuned_effects(spark: SparkSession, data_dir: str, key: str) -> DataFrame:

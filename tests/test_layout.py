@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from starcast.models import backfit, factors, least_squares
+from starcast.models import backfit, factors, least_squares, orders
 from starcast.operators.layout import Blocks, lay_out
 from starcast.sources.scratch import materialize
 from tests.support import assert_same_table, bag
@@ -100,3 +100,10 @@ def test_the_joint_fit_in_blocks_has_the_same_fitted_values_after_fewer_steps(sp
     assert found == pytest.approx(expected, abs=1e-3)
     assert histories[0][-1] == pytest.approx(histories[1][-1], rel=1e-8)
     assert len(histories[0]) < len(histories[1])
+
+
+def test_orders_are_compared_where_the_ratings_lie(both_ways):
+    def job(rows):
+        return orders.compare_orders(rows, rows.where("rating > 4"), KEYS)
+
+    assert_same_table(*both_ways(job))
