@@ -22,8 +22,9 @@ from starcast.defaults import KEYS, PENALTY_GRIDS, STAR_BOUNDS
 from starcast.errors import DataCheckError
 from starcast.functions.numeric import double, shrunk_mean
 from starcast.models.effects import EffectModel, FittedStage, Trial, first_lowest
-from starcast.operators.lookup import lookup_all
+from starcast.operators.layout import Layout, as_layout, lay_out
 from starcast.sources.scratch import Generations, materialize
+from starcast.sources.tables import in_session
 
 
 class Stage(NamedTuple):
@@ -84,13 +85,13 @@ def chosen_chain(model: EffectModel) -> Chain:
     return tuple(Stage(stage.key, (stage.best.penalty,)) for stage in model.stages)
 
 
-def fit(train: DataFrame, chain: Chain, **options) -> EffectModel:
+def fit(train: DataFrame | Layout, chain: Chain, **options) -> EffectModel:
     """Fit one chain of stages. The options are those of `fit_chains`."""
     return fit_chains(train, [chain], **options)[0]
 
 
 def fit_chains(
-    train: DataFrame,
+    train: DataFrame | Layout,
     chains: Iterable[Chain],
     *,
     holdout: DataFrame | None = None,
@@ -112,18 +113,21 @@ def fit_chains(
     keys = _common_keys(chains, tunable=holdout is not None)
     own_keys = [key for key in keys if attributes is None or key in train.columns]
     supplied = [key for key in keys if key not in own_keys]
-    rows = _with_role(train, own_keys, target, held_out=False)
+    rows = _with_role(as_layout(train), own_keys, target, held_out=False)
     if holdout is not None:
-        rows = rows.union(_with_role(holdout, own_keys, target, held_out=True))
-    models = [_fit_mean(rows, bounds)] * len(chains)
+        held_out = _with_role(Layout(holdout), own_keys, target, held_out=True)
+        rows = Layout(rows.result().union(held_out.rows))
+    models = [_fit_mean(rows.rows, bounds)] * len(chains)
+    looked_up = [key for key in keys[:-1] if key in own_keys]
 
-    # The rows, with one residual column per chain, are built only when a stage is not yet stored.
-    residuals = partial(_subtract_mean, rows, models)
     with closing(Generations()) as copies:
+        # The rows, with a residual column per chain, are built only when a stage is not yet stored.
+        residuals = cache(partial(_subtract_mean, rows, looked_up, models, copies))
         for stages in zip(*chains):
             key = stages[0].key
             carried = attributes.select(key, *supplied) if supplied else None
             sums = store(key, partial(_sum_by_key, residuals, key, len(chains), carried))
+            sums = in_session(rows.spark, sums)
             changes = {} if holdout is None else _error_changes(sums, stages)
             models = [_add_stage(m, i, stages[i], sums, changes) for i, m in enumerate(models)]
             residuals = cache(partial(_subtract_stage, residuals, models, sums, supplied, copies))
@@ -140,7 +144,7 @@ def _common_keys(chains: list[Chain], tunable: bool) -> list[str]:
     return keys
 
 
-def _with_role(rows: DataFrame, keys: list[str], target: str, held_out: bool) -> DataFrame:
+def _with_role(rows: Layout, keys: list[str], target: str, held_out: bool) -> Layout:
     value = F.col(target).cast("double")
     return rows.where(value.isNotNull()).select(
         *keys, value.alias("_target"), F.lit(held_out).alias("_held_out")
@@ -158,20 +162,25 @@ def _fit_mean(rows: DataFrame, bounds: tuple[float, float]) -> EffectModel:
     return EffectModel(mu, n_train, n_holdout, baseline, bounds=bounds)
 
 
-def _subtract_mean(rows: DataFrame, models: list[EffectModel]) -> DataFrame:
+def _subtract_mean(
+    rows: Layout, keys: list[str], models: list[EffectModel], copies: Generations
+) -> Layout:
+    """Lay the rows out for lookups by the keys, and start each chain's residuals."""
     centred = F.col("_target") - double(models[0].mu)
-    return rows.withColumns({f"_residual_{i}": centred for i in range(len(models))}).drop("_target")
+    residuals = {f"_residual_{i}": centred for i in range(len(models))}
+    with copies.same():
+        return lay_out(rows, keys).with_columns(residuals).drop("_target")
 
 
 def _sum_by_key(
-    residuals: Callable[[], DataFrame], key: str, n_chains: int, attributes: DataFrame | None
+    residuals: Callable[[], Layout], key: str, n_chains: int, attributes: DataFrame | None
 ) -> DataFrame:
     """Per key value, its training and holdout rows, and each chain's residual sums on both."""
     totals = ["count_if(NOT _held_out) AS n", "count_if(_held_out) AS n_holdout"]
     for i in range(n_chains):
         totals.append(f"sum(if(_held_out, 0D, _residual_{i})) AS train_{i}")
         totals.append(f"sum(if(_held_out, _residual_{i}, 0D)) AS holdout_{i}")
-    sums = residuals().groupBy(key).agg(*map(F.expr, totals))
+    sums = residuals().aggregate([key], *map(F.expr, totals))
     return sums if attributes is None else sums.join(attributes, key, "left")
 
 
@@ -211,15 +220,15 @@ def _add_stage(
 
 
 def _subtract_stage(
-    residuals: Callable[[], DataFrame],
+    residuals: Callable[[], Layout],
     models: list[EffectModel],
     sums: DataFrame,
     supplied: list[str],
     copies: Generations,
-) -> DataFrame:
+) -> Layout:
     """Take each chain's newest effects off its residuals. The stage's key is then dropped.
 
-    If that takes a shuffle, the rows are stored among the `copies`, which last only for the fit.
+    If that takes a shuffle, its result is stored among the `copies`, which last only for the fit.
     """
     rows, key = residuals(), models[0].stages[-1].key
     effects = [_effect(i, m.errors.penalty).alias(f"_effect_{i}") for i, m in enumerate(models)]
@@ -227,7 +236,7 @@ def _subtract_stage(
     kept = [name for name in rows.columns if name != key and not name.startswith("_residual_")]
     table = sums.select(key, *effects, *supplied)
     with copies.same():
-        return lookup_all(rows, {key: table}, select=[*kept, *supplied, *reduced], reuse=True)
+        return rows.lookup_all({key: table}, select=[*kept, *supplied, *reduced], reuse=True)
 
 
 def _effect(i: int, penalty: float) -> Column:

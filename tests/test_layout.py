@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from starcast.models import backfit, factors, least_squares, orders
+from starcast.models import backfit, factors, fitting, least_squares, orders
 from starcast.operators.layout import Blocks, lay_out
 from starcast.sources.scratch import materialize
 from tests.support import assert_same_table, bag
@@ -81,6 +81,16 @@ def test_factors_are_solved_where_the_ratings_lie(both_ways):
     assert_same_table(*both_ways(job))
 
 
+def test_stages_are_fitted_where_the_ratings_lie(both_ways):
+    def job(rows):
+        spark = rows.sparkSession
+        genres = spark.range(700).selectExpr("id AS movie_id", "string(id % 3) AS genres")
+        options = {"holdout": rows.where("rating > 4"), "attributes": genres}
+        return fitting.fit(rows, fitting.tuned_chain(), **options).as_table(spark)
+
+    assert_same_table(*both_ways(job))
+
+
 def test_backfitting_moves_effects_and_no_ratings(both_ways):
     def job(rows):
         return backfit.backfit(rows, KEYS, passes=2).model.as_table(rows.sparkSession)
