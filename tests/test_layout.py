@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from starcast.models import backfit, factors, fitting, least_squares, orders
+from starcast.models import backfit, factors, fitting, folds, least_squares, orders
 from starcast.operators.layout import Blocks, lay_out
 from starcast.sources.scratch import materialize
 from tests.support import assert_same_table, bag
@@ -117,3 +117,11 @@ def test_orders_are_compared_where_the_ratings_lie(both_ways):
         return orders.compare_orders(rows, rows.where("rating > 4"), KEYS)
 
     assert_same_table(*both_ways(job))
+
+
+def test_folds_are_scored_where_the_ratings_lie(both_ways):
+    def job(rows):
+        folded = rows.withColumn("fold", F.expr("int(pmod(xxhash64(user_id, movie_id), 2))"))
+        return materialize(folds.score_out_of_fold(folded, [{1}, {0}], KEYS)[0])
+
+    assert_same_table(*both_ways(job))
