@@ -12,7 +12,7 @@ from starcast.models.fitting import Stage, fit, fit_chains, fixed_chain, keys_th
 from starcast.models.least_squares import fit_jointly, split_off_group
 from starcast.operators.binning import histogram
 from starcast.operators.numbering import first_rows
-from starcast.operators.prepare import append, with_catalogue
+from starcast.operators.prepare import append, laid_out_with_catalogue, with_catalogue
 from starcast.plans.inputs import RatingData
 from starcast.sources.scratch import materialize, output_folder
 from starcast.sources.tables import read_table, small_table
@@ -67,12 +67,14 @@ def residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each training rating its fitted value under the four plain effects, and the rest."""
     data = RatingData(spark, data_dir)
     fitted = F.col("raw_prediction")
-    scored = data.fit(fixed_chain()).predict(data.keyed(reuse=True))
+    rows = data.laid_out("rated_at")
+    model = fit(rows, fixed_chain(), attributes=data.genres())
+    scored = model.predict_laid_out(laid_out_with_catalogue(rows, data.genres(), reuse=True))
     return scored.select(
         *data.table("ratings").columns,
         snap_to_zero(fitted).alias("fitted"),
         snap_to_zero(F.col("rating") - fitted).alias("residual"),
-    )
+    ).result()
 
 
 def effect_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
