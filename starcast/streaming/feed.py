@@ -26,6 +26,11 @@ from starcast.sources.tables import RATING_SCHEMA, SCHEMAS
 from starcast.streaming.files import Inbox
 from starcast.streaming.running_table import RunningTable
 
+# So many copies of one event are a flood, and this share of the deliveries is searched for one.
+# Both affect balance, never the result.
+_FLOOD_COPIES = 1000
+_PROBE_FRACTION = 0.02
+
 
 @dataclass(frozen=True)
 class FeedView:
@@ -37,13 +42,27 @@ class FeedView:
     def start(self, spark: SparkSession, inbox: Inbox) -> StreamingQuery:
         """Follow the feed from where this view last stopped."""
         deliveries = rated(inbox.read(spark, SCHEMAS["rating_feed"]))
+        if _may_flood(spark, inbox):
+            deliveries = thin_copies(deliveries)
         return inbox.for_each_batch(
-            thin_copies(deliveries).dropDuplicates(["event_id"]),
+            deliveries.dropDuplicates(["event_id"]),
             lambda batch, batch_id: self.table.upsert(self.summarise(batch), batch_id),
             f"{self.table.folder}/checkpoint",
         )
 
 
+def _may_flood(spark: SparkSession, inbox: Inbox) -> bool:
+    """Whether a run may meet a flood of copies, and so is worth sending through Python to thin it.
+
+    Only a run that stops after the files that are there can rule that out.
+    """
+    if inbox.interval:
+        return True
+    probed = spark.read.schema("event_id BIGINT").parquet(inbox.path).sample(_PROBE_FRACTION, 0)
+    copies = probed.groupBy("event_id").count()
+    return not copies.where(F.col("count") >= _FLOOD_COPIES * _PROBE_FRACTION).isEmpty()
+
+
 def thin_copies(deliveries: DataFrame) -> DataFrame:
     """Drop each delivery whose `event_id` its task has met in the same Arrow batch or the last.
 
