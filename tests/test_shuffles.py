@@ -9,10 +9,12 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql.classic.dataframe import DataFrame
 
+from starcast.models.factors import fit_factors
 from starcast.plans import (
     alternatives,
     alternatives_sql,
 )
+from starcast.plans.inputs import RatingData
 from tests.support import assert_same_table, run_sql
 
 
@@ -69,3 +71,15 @@ def test_scores_of_similar_movies_are_averaged_without_a_shuffle(tight, folder,
     assert not planned(r"Exchange hashpartitioning\((_block#|user_id#\w+, movie_id#)")
     assert not planned(r"Exchange hashpartitioning\(coalesce\((anchor|partner)#")
     assert_same_table(found.toArrow(), run_sql(alternatives_sql.SIMILAR_MOVIES, folder))
+
+
+def test_factors_meet_their_routes_without_a_shuffle(spark, tight, folder, planned):
+    def users(session):
+        model = fit_factors(RatingData(session, folder).rated(), rank=1, passes=2)
+        assert model.users.sparkSession is session
+        assert model.users.columns == ["user_id", "bias", "factors"]
+        return model.users.selectExpr("user_id", "bias", "factors[0] AS x").toArrow()
+
+    found = users(tight)
+    assert not planned(r"Exchange hashpartitioning\((coalesce|_depot)")
+    assert_same_table(found, users(spark))
