@@ -15,7 +15,7 @@ from starcast.plans import (
     alternatives_sql,
 )
 from starcast.plans.inputs import RatingData
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, read_rated, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -83,3 +83,11 @@ def test_factors_meet_their_routes_without_a_shuffle(spark, tight, folder, plann
     found = users(tight)
     assert not planned(r"Exchange hashpartitioning\((coalesce|_depot)")
     assert_same_table(found, users(spark))
+
+
+def test_similar_users_bring_their_movie_counts_along(tight, folder, planned):
+    found = alternatives.approx_similar_users(tight, folder).collect()
+    assert not planned(r"Exchange hashpartitioning\(coalesce\(neighbor_id#")
+    counts = read_rated(folder).groupby("user_id").movie_id.nunique().to_dict()
+    assert len(found) == 10 * len(counts)
+    assert all(row[4:] == (counts[row.user_id], counts[row.neighbor_id]) for row in found)
