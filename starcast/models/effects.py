@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starcast.defaults import STAR_BOUNDS
 from starcast.functions.numeric import add_up, clamp, double, snap_to_zero
-from starcast.operators.layout import Layout
+from starcast.operators.layout import Layout, as_layout
 from starcast.operators.prepare import append
 from starcast.sources.tables import small_table
 
@@ -104,17 +104,18 @@ class EffectModel:
         return append([mean, *(stage.as_rows(tolerance) for stage in self.stages)])
 
     def predict(
-        self, rows: DataFrame, *, unseen_as_average: bool = False, reuse: bool = False
+        self, rows: DataFrame | Layout, *, unseen_as_average: bool = False, reuse: bool = False
     ) -> DataFrame:
         """Score rows that hold the model's keys.
 
         Adds the columns behind `effect_of` and `support_of`, `n_unseen` for the key values that
         training lacks, `raw_prediction`, and `prediction`, which is cut to the model's bounds.
         With an unseen value both predictions are null, unless it is to count as average.
-        `reuse` is that of `lookup_all`.
+        `reuse` is that of `lookup_all`. Collect what is made from laid-out rows, or let their
+        layout deliver it.
         """
         options = {"unseen_as_average": unseen_as_average, "reuse": reuse}
-        return self.predict_laid_out(Layout(rows), **options).rows
+        return self.predict_laid_out(as_layout(rows), **options).rows.drop("_block")
 
     def predict_laid_out(
         self, rows: Layout, *, unseen_as_average: bool = False, reuse: bool = False
@@ -144,6 +145,6 @@ class EffectModel:
         """On scored rows: the unclamped prediction of the mean alone, and after each stage."""
         return list(accumulate((effect_of(s.key) for s in self.stages), initial=double(self.mu)))
 
-    def predict_covered(self, rows: DataFrame, *, reuse: bool = False) -> DataFrame:
+    def predict_covered(self, rows: DataFrame | Layout, *, reuse: bool = False) -> DataFrame:
         """Score the rows whose key values all occur in training, and leave out the others."""
         return self.predict(rows, reuse=reuse).where(F.col("n_unseen") == 0)

@@ -16,6 +16,7 @@ from starcast.errors import DataCheckError
 from starcast.functions.metrics import highest, lowest, rmse
 from starcast.functions.numeric import is_present, nearest_half, power_of_two_floor, snap_to_zero
 from starcast.models.effects import EffectModel, support_of
+from starcast.operators.layout import Layout
 from starcast.sources.tables import small_table
 
 # The ten models of the leaderboard: the mean, four plain chains, four tuned ones, the clamped one.
@@ -97,7 +98,7 @@ def tuned_entries(board: DataFrame) -> DataFrame:
     return board.where(F.col("position").isin(*TUNED_POSITIONS))
 
 
-def clamping_summary(model: EffectModel, rows: DataFrame) -> DataFrame:
+def clamping_summary(model: EffectModel, rows: DataFrame | Layout) -> DataFrame:
     """Of the covered rows: the raw predictions' range, how many leave the bounds, both errors."""
     raw, rating = F.col("raw_prediction"), F.col("rating")
     low, high = model.bounds

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.calendar import nearest_week
-from starcast.operators.layout import Layout
+from starcast.operators.layout import Layout, lay_out
 
 
 def rated(rows: DataFrame) -> DataFrame:
@@ -31,6 +31,11 @@ def laid_out_with_catalogue(rows: Layout, catalogue: DataFrame, *, reuse: bool =
     return rows.lookup_all({"movie_id": listed}, reuse=reuse)
 
 
+def lay_out_for_scoring(rows: DataFrame, catalogue: DataFrame) -> Layout:
+    """`with_catalogue` for rows that models will score. If many, they stay put for all lookups."""
+    return laid_out_with_catalogue(lay_out(rows, ["movie_id", "user_id"]), catalogue, reuse=True)
+
+
 def append(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more tables, matched by column name; repeats are kept."""
     return reduce(DataFrame.unionByName, tables)

@@ -20,7 +20,7 @@ from starcast.models.fitting import Settings, fixed_chain
 from starcast.models.store import load_model, save_model
 from starcast.models.tuning import TuningSet, penalty_curves, tuning_set
 from starcast.operators.checks import require_same_rows
-from starcast.operators.prepare import rated, with_catalogue, with_week
+from starcast.operators.prepare import lay_out_for_scoring, rated, with_catalogue, with_week
 from starcast.operators.splitting import RatingSplitter, Split, split_ratings
 from starcast.session import map_concurrently
 from starcast.sources.files import fingerprint
@@ -203,8 +203,8 @@ def run_tuning(
     """
     model = train(spark, ratings_path, test_path, movies_path, output, settings)
     genres = read_as(spark, movies_path, "movies").drop("title")
-    rows = with_week(rated(read_as(spark, validation_path, "ratings")))
-    final = clamping_summary(model, with_catalogue(rows, genres, reuse=True)).first()
+    rows = with_week(rated(read_as(spark, validation_path, "ratings"))).drop("rated_at")
+    final = clamping_summary(model, lay_out_for_scoring(rows, genres)).first()
     outcome = final.n, final.n_below + final.n_above, final.rmse_clamped
     choices = [
         (stage.key, stage.best.penalty, stage.at_grid_end, stage.best.holdout_rmse, *outcome)

@@ -13,6 +13,8 @@ from starcast.models.factors import fit_factors
 from starcast.plans import (
     alternatives,
     alternatives_sql,
+    tuning,
+    tuning_sql,
 )
 from starcast.plans.inputs import RatingData
 from tests.support import assert_same_table, read_rated, run_sql
@@ -91,3 +93,9 @@ def test_similar_users_bring_their_movie_counts_along(tight, folder, planned):
     counts = read_rated(folder).groupby("user_id").movie_id.nunique().to_dict()
     assert len(found) == 10 * len(counts)
     assert all(row[4:] == (counts[row.user_id], counts[row.neighbor_id]) for row in found)
+
+
+def test_no_tuning_run_shuffles_the_validation_ratings(tight, folder, planned):
+    found = tuning.retune_with_settings(tight, folder).toArrow()
+    assert not planned("_salt")
+    assert_same_table(found, run_sql(tuning_sql.RUNS_BY_SETTINGS, folder))
