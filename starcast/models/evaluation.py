@@ -16,7 +16,7 @@ from starcast.errors import DataCheckError
 from starcast.functions.metrics import highest, lowest, rmse
 from starcast.functions.numeric import is_present, nearest_half, power_of_two_floor, snap_to_zero
 from starcast.models.effects import EffectModel, support_of
-from starcast.operators.layout import Layout
+from starcast.operators.layout import Layout, lay_out
 from starcast.sources.tables import small_table
 
 # The ten models of the leaderboard: the mean, four plain chains, four tuned ones, the clamped one.
@@ -113,9 +113,12 @@ def clamping_summary(model: EffectModel, rows: DataFrame | Layout) -> DataFrame:
     )
 
 
-def validate(model: EffectModel, rows: DataFrame, *, allow_uncovered: bool = True) -> Validation:
+def validate(
+    model: EffectModel, rows: DataFrame | Layout, *, allow_uncovered: bool = True
+) -> Validation:
     """Score rated rows, and stop unless each covered one got exactly one prediction."""
-    prediction, n_rows = F.col("prediction"), rows.count()
+    rows = lay_out(rows, [stage.key for stage in model.stages])
+    prediction, n_rows = F.col("prediction"), rows.rows.count()
     groups = model.predict(rows).groupBy((F.col("n_unseen") == 0).alias("covered"))
     figures = groups.agg(
         rmse(F.col("rating"), prediction), F.count("*"), F.count_if(~is_present(prediction))

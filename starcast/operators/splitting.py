@@ -16,7 +16,7 @@ from starcast.operators.coverage import flag_drawn, is_covered
 from starcast.operators.prepare import append_labelled, with_catalogue
 from starcast.operators.sampling import digest_lot, draw_by_quartile, likely_drawn_first
 from starcast.sources.scratch import materialize
-from starcast.sources.tables import RATING_COLUMNS, small_table
+from starcast.sources.tables import RATING_COLUMNS, in_session, small_table
 from starcast.sources.versions import new_version, publish, write_table
 
 
@@ -44,8 +44,9 @@ class Split(NamedTuple):
 
 def hold_out_covered(sample: DataFrame, keys: Sequence[str] = KEYS) -> Holdout:
     """Decide the fate of rows flagged as `drawn`. Coverage is tested once, before any returns."""
-    flagged = flag_drawn(sample, keys)
-    judged = materialize(flagged.select(*sample.columns, is_covered(keys).alias("_covered")))
+    flagged, covered = flag_drawn(sample, keys), is_covered(keys).alias("_covered")
+    judged = materialize(flagged.select(*sample.columns, covered), "zstd")
+    judged = in_session(sample.sparkSession, judged)
     return Holdout(
         undrawn=sample.where("NOT drawn"),
         returned=judged.where("NOT _covered").drop("_covered"),
@@ -66,7 +67,7 @@ class RatingSplitter:
         self._seed = seed
         lots = {f"_{salt}_lot": digest_lot(self._digest(salt)) for salt in ("validation", "test")}
         order = likely_drawn_first(*lots, fraction)
-        entered = materialize(pool.withColumns(lots).sortWithinPartitions(order))
+        entered = materialize(pool.withColumns(lots).sortWithinPartitions(order), "zstd")
         self._validation = self._hold_out(entered, "validation", fraction)
 
     def split(self, test_fraction: float = HOLDOUT_FRACTION) -> Split:
@@ -77,13 +78,17 @@ class RatingSplitter:
             train=second.rest.select(self._columns),
             test=second.held_out.select(self._columns),
             validation=first.held_out.select(self._columns),
-            returned={"test": second.returned, "validation": first.returned},
+            returned={
+                "test": second.returned.select(self._columns),
+                "validation": first.returned.select(self._columns),
+            },
         )
 
     def _hold_out(self, rows: DataFrame, salt: str, fraction: float) -> Holdout:
         tie_break = [self._digest(salt), F.col("genres")]
         sample = draw_by_quartile(rows.drop("drawn"), "rating", f"_{salt}_lot", fraction, tie_break)
-        return hold_out_covered(sample)
+        # A lot cannot be compressed, and has no use after its draw.
+        return hold_out_covered(sample.drop(f"_{salt}_lot"))
 
     def _digest(self, salt: str) -> Column:
         """Each draw has its own salt, or the second would pick the rows the first one returned."""

@@ -24,7 +24,7 @@ from starcast.operators.prepare import lay_out_for_scoring, rated, with_catalogu
 from starcast.operators.splitting import RatingSplitter, Split, split_ratings
 from starcast.session import map_concurrently
 from starcast.sources.files import fingerprint
-from starcast.sources.scratch import materialize, temporary_scratch
+from starcast.sources.scratch import temporary_scratch
 from starcast.sources.snapshot import load_snapshot, resume_or_ingest
 from starcast.sources.tables import read_as, small_table
 from starcast.sources.versions import new_version, publish, publish_once, write_table
@@ -237,8 +237,8 @@ def run_prediction(
 
 
 def _for_tuning(split: Split) -> TuningSet:
-    """Every stage reads the training rows, so they are stored once and without spare columns."""
-    return TuningSet(materialize(split.train.select(*KEYS, "rating")), split.test)
+    """The training rows are a filter of stored ones. A fit copies them only if it needs blocks."""
+    return TuningSet(split.train.select(*KEYS, "rating"), split.test)
 
 
 def _modelling_rows(snapshot: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """With too many users and movies to broadcast, jobs leave the ratings where they are stored."""
 
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql.classic.dataframe import DataFrame
 
 from starcast.models.factors import fit_factors
+from starcast.operators.splitting import hold_out_covered
 from starcast.plans import (
     alternatives,
     alternatives_sql,
@@ -17,7 +19,7 @@ from starcast.plans import (
     tuning_sql,
 )
 from starcast.plans.inputs import RatingData
-from tests.support import assert_same_table, read_rated, run_sql
+from tests.support import assert_same_table, bag, read_rated, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -99,3 +101,13 @@ def test_no_tuning_run_shuffles_the_validation_ratings(tight, folder, planned):
     found = tuning.retune_with_settings(tight, folder).toArrow()
     assert not planned("_salt")
     assert_same_table(found, run_sql(tuning_sql.RUNS_BY_SETTINGS, folder))
+
+
+def test_a_draw_that_takes_many_users_out_of_training_is_judged_in_place(tight, folder, planned):
+    rows = RatingData(tight, folder).rated().selectExpr("*", "user_id < 1500 OR rating = 5 drawn")
+    holdout = hold_out_covered(rows, ["user_id", "week"])
+    assert not planned("_salt") and holdout.held_out.sparkSession is tight
+    known = {row.user_id for row in holdout.undrawn.collect()}
+    drawn = rows.where("drawn").collect()
+    assert bag(holdout.held_out) == Counter(tuple(row) for row in drawn if row.user_id in known)
+    assert bag(holdout.held_out) + bag(holdout.rest) == bag(rows)
