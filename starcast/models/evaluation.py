@@ -16,7 +16,7 @@ from starcast.errors import DataCheckError
 from starcast.functions.metrics import highest, lowest, rmse
 from starcast.functions.numeric import is_present, nearest_half, power_of_two_floor, snap_to_zero
 from starcast.models.effects import EffectModel, support_of
-from starcast.operators.layout import Layout, lay_out
+from starcast.operators.layout import Layout, as_layout, lay_out
 from starcast.sources.tables import small_table
 
 # The ten models of the leaderboard: the mean, four plain chains, four tuned ones, the clamped one.
@@ -160,17 +160,19 @@ def pool_errors(parts: DataFrame, group: str) -> DataFrame:
     )
 
 
-def predict_side_by_side(models: Mapping[str, EffectModel], rows: DataFrame) -> DataFrame:
+def predict_side_by_side(models: Mapping[str, EffectModel], rows: DataFrame | Layout) -> DataFrame:
     """The rows that all models cover, with each model's prediction in a column of its name.
 
     The other columns of `EffectModel.predict` are those of the last model.
     """
+    rows = as_layout(rows)
     kept, last = rows.columns, list(models)[-1]
     for name, model in models.items():
-        scored = model.predict_covered(rows.select(kept), reuse=name != last)
-        rows = scored.withColumnRenamed("prediction", name)
+        scored = model.predict_laid_out(rows.select(*kept), reuse=name != last)
+        covered = scored.where(F.col("n_unseen") == 0)
+        rows = covered.with_columns({name: F.col("prediction")}).drop("prediction")
         kept.append(name)
-    return rows
+    return rows.rows.drop("_block")
 
 
 def error_by_support(

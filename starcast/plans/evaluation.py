@@ -121,7 +121,8 @@ def refit_on_train_and_test(spark: SparkSession, data_dir: str) -> DataFrame:
     pooled = data.rated().union(data.rated("test_ratings").drop("row_no"))
     refitted = fit(pooled, chosen_chain(tuned), attributes=data.genres())
     models = {"train": tuned, "train_and_test": refitted}
-    scored = evaluation.predict_side_by_side(models, data.holdout("validation"))
+    validation = data.holdout_layout("validation")
+    scored = evaluation.predict_side_by_side(models, validation)
 
     def summary(name: str, model: EffectModel) -> Column:
         return F.struct(
@@ -133,7 +134,8 @@ def refit_on_train_and_test(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     summaries = F.array(*(summary(name, model) for name, model in models.items()))
-    return scored.agg(summaries.alias("summaries")).select(F.inline("summaries"))
+    figures = scored.agg(summaries.alias("summaries")).select(F.inline("summaries"))
+    return validation.deliver(figures)
 
 
 def yearly_backtest(

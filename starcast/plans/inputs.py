@@ -10,13 +10,22 @@ from starcast.models.fitting import Chain, fit, fixed_chain
 from starcast.models.tuning import TuningSet, tuning_set
 from starcast.operators.coverage import Training
 from starcast.operators.layout import Layout, lay_out
-from starcast.operators.prepare import laid_out_with_catalogue, rated, with_catalogue, with_week
+from starcast.operators.prepare import (
+    laid_out_with_catalogue,
+    lay_out_for_scoring,
+    rated,
+    with_catalogue,
+    with_week,
+)
 from starcast.sources.files import fingerprint
 from starcast.sources.tables import read_table, table_path
 from starcast.sources.text import write_lines
 from starcast.sources.versions import new_version, path_if_current
 from starcast.workflows import train
 
+# The keys that a rating has without the catalogue.
+_OWN_KEYS = ("movie_id", "user_id", "week")
+
 
 @dataclass(frozen=True)
 class RatingData:
@@ -60,8 +69,7 @@ class RatingData:
 
     def laid_out(self, *columns: str) -> Layout:
         """The rated rows of `ratings`, laid out for many lookups, with any further columns."""
-        keys = ("movie_id", "user_id", "week")
-        return lay_out(self.rated().select(*keys, "rating", *columns), keys)
+        return lay_out(self.rated().select(*_OWN_KEYS, "rating", *columns), _OWN_KEYS)
 
     def keyed_layout(self) -> Layout:
         """The rated rows of `ratings` with their week and genres, laid out for many lookups."""
@@ -71,6 +79,11 @@ class RatingData:
         """The 'test' or 'validation' rows with all their keys, ready for further lookups."""
         return self.keyed(f"{name}_ratings", reuse=True)
 
+    def holdout_layout(self, name: str, *columns: str) -> Layout:
+        """The keys and ratings of `holdout`, laid out for scoring, with any further columns."""
+        rows = self.rated(f"{name}_ratings").select(*columns, *_OWN_KEYS, "rating")
+        return lay_out_for_scoring(rows, self.genres())
+
     def requests(self) -> DataFrame:
         """The score requests with all their keys."""
         asked = with_week(self.table("score_requests"), "asked_for")

@@ -15,6 +15,8 @@ from starcast.operators.splitting import hold_out_covered
 from starcast.plans import (
     alternatives,
     alternatives_sql,
+    evaluation,
+    evaluation_sql,
     tuning,
     tuning_sql,
 )
@@ -111,3 +113,9 @@ def test_a_draw_that_takes_many_users_out_of_training_is_judged_in_place(tight,
     drawn = rows.where("drawn").collect()
     assert bag(holdout.held_out) == Counter(tuple(row) for row in drawn if row.user_id in known)
     assert bag(holdout.held_out) + bag(holdout.rest) == bag(rows)
+
+
+def test_two_models_score_the_validation_ratings_in_the_same_blocks(tight, folder, planned):
+    found = evaluation.refit_on_train_and_test(tight, folder)
+    assert not planned("_salt") and found.sparkSession is tight
+    assert_same_table(found.toArrow(), run_sql(evaluation_sql.REFIT_COMPARISON, folder))
