@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starcast.functions.metrics import rmse
 from starcast.models.effects import EffectModel, first_lowest
 from starcast.models.store import read_effects, read_parts, write_parts
+from starcast.operators.layout import Layout, as_layout
 from starcast.sources.tables import small_table
 from starcast.sources.versions import current_path, new_version
 
@@ -32,10 +33,10 @@ def load_live_model(spark: SparkSession, record: str) -> EffectModel:
 
 
 def hold_contest(
-    record: str, incumbent_path: str, candidate_path: str, test: DataFrame, tag: str = ""
+    record: str, incumbent_path: str, candidate_path: str, test: DataFrame | Layout, tag: str = ""
 ) -> None:
     """Make the better of two stored models on all test rows live; a tie goes to the incumbent."""
-    spark = test.sparkSession
+    spark = as_layout(test).spark
     paths = {"incumbent": incumbent_path, "candidate": candidate_path}
     models = {name: read_effects(spark, path) for name, path in paths.items()}
     rows = [(name, model.n_train, model.mu, *_score(model, test)) for name, model in models.items()]
@@ -45,16 +46,16 @@ def hold_contest(
         write_parts(spark, path, {"live_model": paths[winner]}, {"contest": contest.coalesce(1)})
 
 
-def last_contest(record: str, validation: DataFrame) -> DataFrame:
+def last_contest(record: str, validation: DataFrame | Layout) -> DataFrame:
     """The two rows of the newest contest, with the live model's error on the validation rows."""
-    spark = validation.sparkSession
+    spark = as_layout(validation).spark
     _, tables = read_parts(spark, current_path(spark, record))
     *_, error = _score(load_live_model(spark, record), validation)
     rows = [(*row, error if row.live else None) for row in tables["contest"].collect()]
     return small_table(spark, rows, f"{_CONTEST}, validation_rmse DOUBLE")
 
 
-def _score(model: EffectModel, rows: DataFrame) -> tuple[int, int, float | None]:
+def _score(model: EffectModel, rows: DataFrame | Layout) -> tuple[int, int, float | None]:
     """The number of rows, of uncovered ones, and the error with unseen values taken as average."""
     error = rmse(F.col("rating"), F.col("prediction"))
     scored = model.predict(rows, unseen_as_average=True)

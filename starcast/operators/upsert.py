@@ -3,15 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starcast.operators.layout import Layout, as_layout, lay_out_pairs
 from starcast.operators.prepare import rated
 from starcast.operators.sizing import fits_broadcast
 from starcast.sources.scratch import materialize, temporary_scratch
+from starcast.sources.tables import in_session
 from starcast.sources.versions import complete_versions, publish, publish_once, read_published
 
 _PAIR = ["user_id", "movie_id"]
 
 
-def latest_per_pair(rows: DataFrame, **tallies: Column) -> DataFrame:
+def latest_per_pair(rows: DataFrame | Layout, **tallies: Column) -> DataFrame:
     """One row per user and movie: the latest by `rated_at`, then `event_id`, then `rating`.
 
     Null comes first in that order, so a row without a time loses, and a stored row, which has no
@@ -19,10 +21,12 @@ def latest_per_pair(rows: DataFrame, **tallies: Column) -> DataFrame:
     and not a window, this shrinks even a huge group before it is shuffled.
     """
     winner = F.max(F.struct("rated_at", "event_id", "rating")).alias("winner")
-    pairs = rows.groupBy(_PAIR).agg(winner, *(tally.alias(name) for name, tally in tallies.items()))
+    named = [tally.alias(name) for name, tally in tallies.items()]
+    pairs = as_layout(rows).aggregate(_PAIR, winner, *named)
     return pairs.select(*_PAIR, "winner.rating", "winner.rated_at", "winner.event_id", *tallies)
 
 
+@temporary_scratch()
 def store_current_ratings(history: DataFrame, folder: str, source: str = "history") -> DataFrame:
     """Start the folder's table with the latest rating of each pair in a rating history.
 
@@ -35,9 +39,9 @@ def store_current_ratings(history: DataFrame, folder: str, source: str = "histor
         rows = rated(history).withColumn("event_id", F.lit(None).cast("long"))
         if complete_versions(spark, folder):
             rows = rows.unionByName(read_published(spark, folder).where("event_id IS NOT NULL"))
-        return latest_per_pair(rows)
+        return latest_per_pair(lay_out_pairs(rows))
 
-    return publish_once(spark, folder, source, build)
+    return in_session(spark, publish_once(spark, folder, source, build))
 
 
 @temporary_scratch()
@@ -46,12 +50,13 @@ def merge_events(events: DataFrame, folder: str) -> DataFrame:
 
     If the batch is small enough to broadcast, the pairs it does not touch are not shuffled.
     """
-    stored = read_published(events.sparkSession, folder)
+    spark = events.sparkSession
+    stored = read_published(spark, folder)
     changes = materialize(latest_per_pair(rated(events)))
     if fits_broadcast(changes.select(_PAIR)):
         touched = F.broadcast(changes.select(_PAIR))
         contested = stored.join(touched, _PAIR, "semi").union(changes)
         merged = stored.join(touched, _PAIR, "anti").union(latest_per_pair(contested))
     else:
-        merged = latest_per_pair(stored.union(changes))
-    return publish(merged, folder, tag=complete_versions(events.sparkSession, folder)[-1].tag)
+        merged = latest_per_pair(lay_out_pairs(stored.union(changes)))
+    return in_session(spark, publish(merged, folder, tag=complete_versions(spark, folder)[-1].tag))

@@ -81,5 +81,5 @@ def retrain_and_promote(spark: SparkSession, data_dir: str, output: str | None =
     merged = f"{token(['rating_feed', 'ratings'], merge)}-{setting}"
     candidate = trained_on(current_path(spark, f"{output}/current_ratings"), "candidate", merged)
     if not path_if_current(spark, record, contest := f"{history}-{merged}"):
-        promotion.hold_contest(record, incumbent, candidate, data.holdout("test"), contest)
-    return promotion.last_contest(record, data.holdout("validation"))
+        promotion.hold_contest(record, incumbent, candidate, data.holdout_layout("test"), contest)
+    return promotion.last_contest(record, data.holdout_layout("validation"))

@@ -12,6 +12,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from starcast.models.factors import fit_factors
 from starcast.operators.splitting import hold_out_covered
+from starcast.operators.upsert import merge_events, store_current_ratings
 from starcast.plans import (
     alternatives,
     alternatives_sql,
@@ -119,3 +120,17 @@ def test_two_models_score_the_validation_ratings_in_the_same_blocks(tight, folde
     found = evaluation.refit_on_train_and_test(tight, folder)
     assert not planned("_salt") and found.sparkSession is tight
     assert_same_table(found.toArrow(), run_sql(evaluation_sql.REFIT_COMPARISON, folder))
+
+
+def test_a_large_batch_is_merged_without_shuffling_the_history(
+    spark, tight, folder, planned, tmp_path
+):
+    def merged(session, output):
+        data = RatingData(session, folder)
+        store_current_ratings(data.table("ratings"), output)
+        events = data.table("test_ratings").withColumnRenamed("row_no", "event_id")
+        return merge_events(events, output).toArrow()
+
+    found = merged(tight, f"{tmp_path}/blocks")
+    assert len(planned(r"Exchange hashpartitioning\(user_id#\w+, movie_id#")) == 1
+    assert_same_table(found, merged(spark, f"{tmp_path}/broadcast"))
