@@ -134,3 +134,10 @@ def test_a_large_batch_is_merged_without_shuffling_the_history(
     found = merged(tight, f"{tmp_path}/blocks")
     assert len(planned(r"Exchange hashpartitioning\(user_id#\w+, movie_id#")) == 1
     assert_same_table(found, merged(spark, f"{tmp_path}/broadcast"))
+
+
+def test_the_forest_scores_every_validation_rating_in_place(tight, folder, planned):
+    found = alternatives.random_forest_ratings(tight, folder).toPandas()
+    assert not planned("_salt")
+    assert sorted(found.row_no) == list(read_rated(folder, "validation_ratings").row_no)
+    assert found.prediction.between(1, 5).all()
