@@ -9,12 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.errors import DataCheckError
+from starcast.operators.layout import lay_out_pairs
 from starcast.operators.lookup import lookup
 from starcast.operators.prepare import append, append_labelled
-from starcast.sources.scratch import materialize
+from starcast.sources.scratch import temporary_scratch
 
 CLEAN, REPEAT = "clean", "repeat"
 
+_PAIR = ("user_id", "movie_id")
+
 
 def possible_statuses(holdouts: Sequence[str]) -> list[tuple[str, str]]:
     """Each holdout with every status that `with_status` can give its rows."""
@@ -35,34 +38,35 @@ def with_status(train: DataFrame, holdouts: Mapping[str, DataFrame]) -> DataFram
     number = F.array_position(F.lit(list(holdouts)), F.col("holdout"))
     claim = F.struct(number.alias("set"), "row_no")
     rows = append_labelled(holdouts, "holdout").withColumns({"pair": _pair(), "claim": claim})
-    trained = train.select(_pair(), F.expr("struct(0L AS set, 0L AS row_no) AS claim"))
-    owners = (
-        trained.union(rows.select("pair", "claim"))
-        .groupBy("pair")
-        .agg(F.min("claim").alias("owner"), F.max("claim").alias("last"))
-        .where("last.set > 0 AND owner != last")
-        .drop("last")
-    )
+    trained = train.select(*_PAIR, F.expr("struct(0L AS set, 0L AS row_no) AS claim"))
+    owners = _contested(trained.union(rows.select(*_PAIR, "claim")))
     owner = F.get(F.lit(_found_in(holdouts)), F.col("owner.set").cast("int"))
     status = (
         F.when(F.col("owner.set") < F.col("claim.set"), owner)
         .when(F.col("owner") < F.col("claim"), REPEAT)
         .otherwise(CLEAN)
     )
-    judged = lookup(rows, materialize(owners), "pair").withColumn("status", status)
+    judged = lookup(rows, owners, "pair").withColumn("status", status)
     return judged.drop("pair", "claim", "owner")
 
 
+@temporary_scratch()
 def require_disjoint(sets: Iterable[DataFrame]) -> None:
     """Stop if any pair of a user and a movie occurs in more than one of the sets."""
-    pairs = append(rows.select(_pair(), F.lit(n).alias("set")) for n, rows in enumerate(sets))
-    spread = pairs.groupBy("pair").agg((F.min("set") < F.max("set")).alias("shared"))
-    if n_shared := spread.where("shared").count():
+    claims = (rows.selectExpr(*_PAIR, f"struct({n}) AS claim") for n, rows in enumerate(sets))
+    if n_shared := _contested(append(claims)).count():
         raise DataCheckError(f"{n_shared} pairs of a user and a movie are in several sets")
 
 
+def _contested(claims: DataFrame) -> DataFrame:
+    """Store each `pair` whose rows differ in their `claim`, with the least one as its `owner`."""
+    rows = lay_out_pairs(claims)
+    ends = rows.aggregate(_PAIR, F.min("claim").alias("owner"), F.max("claim").alias("last"))
+    return rows.store(ends.where("owner != last").select(_pair(), "owner"))
+
+
 def _pair() -> Column:
-    return F.struct("user_id", "movie_id").alias("pair")
+    return F.struct(*_PAIR).alias("pair")
 
 
 def _found_in(holdouts: Iterable[str]) -> list[str]:

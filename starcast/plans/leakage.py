@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starcast.functions.metrics import rmse
 from starcast.models.history import features_as_of
 from starcast.operators.overlap import CLEAN, possible_statuses, require_disjoint, with_status
-from starcast.operators.prepare import rated, with_catalogue, with_week
+from starcast.operators.prepare import lay_out_for_scoring, rated, with_week
 from starcast.plans.inputs import RatingData
 from starcast.sources.scratch import materialize, output_folder, temporary_scratch
 from starcast.sources.tables import small_table
@@ -40,7 +40,8 @@ def audit_holdout_overlap(
         require_disjoint([history, *map(store, _HOLDOUTS)])
 
     model = train(spark, data.path("ratings"), f"{path}/test", data.path("movies"), output)
-    scored = model.predict_covered(with_catalogue(with_week(judged), data.genres(), reuse=True))
+    held_out = lay_out_for_scoring(with_week(judged).drop("row_no", "rated_at"), data.genres())
+    scored = model.predict_covered(held_out)
     error, kind = rmse(F.col("rating"), F.col("prediction")), ("holdout", "status")
     sizes = {row[:2]: row[2] for row in judged.groupBy(*kind).count().collect()}
     errors = {row[:2]: row[2:] for row in scored.groupBy(*kind).agg(F.count("*"), error).collect()}

@@ -18,6 +18,8 @@ from starcast.plans import (
     alternatives_sql,
     evaluation,
     evaluation_sql,
+    leakage,
+    leakage_sql,
     tuning,
     tuning_sql,
 )
@@ -141,3 +143,9 @@ def test_the_forest_scores_every_validation_rating_in_place(tight, folder, plann
     assert not planned("_salt")
     assert sorted(found.row_no) == list(read_rated(folder, "validation_ratings").row_no)
     assert found.prediction.between(1, 5).all()
+
+
+def test_shared_pairs_are_found_without_shuffling_the_history(tight, folder, planned):
+    found = leakage.audit_holdout_overlap(tight, folder).toArrow()
+    assert not planned(r"Exchange hashpartitioning.*\n.*partial_min\((claim|set)#")
+    assert_same_table(found, run_sql(leakage_sql.ERRORS_BY_OVERLAP, folder))
