@@ -109,7 +109,7 @@ def prediction_range(spark: SparkSession, data_dir: str) -> DataFrame:
 def final_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the validation ratings once with the final model; report error and completeness."""
     data = RatingData(spark, data_dir)
-    result = evaluation.validate(data.tuning_set().fit(), data.holdout("validation"))
+    result = evaluation.validate(data.tuning_set().fit(), data.holdout_layout("validation"))
     schema = "rmse DOUBLE, n BIGINT, n_missing BIGINT, n_uncovered BIGINT"
     return small_table(spark, [result], schema)
 

@@ -149,3 +149,9 @@ def test_shared_pairs_are_found_without_shuffling_the_history(tight, folder, pla
     found = leakage.audit_holdout_overlap(tight, folder).toArrow()
     assert not planned(r"Exchange hashpartitioning.*\n.*partial_min\((claim|set)#")
     assert_same_table(found, run_sql(leakage_sql.ERRORS_BY_OVERLAP, folder))
+
+
+def test_the_final_error_is_measured_without_shuffling_the_holdout(tight, folder, planned):
+    found = evaluation.final_validation(tight, folder).toArrow()
+    assert not planned("_salt")
+    assert_same_table(found, run_sql(evaluation_sql.FINAL_VALIDATION, folder))
