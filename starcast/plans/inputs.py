@@ -111,5 +111,7 @@ class RatingData:
         return train(self.spark, *map(self.path, ("ratings", "test_ratings", "movies")), output)
 
     def scored_validation(self) -> DataFrame:
-        """The covered validation rows, scored by the tuned model."""
-        return self.tuning_set().fit().predict_covered(self.holdout("validation"))
+        """Per covered validation row: its number, genres and rating, and the tuned prediction."""
+        rows = self.holdout_layout("validation", "row_no")
+        scored = self.tuning_set().fit().predict_covered(rows)
+        return rows.deliver(scored.select("row_no", "genres", "rating", "prediction"))

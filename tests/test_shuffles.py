@@ -155,3 +155,9 @@ def test_the_final_error_is_measured_without_shuffling_the_holdout(tight, folder
     found = evaluation.final_validation(tight, folder).toArrow()
     assert not planned("_salt")
     assert_same_table(found, run_sql(evaluation_sql.FINAL_VALIDATION, folder))
+
+
+def test_stars_are_cross_tabulated_without_shuffling_the_holdout(tight, folder, planned):
+    found = evaluation.prediction_density(tight, folder).toArrow()
+    assert not planned("_salt")
+    assert_same_table(found, run_sql(evaluation_sql.STAR_CROSSTAB, folder))
