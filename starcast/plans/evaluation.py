@@ -153,7 +153,7 @@ def actual_vs_predicted(spark: SparkSession, data_dir: str, n: int = 5000) -> Da
 
 def prediction_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-tabulate actual against predicted stars over all covered validation ratings."""
-    return evaluation.star_crosstab(RatingData(spark, data_dir).scored_validation())
+    return evaluation.star_crosstab(RatingData(spark, data_dir).scored_validation([]))
 
 
 def error_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,4 +176,5 @@ def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rmse_confidence_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put a bootstrap 95% interval around the final error, to tell real gains from noise."""
-    return evaluation.bootstrap_interval(RatingData(spark, data_dir).scored_validation(), "row_no")
+    scored = RatingData(spark, data_dir).scored_validation(["row_no"])
+    return evaluation.bootstrap_interval(scored, "row_no")

@@ -1,10 +1,11 @@
 """The tables of a data folder, in the forms that the jobs start from."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starcast.defaults import PENALTY
+from starcast.defaults import KEYS, PENALTY
 from starcast.models.effects import EffectModel
 from starcast.models.fitting import Chain, fit, fixed_chain
 from starcast.models.tuning import TuningSet, tuning_set
@@ -110,8 +111,8 @@ class RatingData:
         """The tuned model, trained into `output` and loaded back from there."""
         return train(self.spark, *map(self.path, ("ratings", "test_ratings", "movies")), output)
 
-    def scored_validation(self) -> DataFrame:
-        """Per covered validation row: its number, genres and rating, and the tuned prediction."""
-        rows = self.holdout_layout("validation", "row_no")
+    def scored_validation(self, columns: Sequence[str] = ("row_no", "genres")) -> DataFrame:
+        """Per covered validation row: the columns, its rating and the tuned model's prediction."""
+        rows = self.holdout_layout("validation", *(name for name in columns if name not in KEYS))
         scored = self.tuning_set().fit().predict_covered(rows)
-        return rows.deliver(scored.select("row_no", "genres", "rating", "prediction"))
+        return rows.deliver(scored.select(*columns, "rating", "prediction"))

@@ -161,3 +161,12 @@ def test_stars_are_cross_tabulated_without_shuffling_the_holdout(tight, folder,
     found = evaluation.prediction_density(tight, folder).toArrow()
     assert not planned("_salt")
     assert_same_table(found, run_sql(evaluation_sql.STAR_CROSSTAB, folder))
+
+
+def test_the_bootstrap_stores_only_the_columns_that_it_resamples(tight, folder, planned):
+    found = evaluation.rmse_confidence_interval(tight, folder)
+    assert not planned("_salt")
+    assert tight.read.parquet(*found.inputFiles()).columns == ["row_no", "rating", "prediction"]
+    interval, (exact,) = found.first(), run_sql(evaluation_sql.FINAL_VALIDATION, folder).to_pylist()
+    assert (interval.n, interval.rmse) == (exact["n"], pytest.approx(exact["rmse"], rel=1e-9))
+    assert interval.rmse_low < interval.rmse < interval.rmse_high
