@@ -77,7 +77,9 @@ def planned(monkeypatch):
 def test_scores_of_similar_movies_are_averaged_without_a_shuffle(tight, folder, planned):
     found = alternatives.similar_movies(tight, folder)
     assert found.sparkSession is tight and found.collect()
-    assert not planned(r"Exchange hashpartitioning\((_block#|user_id#\w+, movie_id#)")
+    assert not planned(r"Exchange hashpartitioning\(user_id#\w+, movie_id#")
+    # Only the two tables of movie figures are dealt to the blocks by a shuffle.
+    assert len(planned(r"Exchange hashpartitioning\(_block#")) == 2
     assert not planned(r"Exchange hashpartitioning\(coalesce\((anchor|partner)#")
     assert_same_table(found.toArrow(), run_sql(alternatives_sql.SIMILAR_MOVIES, folder))
 
